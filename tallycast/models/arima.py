@@ -5,7 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from tallycast.models.base import model_udf
 
 _FIT_FIELDS = {
     "forecasts": "array<double>",
@@ -38,7 +39,7 @@ class Arima:
     min_history = 1
 
     def fit(self, history: Column, horizon: int) -> Column:
-        @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _FIT_FIELDS.items()))
+        @model_udf(", ".join(f"{name} {kind}" for name, kind in _FIT_FIELDS.items()))
         def fit_arima(histories: pd.Series) -> pd.DataFrame:
             return pd.DataFrame([self._fit_series(values, horizon) for values in histories])
 

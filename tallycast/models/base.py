@@ -1,5 +1,6 @@
 """What all daily forecasters share: one series per row in, one forecast per row out."""
 
+from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,15 @@ class Forecaster(Protocol):
         """
 
 
+def model_udf(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
+    """Like ``pandas_udf``, for a costly function that must run once per row, where the plan has it.
+
+    The optimizer would otherwise copy it into the filters it infers and push those below a repartition.
+    Declaring it non-deterministic is how Spark is told not to; the models are in fact repeatable.
+    """
+    return lambda function: F.pandas_udf(function, return_type).asNondeterministic()
+
+
 def forecast(histories: DataFrame, forecaster: Forecaster, horizon: int = HORIZON) -> DataFrame:
     """Fit every ``history`` that is long enough, and add the ``fit`` with its period and total.
 

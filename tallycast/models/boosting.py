@@ -10,7 +10,8 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from tallycast.models.base import model_udf
 
 ENSEMBLE_TYPE = (
     "struct<base: double, trees: array<struct<lag: int, thresholds: array<double>, leaves: array<double>>>>"
@@ -81,7 +82,7 @@ class BoostedTrees:
         return self.n_steps + 1
 
     def fit(self, history: Column, horizon: int) -> Column:
-        @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _FIT_FIELDS.items()))
+        @model_udf(", ".join(f"{name} {kind}" for name, kind in _FIT_FIELDS.items()))
         def fit_boosted(histories: pd.Series) -> pd.DataFrame:
             fits = {}
             for block in self._blocks(histories):
@@ -93,7 +94,7 @@ class BoostedTrees:
     def totals_without_refit(self, history: Column, later_days: Column, horizon: int) -> Column:
         """Fit once on ``history``; give the forecast total from its end and from each of ``later_days``."""
 
-        @F.pandas_udf("array<double>")
+        @model_udf("array<double>")
         def boosted_totals(histories: pd.Series, later: pd.Series) -> pd.Series:
             totals = {}
             for block in self._blocks(histories):

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from tallycast.models.base import model_udf
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,7 @@ class CustomForecaster:
     metric = None
 
     def fit(self, history: Column, horizon: int) -> Column:
-        @F.pandas_udf("forecasts array<double>, error string")
+        @model_udf("forecasts array<double>, error string")
         def fit_custom(histories: pd.Series) -> pd.DataFrame:
             outcomes = [self._attempt(values, horizon) for values in histories]
             return pd.DataFrame(outcomes, columns=["forecasts", "error"])

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallycast.models.base import model_udf
 from tallycast.models.forest_trees import FOREST_SCHEMA, Forest, grow_forest
 from tallycast.operators.features import FEATURES
 from tallycast.session import spread
@@ -35,7 +36,7 @@ class ForestSearch:
         trees. Only the largest forest is grown: its first trees are the smaller candidates.
         """
 
-        @F.pandas_udf("array<double>")
+        @model_udf("array<double>")
         def fold_scores(features: pd.Series, target: pd.Series, held_out: pd.Series, criterion: pd.Series) -> pd.Series:
             return pd.Series(list(map(self._score_fold, features, target, held_out, criterion)), dtype=object)
 
@@ -69,7 +70,7 @@ class ForestSearch:
     def fit_best(self, rows: DataFrame, keys: Sequence[str], order: Column | str = "date") -> DataFrame:
         """Per series, the winning ``criterion`` and ``n_trees`` and that ``forest`` grown on all its rows."""
 
-        @F.pandas_udf(FOREST_SCHEMA)
+        @model_udf(FOREST_SCHEMA)
         def fit_forest(features: pd.Series, target: pd.Series, criterion: pd.Series, n_trees: pd.Series) -> pd.DataFrame:
             forests = map(self._grow, features.map(_matrix), target, criterion, n_trees)
             return pd.DataFrame([vars(forest) for forest in forests])
@@ -95,7 +96,7 @@ def apply_forests(rows: DataFrame, models: DataFrame, key: str, output: str = "y
     Rows of a series without a model are dropped.
     """
 
-    @F.pandas_udf("array<double>")
+    @model_udf("array<double>")
     def predict(forests: pd.DataFrame, features: pd.Series) -> pd.Series:
         pairs = zip(forests.to_dict("records"), features)
         return pd.Series([Forest(**forest).predict(_matrix(values)) for forest, values in pairs], dtype=object)

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.models.base import model_udf
 from tallycast.models.boosting import ENSEMBLE_TYPE, BoostedTrees, Ensemble, Tree
 
 # Bins widen geometrically, by 9% each. That resolves heavy tails, needs no quantile pass, and covers
@@ -44,7 +45,7 @@ class PooledModel:
         return self.n_steps
 
     def fit(self, history: Column, horizon: int) -> Column:
-        @F.pandas_udf("forecasts array<double>, label_sd double, train_rmse double")
+        @model_udf("forecasts array<double>, label_sd double, train_rmse double")
         def roll_pooled(latest: pd.Series) -> pd.DataFrame:
             known = latest.dropna()
             lags, rows = np.unique(np.reshape(list(known), (-1, self.n_steps)), axis=0, return_inverse=True)

@@ -163,7 +163,7 @@ def walk_forward_boosted(
     return (
         spread(trainings)
         .select(key, "trained_through", "later", totals.alias("totals"))
-        .select("*", F.posexplode_outer("totals").alias("offset", "forecast_total"))
+        .select("*", F.posexplode("totals").alias("offset", "forecast_total"))
         .select(
             key,
             F.date_add("trained_through", "offset").alias("origin"),
