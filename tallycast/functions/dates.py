@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-_PADDED_DATE = r"\A\d{4}-\d\d-\d\d\z"
-_LOOSE_DATE = r"\A\d{4}-\d\d?-\d\d?\z"
-_CLOCK_TEXT = r"\A *[A-Za-z]+ +[A-Za-z]{3} +\d\d? +\d\d?:\d\d:[0-5]\d +(?!0000)\d{4} *\z"
+_PADDED_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+_LOOSE_DATE = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
+_CLOCK_TEXT = r"\A *[A-Za-z]+ +([A-Za-z]{3}) +(\d\d?) +(\d\d?:\d\d:\d\d) +(?!0000)(\d{4}) *\z"
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
@@ -19,17 +19,14 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
 
 def parse_date(text: Column, *, padded: bool = True) -> Column:
     """Read ``YYYY-MM-DD`` with nothing around it; ``padded=False`` also takes ``2025-3-7``."""
-    parts = F.split(text, "-")
-    year, month, day = (F.get(parts, index).try_cast("int") for index in range(3))
-    return F.when(text.rlike(_PADDED_DATE if padded else _LOOSE_DATE), date_from_parts(year, month, day))
+    return F.when(text.rlike(_PADDED_DATE if padded else _LOOSE_DATE), text.try_cast("date"))
 
 
 def parse_clock_text(text: Column) -> Column:
     """Read ``Mon Mar  3 09:05:07 2025`` as a timestamp without zone. The weekday is not checked."""
-    parts = F.split(F.trim(text), "[ :]+")
-    month = F.array_position(F.lit(list(MONTH_NAMES)), F.get(parts, 1)).cast("int")
-    day, hour, minute, second, year = (F.get(parts, index).try_cast("int") for index in range(2, 7))
-    return F.when(text.rlike(_CLOCK_TEXT), F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    month = F.array_position(F.lit(list(MONTH_NAMES)), F.regexp_extract(text, _CLOCK_TEXT, 1))
+    iso = F.replace(F.regexp_replace(text, _CLOCK_TEXT, "$4-MM-$2 $3"), F.lit("MM"), month.cast("string"))
+    return F.when(text.rlike(_CLOCK_TEXT), iso.try_cast("timestamp_ntz"))
 
 
 def year_month(date: Column) -> Column:

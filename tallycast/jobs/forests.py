@@ -106,8 +106,8 @@ def score_requests(
     started = time.monotonic()
     models = _load(workspace, version, prefix)
     features = materialize(_cached_features(workspace))
-    predictions = apply_forests(features, models, "series").select("series", "date", "y_pred")
-    scored = features.select("series", "date", "target").join(predictions, ["series", "date"], "left")
+    predictions = apply_forests(features, models, "series").select("series", "date", "target", "y_pred")
+    scored = features.select("series", "date").join(predictions, ["series", "date"], "left")
     status = F.when(is_ok() & F.col("y_pred").isNull(), "no_model").otherwise(F.col("status"))
     answers = materialize(look_up_features(requests, scored).withColumn("status", status))
 

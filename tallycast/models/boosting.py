@@ -110,37 +110,33 @@ class BoostedTrees:
         """The lag that each tree may split on."""
         return np.random.default_rng(self.seed).integers(self.n_steps, size=self.n_trees)
 
-    def grow(self, sums: np.ndarray, counts: np.ndarray, can_cut: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Grow one tree per row over positions sorted by lag value; give its value at each position.
+    def grow(
+        self, sums: np.ndarray, counts: np.ndarray, can_cut: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> np.ndarray:
+        """Grow one tree on each span of positions from ``low`` up to ``high``, sorted by lag value.
 
-        ``sums[row, i]`` and ``counts[i]`` hold the residuals and training rows before position ``i``.
-        ``can_cut[row, i]`` allows a split just before it. Positions from ``ends[row]`` on are padding.
+        ``sums`` and ``counts`` are running totals of the residuals and rows before each position, and
+        ``can_cut`` allows a split just before it. Gives the trees' value at every position but the last.
         """
-        row, low, high = np.arange(len(sums)), np.zeros_like(ends), ends
-        width, least = sums.shape[1], self.min_leaf_rows
-        edges = [row * width, row * width + ends]
-        inner = slice(np.searchsorted(counts, least), np.searchsorted(counts, counts[-1] - least, "right"))
+        edges = [low, high]
         for _ in range(self.max_depth):
-            large = counts[high] - counts[low] >= 2 * least
-            row, low, high = row[large], low[large], high[large]
-            if not len(row) or inner.start >= inner.stop:
+            first = counts.searchsorted(counts[low] + self.min_leaf_rows)
+            last = counts.searchsorted(counts[high] - self.min_leaf_rows, "right") - 1
+            if not (large := first <= last).any():
                 break
-            size = (counts[high] - counts[low])[:, None]
-            before = sums[row, low][:, None]
-            left = counts[inner] - counts[low][:, None]
-            balance = left * (size - left)
-            excess = sums[row, inner] - before - left * ((sums[row, high][:, None] - before) / size)
-            excess *= can_cut[row, inner] & (balance >= least * (size - least))
-            gain = excess * excess / np.maximum(balance, 1)
-            best = gain.argmax(axis=1)
-            useful = gain[np.arange(len(row)), best] > 0
-            row, cut = row[useful], best[useful] + inner.start
-            edges.append(row * width + cut)
-            row, low, high = np.tile(row, 2), np.append(low[useful], cut), np.append(cut, high[useful])
-        edges = np.sort(np.concatenate(edges))
-        leaf_rows = np.diff(counts[edges % width], append=0)
-        leaves = self.learning_rate * np.diff(sums.ravel()[edges], append=0) / leaf_rows * (leaf_rows > 0)
-        return np.repeat(leaves, np.diff(edges, append=sums.size)).reshape(sums.shape)
+            low, high, first, last = (bound[large, None] for bound in (low, high, first, last))
+            cuts = np.minimum(first + np.arange((last - first).max() + 1), last)
+            size, left = counts[high] - counts[low], counts.take(cuts) - counts[low]
+            excess = sums.take(cuts) - sums[low] - left * ((sums[high] - sums[low]) / size)
+            gain = excess * excess * can_cut.take(cuts) / (left * (size - left))
+            best = np.arange(len(gain)), gain.argmax(axis=1)
+            useful = gain[best] > 0
+            edges.append(cut := cuts[best][useful])
+            low, high = np.concatenate([low[useful, 0], cut]), np.concatenate([cut, high[useful, 0]])
+        edges = np.sort(np.concatenate([*edges, [len(sums) - 1]]))
+        start, end = edges[:-1], edges[1:]
+        means = (sums[end] - sums[start]) / np.maximum(counts[end] - counts[start], 1)
+        return (self.learning_rate * means).repeat(end - start)
 
     def _blocks(self, histories: pd.Series) -> list[pd.Series]:
         """The histories that can be fitted, in blocks of similar length."""
@@ -184,14 +180,16 @@ class BoostedTrees:
         order = np.argsort(lags, kind="stable")
         lags = np.take_along_axis(lags, order, axis=-1)
         can_cut = lags > np.roll(lags, 1, axis=-1)
-        order += width * np.arange(len(series))[:, None]
-        effects, sums, counts = np.zeros_like(lags), np.zeros_like(residuals), np.arange(float(width))
+        starts, counts = width * np.arange(len(series)), np.arange(float(residuals.size))
+        order += starts[:, None]
+        effects, sums = np.zeros_like(lags), np.zeros_like(residuals)
         for lag in self.drawn_lags():
             ordered = residuals.take(order[lag])
-            np.cumsum(ordered[:, :-1], axis=1, out=sums[:, 1:])
-            update = self.grow(sums, counts, can_cut[lag], ends)
-            effects[lag] += update
-            residuals.ravel()[order[lag]] = ordered - update
+            ordered[:, :-1].cumsum(axis=1, out=sums[:, 1:])
+            update = self.grow(sums.ravel(), counts, can_cut[lag].ravel(), starts, starts + ends)
+            effects[lag].ravel()[:-1] += update
+            ordered.ravel()[:-1] -= update
+            residuals.ravel()[order[lag]] = ordered
 
         return [
             (Ensemble(bases[row], _merged_trees(lags[:, row, :end], effects[:, row, :end])), residuals[row, :end])

@@ -43,85 +43,111 @@ def grow_forest(features: np.ndarray, target: np.ndarray, criterion: str, n_tree
 
     The first trees of a forest are the smaller forest of the same seed.
     """
-    added_loss = {"mse": _added_squared_error, "mae": _added_absolute_error}[criterion]
+    node_values, cut_losses = _CRITERIA[criterion]
     centre, scale = features.mean(axis=0), np.where(np.ptp(features, axis=0) > 0, features.std(axis=0), 1.0)
     by_target = np.argsort(target, kind="stable")
-    x, y = ((features - centre) / scale)[by_target].T.copy(), target[by_target]
-    by_feature = np.argsort(x, axis=1, kind="stable")
-    rank = np.argsort(by_feature, axis=1)
-
-    # The rows of a level's nodes lie back to back, each node's in target order.
-    rows = np.sort(np.random.default_rng(seed).integers(len(y), size=(n_trees, len(y)))).ravel()
-    sizes, levels, n_nodes = np.full(n_trees, len(y)), [], 0
-    while len(sizes):
-        starts, node = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-        lowest, highest = y[rows[starts]], y[rows[starts + sizes - 1]]
-        if criterion == "mae":
-            value = (y[rows[starts + (sizes - 1) // 2]] + y[rows[starts + sizes // 2]]) / 2
-        else:
-            value = np.clip(np.add.reduceat(y[rows], starts) / sizes, lowest, highest)
-
-        offset = node * len(y)
-        ordered = np.take_along_axis(by_feature, np.sort(rank.take(rows, axis=1) + offset) - offset, axis=1)
-        values = np.take_along_axis(x, ordered, axis=1)
-        can_cut = np.zeros(values.shape, bool)
-        can_cut[:, :-1] = (values[:, :-1] < values[:, 1:]) & (node[:-1] == node[1:])
-        # Moving the cut past a row adds that row to the left side and takes it from the right side.
-        mirror = (2 * starts + sizes - 1)[node] - np.arange(len(rows))
-        added = added_loss(y, np.vstack([ordered, ordered.take(mirror, axis=1)]), starts, sizes)
-        loss = np.where(can_cut, np.cumsum(added[: len(x)] - added[len(x) :].take(mirror, axis=1), axis=1), np.inf)
+    x, y = ((features - centre) / scale)[by_target].T, target[by_target]
+    by_feature, sorted_x = np.argsort(x, kind="stable"), np.sort(x).ravel()
+    rank = np.argsort(by_feature) + len(y) * np.arange(len(x))[:, None]
+
+    bootstrap = np.sort(np.random.default_rng(seed).integers(len(y), size=(n_trees, len(y))))
+    level, grown, n_nodes = _Level(bootstrap.ravel(), np.full(n_trees, len(y))), [], 0
+    while count := len(level.sizes):
+        n_nodes += count
+        feature, threshold, left = np.zeros(count, int), np.zeros(count), np.full(count, -1)
+        grown.append((feature, threshold, left, node_values(y, level)))
+        mixed = y[level.rows[level.starts]] < y[level.rows[level.starts + level.sizes - 1]]
+        if not mixed.any():
+            break
+        level = _Level(level.rows[mixed[level.node]], level.sizes[mixed])
+
+        offset = level.node * x.size
+        ranks = np.sort(rank.take(level.rows, axis=1) + offset) - offset
+        values = sorted_x.take(ranks)
+        loss = cut_losses(y, level, by_feature.take(ranks))
+        np.copyto(loss[:, :-1], np.inf, where=values[:, :-1] == values[:, 1:])
+        loss[:, level.starts + level.sizes - 1] = np.inf
         least = loss.min(axis=0)
-        best = np.flatnonzero(least == np.minimum.reduceat(least, starts)[node])
-        cut = best[np.searchsorted(best, starts)]
-        feature = loss[:, cut].argmin(axis=0)
-        splits = (lowest < highest) & can_cut[feature, cut]
+        best = np.flatnonzero(least == np.minimum.reduceat(least, level.starts)[level.node])
+        cut = best[np.searchsorted(best, level.starts)]
+        chosen, splits = loss[:, cut].argmin(axis=0), np.isfinite(least[cut])
 
-        below, above = values[feature, cut], values[feature, cut + splits]
-        threshold = np.where((below + above) / 2 < above, (below + above) / 2, below)
+        below, above = values[chosen, cut], values[chosen, cut + 1]
+        middle = np.where((below + above) / 2 < above, (below + above) / 2, below)
         first_child = 2 * (np.cumsum(splits) - 1)
-        n_nodes += len(sizes)
-        levels.append((feature, threshold, np.where(splits, n_nodes + first_child, -1), value))
-        child = first_child[node] + (x[feature[node], rows] > threshold[node])
-        child, rows = np.divmod(np.sort((child * len(y) + rows)[splits[node]]), len(y))
-        sizes = np.bincount(child)
-    return Forest(n_trees, centre, scale, *map(np.concatenate, zip(*levels)))
+        feature[mixed], threshold[mixed], left[mixed] = chosen, middle, np.where(splits, n_nodes + first_child, -1)
+        child = first_child[level.node] + (x[chosen[level.node], level.rows] > middle[level.node])
+        child, rows = np.divmod(np.sort((child * len(y) + level.rows)[splits[level.node]]), len(y))
+        level = _Level(rows, np.bincount(child))
+    return Forest(n_trees, centre, scale, *map(np.concatenate, zip(*grown)))
+
+
+class _Level:
+    """The nodes of one depth. Their ``rows`` lie back to back, each node's in the order of the target."""
+
+    def __init__(self, rows: np.ndarray, sizes: np.ndarray):
+        self.rows = rows
+        self.sizes = sizes
+        self.starts = np.cumsum(sizes) - sizes
+        self.node = np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _means(y: np.ndarray, level: _Level) -> np.ndarray:
+    lowest = y[level.rows[level.starts]]
+    return lowest + np.add.reduceat(y[level.rows] - lowest[level.node], level.starts) / level.sizes
+
 
+def _medians(y: np.ndarray, level: _Level) -> np.ndarray:
+    return y[level.rows[level.starts + [(level.sizes - 1) // 2, level.sizes // 2]]].mean(axis=0)
 
-def _added_squared_error(y: np.ndarray, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How much each row raises the squared error around the mean of its node's rows up to it."""
-    first = np.repeat(starts, sizes)
-    earlier, values = np.arange(rows.shape[1]) - first, y[rows]
-    before = np.cumsum(values, axis=1) - values
-    return (earlier * values - before + before.take(first, axis=1)) ** 2 / np.maximum(earlier * (earlier + 1), 1)
 
+def _squared_losses(y: np.ndarray, level: _Level, ordered: np.ndarray) -> np.ndarray:
+    """Per feature, a score that orders a node's cuts, one after each ``ordered`` row, by squared error."""
+    left = np.arange(1, len(level.rows) + 1) - level.starts[level.node]
+    excess = np.cumsum(y.take(ordered) - _means(y, level)[level.node], axis=1)
+    return excess * excess * (-1 / np.maximum(left * (level.sizes[level.node] - left), 1))
 
-def _added_absolute_error(y: np.ndarray, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How much each row raises the absolute error around the median of its node's rows up to it.
 
-    That is its distance to the median of those rows, with or without it, whichever count is odd. The
-    medians come from unlinking the rows, last to first, from a list in target order: each removal moves
-    the median by one link at most.
+def _absolute_losses(y: np.ndarray, level: _Level, ordered: np.ndarray) -> np.ndarray:
+    """The same by absolute error around the medians of the two sides.
+
+    Moving the cut past a row adds it to the left side and takes it from the right. On either side the row
+    costs its distance to that side's median, taken with or without the row, whichever count is odd.
     """
-    lanes = np.arange(len(rows))[:, None] * rows.shape[1]
-    by_target = (np.argsort(rows + np.repeat(starts, sizes) * len(y), axis=1) + lanes).ravel()
-    slot = np.empty_like(by_target)
-    slot[by_target] = np.arange(len(slot))
-    below, above = np.arange(-1, len(slot)), np.arange(1, len(slot) + 2)
-
-    longest_first = np.argsort(-sizes)
-    starts, sizes = (starts[longest_first] + lanes).T.ravel(), np.repeat(sizes[longest_first], len(rows))
-    median, pivot = starts + (sizes - 1) // 2, slot.copy()
+    positions, bits = np.arange(len(level.rows)), len(level.rows).bit_length()
+    by_target = np.sort((ordered << bits) + (((level.node * len(y)) << bits) + positions)) & ((1 << bits) - 1)
+    slots = np.empty_like(by_target)
+    np.put_along_axis(slots, by_target, positions, axis=1)
+    mirror = (2 * level.starts + level.sizes - 1)[level.node] - positions
+    medians = y[level.rows].take(_odd_medians(np.vstack([slots, slots.take(mirror, axis=1)]), level))
+    targets, left, right = y.take(ordered), medians[: len(slots)], medians[len(slots) :].take(mirror, axis=1)
+    return np.cumsum(np.abs(targets - left) - np.abs(targets - right), axis=1)
+
+
+def _odd_medians(slots: np.ndarray, level: _Level) -> np.ndarray:
+    """For each position, the median of its node's ``slots`` up to it, leaving it out if their count is even.
+
+    The slots are unlinked from a sorted list, last to first. Each removal moves the median by one link at most.
+    """
+    lanes = np.arange(len(slots))[:, None] * slots.shape[1]
+    slots = (slots + lanes).ravel()
+    below, above = np.arange(-1, len(slots)), np.arange(1, len(slots) + 2)
+    longest_first = np.argsort(-level.sizes, kind="stable")
+    starts, sizes = (level.starts[longest_first] + lanes).T.ravel(), level.sizes[longest_first].repeat(len(lanes))
+    current, medians = starts + (sizes - 1) // 2, slots.copy()
     counts = np.arange(sizes[0], 1, -1)
     for count, active in zip(counts.tolist(), np.searchsorted(-sizes, -counts, side="right").tolist()):
-        position, middle = starts[:active] + (count - 1), median[:active]
-        leaving = slot[position]
+        position, middle = starts[:active] + (count - 1), current[:active]
+        leaving = slots[position]
         if count % 2:
-            pivot[position] = middle
-            np.copyto(middle, below[middle], where=leaving >= middle)
+            medians[position] = middle
+            middle += (below[middle] - middle) * (leaving >= middle)
         else:
-            np.copyto(middle, above[middle], where=leaving <= middle)
-            pivot[position] = middle
+            middle += (above[middle] - middle) * (leaving <= middle)
+            medians[position] = middle
         lower, upper = below[leaving], above[leaving]
         above[lower], below[upper] = upper, lower
-    values = y[rows]
-    return np.abs(values - values.ravel()[by_target[pivot]].reshape(rows.shape))
+    return medians.reshape(len(lanes), -1) - lanes
+
+
+_CRITERIA = {"mse": (_means, _squared_losses), "mae": (_medians, _absolute_losses)}

@@ -49,9 +49,9 @@ class PooledModel:
         def roll_pooled(latest: pd.Series) -> pd.DataFrame:
             known = latest.dropna()
             lags, rows = np.unique(np.reshape(list(known), (-1, self.n_steps)), axis=0, return_inverse=True)
-            paths = pd.Series(list(self.ensemble.roll_forward(lags, horizon)[rows]), known.index, object)
-            fields = {"forecasts": paths, "label_sd": self.label_sd, "train_rmse": self.train_rmse}
-            return pd.DataFrame(fields, latest.index)
+            paths = dict(zip(known.index, self.ensemble.roll_forward(lags, horizon)[rows]))
+            forecasts = [paths.get(row) for row in latest.index]
+            return pd.DataFrame({"forecasts": forecasts, "label_sd": self.label_sd, "train_rmse": self.train_rmse})
 
         return roll_pooled(F.when(F.size(history) >= self.n_steps, F.slice(history, -self.n_steps, self.n_steps)))
 
@@ -112,7 +112,7 @@ def train_pooled(histories: DataFrame, booster: BoostedTrees = BoostedTrees()) -
     trees = []
     for drawn in booster.drawn_lags().tolist():
         sums, rows = np.append(0, residuals[drawn].cumsum()), np.append(0, counts[drawn].cumsum())
-        update = booster.grow(sums[None], rows, np.ones((1, len(rows)), bool), np.array([len(bins)]))[0, :-1]
+        update = booster.grow(sums, rows, np.ones(len(rows), bool), np.array([0]), np.array([len(bins)]))
         loss -= update @ (2 * residuals[drawn] - update * counts[drawn])
         residuals -= together[:, :, drawn] @ update
         steps = np.flatnonzero(update[1:] != update[:-1])

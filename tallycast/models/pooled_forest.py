@@ -1,12 +1,13 @@
 """One random forest for all series together, trained by MLlib on the distributed feature table."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,44 +16,60 @@ from tallycast.operators.features import FEATURES
 from tallycast.operators.sampling import SEED, shuffled
 from tallycast.session import materialize, spread
 
+# MLlib draws each row's weight on its own, so from fewer rows a tree might draw none at all.
+_MIN_BOOTSTRAP_ROWS = 30
+
 
 def train_pooled_forest(
     rows: DataFrame, key: str, sizes: Sequence[int] = FOREST_SIZES, folds: int = 5, max_depth: int = 8, seed: int = SEED
 ) -> PipelineModel | None:
-    """Scaling and the forest size with the best cross-validated R-squared; ``None`` without rows.
+    """Scaling and a forest of the size with the best mean R-squared over the folds; ``None`` without rows.
 
-    The model writes ``y_pred``. With too few rows to fill every fold, the first size is taken untested.
+    The model writes ``y_pred``. With too few rows to cross-validate, the first size is taken.
     """
-    forest = RandomForestRegressor(
-        labelCol="target",
-        predictionCol="y_pred",
-        featureSubsetStrategy="all",
-        numTrees=sizes[0],
-        maxDepth=max_depth,
-        seed=seed,
-    )
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled"),
-            StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-            forest,
-        ]
-    )
-    # MLlib draws its bootstrap by row position, so a fixed layout makes the model repeatable.
+    # A fixed row layout makes MLlib's random draws repeatable.
     rows = materialize(
         spread(rows, key, "date")
         .sortWithinPartitions(key, "date")
-        .select(*FEATURES, "target", F.pmod(shuffled(key, "folds", seed), F.lit(folds)).cast("int").alias("fold"))
+        .select(*FEATURES, "target", F.pmod(shuffled(key, "folds", seed), F.lit(folds)).alias("fold"))
     )
-    filled_folds = rows.select("fold").distinct().count()
-    if filled_folds < folds:
-        return pipeline.fit(rows) if filled_folds else None
-    search = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=ParamGridBuilder().addGrid(forest.numTrees, list(sizes)).build(),
-        evaluator=RegressionEvaluator(labelCol="target", predictionCol="y_pred", metricName="r2"),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=len(sizes),
-    )
-    return search.fit(rows).bestModel
+    fold_rows = dict(rows.groupBy("fold").count().collect())
+    if not fold_rows:
+        return None
+
+    def fit(training: DataFrame, n_trees: int) -> PipelineModel:
+        forest = RandomForestRegressor(
+            labelCol="target",
+            predictionCol="y_pred",
+            featureSubsetStrategy="all",
+            numTrees=n_trees,
+            maxDepth=max_depth,
+            bootstrap=sum(fold_rows.values()) >= _MIN_BOOTSTRAP_ROWS,
+            seed=seed,
+        )
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled")
+        scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
+        return Pipeline(stages=[assembler, scaler, forest]).fit(training)
+
+    @inheritable_thread_target(rows.sparkSession)
+    def score(fold: int) -> list[float]:
+        held_out = F.col("fold") == fold
+        return _r_squared_by_size(fit(rows.where(~held_out), max(sizes)), rows.where(held_out), sizes)
+
+    if len(fold_rows) == 1:
+        return fit(rows, sizes[0])
+    with ThreadPoolExecutor(folds) as pool:
+        scores = list(pool.map(score, sorted(fold_rows)))
+    return fit(rows, sizes[np.mean(scores, axis=0).argmax()])
+
+
+def _r_squared_by_size(model: PipelineModel, rows: DataFrame, sizes: Sequence[int]) -> list[float]:
+    """Score the first trees of one forest as the smaller forests, where ``CrossValidator`` would fit each."""
+    *scaling, forest = model.stages
+    rows = PipelineModel(scaling).transform(rows)
+    columns = [f"tree_{number}" for number in range(max(sizes))]
+    for tree, column in zip(forest.trees, columns):
+        rows = tree.setPredictionCol(column).transform(rows)
+    errors = (F.expr(f"target - ({' + '.join(columns[:size])}) / {size}") for size in sizes)
+    scores = rows.agg(*(1 - F.try_divide(F.avg(error**2), F.var_pop("target")) for error in errors)).first()
+    return [score or 0.0 for score in scores]

@@ -11,24 +11,26 @@ from tallycast.operators.series import also_worldwide, zero_filled
 from tallycast.session import materialize
 
 TOP_COUNTRIES = 10
+COUNTS = ("purchases", "unique_invoices", "unique_streams", "total_views")
 
 
-def daily_activity(lines: DataFrame, key: str = "country") -> DataFrame:
+def daily_activity(lines: DataFrame, key: str = "country", *, count_streams: bool = True) -> DataFrame:
     """One row per key and date with a line. An invoice and its credit note count as one invoice.
 
     Distinct counts do not add up, so for a worldwide series pass the lines through ``also_worldwide``.
+    ``unique_streams`` costs more than all else together; leave it out where it is not needed.
     """
-    return (
-        present(lines, key, "date")
-        .groupBy(key, "date")
-        .agg(
-            F.count("*").alias("purchases"),
-            F.count_distinct(invoice_number(F.col("invoice"))).alias("unique_invoices"),
-            F.count_distinct("stream_id").alias("unique_streams"),
-            total("times_viewed").alias("total_views"),
-            total("price").alias("revenue"),
-        )
+    days = present(lines, key, "date").groupBy(key, "date")
+    activity = days.agg(
+        F.count("*").alias("purchases"),
+        F.count_distinct(invoice_number(F.col("invoice"))).alias("unique_invoices"),
+        total("times_viewed").alias("total_views"),
+        total("price").alias("revenue"),
     )
+    if not count_streams:
+        return activity
+    # A second distinct count in the same aggregation would make Spark triple every line.
+    return activity.join(days.agg(F.count_distinct("stream_id").alias("unique_streams")), [key, "date"])
 
 
 def whole_months(activity: DataFrame, key: str, *, drop_last_month: bool = True) -> DataFrame:
@@ -48,7 +50,7 @@ def top_countries(lines: DataFrame, count: int = TOP_COUNTRIES) -> list[str]:
     return [row.country for row in revenue.orderBy(F.desc("revenue"), "country").take(count)]
 
 
-def top_series(lines: DataFrame, count: int = TOP_COUNTRIES) -> DataFrame:
+def top_series(lines: DataFrame, count: int = TOP_COUNTRIES, *, count_streams: bool = True) -> DataFrame:
     """The ``whole_months`` activity of the whole business (``place`` 0) and of its top countries.
 
     If two would get the same ``series`` name, the better placed one keeps it.
@@ -59,6 +61,6 @@ def top_series(lines: DataFrame, count: int = TOP_COUNTRIES) -> DataFrame:
             name = F.when(F.col("country") == country, series_name(country)).otherwise(name)
     named = also_worldwide(lines.withColumn("series", name.cast("string")), "series")
     place_of = F.create_map(*(F.lit(value) for entry in places.items() for value in entry))
-    return whole_months(daily_activity(named, "series"), "series").withColumns(
+    return whole_months(daily_activity(named, "series", count_streams=count_streams), "series").withColumns(
         {"place": place_of[F.col("series")], "year_month": year_month(F.col("date"))}
     )

@@ -41,9 +41,8 @@ def forecasts_against_actuals(entries: DataFrame, series: DailySeries, horizon:
             (through_horizon - F.col("so_far") + F.col("price")).cast("double").alias("actual"),
         )
     )
-    return zero_filled(served, actuals, ["series", "entry_date"]).select(
-        *served.columns, "actual", (F.col("forecast") - F.col("actual")).alias("error")
-    )
+    compared = zero_filled(served, actuals, ["series", "entry_date"])
+    return compared.withColumn("error", F.col("forecast") - F.col("actual"))
 
 
 def monthly_drift(compared: DataFrame) -> DataFrame:

@@ -70,8 +70,8 @@ def also_worldwide(rows: DataFrame, key: str = "country") -> DataFrame:
 
 def zero_filled(wanted: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The measures of ``rows`` for each row of ``wanted``, with 0 where there is no match."""
-    measures = [name for name in rows.columns if name not in on]
-    return wanted.join(rows, list(on), "left").withColumns({name: F.coalesce(name, F.lit(0)) for name in measures})
+    measures = (F.coalesce(name, F.lit(0)).alias(name) for name in rows.columns if name not in on)
+    return wanted.join(rows, list(on), "left").select(*wanted.columns, *measures)
 
 
 @dataclass(frozen=True)
@@ -101,6 +101,15 @@ class DailySeries:
         """One row per series."""
         return self.rows.select(self.key).distinct()
 
+    def coverage(self) -> DataFrame:
+        """Per series, its first and last day with a row, and how many of the calendar's days have one."""
+        return self.rows.groupBy(self.key).agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").cast("int").alias("active_days"),
+            F.lit(self.calendar.days).alias("calendar_days"),
+        )
+
     def dense(self) -> DataFrame:
         """One row per series and calendar day."""
         return self.dense_until(self.names().withColumn("origin", self.calendar.end)).drop("origin")

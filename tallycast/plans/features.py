@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.jobs.forests import cached_series
-from tallycast.operators.activity import daily_activity, whole_months
+from tallycast.operators.activity import COUNTS, daily_activity, top_series, whole_months
 from tallycast.operators.backtest import baseline_scores
 from tallycast.operators.features import FEATURES, feature_table, standardize
 from tallycast.operators.requests import look_up_features
@@ -14,19 +14,15 @@ from tallycast.sources.tables import read_table
 from tallycast.workspace import Workspace
 
 
-def _cached_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cached_series(Workspace.scratch(spark), lambda: history_lines(spark, data_dir))
-
-
 def build_series_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cache the daily activity of the whole business and its ten top countries, and return the cache."""
-    counts = ("purchases", "unique_invoices", "unique_streams", "total_views")
-    return result(_cached_series(spark, data_dir), "series", "date", *counts, "year_month", "revenue")
+    cache = cached_series(Workspace.scratch(spark), lambda: history_lines(spark, data_dir))
+    return result(cache, "series", "date", *COUNTS, "year_month", "revenue")
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features and 30-day target for each day of the cached series."""
-    return feature_table(_cached_series(spark, data_dir), "series")
+    """Features and 30-day target for each day of the series that ``build_series_cache`` holds."""
+    return feature_table(top_series(history_lines(spark, data_dir), count_streams=False), "series")
 
 
 def lookup_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +34,7 @@ def lookup_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_for_every_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features and 30-day target for all countries, however small."""
-    activity = daily_activity(history_lines(spark, data_dir)).drop("purchases", "unique_streams")
+    activity = daily_activity(history_lines(spark, data_dir), count_streams=False)
     return feature_table(whole_months(activity, "country"), "country")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallycast.jobs.ingest import ensure_daily_store, merge_monthly_loads
 from tallycast.operators.features import lag_rows
-from tallycast.operators.lines import drop_price_outliers, match_invoices, once_per_line, profile_errors
+from tallycast.operators.lines import drop_price_outliers, match_invoices, once_per_line, present, profile_errors
 from tallycast.operators.series import daily_totals
 from tallycast.plans.inputs import country_series, history_lines, production_batches, result
 from tallycast.sources.invoice_files import check_by_name
@@ -13,6 +13,7 @@ from tallycast.sources.tables import read_table
 from tallycast.workspace import Workspace
 
 _MODELLING_FIELDS = ("date", "country", "price", "times_viewed")
+_PREVIEW_ROWS = 5
 
 
 def audit_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,17 @@ def upsert_daily_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return result(totals.withColumn("change", change), *_MODELLING_FIELDS, "change")
 
 
+def chronological_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five earliest lines of the history, for a first look at the data."""
+    lines = present(history_lines(spark, data_dir), "date")
+    return result(lines.orderBy(*_MODELLING_FIELDS).limit(_PREVIEW_ROWS), *_MODELLING_FIELDS)
+
+
+def series_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series that can be asked for, and how much of the calendar each really covers."""
+    return country_series(spark, data_dir).coverage()
+
+
 def dense_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and views for every series on every day of one shared calendar."""
     return result(country_series(spark, data_dir, "times_viewed").dense(), "country", "date", "price", "times_viewed")

@@ -47,6 +47,19 @@ SELECT date, country, {SUMS},
 FROM kept GROUP BY date, country
 """
 
+CHRONOLOGICAL_PREVIEW = f"""
+WITH {LINES}
+SELECT date, country, price::DOUBLE AS price, times_viewed
+FROM lines WHERE date IS NOT NULL ORDER BY ALL NULLS FIRST LIMIT 5
+"""
+
+SERIES_DOMAIN = f"""
+WITH {HISTORY_SERIES}
+SELECT country, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date)::INT AS active_days,
+       (SELECT days FROM calendar)::INT AS calendar_days
+FROM labelled GROUP BY country
+"""
+
 DENSE_DAILY_SERIES = f"""
 WITH {HISTORY_SERIES}
 SELECT country, date, price::DOUBLE AS price, times_viewed::BIGINT AS times_viewed FROM series

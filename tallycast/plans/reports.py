@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.jobs.exploration import monthly_ttest
 from tallycast.operators import reports, sketches
-from tallycast.operators.activity import daily_activity
+from tallycast.operators.activity import COUNTS, daily_activity
 from tallycast.operators.series import also_worldwide
 from tallycast.operators.statistics import linear_relation
 from tallycast.plans.inputs import country_series, history_lines, result
@@ -78,7 +78,8 @@ def views_revenue_relation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_activity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, different invoices and streams, views and revenue per day, by country and worldwide."""
-    return result(daily_activity(also_worldwide(history_lines(spark, data_dir))), "*")
+    activity = daily_activity(also_worldwide(history_lines(spark, data_dir)))
+    return result(activity, "country", "date", *COUNTS, "revenue")
 
 
 def approx_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

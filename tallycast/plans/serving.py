@@ -1,11 +1,13 @@
 """Batches of requests to the daily forecasting service."""
 
 import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.jobs.serving import ForecastService
+from tallycast.models.arima import Arima
 from tallycast.models.average import MovingAverage
 from tallycast.models.base import Forecaster
 from tallycast.models.boosting import BoostedTrees
@@ -61,6 +63,15 @@ def answer_from_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select(*_RESOLVED, "train_request_id", "forecast_total", "forecast")
 
 
+def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model store's catalogue after boosted trees and ARIMA were saved: each model's total and metric."""
+    service = scratch_service(spark, data_dir)
+    for forecaster in (BoostedTrees(), Arima()):
+        replace(service, forecaster=forecaster, version=f"{service.version}-{forecaster.name}").forecast_all()
+    models = service.workspace.forecasters.load(required=False)
+    return models.select("series", "origin", "model", "model_version", "forecast_total", "metric", "metric_value")
+
+
 def append_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the baseline's runs for all valid requests, for real and in test mode, and tally the logs."""
     service, started = scratch_service(spark, data_dir, MovingAverage()), time.monotonic()

@@ -37,8 +37,7 @@ def stream_forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast from the end of the history, day by day against the sales that then streamed in."""
     workspace = Workspace.scratch(spark)
     track_forecast(workspace, history_lines(spark, data_dir), production_stream(spark, data_dir)).awaitTermination()
-    amounts = ("forecast", "actual", "forecast_to_date", "actual_to_date")
-    return result(workspace.table(FORECAST_TRACKING).read(), "country", "step", "date", *amounts)
+    return result(workspace.table(FORECAST_TRACKING).read(), "*")
 
 
 def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.numbers import parse_money, parse_whole
-from tallycast.session import materialize
+from tallycast.session import SMALL_FILE_SETTINGS, default_settings, materialize
 from tallycast.sources.folders import require_folder
 
 # The columns of an export in file order, and the other names that some exports use for them.
@@ -165,13 +165,12 @@ def unpack(checked: DataFrame) -> UnpackedFiles:
     """
     status = F.col("status")
     rejected = ~status.isin("ok", "ignored")
+    reason = F.concat_ws(": ", status, F.when(status == "bad_columns", F.col("problem")))
     records = (
         checked.select(
             "file_name",
             "source_keys",
-            F.when(rejected, F.concat_ws(": ", status, F.when(status == "bad_columns", F.col("problem")))).alias(
-                "reason"
-            ),
+            F.when(rejected, reason).alias("reason"),
             F.when(rejected, F.col("content")).alias("content"),
             F.when(status == "ok", F.col("parsed")).alias("parsed"),
         )
@@ -183,16 +182,33 @@ def unpack(checked: DataFrame) -> UnpackedFiles:
         column: F.get("texts", (F.array_position("names", F.get("source_keys", index)) - 1).cast("int"))
         for index, column in enumerate(COLUMNS)
     }
-    typed = {
-        "record_no": (F.col("position") + 1).cast("bigint"),
-        "price": parse_money(F.col("price")),
-        **{column: parse_whole(F.col(column)) for column in ("customer_id", "times_viewed")},
-        **{column: parse_whole(F.col(column), "int") for column in ("year", "month", "day")},
-    }
-    rows = materialize(
-        records.withColumns(texts).withColumns(typed).select("file_name", "record_no", *COLUMNS, "reason", "content")
+    rows = _typed(records.withColumns(texts)).select(
+        "file_name", (F.col("position") + 1).cast("bigint").alias("record_no"), *COLUMNS, "reason", "content"
     )
+    with default_settings(checked.sparkSession, SMALL_FILE_SETTINGS):
+        rows = materialize(rows)
     return UnpackedFiles(
         lines=rows.where(F.col("record_no").isNotNull()).drop("reason", "content"),
         rejected=rows.where(F.col("reason").isNotNull()).select("file_name", "reason", "content"),
     )
+
+
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Typed lines from files with one record per line, matched by name or alias. Broken JSON fails the job.
+
+    An array has to be parsed by a single task; this format splits, so use it for very large exports.
+    """
+    schema = ", ".join(f"{name} string" for name in (*COLUMNS, *ALIASES.values()))
+    records = spark.read.json(path, schema, mode="FAILFAST")
+    merged = {column: F.coalesce(column, alias) for column, alias in ALIASES.items()}
+    return _typed(records.withColumns(merged)).select(*COLUMNS)
+
+
+def _typed(texts: DataFrame) -> DataFrame:
+    return texts.withColumns(
+        {
+            "price": parse_money(F.col("price")),
+            **{column: parse_whole(F.col(column)) for column in ("customer_id", "times_viewed")},
+            **{column: parse_whole(F.col(column), "int") for column in ("year", "month", "day")},
+        }
+    )

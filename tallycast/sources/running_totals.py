@@ -28,17 +28,17 @@ class LineLedger(VersionedFolder):
     """
 
     def unseen(self, lines: DataFrame) -> DataFrame:
-        """One copy of each ``(batch_id, line_no)`` that no version has taken in."""
-        lines = materialize(once_per_line(lines))
+        """One copy of each ``(batch_id, line_no)`` that no version has taken in, computed once."""
         if not self.exists():
-            return lines
+            return materialize(once_per_line(lines))
         receipts = (
             self.read_part("receipts", _RECEIPTS_SCHEMA, every_version=True)
             .join(lines.select("batch_id").distinct(), "batch_id", "left_semi")
             .withColumnRenamed("batch_id", "seen_batch")
         )
         same_word = (F.col("batch_id") == F.col("seen_batch")) & (_word() == F.col("word"))
-        return lines.join(receipts, same_word & (F.col("bits").bitwiseAND(_bit()) != 0), "left_anti")
+        has_receipt = same_word & (F.col("bits").bitwiseAND(_bit()) != 0)
+        return materialize(once_per_line(lines).join(receipts, has_receipt, "left_anti"))
 
     @staticmethod
     def write_receipts(lines: DataFrame, folder: str) -> None:

@@ -5,10 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallycast.session import SMALL_FILE_SETTINGS, default_settings
 from tallycast.workspace import Workspace
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def follow(
@@ -29,11 +34,8 @@ def follow(
         .option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE_SETTING, None):
+    spark = stream.sparkSession
+    # A file stream looks up each micro-batch's files in a job that would otherwise have one task per file.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, _STATE_ON_DISK | SMALL_FILE_SETTINGS | listing):
         return writer.start()
-    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_STORE_SETTING)

@@ -1,8 +1,10 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from tallycast.session import CHECKPOINT_SETTING, build_session
+from tallycast.sources import folders
 from tallycast.workspace import Workspace
 from tests import made_up
 
@@ -22,6 +24,39 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """Changes SQL settings for one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """A block that must die after it has written its data, but before it commits a table matching ``path``."""
+    touch = folders.touch
+
+    @contextmanager
+    def stopped(path=""):
+        def touch_or_die(spark, marker):
+            if path in marker:
+                raise RuntimeError("the job was stopped")
+            touch(spark, marker)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="the job was stopped"):
+            patch.setattr(folders, "touch", touch_or_die)
+            yield
+
+    return stopped
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"))

@@ -1,6 +1,7 @@
 """Builders of input tables. Every name, sale, request and log line here is made up for the tests."""
 
 import datetime
+import json
 import random
 from decimal import Decimal
 from pathlib import Path
@@ -74,6 +75,29 @@ def log_lines(log_path, texts):
     return [{"log_path": log_path, "line_no": number, "line_text": text} for number, text in enumerate(texts, start=1)]
 
 
+def record(**fields):
+    """A record of a raw invoice export."""
+    sale = {"country": "Aland", "customer_id": 101, "invoice": "C500001", "price": 10.5, "stream_id": "s1"}
+    return sale | {"times_viewed": 2, "year": 2024, "month": 5, "day": 30} | fields
+
+
+def export(*records):
+    return json.dumps(records)
+
+
+def daily_export(country, prices):
+    days = ((day(offset), price) for offset, price in enumerate(prices))
+    return export(*(record(country=country, price=price, year=d.year, month=d.month, day=d.day) for d, price in days))
+
+
+def write_folder(folder, files):
+    Path(folder).mkdir(exist_ok=True)
+    for name, content in files.items():
+        Path(folder, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(folder, name).write_bytes(content.encode())
+    return str(folder)
+
+
 def arrow_table(name, rows):
     fields = [field.split(" ") for field in SCHEMAS[name].split(", ")]
     return pa.Table.from_pylist(rows, pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields]))
