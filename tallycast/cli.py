@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tallycast.jobs import exploration, forests, ingest, selection
-from tallycast.jobs.serving import MODEL_VERSION, ForecastService
+from tallycast.jobs.serving import ANSWER_FIELDS, MODEL_VERSION, ForecastService
 from tallycast.operators.lines import with_date
 from tallycast.operators.logs import first_entries
 from tallycast.operators.series import daily_totals
@@ -20,7 +20,6 @@ from tallycast.workspace import Workspace
 Job = Callable[[Workspace, argparse.Namespace], DataFrame]
 
 _FORECASTERS = {forecaster.name: forecaster for forecaster in selection.CANDIDATES}
-_ANSWER = ("request_id", "status", "series", "origin", "forecast_total", "forecast")
 
 _OPTIONS = {
     "folder": {"help": "folder to read"},
@@ -64,7 +63,7 @@ def _requests(workspace: Workspace, args: argparse.Namespace, table: str = "fore
 def _answer(workspace: Workspace, args: argparse.Namespace, requests: DataFrame) -> DataFrame:
     service = _service(workspace, args)
     answers = service.predict_from_saved(requests) if args.saved else service.predict(requests, test=args.test)
-    return answers.select(*_ANSWER)
+    return answers.select(*ANSWER_FIELDS)
 
 
 def _ingest(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
@@ -105,7 +104,7 @@ def _select(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
 
 def _train(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Carry out a table of train requests."""
-    return _service(workspace, args).train(_requests(workspace, args), test=args.test).select(*_ANSWER)
+    return _service(workspace, args).train(_requests(workspace, args), test=args.test).select(*ANSWER_FIELDS)
 
 
 def _predict(workspace: Workspace, args: argparse.Namespace) -> DataFrame:

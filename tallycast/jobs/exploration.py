@@ -8,8 +8,6 @@ from tallycast.operators import reports
 from tallycast.operators.statistics import two_sample_ttest
 from tallycast.workspace import Workspace
 
-PERIODS = ("day", "week", "month")
-
 
 def monthly_ttest(months: DataFrame) -> DataFrame:
     """From monthly ``period_totals``: whether revenue and views have the same mean."""
@@ -32,10 +30,13 @@ def publish_reports(workspace: Workspace, lines: DataFrame) -> DataFrame:
         return workspace.table(f"reports/{name}").replace(rows)
 
     def labelled(name: str, rows: DataFrame, label: str) -> DataFrame:
-        return rows.select(F.lit(name).alias("report"), F.col(label).cast("string").alias("label"), "revenue", "times_viewed")
+        heading = {"report": F.lit(name), "label": F.col(label).cast("string")}
+        return rows.withColumns(heading).select(*heading, "revenue", "times_viewed")
 
     countries = publish("country", reports.country_totals(lines))
-    periods = {period: publish(period, reports.period_totals(lines, period)) for period in PERIODS}
+    periods = {"day": publish("day", reports.period_totals(lines, "day"))}
+    days = periods["day"].withColumnsRenamed({"period_end": "date", "revenue": "price"})
+    periods |= {period: publish(period, reports.period_totals(days, period)) for period in ("week", "month")}
     publish("highlights", reports.country_highlights(countries))
     publish("ttest", monthly_ttest(periods["month"]))
 

@@ -13,7 +13,7 @@ from tallycast.operators.backtest import rmse
 from tallycast.operators.features import feature_table
 from tallycast.operators.requests import is_ok, look_up_features
 from tallycast.operators.sampling import SAMPLE_SHARE, shuffled, with_sample, with_splits
-from tallycast.session import materialize
+from tallycast.placement import materialize
 from tallycast.workspace import Workspace
 
 FOREST_VERSION = "0.1"
@@ -90,8 +90,10 @@ def _tune_and_score(rows: DataFrame, search: ForestSearch) -> DataFrame:
 def score_all_dates(workspace: Workspace, *, version: str = FOREST_VERSION, prefix: str = PREFIX) -> DataFrame:
     """Replace the table ``forest_predictions`` with every saved forest's ``y_pred`` for all its dates."""
     models = _load(workspace, version, prefix)
-    scored = apply_forests(_cached_features(workspace), models, "series").select(
-        "series", "date", model_name(prefix, F.col("series"), version).alias("model_name"), "is_training", "target", "y_pred"
+    scored = (
+        apply_forests(_cached_features(workspace), models, "series")
+        .withColumn("model_name", model_name(prefix, F.col("series"), version))
+        .select("series", "date", "model_name", "is_training", "target", "y_pred")
     )
     return workspace.table("forest_predictions").replace(scored.sortWithinPartitions("series", "date"))
 
@@ -139,7 +141,11 @@ def retrain_forests(workspace: Workspace, load_lines: LoadLines, old_version: st
     errors = (
         apply_forests(apply_forests(unseen, old, "series", "old"), new, "series", "new")
         .groupBy("series")
-        .agg(F.count("*").cast("int").alias("unseen_rows"), rmse("old").alias("old_rmse"), rmse("new").alias("new_rmse"))
+        .agg(
+            F.count("*").cast("int").alias("unseen_rows"),
+            rmse("old").alias("old_rmse"),
+            rmse("new").alias("new_rmse"),
+        )
     )
     change = F.when(F.col("old_rows").isNull(), "new").when(F.col("new_rows").isNull(), "dropped").otherwise("kept")
     return (

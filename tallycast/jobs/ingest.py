@@ -38,7 +38,7 @@ def load_invoices_by_position(
 
 def _accepted_lines(workspace: Workspace, checked: DataFrame, strict: bool) -> DataFrame:
     files = invoice_files.unpack(checked)
-    workspace.table("rejected_files").replace(files.rejected.hint("rebalance"))
+    workspace.table("rejected_files").replace(files.rejected)
     if strict:
         files.raise_if_rejected()
     return files.lines
@@ -79,6 +79,6 @@ def ingest_logs(workspace: Workspace, folder: str, kind: str) -> DataFrame:
     The table is partitioned by test flag and month. Malformed lines go to ``malformed_<kind>_lines``.
     """
     lines = read_log_lines(workspace.spark, folder, f"{kind}-*")
-    workspace.table(f"malformed_{kind}_lines").replace(malformed_lines(lines, kind).hint("rebalance"))
+    workspace.table(f"malformed_{kind}_lines").replace(malformed_lines(lines, kind))
     entries = log_entries(lines, kind).withColumn("log_month", year_month(F.col("logged_at")))
     return workspace.table(f"{kind}_entries").replace(entries, partition_by=["is_test", "log_month"])

@@ -18,7 +18,7 @@ from tallycast.models.pooled_forest import train_pooled_forest
 from tallycast.operators.backtest import backtest, best_models
 from tallycast.operators.sampling import with_splits
 from tallycast.operators.series import DailySeries
-from tallycast.session import materialize, spread
+from tallycast.placement import materialize, spread
 from tallycast.sources.versioned import VersionedFolder
 from tallycast.workspace import Workspace
 
@@ -26,7 +26,10 @@ CANDIDATES = (MovingAverage(), BoostedTrees(), Arima())
 
 
 def publish_best_forecasts(
-    workspace: Workspace, series: DailySeries, candidates: Sequence[Forecaster] = CANDIDATES, version: str = MODEL_VERSION
+    workspace: Workspace,
+    series: DailySeries,
+    candidates: Sequence[Forecaster] = CANDIDATES,
+    version: str = MODEL_VERSION,
 ) -> DataFrame:
     """Pick each series' ``model`` by backtest, fit it on the whole history, save it and give its total."""
     choices = best_models(backtest(series, candidates), series.key, [candidate.name for candidate in candidates])
@@ -42,7 +45,11 @@ def publish_best_forecasts(
 
 
 def publish_pooled_booster(
-    workspace: Workspace, histories: DataFrame, subject: str, booster: BoostedTrees = BoostedTrees(), version: str = MODEL_VERSION
+    workspace: Workspace,
+    histories: DataFrame,
+    subject: str,
+    booster: BoostedTrees = BoostedTrees(),
+    version: str = MODEL_VERSION,
 ) -> DataFrame:
     """Train and save one model for all ``histories``, and forecast each with the model as loaded."""
     usable = histories.where(F.size("history") >= booster.min_history)
@@ -55,7 +62,9 @@ def load_pooled_booster(workspace: Workspace, subject: str, version: str = MODEL
     return PooledModel.from_row(workspace.pooled_boosters.load(subject=subject, model_version=version).first())
 
 
-def evaluate_pooled_forest(workspace: Workspace, training: DataFrame, key: str, version: str = FOREST_VERSION) -> DataFrame:
+def evaluate_pooled_forest(
+    workspace: Workspace, training: DataFrame, key: str, version: str = FOREST_VERSION
+) -> DataFrame:
     """Tune and save one forest on all but each series' latest rows, and predict those with the saved model."""
     rows = materialize(with_splits(training, key))
     held_out = rows.where(F.col("time_split") == "test")

@@ -15,13 +15,20 @@ from tallycast.jobs import LoadLines
 from tallycast.jobs.ingest import ensure_daily_store, load_invoices
 from tallycast.models.base import Forecaster, forecast, sum_of_days
 from tallycast.models.boosting import BoostedTrees
-from tallycast.operators.requests import is_ok, latest_train_requests, requested_origins, validate_forecast_requests
+from tallycast.operators.requests import (
+    calls_to,
+    is_ok,
+    latest_train_requests,
+    requested_origins,
+    validate_forecast_requests,
+)
 from tallycast.operators.series import DailySeries
-from tallycast.session import materialize, spread
+from tallycast.placement import broadcast_if_small, materialize, spread
 from tallycast.sources.run_logs import Kind
 from tallycast.workspace import Workspace
 
 MODEL_VERSION = "1.1"
+ANSWER_FIELDS = ("request_id", "status", "series", "origin", "forecast_total", "forecast")
 
 _MODEL_KEY = ["series", "origin"]
 
@@ -82,9 +89,10 @@ class ForecastService:
     def predict_from_saved(self, requests: DataFrame) -> DataFrame:
         """Answer the ``predict`` requests from the model store; ``no_model`` where it has none."""
         models = self.workspace.forecasters.load(model_version=self.version, required=False)
+        totals = broadcast_if_small(models.select(*_MODEL_KEY, "model", "forecast_total", "forecast"))
         return (
             validate_forecast_requests(calls_to("predict", requests), self.series)
-            .join(models.select(*_MODEL_KEY, "model", "forecast_total", "forecast"), _MODEL_KEY, "left")
+            .join(totals, _MODEL_KEY, "left")
             .withColumn("status", F.when(is_ok() & F.col("model").isNull(), "no_model").otherwise(F.col("status")))
         )
 
@@ -106,9 +114,11 @@ class ForecastService:
         fits = self._fit(self.series.histories_until(requested_origins(validated)))
         if save:
             self._save(fits)
-        return validated.join(fits.drop("history_days"), _MODEL_KEY, "left")
+        return validated.join(broadcast_if_small(fits.drop("history_days")), _MODEL_KEY, "left")
 
-    def log(self, kind: Kind, answers: DataFrame, started: float, *, test: bool = False, once: str | None = None) -> None:
+    def log(
+        self, kind: Kind, answers: DataFrame, started: float, *, test: bool = False, once: str | None = None
+    ) -> None:
         """Append one log entry per answer. ``started`` is a reading of ``time.monotonic``."""
         entries = saved_form(answers, self.forecaster).select(
             F.col("series").alias("country"),
@@ -137,8 +147,3 @@ class ForecastService:
 
     def _save(self, fits: DataFrame) -> None:
         self.workspace.forecasters.save(saved_form(fits, self.forecaster), model_version=self.version)
-
-
-def calls_to(endpoint: str, requests: DataFrame) -> DataFrame:
-    """The requests to one endpoint, without retries. Works on a stream as well."""
-    return requests.where(F.col("endpoint") == endpoint).dropDuplicates(["request_id"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallycast.models.base import model_udf
 from tallycast.models.forest_trees import FOREST_SCHEMA, Forest, grow_forest
 from tallycast.operators.features import FEATURES
-from tallycast.session import spread
+from tallycast.placement import spread
 
 FOREST_SIZES = (10, 15, 20, 25)
 
@@ -47,23 +47,21 @@ class ForestSearch:
             .withColumn("fold", F.explode(F.array_distinct("days.fold")))
         )
         held_out = F.transform("days.fold", lambda fold: fold == F.col("fold"))
-        fold_days = F.filter("days", lambda day: day["fold"] == F.col("fold"))
-        scores = spread(fits).select(
-            *keys,
-            "criterion",
-            "fold",
-            F.array_min(fold_days["date"]).alias("fold_start"),
-            F.size(fold_days).alias("fold_rows"),
-            F.lit(list(self.sizes)).alias("n_trees"),
-            fold_scores(_feature_values(), "days.target", held_out, "criterion").alias("r2"),
-        )
-        candidate = Window.partitionBy(*keys, "criterion", "n_trees").orderBy("fold").rowsBetween(-self.folds, self.folds)
+        fold_dates = F.filter("days", lambda day: day["fold"] == F.col("fold"))["date"]
+        about_fold = {"fold_start": F.array_min(fold_dates), "fold_rows": F.size(fold_dates)}
+        by_size = {
+            "n_trees": F.lit(list(self.sizes)),
+            "r2": fold_scores(_feature_values(), "days.target", held_out, "criterion"),
+        }
+        candidate = Window.partitionBy(*keys, "criterion", "n_trees").orderBy("fold")
         best_first = Window.partitionBy(*keys).orderBy(
             F.desc("mean_r2"), F.array_position(F.lit(list(self.criteria)), F.col("criterion")), "n_trees"
         )
         return (
-            scores.select(*keys, "criterion", "fold", "fold_start", "fold_rows", F.inline(F.arrays_zip("n_trees", "r2")))
-            .withColumn("mean_r2", F.avg("r2").over(candidate))
+            spread(fits)
+            .withColumns(about_fold | by_size)
+            .select(*keys, "criterion", "fold", *about_fold, F.inline(F.arrays_zip(*by_size)))
+            .withColumn("mean_r2", F.avg("r2").over(candidate.rowsBetween(-self.folds, self.folds)))
             .withColumn("is_best", F.rank().over(best_first) == 1)
         )
 
@@ -71,8 +69,8 @@ class ForestSearch:
         """Per series, the winning ``criterion`` and ``n_trees`` and that ``forest`` grown on all its rows."""
 
         @model_udf(FOREST_SCHEMA)
-        def fit_forest(features: pd.Series, target: pd.Series, criterion: pd.Series, n_trees: pd.Series) -> pd.DataFrame:
-            forests = map(self._grow, features.map(_matrix), target, criterion, n_trees)
+        def fit_forest(features: pd.Series, target: pd.Series, criterion: pd.Series, size: pd.Series) -> pd.DataFrame:
+            forests = map(self._grow, features.map(_matrix), target, criterion, size)
             return pd.DataFrame([vars(forest) for forest in forests])
 
         winners = self.cross_validate(rows, keys, order).where("is_best AND fold = 1")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallycast.models.forest import FOREST_SIZES
 from tallycast.operators.features import FEATURES
 from tallycast.operators.sampling import SEED, shuffled
-from tallycast.session import materialize, spread
+from tallycast.placement import materialize, spread
 
 # MLlib draws each row's weight on its own, so from fewer rows a tree might draw none at all.
 _MIN_BOOTSTRAP_ROWS = 30

@@ -8,7 +8,7 @@ from tallycast.functions.numbers import total
 from tallycast.functions.text import WORLDWIDE, invoice_number, series_name
 from tallycast.operators.lines import present
 from tallycast.operators.series import also_worldwide, zero_filled
-from tallycast.session import materialize
+from tallycast.placement import materialize
 
 TOP_COUNTRIES = 10
 COUNTS = ("purchases", "unique_invoices", "unique_streams", "total_views")

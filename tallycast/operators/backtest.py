@@ -13,7 +13,7 @@ from tallycast.models.boosting import BoostedTrees
 from tallycast.operators.lines import present
 from tallycast.operators.sampling import with_splits
 from tallycast.operators.series import Calendar, DailySeries
-from tallycast.session import spread
+from tallycast.placement import spread
 
 FOLDS = 3
 

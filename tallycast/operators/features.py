@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.models.base import HORIZON
-from tallycast.session import materialize, spread
+from tallycast.placement import materialize, spread
 
 # Days of revenue that the look-back features sum, and days of activity that the two means cover.
 LOOK_BACKS = (7, 14, 28, 70)

@@ -11,6 +11,8 @@ from tallycast.functions.text import invoice_number
 LOWEST_PRICE = 0
 HIGHEST_PRICE = 2000
 
+MODELLING_FIELDS = ("date", "country", "price", "times_viewed")
+
 
 def with_date(lines: DataFrame) -> DataFrame:
     """Add the ``date`` of sale; null unless ``year``, ``month`` and ``day`` form a real date."""
@@ -34,18 +36,17 @@ def drop_price_outliers(lines: DataFrame, low: float = LOWEST_PRICE, high: float
     return lines.where(~is_price_outlier(low, high))
 
 
-def once_per_line(batches: DataFrame) -> DataFrame:
-    """One copy of each ``(batch_id, line_no)``. Select the columns you need first, to shuffle less.
+def once_per_line(batches: DataFrame, *columns: str) -> DataFrame:
+    """``batch_id``, ``line_no`` and ``columns`` of each line once, however often its batch was sent.
 
     Copies of a line are identical, so whole rows are compared, which Spark does by hashing, not sorting.
     """
-    return batches.distinct()
+    return batches.select("batch_id", "line_no", *columns).distinct()
 
 
 def with_new_batches(history: DataFrame, batches: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of all lines of ``history``, and of each line of the numbered ``batches`` once."""
-    new_lines = once_per_line(batches.select("batch_id", "line_no", *columns))
-    return history.select(*columns).unionByName(new_lines.select(*columns))
+    return history.select(*columns).unionByName(once_per_line(batches, *columns).select(*columns))
 
 
 def profile_errors(lines: DataFrame) -> DataFrame:

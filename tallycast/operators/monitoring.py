@@ -9,7 +9,7 @@ from tallycast.models.base import HORIZON
 from tallycast.operators.lines import present
 from tallycast.operators.ordering import with_place_in_group
 from tallycast.operators.series import DailySeries, zero_filled
-from tallycast.session import spread
+from tallycast.placement import spread
 
 
 def _version() -> Column:
@@ -28,7 +28,8 @@ def forecasts_against_actuals(entries: DataFrame, series: DailySeries, horizon:
         .withColumn("copy", first_copy)
         .where("copy = 1")
         .where(F.col("entry_date").between(F.date_sub(calendar.start, 1), F.date_sub(calendar.end, horizon)))
-        .select("unique_id", requested_series(F.col("country")).alias("series"), "entry_date", "model_version", "forecast")
+        .withColumn("series", requested_series(F.col("country")))
+        .select("unique_id", "series", "entry_date", "model_version", "forecast")
     )
     by_date = Window.partitionBy(series.key).orderBy("date")
     through_horizon = F.lead("so_far", horizon - 1).over(by_date)

@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycast.session import materialize
+from tallycast.placement import broadcast_if_small, materialize
 
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add the number of each row's ``_range`` and an ``_id`` that counts up within it.
 
-    Range bounds come from a sample, so the result is stored: a recomputed task could draw other bounds.
+    Range bounds come from a sample, so the result is stored: computing it again could draw other bounds.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
@@ -24,9 +24,9 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def with_place(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add each row's ``place`` in the given order, from 1, without gaps or repeats."""
     ranges = _sorted_ranges(rows, order)
-    sizes = ranges.groupBy("_range").agg(F.count("*"), F.max("_id")).collect()
+    one_row_per_range = ranges.groupBy("_range").agg(F.count("*"), F.max("_id")).collect()
     shifts, passed = {}, 0
-    for number, size, last_id in sorted(sizes):
+    for number, size, last_id in sorted(one_row_per_range):
         passed += size
         shifts[number] = passed - last_id
     by_range = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
@@ -37,7 +37,11 @@ def with_place_in_group(rows: DataFrame, keys: Sequence[str], *order: Column | s
     """Add each row's ``place`` within its group of non-null ``keys``, and the ``group_size``."""
     placed = with_place(rows, *keys, *order)
     groups = placed.groupBy(*keys).agg(F.min("place").alias("_first"), F.count("*").alias("group_size"))
-    return placed.join(groups, list(keys)).withColumn("place", F.col("place") - F.col("_first") + 1).drop("_first")
+    return (
+        placed.join(broadcast_if_small(groups), list(keys))
+        .withColumn("place", F.col("place") - F.col("_first") + 1)
+        .drop("_first")
+    )
 
 
 def fill_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tallycast.functions.numbers import total
 from tallycast.operators.lines import present
 from tallycast.operators.ordering import with_place
 from tallycast.operators.series import zero_filled
-from tallycast.session import materialize
+from tallycast.placement import materialize
 
 Period = Literal["day", "week", "month"]
 
@@ -55,17 +55,20 @@ def country_totals(lines: DataFrame) -> DataFrame:
 
 def country_highlights(ranked: DataFrame, size: int = 5) -> DataFrame:
     """From ``country_totals``: the ``top`` and ``bottom`` countries, and the ``split`` of leader and rest."""
-    place = F.col("place")
-    whole = ranked.agg(F.count("*").alias("countries"), total("revenue").alias("revenue")).first()
-    sections = F.array(
-        F.when(place <= size, "top"), F.when(place > whole.countries - size, "bottom"), F.when(place == 1, "split")
+    place, measures = F.col("place"), ("revenue", "times_viewed")
+    countries, all_revenue = ranked.agg(F.count("*"), total("revenue")).first()
+    sections = {"top": place <= size, "bottom": place > countries - size, "split": place == 1}
+    section = F.explode(F.array_compact(F.array(*(F.when(listed, name) for name, listed in sections.items()))))
+    rest = (
+        ranked.groupBy(F.lit("split").alias("section"))
+        .agg(*(total(F.when(place > 1, F.col(name))).alias(name) for name in measures))
+        .withColumns({"place": F.lit(2), "country": F.lit(OTHER_COUNTRIES)})
+    )
+    return (
+        ranked.select(section.alias("section"), "place", "country", *measures)
+        .unionByName(rest)
+        .withColumn("share", F.try_divide(F.col("revenue").cast("double"), F.lit(float(all_revenue))))
     )
-    listed = ranked.select(F.explode(F.array_compact(sections)).alias("section"), place, "country", "revenue", "times_viewed")
-    rest = ranked.groupBy(
-        F.lit("split").alias("section"), F.lit(2).cast("bigint").alias("place"), F.lit(OTHER_COUNTRIES).alias("country")
-    ).agg(*(total(F.when(ranked["place"] > 1, F.col(name))).alias(name) for name in ("revenue", "times_viewed")))
-    share = F.try_divide(F.col("revenue").cast("double"), F.lit(float(whole.revenue)))
-    return listed.unionByName(rest).withColumn("share", share)
 
 
 def period_totals(lines: DataFrame, period: Period) -> DataFrame:

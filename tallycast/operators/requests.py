@@ -7,6 +7,7 @@ from tallycast.functions.dates import parse_date
 from tallycast.functions.text import requested_series
 from tallycast.operators.ordering import fill_forward
 from tallycast.operators.series import DailySeries
+from tallycast.placement import broadcast_if_small, materialize
 
 OK = "ok"
 
@@ -15,6 +16,11 @@ def is_ok() -> Column:
     return F.col("status") == OK
 
 
+def calls_to(endpoint: str, requests: DataFrame) -> DataFrame:
+    """The requests to one endpoint, without retries. Works on a stream as well."""
+    return requests.where(F.col("endpoint") == endpoint).dropDuplicates(["request_id"])
+
+
 def validate_forecast_requests(requests: DataFrame, series: DailySeries, min_history: int = 1) -> DataFrame:
     """Resolve each request's ``country`` and optional ``entry_date`` text to a series and an origin.
 
@@ -43,7 +49,7 @@ def validate_forecast_requests(requests: DataFrame, series: DailySeries, min_his
                 "origin": F.when(entry_date.isNull(), calendar.end).otherwise(parse_date(entry_date, padded=False)),
             }
         )
-        .join(known, "series", "left")
+        .join(broadcast_if_small(known), "series", "left")
         .withColumn("status", status)
         .withColumns({name: F.when(resolved, value) for name, value in details.items()})
         .drop("known", "country", "entry_date")
@@ -62,8 +68,9 @@ def latest_train_requests(validated: DataFrame, trained: DataFrame) -> DataFrame
     as-of join done by sorting, so a popular pair costs no more than its requests.
     """
     columns = ["series", "origin", "received_at", "request_id"]
-    events = trained.select(*columns, F.lit(False).alias("asks"), F.col("request_id").alias("train_request_id"))
-    events = events.unionByName(validated.where(is_ok()).select(*columns, F.lit(True).alias("asks")), True)
+    trainings = trained.select(*columns, F.lit(False).alias("asks"), F.col("request_id").alias("train_request_id"))
+    questions = validated.where(is_ok()).select(*columns, F.lit(True).alias("asks"))
+    events = trainings.unionByName(questions, allowMissingColumns=True)
     filled = fill_forward(events, ["series", "origin"], ["received_at", "asks", "request_id"], "train_request_id")
     return filled.where("asks").select("request_id", "train_request_id")
 
@@ -74,6 +81,7 @@ def look_up_features(requests: DataFrame, features: DataFrame) -> DataFrame:
     ``status`` is the first of ``unknown_series``, ``bad_date`` (a part is missing or not all digits),
     ``date_out_of_range`` and ``ok`` that applies. The feature row's columns are null unless it is ``ok``.
     """
+    features = materialize(features)
     all_digits = F.coalesce(F.concat("year", "month", "day").rlike(r"\A\d*\z"), F.lit(False))
     date = F.when(all_digits, parse_date(F.concat_ws("-", "year", "month", "day"), padded=False))
     status = (
@@ -84,8 +92,8 @@ def look_up_features(requests: DataFrame, features: DataFrame) -> DataFrame:
     )
     return (
         requests.withColumns({"series": F.col("country"), "date": date})
-        .join(features.select("series").distinct().withColumn("known", F.lit(True)), "series", "left")
-        .join(features.withColumn("found", F.lit(True)), ["series", "date"], "left")
+        .join(broadcast_if_small(features.select("series", F.lit(True).alias("known")).distinct()), "series", "left")
+        .join(broadcast_if_small(features.withColumn("found", F.lit(True))), ["series", "date"], "left")
         .withColumn("status", status)
         .withColumn("date", F.when(is_ok(), F.col("date")))
         .drop("known", "found", "country", "year", "month", "day")

@@ -7,6 +7,7 @@ is one row per day, so the calendar bounds every per-series window, array and mo
 import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from tallycast.functions.dates import date_spine
 from tallycast.functions.numbers import total
 from tallycast.functions.text import WORLDWIDE
 from tallycast.operators.lines import present
-from tallycast.session import materialize, spread
+from tallycast.placement import materialize, spread
+
+DAILY_TOTALS_SCHEMA = "date date, country string, price decimal(28,2), times_viewed bigint, line_count bigint"
 
 
 @dataclass(frozen=True)
@@ -26,7 +29,7 @@ class Calendar:
     last: datetime.date | None
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Calendar":
+    def of(cls, rows: DataFrame) -> Self:
         """The span of the ``date`` column."""
         return cls(*rows.agg(F.min("date"), F.max("date")).first())
 
@@ -54,11 +57,14 @@ def _date_literal(date: datetime.date | None) -> Column:
 
 def daily_totals(lines: DataFrame, keys: Sequence[str] = ("country",)) -> DataFrame:
     """``price``, ``times_viewed`` and ``line_count`` per date and key. Lines that lack either are skipped."""
-    return (
-        present(lines, "date", *keys)
-        .groupBy("date", *keys)
-        .agg(total("price").alias("price"), total("times_viewed").alias("times_viewed"), F.count("*").alias("line_count"))
-    )
+    sums = (total(name).alias(name) for name in ("price", "times_viewed"))
+    return present(lines, "date", *keys).groupBy("date", *keys).agg(*sums, F.count("*").alias("line_count"))
+
+
+def add_totals(stored: DataFrame, new: DataFrame, keys: Sequence[str] = ("date", "country")) -> DataFrame:
+    """Upsert: ``stored`` with the measures of ``new`` added to it, in one row per key and the stored types."""
+    sums = (F.sum(name).cast(data_type).alias(name) for name, data_type in stored.dtypes if name not in keys)
+    return stored.unionByName(new.select(*stored.columns)).groupBy(*keys).agg(*sums)
 
 
 def also_worldwide(rows: DataFrame, key: str = "country") -> DataFrame:
@@ -83,7 +89,7 @@ class DailySeries:
     calendar: Calendar
 
     @classmethod
-    def of(cls, totals: DataFrame, key: str = "country", *, worldwide: bool = True) -> "DailySeries":
+    def of(cls, totals: DataFrame, key: str = "country", *, worldwide: bool = True) -> Self:
         """Take all other columns of ``totals`` as measures, summing where a key and date repeat.
 
         With ``worldwide``, the series ``all`` sums every key. The rows are computed once and stored.
@@ -93,7 +99,7 @@ class DailySeries:
         return cls(rows, key, Calendar.of(rows))
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, *measures: str, key: str = "country", worldwide: bool = True) -> "DailySeries":
+    def from_lines(cls, lines: DataFrame, *measures: str, key: str = "country", worldwide: bool = True) -> Self:
         """The series of dated invoice lines, with ``price`` and any further ``measures`` of ``daily_totals``."""
         return cls.of(daily_totals(lines, [key]).select("date", key, "price", *measures), key, worldwide=worldwide)
 

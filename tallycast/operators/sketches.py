@@ -11,7 +11,7 @@ from tallycast.functions.dates import year_month
 from tallycast.functions.text import WORLDWIDE, invoice_number
 from tallycast.operators.lines import present
 from tallycast.operators.series import also_worldwide
-from tallycast.session import materialize
+from tallycast.placement import materialize
 
 # HyperLogLog with 2**14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 _SKETCH_BITS = 14

@@ -13,7 +13,8 @@ folds AS (
 BACKTEST_MOVING_AVERAGE = f"""
 WITH {HISTORY_SERIES}, {_FOLDS},
 seeds AS (SELECT {{country: country, fold: fold}} AS id, known[-5:] AS recent, * FROM folds), {moving_average()}
-SELECT country, fold, fold_start, actual, total AS predicted, avg(abs(total - actual)) OVER (PARTITION BY country) AS mae
+SELECT country, fold, fold_start, actual, total AS predicted,
+       avg(abs(total - actual)) OVER (PARTITION BY country) AS mae
 FROM seeds JOIN totals USING (id)
 """
 
@@ -31,7 +32,7 @@ FROM predictions
 TUNE_AVERAGE_WINDOW = f"""
 WITH {HISTORY_SERIES}, {_FOLDS},
 seeds AS (
-    SELECT {{country: country, fold: fold, n_steps: n_steps}} AS id, known[-n_steps:] AS recent, country, n_steps, actual
+    SELECT {{country: country, fold: fold, n_steps: n_steps}} AS id, known[-n_steps:] AS recent, *
     FROM (SELECT *, unnest([5, 7, 14, 28, 70]) AS n_steps FROM folds WHERE days >= 160)
 ), {moving_average()}
 SELECT *, row_number() OVER (PARTITION BY country ORDER BY round(mae, 6), n_steps) = 1 AS is_best

@@ -9,7 +9,6 @@ from tallycast.operators.features import FEATURES, feature_table, standardize
 from tallycast.operators.requests import look_up_features
 from tallycast.operators.sampling import with_sample, with_splits
 from tallycast.plans.inputs import history_lines, result
-from tallycast.session import materialize
 from tallycast.sources.tables import read_table
 from tallycast.workspace import Workspace
 
@@ -27,7 +26,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature row that each scoring request points at, or why there is none."""
-    features = materialize(build_feature_table(spark, data_dir))
+    features = build_feature_table(spark, data_dir)
     found = look_up_features(read_table(spark, data_dir, "scoring_requests"), features)
     return found.select("request_id", "status", "date", *FEATURES)
 

@@ -9,7 +9,8 @@ _NAMES = ", ".join(FEATURES)
 # From `named` lines: each name's zero-filled `activity` and its `features`.
 _FEATURES = f"""
 days AS (
-    SELECT name, unnest(range(date_trunc('month', min(date)), date_trunc('month', max(date)), INTERVAL 1 DAY))::DATE AS date
+    SELECT name,
+           unnest(range(date_trunc('month', min(date)), date_trunc('month', max(date)), INTERVAL 1 DAY))::DATE AS date
     FROM named GROUP BY name
 ),
 activity AS (
@@ -23,10 +24,12 @@ windows AS (
            coalesce(sum(revenue) OVER (by_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING), 0) AS previous_28,
            coalesce(sum(revenue) OVER (by_date ROWS BETWEEN 70 PRECEDING AND 1 PRECEDING), 0) AS previous_70,
            coalesce(sum(revenue) OVER (by_date ROWS BETWEEN 365 PRECEDING AND 336 PRECEDING), 0) AS previous_year,
-           coalesce(avg(unique_invoices) OVER (by_date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING), 0) AS recent_invoices,
-           coalesce(avg(total_views) OVER (by_date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING), 0) AS recent_views,
+           coalesce(avg(unique_invoices) OVER recent, 0) AS recent_invoices,
+           coalesce(avg(total_views) OVER recent, 0) AS recent_views,
            sum(revenue) OVER (by_date ROWS BETWEEN CURRENT ROW AND 29 FOLLOWING) AS target
-    FROM activity WINDOW by_date AS (PARTITION BY name ORDER BY date)
+    FROM activity
+    WINDOW by_date AS (PARTITION BY name ORDER BY date),
+           recent AS (PARTITION BY name ORDER BY date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
 ),
 features AS (
     SELECT name, date, {", ".join(f"{name}::DOUBLE AS {name}" for name in (*FEATURES, "target"))},
@@ -36,7 +39,8 @@ features AS (
 
 _TOP_SERIES = rf"""{LINES},
 top_ten AS (
-    SELECT country, regexp_replace(lower(country), '[\t-\r\x85\pZ]+', '_', 'g') AS name, coalesce(sum(price), 0) AS amount
+    SELECT country, regexp_replace(lower(country), '[\t-\r\x85\pZ]+', '_', 'g') AS name,
+           coalesce(sum(price), 0) AS amount
     FROM lines WHERE country IS NOT NULL AND date IS NOT NULL GROUP BY country ORDER BY amount DESC, country LIMIT 10
 ),
 named AS (
@@ -73,7 +77,8 @@ FROM asked LEFT JOIN features ON name = country AND text = strftime(date, '%Y-%m
 
 _SCALED = """
 ({0} - avg({0}) FILTER (is_training) OVER whole)
-/ if(count(DISTINCT {0}) FILTER (is_training) OVER whole > 1, stddev_pop({0}) FILTER (is_training) OVER whole, 1) AS {0}"""
+/ if(count(DISTINCT {0}) FILTER (is_training) OVER whole > 1,
+     stddev_pop({0}) FILTER (is_training) OVER whole, 1) AS {0}"""
 
 STANDARDIZE_FEATURES = f"""
 WITH {_EVERY_COUNTRY}

@@ -7,13 +7,13 @@ from tallycast.functions.numbers import total
 from tallycast.jobs.selection import publish_best_forecasts, publish_pooled_booster
 from tallycast.models.arima import Arima
 from tallycast.models.average import MovingAverage
-from tallycast.models.base import HORIZON, forecast, forecast_days, sum_of_days
+from tallycast.models.base import forecast, forecast_days, sum_of_days
 from tallycast.models.boosting import BoostedTrees
 from tallycast.models.pooled_boosting import train_pooled
 from tallycast.operators.lines import is_price_outlier, present
 from tallycast.operators.series import Calendar, DailySeries, daily_totals, latest_values
+from tallycast.placement import spread
 from tallycast.plans.inputs import country_series, history_lines, result
-from tallycast.session import spread
 from tallycast.workspace import Workspace
 
 QUARTER_DAYS = 90
@@ -50,11 +50,12 @@ def forecast_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(outlier).alias("outlier_lines"),
         )
     )
-    outliers = series.rows.groupBy("country").agg(*(F.sum(name).alias(name) for name in ("outlier_lines", "outlier_revenue")))
-    average = MovingAverage()
-    totals = {f"{name}_total": sum_of_days(average.fit(F.col(name), HORIZON)["forecasts"]) for name in ("raw", "cleaned")}
-    forecasts = series.histories(raw="raw", cleaned="cleaned").where(F.size("raw") >= average.n_steps).withColumns(totals)
-    return result(outliers.join(forecasts, "country"), *outliers.columns, *totals)
+    sums = (F.sum(name).alias(name) for name in ("outlier_lines", "outlier_revenue"))
+    report, average = series.rows.groupBy("country").agg(*sums), MovingAverage()
+    for name in ("raw", "cleaned"):
+        fits = forecast(series.latest_values(average.n_steps, name), average)
+        report = report.join(fits.select("country", F.col("forecast_total").alias(f"{name}_total")), "country")
+    return result(report, "*")
 
 
 def forecast_by_stream(spark: SparkSession, data_dir: str) -> DataFrame:

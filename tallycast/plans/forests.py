@@ -36,12 +36,14 @@ def train_forests_test_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate forest's score on every fold of every top series, and each series' winner."""
     scores = ForestSearch().cross_validate(build_feature_table(spark, data_dir).where("is_training"), ["series"])
-    return scores.select("series", "criterion", "n_trees", "fold", "fold_start", "fold_rows", "r2", "mean_r2", "is_best")
+    fold = ("fold", "fold_start", "fold_rows", "r2")
+    return scores.select("series", "criterion", "n_trees", *fold, "mean_r2", "is_best")
 
 
 def score_requests_with_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer and log all scoring requests from saved forests."""
-    answers = forests.score_requests(_trained_workspace(spark, data_dir), read_table(spark, data_dir, "scoring_requests"))
+    requests = read_table(spark, data_dir, "scoring_requests")
+    answers = forests.score_requests(_trained_workspace(spark, data_dir), requests)
     return answers.select("request_id", "status", "date", "target", "y_pred")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallycast.operators.lines import with_date, with_new_batches
+from tallycast.operators.lines import MODELLING_FIELDS, with_date, with_new_batches
 from tallycast.operators.series import DailySeries
 from tallycast.sources.tables import read_table, stream_table
 
@@ -26,7 +26,7 @@ def production_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """History and nightly batches together: the four modelling fields and any further ``columns``."""
-    fields = ("date", "country", "price", "times_viewed", *columns)
+    fields = (*MODELLING_FIELDS, *columns)
     return with_new_batches(history_lines(spark, data_dir), production_batches(spark, data_dir), *fields)
 
 

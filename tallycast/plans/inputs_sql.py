@@ -55,5 +55,6 @@ seeds AS (
 
 # From `series`: the same from the last day only.
 NEXT_30_DAYS = f"""
-seeds AS (SELECT country AS id, list(price ORDER BY date) AS recent FROM series WHERE age < 5 AND days >= 5 GROUP BY ALL),
-{moving_average()}"""
+seeds AS (
+    SELECT country AS id, list(price ORDER BY date) AS recent FROM series WHERE age < 5 AND days >= 5 GROUP BY ALL
+), {moving_average()}"""

@@ -50,7 +50,8 @@ WITH {ENTRIES}, {ALL_SALES_SERIES},
 served AS (
     SELECT DISTINCT ON (unique_id) unique_id, if(lower(country) IN ('all', 'all countries'), 'all', country) AS name,
            entry_date, model_version, forecast
-    FROM predictions WHERE unique_id IS NOT NULL AND forecast IS NOT NULL AND country IS NOT NULL AND entry_date IS NOT NULL
+    FROM predictions
+    WHERE unique_id IS NOT NULL AND forecast IS NOT NULL AND country IS NOT NULL AND entry_date IS NOT NULL
     ORDER BY log_path, line_no
 )
 SELECT unique_id, name AS series, entry_date, model_version, forecast, coalesce(sum(price), 0)::DOUBLE AS actual,

@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 from tallycast.jobs.ingest import ensure_daily_store, merge_monthly_loads
 from tallycast.operators.features import lag_rows
-from tallycast.operators.lines import drop_price_outliers, match_invoices, once_per_line, present, profile_errors
+from tallycast.operators.lines import (
+    MODELLING_FIELDS,
+    drop_price_outliers,
+    match_invoices,
+    once_per_line,
+    present,
+    profile_errors,
+)
 from tallycast.operators.series import daily_totals
 from tallycast.plans.inputs import country_series, history_lines, production_batches, result
 from tallycast.sources.invoice_files import check_by_name
 from tallycast.sources.tables import read_table
 from tallycast.workspace import Workspace
 
-_MODELLING_FIELDS = ("date", "country", "price", "times_viewed")
 _PREVIEW_ROWS = 5
 
 
@@ -29,7 +35,7 @@ def profile_input_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling fields of the lines whose price is neither negative nor implausibly high."""
-    return result(drop_price_outliers(history_lines(spark, data_dir)), *_MODELLING_FIELDS)
+    return result(drop_price_outliers(history_lines(spark, data_dir)), *MODELLING_FIELDS)
 
 
 def match_invoices_by_number(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,17 +46,17 @@ def match_invoices_by_number(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_daily_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily store anew, and return it as read back."""
     stored = ensure_daily_store(Workspace.scratch(spark), lambda: history_lines(spark, data_dir), reset=True)
-    return result(stored, *_MODELLING_FIELDS)
+    return result(stored, *MODELLING_FIELDS)
 
 
 def append_production_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily store after the totals of the nightly batches were appended, and again as by a retry."""
     store = Workspace.scratch(spark).daily_store
     store.reset(daily_totals(history_lines(spark, data_dir)))
-    new_lines = once_per_line(production_batches(spark, data_dir).select("batch_id", "line_no", *_MODELLING_FIELDS))
+    new_lines = once_per_line(production_batches(spark, data_dir), *MODELLING_FIELDS)
     store.append(daily_totals(new_lines))
     store.append(daily_totals(new_lines))
-    return result(store.read(), *_MODELLING_FIELDS)
+    return result(store.read(), *MODELLING_FIELDS)
 
 
 def upsert_daily_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +66,13 @@ def upsert_daily_store(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = merge_monthly_loads(workspace, production_batches(spark, data_dir))
     merged = F.col("merged_lines")
     change = F.when(merged == 0, "unchanged").when(merged == F.col("line_count"), "inserted").otherwise("updated")
-    return result(totals.withColumn("change", change), *_MODELLING_FIELDS, "change")
+    return result(totals.withColumn("change", change), *MODELLING_FIELDS, "change")
 
 
 def chronological_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five earliest lines of the history, for a first look at the data."""
     lines = present(history_lines(spark, data_dir), "date")
-    return result(lines.orderBy(*_MODELLING_FIELDS).limit(_PREVIEW_ROWS), *_MODELLING_FIELDS)
+    return result(lines.orderBy(*MODELLING_FIELDS).limit(_PREVIEW_ROWS), *MODELLING_FIELDS)
 
 
 def series_domain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ judged AS (
     FROM asked
 ),
 validated AS (
-    SELECT request_id, endpoint, status, if(status = 'ok', name, NULL) AS series, if(status = 'ok', day, NULL) AS origin,
+    SELECT request_id, endpoint, status,
+           if(status = 'ok', name, NULL) AS series, if(status = 'ok', day, NULL) AS origin,
            (origin - (SELECT first_day FROM calendar) + 1)::INT AS history_days
     FROM judged
 )"""

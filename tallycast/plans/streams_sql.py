@@ -1,6 +1,14 @@
 """What the ``streams`` must have arrived at once all input is in, in DuckDB SQL."""
 
-from tallycast.plans.inputs_sql import ALL_SALES_SERIES, BATCHES, LINES, NEXT_30_DAYS, SUMS, WALK_FORWARD, moving_average
+from tallycast.plans.inputs_sql import (
+    ALL_SALES_SERIES,
+    BATCHES,
+    LINES,
+    NEXT_30_DAYS,
+    SUMS,
+    WALK_FORWARD,
+    moving_average,
+)
 from tallycast.plans.monitoring_sql import ENTRIES
 from tallycast.plans.serving_sql import VALIDATED
 
@@ -14,13 +22,15 @@ STREAM_CLOSED_DAYS = f"""
 WITH {BATCHES}
 SELECT date, country, {SUMS}, count(*) AS line_count
 FROM batches
-WHERE country IS NOT NULL AND exported_at::DATE <= date + 35 AND (SELECT max(exported_at)::DATE FROM batches) > date + 35
+WHERE country IS NOT NULL AND exported_at::DATE <= date + 35
+  AND (SELECT max(exported_at)::DATE FROM batches) > date + 35
 GROUP BY date, country
 """
 
 STREAM_FORECAST_REFRESH = f"""
 WITH {ALL_SALES_SERIES}, {NEXT_30_DAYS}
-SELECT id AS country, (SELECT last_day FROM calendar) AS origin, recent::DOUBLE[] AS latest_values, total AS forecast_total
+SELECT id AS country, (SELECT last_day FROM calendar) AS origin, recent::DOUBLE[] AS latest_values,
+       total AS forecast_total
 FROM seeds JOIN totals USING (id)
 """
 

@@ -2,31 +2,33 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark counts 4 MB for opening a file, which cuts a folder of small files into many tiny, uneven tasks.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "32k"}
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.checkpoint.compress": "true",
     "spark.ui.enabled": "false",
+    **SMALL_FILE_SETTINGS,
 }
 
-# Spark counts 4 MB for opening a file, which cuts a folder of small files into many tiny, uneven tasks.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "32k"}
-
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("tallycast").config(map=SESSION_DEFAULTS | (settings or {}))
+    builder = SparkSession.builder.appName("tallycast").config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings to the jobs and streams started in the block, unless the session has its own."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
@@ -57,17 +59,3 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark)}/tallycast-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where they survive a lost executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores before a step that costs far more than its input's size suggests.
-
-    Adaptive execution sizes partitions by bytes, and would put thousands of model fits into one task.
-    """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

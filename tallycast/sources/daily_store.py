@@ -35,9 +35,9 @@ class DailyStore(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The rows since the last reset. Identical rows count once, so a repeated append is harmless."""
-        versions = self.required_versions()
-        start = max((index for index, folder in enumerate(versions) if folder.endswith(f".{_RESET}")), default=0)
-        stored = self.spark.read.options(**_FORMAT).csv(versions[start:], _SCHEMA, multiLine=True, mode="FAILFAST")
+        last_reset = max(self.versions(_RESET), default="")
+        versions = self._required([version for version in self.versions() if version >= last_reset])
+        stored = self.spark.read.options(**_FORMAT).csv(versions, _SCHEMA, multiLine=True, mode="FAILFAST")
         # CSV cannot tell empty text from null, and the store holds no null country.
         return stored.withColumn("country", F.coalesce("country", F.lit(""))).distinct()
 

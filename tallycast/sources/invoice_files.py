@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.numbers import parse_money, parse_whole
-from tallycast.session import SMALL_FILE_SETTINGS, default_settings, materialize
+from tallycast.placement import stage
 from tallycast.sources.folders import require_folder
 
 # The columns of an export in file order, and the other names that some exports use for them.
@@ -182,11 +182,8 @@ def unpack(checked: DataFrame) -> UnpackedFiles:
         column: F.get("texts", (F.array_position("names", F.get("source_keys", index)) - 1).cast("int"))
         for index, column in enumerate(COLUMNS)
     }
-    rows = _typed(records.withColumns(texts)).select(
-        "file_name", (F.col("position") + 1).cast("bigint").alias("record_no"), *COLUMNS, "reason", "content"
-    )
-    with default_settings(checked.sparkSession, SMALL_FILE_SETTINGS):
-        rows = materialize(rows)
+    record_no = (F.col("position") + 1).cast("bigint").alias("record_no")
+    rows = stage(_typed(records.withColumns(texts)).select("file_name", record_no, *COLUMNS, "reason", "content"))
     return UnpackedFiles(
         lines=rows.where(F.col("record_no").isNotNull()).drop("reason", "content"),
         rejected=rows.where(F.col("reason").isNotNull()).select("file_name", "reason", "content"),

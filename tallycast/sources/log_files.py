@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallycast.session import SMALL_FILE_SETTINGS, default_settings, materialize
+from tallycast.placement import broadcast_if_small, stage
 from tallycast.sources import folders
 
 
@@ -16,14 +16,14 @@ def read_log_lines(spark: SparkSession, folder: str, pattern: str = "*") -> Data
     folders.require_folder(spark, folder)
     root = folders.glob(spark, folder)[0]
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
-    lines = text.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("id"),
-        F.col("value").alias("line_text"),
+    lines = stage(
+        text.select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("id"),
+            F.col("value").alias("line_text"),
+        )
     )
-    with default_settings(spark, SMALL_FILE_SETTINGS):
-        lines = materialize(lines)
     lines_so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     blocks = (
@@ -31,6 +31,6 @@ def read_log_lines(spark: SparkSession, folder: str, pattern: str = "*") -> Data
         .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
         .withColumns({"shift": lines_so_far - F.col("last_id"), "log_path": F.substr(path, F.lit(len(root) + 2))})
     )
-    return lines.join(blocks, ["uri", "block"]).select(
+    return lines.join(broadcast_if_small(blocks), ["uri", "block"]).select(
         "log_path", (F.col("id") + F.col("shift")).alias("line_no"), "line_text"
     )

@@ -40,7 +40,7 @@ class RunLogs:
                 for name, data_type in _FIELDS[kind].items()
             ),
         )
-        if not (once and self._log(kind, test).has(once)):
+        if not (once and self._log(kind, test).exists(once)):
             self._log(kind, test, f"{now:%Y-%m}").append(stamped, once)
 
     def read(self, kind: Kind, *, test: bool = False, month: str | None = None) -> DataFrame:

@@ -1,49 +1,43 @@
 """Daily totals that take in numbered invoice batches, each line once however often it is sent."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.operators.lines import once_per_line
-from tallycast.operators.series import daily_totals
-from tallycast.session import materialize
+from tallycast.operators.lines import MODELLING_FIELDS, once_per_line
+from tallycast.operators.series import DAILY_TOTALS_SCHEMA, add_totals, daily_totals
+from tallycast.placement import materialize
 from tallycast.sources.versioned import VersionedFolder
 
-_RECEIPTS_SCHEMA = "batch_id bigint, word bigint, bits bigint"
-_MEASURES = {"price": "decimal(28,2)", "times_viewed": "bigint", "line_count": "bigint", "merged_lines": "bigint"}
-
-
-def _word() -> Column:
-    return F.shiftright("line_no", 6)
-
-
-def _bit() -> Column:
-    return F.expr("shiftleft(1L, int(line_no & 63))")
+_LOAD = "load"
 
 
 class LineLedger(VersionedFolder):
-    """A table whose every version carries receipts for the lines that went into it.
+    """A table whose versions carry receipts for the lines that went into them.
 
     A batch may be sent again at any time, so no watermark can bound what has to be remembered. Receipts
     take one bit per line and live on storage, committed together with the version's data.
     """
 
-    def unseen(self, lines: DataFrame) -> DataFrame:
-        """One copy of each ``(batch_id, line_no)`` that no version has taken in, computed once."""
-        if not self.exists():
-            return materialize(once_per_line(lines))
-        receipts = (
-            self.read_part("receipts", _RECEIPTS_SCHEMA, every_version=True)
-            .join(lines.select("batch_id").distinct(), "batch_id", "left_semi")
-            .withColumnRenamed("batch_id", "seen_batch")
-        )
-        same_word = (F.col("batch_id") == F.col("seen_batch")) & (_word() == F.col("word"))
-        has_receipt = same_word & (F.col("bits").bitwiseAND(_bit()) != 0)
-        return materialize(once_per_line(lines).join(receipts, has_receipt, "left_anti"))
-
-    @staticmethod
-    def write_receipts(lines: DataFrame, folder: str) -> None:
-        receipts = lines.groupBy("batch_id", _word().alias("word")).agg(F.bit_or(_bit()).alias("bits"))
-        receipts.write.parquet(f"{folder}/receipts")
+    @contextmanager
+    def new_load(self, batches: DataFrame, *columns: str) -> Iterator[tuple[DataFrame, str]]:
+        """Yield ``columns`` of the lines that no earlier load took in, and the folder of this load's version."""
+        word, bit = F.shiftright("line_no", 6), F.expr("shiftleft(1L, int(line_no & 63))")
+        unseen = once_per_line(batches, *columns)
+        if loads := self.versions(_LOAD):
+            receipts = (
+                self._read(loads, "batch bigint, word bigint, bits bigint", "receipts")
+                .join(batches.select(F.col("batch_id").alias("batch")).distinct(), "batch", "left_semi")
+            )
+            on_receipt = [F.col("batch") == F.col("batch_id"), F.col("word") == word, bit.bitwiseAND(F.col("bits")) != 0]
+            unseen = unseen.join(receipts, on_receipt, "left_anti")
+        unseen = materialize(unseen)
+        with self.new_version(_LOAD) as folder:
+            yield unseen, folder
+            words = unseen.groupBy(F.col("batch_id").alias("batch"), word.alias("word"))
+            words.agg(F.bit_or(bit).alias("bits")).write.parquet(f"{folder}/receipts")
 
 
 class RunningTotals(LineLedger):
@@ -51,26 +45,18 @@ class RunningTotals(LineLedger):
 
     def start(self, history: DataFrame) -> None:
         """Fill a new store from dated lines that carry no batch numbers. An existing store is kept."""
-        if self.exists():
-            return
-        with self.new_version() as folder:
-            self.write_receipts(self.spark.range(0).selectExpr("id AS batch_id", "id AS line_no"), folder)
-            self._write_totals(daily_totals(history).withColumn("merged_lines", F.lit(0)), folder)
+        if not self.exists():
+            with self.new_version() as folder:
+                self._add(daily_totals(history).withColumn("merged_lines", F.lit(0)), folder)
 
-    def merge(self, lines: DataFrame) -> None:
+    def merge(self, batches: DataFrame) -> None:
         """Add dated lines to their own day of sale. Lines that were merged before change nothing."""
-        fresh = self.unseen(lines.select("batch_id", "line_no", "date", "country", "price", "times_viewed"))
-        totals = daily_totals(fresh).withColumn("merged_lines", F.col("line_count"))
-        with self.new_version() as folder:
-            self.write_receipts(fresh, folder)
-            self._write_totals(totals.unionByName(self.read()), folder)
+        with self.new_load(batches, *MODELLING_FIELDS) as (lines, folder):
+            self._add(daily_totals(lines).withColumn("merged_lines", F.col("line_count")), folder)
 
     def read(self) -> DataFrame:
         """The current totals; no rows before the first write."""
-        schema = ", ".join(["date date, country string", *map(" ".join, _MEASURES.items())])
-        return self.read_part("totals", schema)
+        return self._read(self.versions()[-1:], f"{DAILY_TOTALS_SCHEMA}, merged_lines bigint", "totals")
 
-    @staticmethod
-    def _write_totals(totals: DataFrame, folder: str) -> None:
-        sums = (F.sum(name).cast(data_type).alias(name) for name, data_type in _MEASURES.items())
-        totals.groupBy("date", "country").agg(*sums).write.parquet(f"{folder}/totals")
+    def _add(self, totals: DataFrame, folder: str) -> None:
+        add_totals(self.read(), totals).write.parquet(f"{folder}/totals")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallycast.sources.versioned import VersionedFolder
 
+_REVENUE = "decimal(28,2)"
 _SCHEMA = (
     "series string, place int, date date, purchases bigint, unique_invoices bigint, unique_streams bigint, "
-    "total_views bigint, year_month string, revenue decimal(28,2), series_hash bigint"
+    f"total_views bigint, year_month string, revenue {_REVENUE}, series_hash bigint"
 )
 
 
@@ -15,14 +16,10 @@ class SeriesCache(VersionedFolder):
     """One folder per series. A hash names the folder, as a series name may be empty or too long for one."""
 
     def replace(self, series: DataFrame) -> None:
+        rows = series.withColumns({"series_hash": F.xxhash64("series"), "revenue": F.col("revenue").cast(_REVENUE)})
+        rows = rows.repartition("series_hash").sortWithinPartitions("series_hash", "date")
         with self.new_version() as folder:
-            (
-                series.withColumns({"series_hash": F.xxhash64("series"), "revenue": F.col("revenue").cast("decimal(28,2)")})
-                .repartition("series_hash")
-                .sortWithinPartitions("series_hash", "date")
-                .write.partitionBy("series_hash")
-                .parquet(folder)
-            )
+            rows.write.parquet(folder, partitionBy="series_hash")
 
     def read(self, series: str | None = None) -> DataFrame:
         """All series, or just one without opening the files of the others."""

@@ -16,46 +16,49 @@ _MARKER = "_COMPLETE"
 
 
 class VersionedFolder:
-    """The numbered writes under ``path``."""
+    """The numbered writes under ``path``. A write may carry a label, by which it can be found again."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def versions(self) -> list[str]:
-        """The folders of the complete writes, oldest first."""
-        return [marker.removesuffix(f"/{_MARKER}") for marker in folders.glob(self.spark, f"{self.path}/*/{_MARKER}")]
+    def versions(self, label: str | None = None) -> list[str]:
+        """The folders of the complete writes, or of those with a label, oldest first."""
+        markers = folders.glob(self.spark, f"{self.path}/*{_suffix(label)}/{_MARKER}")
+        return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
 
-    def exists(self) -> bool:
-        return bool(self.versions())
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label is complete."""
-        return bool(folders.glob(self.spark, f"{self.path}/*.{label}/{_MARKER}"))
-
-    def required_versions(self) -> list[str]:
-        """Like ``versions``, but raises ``FileNotFoundError`` if there is none."""
-        if versions := self.versions():
-            return versions
-        raise FileNotFoundError(f"Nothing has been written to {self.path}")
+    def exists(self, label: str | None = None) -> bool:
+        return bool(self.versions(label))
 
     def latest(self) -> str:
-        return self.required_versions()[-1]
-
-    def read_part(self, part: str, schema: str, *, every_version: bool = False) -> DataFrame:
-        """A Parquet sub-folder of the latest version, or of all. No rows before the first write."""
-        versions = self.versions() if every_version else self.versions()[-1:]
-        return self.spark.read.schema(schema).parquet(*(f"{version}/{part}" for version in versions))
+        """The folder of the last complete write. Raises ``FileNotFoundError`` if there is none."""
+        return self._required(self.versions())[-1]
 
     @contextmanager
     def new_version(self, label: str | None = None) -> Iterator[str]:
         """Yield an unused folder. All that is written into it becomes visible when the block ends."""
         versions = self.versions()
         number = int(versions[-1].rpartition("/")[2].partition("-")[0]) + 1 if versions else 1
-        folder = f"{self.path}/{number:08d}-{uuid.uuid4().hex[:8]}" + (f".{label}" if label else "")
+        folder = f"{self.path}/{number:08d}-{uuid.uuid4().hex[:8]}{_suffix(label)}"
         yield folder
         folders.touch(self.spark, f"{folder}/{_MARKER}")
 
+    def _read(self, versions: Sequence[str], schema: str | None, part: str = "") -> DataFrame:
+        """The Parquet files of some versions, or of a sub-folder of each. With a schema there may be none."""
+        paths = [f"{version}/{part}" for version in versions]
+        if schema:
+            return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.parquet(*self._required(paths))
+
+    def _required(self, versions: list[str]) -> list[str]:
+        if not versions:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        return versions
+
+
+def _suffix(label: str | None) -> str:
+    return f".{label}" if label else ""
+
 
 class SnapshotTable(VersionedFolder):
     """A Parquet table that each write replaces as a whole."""
@@ -69,8 +72,9 @@ class SnapshotTable(VersionedFolder):
             rows.write.parquet(folder, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.latest())
+    def read(self, schema: str | None = None) -> DataFrame:
+        """The current rows. Before the first write this fails or, given a ``schema``, has no rows."""
+        return self._read(self.versions()[-1:], schema)
 
 
 class AppendTable(VersionedFolder):
@@ -78,10 +82,11 @@ class AppendTable(VersionedFolder):
 
     def append(self, rows: DataFrame, once: str | None = None) -> None:
         """Add ``rows``. Of all appends with the same ``once`` label only the first takes effect."""
-        if once and self.has(once):
+        if once and self.exists(once):
             return
         with self.new_version(once) as folder:
             rows.write.parquet(folder)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(*self.required_versions())
+    def read(self, schema: str | None = None) -> DataFrame:
+        """All rows. Before the first write this fails or, given a ``schema``, has no rows."""
+        return self._read(self.versions(), schema)

@@ -56,8 +56,8 @@ def track_forecast(
     def publish() -> None:
         so_far = Window.partitionBy("country").orderBy("step")
         actuals = sales.read().select("country", "date", F.col("price").alias("actual"))
-        days = zero_filled(fixed.read(), actuals, ["country", "date"])
-        comparison.replace(days.withColumns({f"{name}_to_date": F.sum(name).over(so_far) for name in ("forecast", "actual")}))
+        to_date = {f"{name}_to_date": F.sum(name).over(so_far) for name in ("forecast", "actual")}
+        comparison.replace(zero_filled(fixed.read(), actuals, ["country", "date"]).withColumns(to_date))
 
     def take_in(lines: DataFrame, _: int) -> None:
         sales.merge(lines)

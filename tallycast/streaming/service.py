@@ -5,11 +5,11 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallycast.jobs.serving import ForecastService, calls_to
+from tallycast.jobs.serving import ANSWER_FIELDS, ForecastService
 from tallycast.operators.logs import log_entries
 from tallycast.operators.monitoring import daily_load
-from tallycast.operators.requests import is_ok
-from tallycast.sources.versioned import VersionedFolder
+from tallycast.operators.requests import calls_to, is_ok
+from tallycast.sources.versioned import AppendTable
 from tallycast.streaming.runner import follow
 from tallycast.workspace import Workspace
 
@@ -17,56 +17,44 @@ from tallycast.workspace import Workspace
 class RequestDesk:
     """Appends one response per ``predict`` request, and one log entry per forecast, each exactly once."""
 
-    _FIELDS = {
-        "request_id": "bigint",
-        "status": "string",
-        "series": "string",
-        "origin": "date",
-        "forecast_total": "double",
-        "forecast": "bigint",
-    }
-
     def __init__(self, service: ForecastService):
         self._service = service
-        self._responses = VersionedFolder(service.workspace.spark, service.workspace.path("responses"))
+        self._responses = AppendTable(service.workspace.spark, service.workspace.path("responses"))
 
     def follow(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
         """A retry may come at any time, so the stream's state keeps every request id."""
-        return follow(self._service.workspace, "responses", calls_to("predict", requests), self.take_in, every)
+        return follow(self._service.workspace, "responses", calls_to("predict", requests), self._take_in, every)
 
     def responses(self) -> DataFrame:
-        schema = ", ".join(map(" ".join, self._FIELDS.items()))
-        return self._responses.read_part("answers", schema, every_version=True)
+        return self._responses.read(
+            "request_id bigint, status string, series string, origin date, forecast_total double, forecast bigint"
+        )
 
-    def take_in(self, requests: DataFrame, batch_id: int) -> None:
+    def _take_in(self, requests: DataFrame, batch_id: int) -> None:
         """Answer one micro-batch. If it comes again after a stop, only what is missing is written."""
         started, label = time.monotonic(), f"responses{batch_id}"
         answers = self._service.answer(requests)
         self._service.log("predict", answers.where(is_ok()), started, once=label)
-        if not self._responses.has(label):
-            with self._responses.new_version(label) as folder:
-                answers.select(*self._FIELDS).write.parquet(f"{folder}/answers")
+        self._responses.append(answers.select(*ANSWER_FIELDS), once=label)
 
 
 class LogMonitor:
     """Keeps the load, speed and missing forecasts per day and model version current as predict logs grow."""
 
-    _SCHEMA = (
-        "date date, model_version string, requests bigint, missing_forecasts bigint, "
-        "mean_runtime double, max_runtime double"
-    )
-
     def __init__(self, workspace: Workspace):
         self._workspace = workspace
-        self._table = VersionedFolder(workspace.spark, workspace.path("predict_monitor"))
+        self._table = workspace.table("predict_monitor")
 
     def follow(self, log_lines: DataFrame, every: str | None = None) -> StreamingQuery:
+        """An entry may be repeated at any time, so the stream's state keeps every entry."""
         days = daily_load(log_entries(log_lines, "predict"))
         return follow(self._workspace, "predict_monitor", days, self._replace, every, output_mode="complete")
 
     def read(self) -> DataFrame:
-        return self._table.read_part("days", self._SCHEMA)
+        return self._table.read(
+            "date date, model_version string, requests bigint, missing_forecasts bigint, "
+            "mean_runtime double, max_runtime double"
+        )
 
     def _replace(self, days: DataFrame, _: int) -> None:
-        with self._table.new_version() as folder:
-            days.write.parquet(f"{folder}/days")
+        self._table.replace(days)

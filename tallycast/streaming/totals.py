@@ -1,24 +1,22 @@
 """Daily totals from streams of invoice batches and invoice files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallycast.operators.lines import present, with_date
-from tallycast.operators.series import daily_totals
-from tallycast.session import materialize
+from tallycast.operators.lines import MODELLING_FIELDS, present, with_date
+from tallycast.operators.series import DAILY_TOTALS_SCHEMA, add_totals, daily_totals
+from tallycast.placement import materialize
 from tallycast.sources import invoice_files
 from tallycast.sources.running_totals import LineLedger
 from tallycast.sources.versioned import VersionedFolder
 from tallycast.streaming.runner import follow
 from tallycast.workspace import Workspace
 
-_TOTALS_SCHEMA = "date date, country string, price decimal(28,2), times_viewed bigint, line_count bigint"
-
-
-def _added_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-    sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in stored.schema[2:])
-    return new.unionByName(stored).groupBy("date", "country").agg(*sums)
+_LATE_SCHEMA = (
+    "batch_id bigint, line_no bigint, exported_at timestamp_ntz, "
+    "date date, country string, price decimal(18,2), times_viewed bigint"
+)
 
 
 def keep_running_totals(workspace: Workspace, batches: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -26,90 +24,82 @@ def keep_running_totals(workspace: Workspace, batches: DataFrame, every: str | N
     return follow(workspace, "running_totals", batches, lambda lines, _: workspace.running_totals.merge(lines), every)
 
 
-class ClosedDays:
+class ClosedDays(LineLedger):
     """Publishes each day's totals once, as final, when exports have moved ``wait_days`` past it.
 
     Lines exported later than that are set aside for a rebuild. The export date is the clock, rather than a
     watermark on the date of sale, so the result does not depend on how the stream is cut.
     """
 
-    _LATE_SCHEMA = (
-        "batch_id bigint, line_no bigint, exported_on date, date date, country string, "
-        "price decimal(18,2), times_viewed bigint"
-    )
-
     def __init__(self, workspace: Workspace, wait_days: int = 35):
+        super().__init__(workspace.spark, workspace.path("closed_days"))
         self._workspace = workspace
         self._wait_days = wait_days
-        self._ledger = LineLedger(workspace.spark, workspace.path("closed_days"))
 
     def follow(self, batches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take in a stream of dated, numbered lines that arrive in ``exported_at`` order."""
         return follow(self._workspace, "closed_days", batches, lambda lines, _: self.take_in(lines), every)
 
     def published(self) -> DataFrame:
-        return self._ledger.read_part("closed", _TOTALS_SCHEMA, every_version=True)
+        return self._read(self.versions(), DAILY_TOTALS_SCHEMA, "closed")
 
     def late_lines(self) -> DataFrame:
-        return self._ledger.read_part("late", self._LATE_SCHEMA, every_version=True)
-
-    def take_in(self, lines: DataFrame) -> None:
-        """Commit one micro-batch: newly closed days, days still open, late lines, clock and receipts."""
-        exported_on = F.col("exported_at").cast("date").alias("exported_on")
-        fresh = self._ledger.unseen(
-            lines.select("batch_id", "line_no", exported_on, "date", "country", "price", "times_viewed")
-        )
-        old_clock = self._ledger.read_part("clock", "exported_on date")
-        clock = materialize(fresh.select("exported_on").union(old_clock).agg(F.max("exported_on").alias("exported_on")))
-
-        def overdue(on):
-            return F.coalesce(F.datediff(on, "date") > self._wait_days, F.lit(False))
-
-        # A line that arrives out of order, for a day that is already published, is late as well.
-        is_late = overdue("exported_on") | overdue(old_clock.scalar())
-        sales = present(fresh, "date", "country")
-        days = materialize(_added_up(self._ledger.read_part("open", _TOTALS_SCHEMA), daily_totals(sales.where(~is_late))))
-        with self._ledger.new_version() as folder:
-            self._ledger.write_receipts(fresh, folder)
+        return self._read(self.versions(), _LATE_SCHEMA, "late")
+
+    def take_in(self, batches: DataFrame) -> None:
+        """Commit one micro-batch as a whole: the clock, late lines, newly closed days and days still open."""
+        previous = self.versions()[-1:]
+        old_clock = self._read(previous, "exported_at timestamp_ntz", "clock")
+        open_days = self._read(previous, DAILY_TOTALS_SCHEMA, "open")
+        with self.new_load(batches, "exported_at", *MODELLING_FIELDS) as (lines, folder):
+            exports = lines.select("exported_at").union(old_clock)
+            clock = materialize(exports.agg(F.max("exported_at").alias("exported_at")))
+            # A line that arrives out of order, for a day that is already published, is late as well.
+            is_late = self._closed_by(F.col("exported_at")) | self._closed_by(old_clock.scalar())
+            sales = present(lines, "date", "country")
+            days = materialize(add_totals(open_days, daily_totals(sales.where(~is_late))))
+            is_closed = self._closed_by(clock.scalar())
+
             clock.write.parquet(f"{folder}/clock")
             sales.where(is_late).write.parquet(f"{folder}/late")
-            days.where(overdue(clock.scalar())).write.parquet(f"{folder}/closed")
-            days.where(~overdue(clock.scalar())).write.parquet(f"{folder}/open")
+            days.where(is_closed).write.parquet(f"{folder}/closed")
+            days.where(~is_closed).write.parquet(f"{folder}/open")
+
+    def _closed_by(self, exported_at: Column) -> Column:
+        return F.coalesce(F.datediff(exported_at.cast("date"), "date") > self._wait_days, F.lit(False))
 
 
-class InvoiceFolderWatch:
+class InvoiceFolderWatch(VersionedFolder):
     """Keeps daily totals current as invoice files land in a folder, and quarantines those it must reject.
 
     Files have to land whole, by a rename or an object store's upload: each name is read only once.
     """
 
-    def __init__(self, workspace: Workspace, folder: str):
+    def __init__(self, workspace: Workspace, invoice_folder: str):
+        super().__init__(workspace.spark, workspace.path("folder_totals"))
         self._workspace = workspace
-        self._folder = folder
-        self._store = VersionedFolder(workspace.spark, workspace.path("folder_totals"))
+        self._invoice_folder = invoice_folder
 
     def follow(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        files = invoice_files.stream_files(self._workspace.spark, self._folder, files_per_batch)
+        files = invoice_files.stream_files(self.spark, self._invoice_folder, files_per_batch)
         return follow(self._workspace, "folder_totals", files, self.take_in, every)
 
     def totals(self) -> DataFrame:
         """One current row per date and country; ``file_count`` counts the files that its lines came from."""
-        return self._store.read_part("totals", f"{_TOTALS_SCHEMA}, file_count bigint")
+        return self._read(self.versions()[-1:], f"{DAILY_TOTALS_SCHEMA}, file_count bigint", "totals")
 
     def rejected(self) -> DataFrame:
-        return self._store.read_part("rejected", "file_name string, reason string, content string", every_version=True)
+        return self._read(self.versions(), "file_name string, reason string, content string", "rejected")
 
     def take_in(self, files: DataFrame, batch_id: int) -> None:
         """Commit one micro-batch, unless it was committed just before a stop."""
         label = f"batch{batch_id}"
-        if self._store.has(label):
+        if self.exists(label):
             return
-        empty = invoice_files.empty_files(self._workspace.spark, self._folder)
+        empty = invoice_files.empty_files(self.spark, self._invoice_folder)
         files = files.unionByName(empty.join(self.rejected(), "file_name", "left_anti"))
         unpacked = invoice_files.unpack(invoice_files.check_by_name(files))
-        per_file = daily_totals(with_date(unpacked.lines), ["country", "file_name"])
-        with self._store.new_version(label) as folder:
-            unpacked.rejected.hint("rebalance").write.parquet(f"{folder}/rejected")
-            _added_up(self.totals(), per_file.drop("file_name").withColumn("file_count", F.lit(1))).write.parquet(
-                f"{folder}/totals"
-            )
+        per_file = daily_totals(with_date(unpacked.lines), ["country", "file_name"]).withColumn("file_count", F.lit(1))
+        with self.new_version(label) as folder:
+            unpacked.rejected.write.parquet(f"{folder}/rejected")
+            add_totals(self.totals(), per_file).write.parquet(f"{folder}/totals")

@@ -135,7 +135,7 @@ COUNTRIES = [
     "all countries",
     "Upper Vale",
     "upper  vale",
-    "Upper Vale",
+    "Upper\u00a0Vale",
     " Aland ",
     "",
     "Ölm, Free | State",
@@ -147,6 +147,8 @@ COUNTRIES = [
     "Long" * 90,
     None,
 ]
+BAD_DATES = [{"month": 2, "day": 30}, {"month": 13}, {"day": 0}, {"year": None}, {"year": 0}, {"year": 10_000}]
+STAMPS = ["Mon Mar  3 09:05:07 2025", "Xyz Apr 14 23:59:59 2025", "Sun Feb 30 01:00:00 2025", "unset"]
 
 
 def _awkward_sales(rng, count, first, last):
@@ -161,7 +163,7 @@ def _awkward_sales(rng, count, first, last):
             times_viewed=rng.choice([None, 0, 1, 2, 5, 300]),
         )
         if rng.random() < 0.05:
-            sale |= rng.choice([{"month": 2, "day": 30}, {"month": 13}, {"day": 0}, {"year": None}, {"year": 0}, {"year": 10**4}])
+            sale |= rng.choice(BAD_DATES)
         if rng.random() < 0.05:
             sale["source_file"] = rng.choice(["invoices-2024-01-2020-01.json", "undated.json"])
         sales += [sale] * rng.choice([1, 1, 1, 2])
@@ -171,7 +173,7 @@ def _awkward_sales(rng, count, first, last):
 def _awkward_logs(rng):
     def entry(kind):
         unique_id = rng.choice(["", *(f"id-{number}" for number in range(150))])
-        stamp = rng.choice(["Mon Mar  3 09:05:07 2025", "Xyz Apr 14 23:59:59 2025", "Sun Feb 30 01:00:00 2025", "unset"])
+        stamp = rng.choice(STAMPS)
         country = rng.choice(["Aland", "All Countries", "|Ölm, Free || State|", "Nowhere", "", "a|b"])
         date = rng.choice([str(day(rng.randint(-3, 520))), str(day(-1)), str(day(30)), "42", "2023-2-3"])
         number, runtime = (rng.choice(["0.5", "0.5", "1e1", "2.25", "-3", "nan", "inf", "", "1d"]) for _ in range(2))
@@ -185,7 +187,8 @@ def _awkward_logs(rng):
     lines = []
     for path in ("a/{}-2025-3.log", "b/{}-2025-3.log", "{}-2025-4.log", "a/{}-test.log", "{}-old/notes.log"):
         for kind in ("train", "predict"):
-            lines += log_lines(path.format(kind), ["\r", "unique_id,b,c,d,e,f,g,h", "", *(entry(kind) for _ in range(120))])
+            entries = [entry(kind) for _ in range(120)]
+            lines += log_lines(path.format(kind), ["\r", "unique_id,b,c,d,e,f,g,h", "", *entries])
     return [
         *lines,
         *log_lines("c/predict-blank.log", ["", "\r\r"]),

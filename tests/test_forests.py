@@ -134,7 +134,13 @@ def test_saved_forests_score_all_dates_and_requests_alike(spark, trained):
         assert rows.y_pred.between(training.target.min(), training.target.max()).all()
         assert root_mean_square(training.y_pred - training.target) < 0.1 * training.target.std()
 
-    asked = [("beland", "3", None), ("beland", "03", True), ("brief", "1", None), ("Beland", "3", True), ("all", "x", False)]
+    asked = [
+        ("beland", "3", None),
+        ("beland", "03", True),
+        ("brief", "1", None),
+        ("Beland", "3", True),
+        ("all", "x", False),
+    ]
     requests = [
         {"request_id": number, "country": series, "year": "2023", "month": month, "day": "20", "is_test": is_test}
         for number, (series, month, is_test) in enumerate(asked)

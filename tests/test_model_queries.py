@@ -159,7 +159,8 @@ def test_weekly_retraining_covers_the_production_period(run, revenue, data_dir):
 
 
 def test_all_three_ways_of_serving_agree(run, revenue, data_dir):
-    validated = {row["request_id"]: row for row in run_sql(serving_sql.VALIDATE_FORECAST_REQUESTS, data_dir).to_pylist()}
+    requests = run_sql(serving_sql.VALIDATE_FORECAST_REQUESTS, data_dir).to_pylist()
+    validated = {row["request_id"]: row for row in requests}
     at_last_day = totals(run(forecasts.forecast_boosted_recursive))
     for row in run(serving.answer_predict_requests) + run(serving.answer_train_requests):
         _, status, series, origin, days = validated[row.request_id].values()
@@ -170,7 +171,8 @@ def test_all_three_ways_of_serving_agree(run, revenue, data_dir):
             assert row[4:7] == (days - 5, approx(revenue[series][5:days].std()), "1.1")
             assert row.train_rmse == approx(row.label_sd) or (days >= 405 and row.train_rmse < row.label_sd)
         else:
-            assert (row.history_revenue, row.forecast) == (approx(revenue[series][:days].sum()), int(row.forecast_total))
+            assert row.history_revenue == approx(revenue[series][:days].sum())
+            assert row.forecast == int(row.forecast_total)
             assert days > 375 or row.forecast_total == approx(30 * revenue[series][5:days].mean())
             assert days < len(revenue[series]) or row.forecast_total == approx(at_last_day[series])
 

@@ -46,7 +46,11 @@ def test_predict_answers_saves_and_logs(spark, service):
     models = service.workspace.forecasters.load().select("series", "origin", "model_version")
     assert sorted(models.collect()) == [("Aland", day(9), "1.1"), ("all", day(19), "1.1")]
     log = service.workspace.logs.read("predict").orderBy("country").collect()
-    assert [(row.country, row.entry_date, row.forecast) for row in log][1:] == [("Aland", day(9), 210), ("all", day(19), 370)]
+    assert [(row.country, row.entry_date, row.forecast) for row in log] == [
+        ("Aland", day(9), 210),
+        ("Aland", day(9), 210),
+        ("all", day(19), 370),
+    ]
     assert (log[0].metric, log[0].prediction_standard_error) == ("train_mae", approx(6 / 34))
     assert log[0].runtime > 0
 

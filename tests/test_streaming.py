@@ -120,8 +120,9 @@ def test_folder_watch_takes_each_file_once(workspace, tmp_path, stop_before_comm
     write_folder(folder, {"b.JSON": export(record(country="Beland", times_viewed=None), record(country=None))})
     watch.follow(files_per_batch=1).awaitTermination()
 
-    assert sorted(watch.totals().drop("date").collect()) == [("Aland", 22, 6, 3, 2), ("Beland", Decimal("10.5"), 0, 1, 1)]
-    assert sorted(watch.rejected().drop("content").collect()) == [("cut.json", "unreadable"), ("empty.json", "unreadable")]
+    totals, rejected = watch.totals().drop("date"), watch.rejected().drop("content")
+    assert sorted(totals.collect()) == [("Aland", 22, 6, 3, 2), ("Beland", Decimal("10.5"), 0, 1, 1)]
+    assert sorted(rejected.collect()) == [("cut.json", "unreadable"), ("empty.json", "unreadable")]
 
 
 def test_folder_watch_ignores_a_batch_that_comes_again(spark, workspace, tmp_path):
