@@ -7,11 +7,13 @@ of each tree. The number of bins bounds the histogram, whatever the number of ro
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
+from typing import Self
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,12 +82,10 @@ class PooledModel:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as one table row."""
-        trees = [(tree.lag, tree.thresholds.tolist(), tree.leaves.tolist()) for tree in self.ensemble.trees]
-        row = (self.n_steps, (self.ensemble.base, trees), self.training_rows, self.label_sd, self.train_rmse)
-        return spark.createDataFrame([row], _MODEL_SCHEMA)
+        return spark.createDataFrame(pa.Table.from_pylist([asdict(self)]), _MODEL_SCHEMA)
 
     @classmethod
-    def from_row(cls, row: Row) -> "PooledModel":
+    def from_row(cls, row: Row) -> Self:
         trees = [Tree(tree.lag, np.array(tree.thresholds), np.array(tree.leaves)) for tree in row.ensemble.trees]
         return cls(row.n_steps, Ensemble(row.ensemble.base, trees), row.training_rows, row.label_sd, row.train_rmse)
 

@@ -7,7 +7,7 @@ from tallycast.functions.dates import year_month
 from tallycast.functions.text import requested_series
 from tallycast.models.base import HORIZON
 from tallycast.operators.lines import present
-from tallycast.operators.ordering import with_place_in_group
+from tallycast.operators.ordering import distribution, quantile
 from tallycast.operators.series import DailySeries, zero_filled
 from tallycast.placement import spread
 
@@ -71,26 +71,16 @@ def runtime_summary(entries: DataFrame) -> DataFrame:
         present(entries.where(~F.col("is_test")), "logged_at", "runtime")
         .select("kind", "unique_id", "logged_at", "model_version", "runtime")
         .distinct()
-        .select(
-            "kind",
-            year_month(F.col("logged_at")).alias("year_month"),
-            _version(),
-            "runtime",
-            F.xxhash64("unique_id", "logged_at").alias("tie_breaker"),
-        )
+        .select("kind", year_month(F.col("logged_at")).alias("year_month"), _version(), "runtime")
     )
-
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("place") * 100 >= F.col("group_size") * percent, F.col("runtime")))
-
     return (
-        with_place_in_group(runs, keys, "runtime", "tie_breaker")
+        distribution(runs, keys, "runtime")
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("runs"),
-            F.avg("runtime").alias("mean_runtime"),
-            percentile(50).alias("median_runtime"),
-            percentile(95).alias("p95_runtime"),
+            F.sum("n_rows").alias("runs"),
+            (F.sum(F.col("runtime") * F.col("n_rows")) / F.sum("n_rows")).alias("mean_runtime"),
+            quantile("runtime", 500).alias("median_runtime"),
+            quantile("runtime", 950).alias("p95_runtime"),
             F.max("runtime").alias("max_runtime"),
         )
     )

@@ -1,19 +1,19 @@
-"""Ranks and as-of lookups that never put a whole table, or a whole group, into one task.
+"""Ranks, quantiles and as-of lookups that never put a whole table, or a whole group, into one task.
 
 Each cuts the sorted rows into ranges of similar size, works inside the ranges, and patches the results
-together from a summary of a few rows per range.
+together from a summary of one row per range and group. Group keys must not be null.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallycast.placement import broadcast_if_small, materialize
+from tallycast.placement import materialize
 
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add the number of each row's ``_range`` and an ``_id`` that counts up within it.
+    """Add the number of each row's ``_range`` and an ``_id`` that rises with the order, by 1 within a range.
 
     Range bounds come from a sample, so the result is stored: computing it again could draw other bounds.
     """
@@ -33,29 +33,49 @@ def with_place(rows: DataFrame, *order: Column | str) -> DataFrame:
     return ranges.withColumn("place", F.expr(f"_id + array({by_range})[_range]")).drop("_range", "_id")
 
 
-def with_place_in_group(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
-    """Add each row's ``place`` within its group of non-null ``keys``, and the ``group_size``."""
-    placed = with_place(rows, *keys, *order)
-    groups = placed.groupBy(*keys).agg(F.min("place").alias("_first"), F.count("*").alias("group_size"))
+def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group and different ``value``: its ``n_rows``, the rows ``at_or_below`` it, and the ``group_size``.
+
+    Equal values are counted before anything is sorted, so values that repeat, like prices, cost little.
+    """
+    ranges = _sorted_ranges(rows.groupBy(*keys, value).agg(F.count("*").alias("n_rows")), [*keys, value])
+    summary = ranges.groupBy(*keys, "_range").agg(F.sum("n_rows").alias("n_rows"))
+    carried = summary.select(
+        *keys,
+        "_range",
+        F.coalesce(F.sum("n_rows").over(_earlier_ranges(keys)), F.lit(0)).alias("_carried"),
+        F.sum("n_rows").over(Window.partitionBy(*keys)).alias("group_size"),
+    )
     return (
-        placed.join(broadcast_if_small(groups), list(keys))
-        .withColumn("place", F.col("place") - F.col("_first") + 1)
-        .drop("_first")
+        ranges.join(carried, [*keys, "_range"])
+        .withColumn("at_or_below", F.col("_carried") + F.sum("n_rows").over(_range_so_far(keys)))
+        .drop("_range", "_id", "_carried")
     )
 
 
+def quantile(value: str, per_mille: int) -> Column:
+    """Over a group of a ``distribution``: the smallest value with that share of the rows at or below it."""
+    return F.min(F.when(F.col("at_or_below") * 1000 >= F.col("group_size") * per_mille, F.col(value)))
+
+
 def fill_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
-    """Replace ``value`` by its last non-null value so far, per group of non-null ``keys`` in ``order``."""
+    """Replace ``value`` by its group's last non-null value so far in ``order``."""
     ranges = _sorted_ranges(rows, [*keys, *order])
-    inside = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranges.groupBy(*keys, "_range")
         .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_id"))).alias("_carried"))
-        .withColumn("_carried", F.last("_carried", ignorenulls=True).over(earlier))
+        .withColumn("_carried", F.last("_carried", ignorenulls=True).over(_earlier_ranges(keys)))
     )
     return (
         ranges.join(carried, [*keys, "_range"])
-        .withColumn(value, F.coalesce(F.last(value, ignorenulls=True).over(inside), "_carried"))
+        .withColumn(value, F.coalesce(F.last(value, ignorenulls=True).over(_range_so_far(keys)), "_carried"))
         .drop("_range", "_id", "_carried")
     )
+
+
+def _earlier_ranges(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _range_so_far(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, "_range").orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)

@@ -1,6 +1,6 @@
 """Estimates from small mergeable summaries, for when shuffling every distinct value costs too much."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,12 +15,9 @@ from tallycast.placement import materialize
 
 # HyperLogLog with 2**14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 _SKETCH_BITS = 14
-# Quantiles are off by at most one part in this many of the rows.
-_QUANTILE_ACCURACY = 10_000
+# The most lines that a task holds in memory before it reduces them to counters.
 _SUMMARY_ROWS = 2_000_000
 
-PER_MILLES = (1, 10, 250, 500, 750, 990, 999)
-
 
 def _sketch(text: Column) -> Column:
     """A distinct-count sketch. Values are hashed first, as the sketch would pass over empty text."""
@@ -79,23 +76,6 @@ def stream_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
-def price_quantiles(lines: DataFrame, per_milles: Sequence[int] = PER_MILLES) -> DataFrame:
-    """Estimated quantiles of ``price`` for each country and worldwide."""
-    shares = [per_mille / 1000 for per_mille in per_milles]
-    prices = present(lines, "country", "price").select("country", F.col("price").cast("double"))
-    return (
-        also_worldwide(prices)
-        .groupBy("country")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.lit(list(per_milles)).alias("per_mille"),
-            F.percentile_approx("price", shares, _QUANTILE_ACCURACY).alias("price"),
-        )
-        .select("country", "line_count", F.inline(F.arrays_zip("per_mille", "price")))
-        .select("country", "per_mille", "line_count", "price")
-    )
-
-
 def heavy_streams(lines: DataFrame, share: float = 0.01, tolerance: float = 0.001) -> DataFrame:
     """The streams with at least ``share`` of their country's views; none is below ``share - tolerance``.
 

@@ -1,9 +1,32 @@
-"""How revenue relates to views."""
+"""How prices are distributed, and how revenue relates to views."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.numbers import varies
+from tallycast.operators.lines import present
+from tallycast.operators.ordering import distribution, quantile
+from tallycast.operators.series import also_worldwide
+
+PER_MILLES = (1, 10, 250, 500, 750, 990, 999)
+
+
+def price_quantiles(lines: DataFrame, per_milles: Sequence[int] = PER_MILLES) -> DataFrame:
+    """Quantiles of ``price`` for each country and worldwide, from counts per price.
+
+    Those counts merge in parallel. A quantile sketch that is fine enough for the tails is large, and one
+    task would have to merge a country's sketches from all others.
+    """
+    prices = also_worldwide(present(lines, "country", "price").select("country", "price"))
+    marks = (F.struct(F.lit(mark).alias("per_mille"), quantile("price", mark).alias("price")) for mark in per_milles)
+    return (
+        distribution(prices, ["country"], "price")
+        .groupBy("country")
+        .agg(F.sum("n_rows").alias("line_count"), F.array(*marks).alias("marks"))
+        .select("country", "line_count", F.inline("marks"))
+    )
 
 
 def two_sample_ttest(rows: DataFrame, first: str, second: str) -> DataFrame:

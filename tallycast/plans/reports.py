@@ -6,7 +6,7 @@ from tallycast.jobs.exploration import monthly_ttest
 from tallycast.operators import reports, sketches
 from tallycast.operators.activity import COUNTS, daily_activity
 from tallycast.operators.series import also_worldwide
-from tallycast.operators.statistics import linear_relation
+from tallycast.operators.statistics import linear_relation, price_quantiles
 from tallycast.plans.inputs import country_series, history_lines, result
 from tallycast.workspace import Workspace
 
@@ -95,7 +95,7 @@ def approx_stream_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's price distribution out to the far tails, against which to check the outlier bounds."""
-    return sketches.price_quantiles(history_lines(spark, data_dir))
+    return result(price_quantiles(history_lines(spark, data_dir)), "country", "per_mille", "line_count", "price")
 
 
 def approx_top_streams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,40 +15,40 @@ from tallycast.workspace import Workspace
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current daily totals per country, however late or often the nightly batches come."""
     workspace = Workspace.scratch(spark)
-    keep_running_totals(workspace, production_stream(spark, data_dir)).awaitTermination()
+    keep_running_totals(workspace, production_stream(spark, data_dir))
     return result(workspace.running_totals.read(), "date", "country", "price", "times_viewed", "line_count")
 
 
 def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final daily totals per country, each published once after a wait of 35 days."""
     days = ClosedDays(Workspace.scratch(spark))
-    days.follow(production_stream(spark, data_dir)).awaitTermination()
+    days.follow(production_stream(spark, data_dir))
     return result(days.published(), "*")
 
 
 def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' baseline forecast, kept current as the nightly batches extend the history."""
     workspace = Workspace.scratch(spark)
-    refresh_forecasts(workspace, history_lines(spark, data_dir), production_stream(spark, data_dir)).awaitTermination()
+    refresh_forecasts(workspace, history_lines(spark, data_dir), production_stream(spark, data_dir))
     return workspace.table(LIVE_FORECASTS).read()
 
 
 def stream_forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast from the end of the history, day by day against the sales that then streamed in."""
     workspace = Workspace.scratch(spark)
-    track_forecast(workspace, history_lines(spark, data_dir), production_stream(spark, data_dir)).awaitTermination()
+    track_forecast(workspace, history_lines(spark, data_dir), production_stream(spark, data_dir))
     return result(workspace.table(FORECAST_TRACKING).read(), "*")
 
 
 def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One baseline answer to each predict request, given as it arrives."""
     desk = RequestDesk(scratch_service(spark, data_dir, MovingAverage()))
-    desk.follow(stream_table(spark, data_dir, "forecast_requests")).awaitTermination()
+    desk.follow(stream_table(spark, data_dir, "forecast_requests"))
     return desk.responses()
 
 
 def stream_predict_log_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily load, speed and missing forecasts per model version, from the predict logs as they grow."""
     monitor = LogMonitor(Workspace.scratch(spark))
-    monitor.follow(stream_table(spark, data_dir, "run_log_lines")).awaitTermination()
+    monitor.follow(stream_table(spark, data_dir, "run_log_lines"))
     return monitor.read()

@@ -27,12 +27,10 @@ class LineLedger(VersionedFolder):
         word, bit = F.shiftright("line_no", 6), F.expr("shiftleft(1L, int(line_no & 63))")
         unseen = once_per_line(batches, *columns)
         if loads := self.versions(_LOAD):
-            receipts = (
-                self._read(loads, "batch bigint, word bigint, bits bigint", "receipts")
-                .join(batches.select(F.col("batch_id").alias("batch")).distinct(), "batch", "left_semi")
-            )
-            on_receipt = [F.col("batch") == F.col("batch_id"), F.col("word") == word, bit.bitwiseAND(F.col("bits")) != 0]
-            unseen = unseen.join(receipts, on_receipt, "left_anti")
+            receipts = self._read(loads, "batch bigint, word bigint, bits bigint", "receipts")
+            relevant = receipts.join(batches.select(F.col("batch_id").alias("batch")).distinct(), "batch", "left_semi")
+            same_word = (F.col("batch") == F.col("batch_id")) & (F.col("word") == word)
+            unseen = unseen.join(relevant, same_word & (F.col("bits").bitwiseAND(bit) != 0), "left_anti")
         unseen = materialize(unseen)
         with self.new_version(_LOAD) as folder:
             yield unseen, folder

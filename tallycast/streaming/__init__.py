@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current.
 
-Each returns its ``StreamingQuery``. By default it takes in what has arrived and stops; with ``every``, such
-as ``"5 minutes"``, it keeps running. Started again on the same workspace, it resumes where it stopped.
+By default each takes in what has arrived and returns when it is done. With ``every``, such as
+``"5 minutes"``, it returns its running ``StreamingQuery`` at once. Started again on the same workspace, a
+job resumes where it stopped.
 """

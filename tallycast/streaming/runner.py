@@ -38,4 +38,7 @@ def follow(
     # A file stream looks up each micro-batch's files in a job that would otherwise have one task per file.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     with default_settings(spark, _STATE_ON_DISK | SMALL_FILE_SETTINGS | listing):
-        return writer.start()
+        query = writer.start()
+        if not every:
+            query.awaitTermination()
+    return query

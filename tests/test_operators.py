@@ -7,7 +7,7 @@ from pytest import approx
 
 from tallycast.operators.activity import daily_activity, whole_months
 from tallycast.operators.features import feature_table
-from tallycast.operators.ordering import fill_forward, with_place, with_place_in_group
+from tallycast.operators.ordering import distribution, fill_forward, with_place
 from tallycast.operators.sampling import with_sample, with_splits
 from tallycast.operators.series import DailySeries
 from tallycast.operators.statistics import two_sample_ttest
@@ -36,10 +36,15 @@ def test_places_run_on_across_ranges(spark, many_ranges, hot_rows):
     placed = with_place(rows, F.desc("position")).orderBy(F.desc("position"))
     assert [row.place for row in placed.collect()] == list(range(1, 1001))
 
-    in_groups = with_place_in_group(rows, ["key"], "position").orderBy("key", "position")
-    sizes = sorted(Counter(key for key, _, _ in hot_rows).items())
-    expected = [(key, place, size) for key, size in sizes for place in range(1, size + 1)]
-    assert in_groups.select("key", "place", "group_size").collect() == expected
+
+def test_a_distribution_accumulates_across_ranges(spark, many_ranges, hot_rows):
+    counts = Counter((key, position // 25) for key, position, _ in hot_rows)
+    sizes, so_far, expected = Counter(key for key, _, _ in hot_rows), Counter(), []
+    for (key, value), count in sorted(counts.items()):
+        so_far[key] += count
+        expected.append((key, value, count, sizes[key], so_far[key]))
+    rows = spark.createDataFrame(counts.elements(), "key string, value int")
+    assert sorted(distribution(rows, ["key"], "value").collect()) == expected
 
 
 def test_fill_forward_carries_values_across_ranges(spark, many_ranges, hot_rows):

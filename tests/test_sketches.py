@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallycast.operators import sketches
+from tallycast.operators.statistics import PER_MILLES
 from tallycast.plans import reports, reports_sql
 from tallycast.plans.inputs_sql import LINES
 from tests.comparing import run_sql
@@ -60,7 +61,7 @@ def test_price_quantiles(spark, data_dir):
         FROM (SELECT country, price FROM kept WHERE country <> 'all' UNION ALL SELECT 'all', price FROM kept)
         GROUP BY country"""
     prices, rows = dict(exact_rows(sql, data_dir)), reports.approx_price_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == [(name, mark) for name in sorted(prices) for mark in sketches.PER_MILLES]
+    assert sorted(row[:2] for row in rows) == [(name, mark) for name in sorted(prices) for mark in PER_MILLES]
     for country, per_mille, line_count, price in rows:
         below, slack = prices[country].index(price), 1 + 0.0005 * line_count
         assert line_count == len(prices[country])

@@ -36,7 +36,7 @@ def rough_ride(spark, tmp_path, stop_before_commit):
         def deliver(*pieces):
             for piece in pieces:
                 made_up.add_file(tmp_path, table, piece)
-            start_job(stream_table(spark, str(tmp_path), table, files_per_batch=1)).awaitTermination()
+            start_job(stream_table(spark, str(tmp_path), table, files_per_batch=1))
 
         deliver(first)
         with stop_before_commit(stop_at):
@@ -110,15 +110,15 @@ def test_log_monitor(workspace, rough_ride, awkward_dir):
 def test_folder_watch_takes_each_file_once(workspace, tmp_path, stop_before_commit):
     folder = write_folder(tmp_path / "in", {"a.json": export(record(), record(), record(day=32)), "empty.json": ""})
     watch = InvoiceFolderWatch(workspace, folder)
-    watch.follow().awaitTermination()
+    watch.follow()
 
     # The cut-off file is broken on purpose.
     write_folder(folder, {"old.json": export(record(price=1)), "cut.json": export(record())[:-1], "notes.txt": "[]"})
     os.utime(f"{folder}/old.json", (1e9, 1e9))
     with stop_before_commit():
-        watch.follow().awaitTermination()
+        watch.follow()
     write_folder(folder, {"b.JSON": export(record(country="Beland", times_viewed=None), record(country=None))})
-    watch.follow(files_per_batch=1).awaitTermination()
+    watch.follow(files_per_batch=1)
 
     totals, rejected = watch.totals().drop("date"), watch.rejected().drop("content")
     assert sorted(totals.collect()) == [("Aland", 22, 6, 3, 2), ("Beland", Decimal("10.5"), 0, 1, 1)]
