@@ -26,6 +26,7 @@ _OPTIONS = {
     "name": {"help": "module and function in tallycast.plans, such as reports.monthly_revenue"},
     "kind": {"choices": ["train", "predict"]},
     "log": {"help": "path of the log within the folder"},
+    "batches": {"help": "Parquet table of invoice lines with batch_id, line_no and exported_at"},
     "requests": {"help": "Parquet table of requests"},
     "country": {"help": "a country, or 'all'"},
     "--date": {"help": "last day of history to use (default: the store's last day)"},
@@ -77,7 +78,7 @@ def _explore(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
 
 
 def _watch(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
-    """Keep daily totals current as invoice files land in a folder."""
+    """Keep the daily store current as invoice files land in a folder."""
     watch = InvoiceFolderWatch(workspace, args.folder)
     watch.follow(args.every).awaitTermination()
     return watch.totals()
@@ -90,6 +91,15 @@ def _store(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     return workspace.daily_store.read()
 
 
+def _merge(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    """Bring the daily store up to date with numbered batches, which may be late or resent."""
+    if not workspace.running_totals.exists():
+        workspace.running_totals.start(_lines(workspace, args))
+    batches = with_date(workspace.spark.read.schema(SCHEMAS["production_lines"]).parquet(args.batches))
+    workspace.daily_store.reset(ingest.merge_monthly_loads(workspace, batches))
+    return workspace.daily_store.read()
+
+
 def _forecast(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Forecast the next 30 days for every country and worldwide."""
     fits = _service(workspace, args).forecast_all(test=args.test)
@@ -155,6 +165,7 @@ _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {
     "explore": (_explore, ["folder"]),
     "watch": (_watch, ["folder", "--every"]),
     "store": (_store, [*_SOURCE, "--append"]),
+    "merge": (_merge, ["batches", *_SOURCE]),
     "forecast": (_forecast, _SERVICE),
     "select": (_select, [*_SOURCE, "--version"]),
     "train": (_train, ["requests", *_SERVICE]),

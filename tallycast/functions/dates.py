@@ -7,7 +7,7 @@ MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "O
 
 _PADDED_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _LOOSE_DATE = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
-_CLOCK_TEXT = r"\A *[A-Za-z]+ +([A-Za-z]{3}) +(\d\d?) +(\d\d?:\d\d:\d\d) +(?!0000)(\d{4}) *\z"
+_CLOCK_TEXT = r"\A *\S+ +([A-Za-z]{3}) +(\d\d?) +(\d\d?:\d\d:\d\d) +(?!0000)(\d{4}) *\z"
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:

@@ -1,5 +1,6 @@
 """ARIMA with a constant, one model per series, by conditional least squares (Box and Jenkins 1970)."""
 
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,13 +53,15 @@ class Arima:
         constant = np.ptp(values) == 0
         fit["series_variance"] = 0.0 if constant else values.var()
         for order in () if constant else self.orders:
-            if estimate := _fit_order(values, order, horizon):
-                return fit | estimate
+            with suppress(np.linalg.LinAlgError):
+                if estimate := _fit_order(values, order, horizon):
+                    return fit | estimate
         level = values[0] if constant else values.mean()
         return fit | {"arima_order": "constant", "level": level, "forecasts": np.full(horizon, level)}
 
 
 def _fit_order(values: np.ndarray, order: tuple[int, int, int], horizon: int) -> dict | None:
+    """The fields of the fit, or ``None`` if the series is too short for the order or not stationary under it."""
     p, d, q = order
     if len(values) - d <= p + q + 1:
         return None
@@ -71,6 +74,7 @@ def _fit_order(values: np.ndarray, order: tuple[int, int, int], horizon: int) ->
 
     errors, gradients = _errors(changes - level, ar, ma)
     mse = np.mean(errors**2)
+    # Ahead of the series, forecasts stand in for the values and the errors are 0.
     path, shocks = np.append(changes - level, np.zeros(horizon)), np.append(errors, np.zeros(horizon))
     for day in range(len(changes), len(path)):
         path[day] = ar[::-1] @ path[day - p : day] + ma[::-1] @ shocks[day - q : day]

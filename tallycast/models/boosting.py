@@ -125,6 +125,7 @@ class BoostedTrees:
             if not (large := first <= last).any():
                 break
             low, high, first, last = (bound[large, None] for bound in (low, high, first, last))
+            # One row of candidate cuts per node; a node with fewer than the others repeats its last.
             cuts = np.minimum(first + np.arange((last - first).max() + 1), last)
             size, left = counts[high] - counts[low], counts.take(cuts) - counts[low]
             excess = sums.take(cuts) - sums[low] - left * ((sums[high] - sums[low]) / size)
@@ -177,6 +178,7 @@ class BoostedTrees:
             lags[:, row, :end] = [values[lag : lag + end] for lag in range(self.n_steps)]
             residuals[row, :end] = values[self.n_steps :] - bases[row]
 
+        # Shorter series are padded with infinite lags, which sort behind the span that their trees see.
         order = np.argsort(lags, kind="stable")
         lags = np.take_along_axis(lags, order, axis=-1)
         can_cut = lags > np.roll(lags, 1, axis=-1)

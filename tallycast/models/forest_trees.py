@@ -61,6 +61,7 @@ def grow_forest(features: np.ndarray, target: np.ndarray, criterion: str, n_tree
             break
         level = _Level(level.rows[mixed[level.node]], level.sizes[mixed])
 
+        # Sort each node's rows by every feature, and take the best cut between two different values.
         offset = level.node * x.size
         ranks = np.sort(rank.take(level.rows, axis=1) + offset) - offset
         values = sorted_x.take(ranks)
@@ -72,6 +73,7 @@ def grow_forest(features: np.ndarray, target: np.ndarray, criterion: str, n_tree
         cut = best[np.searchsorted(best, level.starts)]
         chosen, splits = loss[:, cut].argmin(axis=0), np.isfinite(least[cut])
 
+        # Record the splits, and deal the rows out to the children, which form the next level.
         below, above = values[chosen, cut], values[chosen, cut + 1]
         middle = np.where((below + above) / 2 < above, (below + above) / 2, below)
         first_child = 2 * (np.cumsum(splits) - 1)

@@ -21,7 +21,7 @@ _MIN_BOOTSTRAP_ROWS = 30
 
 
 def train_pooled_forest(
-    rows: DataFrame, key: str, sizes: Sequence[int] = FOREST_SIZES, folds: int = 5, max_depth: int = 8, seed: int = SEED
+    rows: DataFrame, key: str, sizes: Sequence[int] = FOREST_SIZES, folds: int = 5, max_depth: int = 5, seed: int = SEED
 ) -> PipelineModel | None:
     """Scaling and a forest of the size with the best mean R-squared over the folds; ``None`` without rows.
 

@@ -12,7 +12,7 @@ from tallycast.models.base import HORIZON, Forecaster, sum_of_days
 from tallycast.models.boosting import BoostedTrees
 from tallycast.operators.lines import present
 from tallycast.operators.sampling import with_splits
-from tallycast.operators.series import Calendar, DailySeries
+from tallycast.operators.series import Calendar, DailySeries, block_totals
 from tallycast.placement import spread
 
 FOLDS = 3
@@ -60,6 +60,17 @@ def backtest(
     )
 
 
+def comparison_table(series: DailySeries, forecasters: Sequence[Forecaster], horizon: int = HORIZON) -> DataFrame:
+    """Each series' ``block_totals`` with a column per forecaster, filled for the blocks of the ``backtest``."""
+    predictions = (
+        backtest(series, forecasters, horizon=horizon)
+        .groupBy(series.key, F.col("fold_start").alias("block_start"))
+        .pivot("model", [forecaster.name for forecaster in forecasters])
+        .agg(F.max("predicted"))
+    )
+    return block_totals(series, horizon).join(predictions, [series.key, "block_start"], "left")
+
+
 def best_models(scores: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     """From ``backtest`` rows: each model's ``<name>_mae``, and the best ``model``. Ties go to the first."""
     errors = {name: F.col(f"{name}_mae") for name in names}

@@ -23,13 +23,19 @@ def backtest_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same backtest for the moving average, boosted trees and ARIMA side by side."""
+    """The backtest for the moving average, boosted trees and ARIMA side by side."""
     scores = backtest.backtest(country_series(spark, data_dir), CANDIDATES)
     return scores.select("country", "model", "fold", "fold_start", "actual", "predicted", "mae")
 
 
+def backtest_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table behind a comparison chart: revenue per 30-day block, and a column for each forecaster."""
+    table = backtest.comparison_table(country_series(spark, data_dir), CANDIDATES)
+    return result(table, "country", "block_start", "price AS revenue", *(model.name for model in CANDIDATES))
+
+
 def backtest_custom_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same backtest for three plugged-in Python functions, showing where each failed."""
+    """The backtest for three plugged-in Python functions, showing where each failed."""
     scores = backtest.backtest(country_series(spark, data_dir), SIMPLE_FORECASTERS)
     status = F.when(F.col("predicted").isNull(), "failed").otherwise("ok")
     return scores.select("country", "model", "fold", status.alias("status"), "actual", "predicted")

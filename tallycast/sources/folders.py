@@ -1,6 +1,6 @@
 """The few file-system calls that DataFrames lack. They work on any storage that Spark can read."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -21,6 +21,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in storage.globStatus(location) or [])
 
 
+def listed_files(scan: DataFrame) -> list[str]:
+    """The URIs of ``scan.inputFiles()``, fetched from the JVM in one call instead of two per file."""
+    return scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles()).splitlines()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create a new, empty file."""
     storage, location = _resolve(spark, path)

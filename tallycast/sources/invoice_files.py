@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.numbers import parse_money, parse_whole
 from tallycast.placement import stage
-from tallycast.sources.folders import require_folder
+from tallycast.sources.folders import listed_files, require_folder
 
 # The columns of an export in file order, and the other names that some exports use for them.
 COLUMNS = ("country", "customer_id", "invoice", "price", "stream_id", "times_viewed", "year", "month", "day")
@@ -50,7 +50,7 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     """One row per matching file of a folder. Fails if the folder is missing or nothing matches."""
     require_folder(spark, folder)
     scan = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder, pathGlobFilter=pattern)
-    listed = scan.inputFiles()
+    listed = listed_files(scan)
     if not listed:
         raise FileNotFoundError(f"The folder {folder} holds no file that matches {pattern}")
     return _as_text(scan).unionByName(_unscanned(scan, listed))
@@ -69,7 +69,7 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None =
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of no bytes, which Spark lists but leaves out of every scan."""
     scan = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder)
-    return _unscanned(scan, scan.inputFiles())
+    return _unscanned(scan, listed_files(scan))
 
 
 def _as_text(scan: DataFrame) -> DataFrame:

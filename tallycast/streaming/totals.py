@@ -70,7 +70,7 @@ class ClosedDays(LineLedger):
 
 
 class InvoiceFolderWatch(VersionedFolder):
-    """Keeps daily totals current as invoice files land in a folder, and quarantines those it must reject.
+    """Keeps the daily store current as invoice files land in a folder, and quarantines those it must reject.
 
     Files have to land whole, by a rename or an object store's upload: each name is read only once.
     """
@@ -92,10 +92,13 @@ class InvoiceFolderWatch(VersionedFolder):
         return self._read(self.versions(), "file_name string, reason string, content string", "rejected")
 
     def take_in(self, files: DataFrame, batch_id: int) -> None:
-        """Commit one micro-batch, unless it was committed just before a stop."""
+        """Commit one micro-batch, unless that happened just before a stop, and hand the totals to the store."""
         label = f"batch{batch_id}"
-        if self.exists(label):
-            return
+        if not self.exists(label):
+            self._commit(files, label)
+        self._workspace.daily_store.reset(self.totals())
+
+    def _commit(self, files: DataFrame, label: str) -> None:
         empty = invoice_files.empty_files(self.spark, self._invoice_folder)
         files = files.unionByName(empty.join(self.rejected(), "file_name", "left_anti"))
         unpacked = invoice_files.unpack(invoice_files.check_by_name(files))

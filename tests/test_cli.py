@@ -2,7 +2,7 @@ import pytest
 
 from tallycast.cli import main
 from tests import made_up
-from tests.made_up import daily_export, day, request, write_folder
+from tests.made_up import batch, daily_export, day, line, request, write_folder
 
 
 @pytest.fixture
@@ -29,6 +29,18 @@ def test_store_train_and_ask(run, tmp_path):
     assert {row.series: row.forecast for row in forecasts} == {"Aland": 60, "Beland": 30, "all": 90}
 
 
+def test_forecasts_follow_a_watched_folder(run, tmp_path):
+    run("watch", write_folder(tmp_path / "in", {"a.json": daily_export("Aland", [2] * 10)}))
+    assert run("ask", "Aland")[0].forecast == 60
+
+
+def test_merging_the_same_batches_again_changes_nothing(run, tmp_path):
+    late = batch(1, 40, [line("Aland", 0, 10)])
+    made_up.write_tables(tmp_path, invoice_lines=[line("Aland", 0, 1)], production_lines=late)
+    first = run("merge", tmp_path / "production_lines.parquet", "--lines", tmp_path / "invoice_lines.parquet")
+    assert first == run("merge", tmp_path / "production_lines.parquet") == [(day(0), "Aland", 11, 2)]
+
+
 def test_a_job_without_store_or_source_says_what_it_needs(run):
     with pytest.raises(SystemExit, match="--invoices or --lines"):
         run("forecast")

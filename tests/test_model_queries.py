@@ -92,7 +92,8 @@ def test_arima_forecasts_continue_the_reported_models(run, revenue):
             continue
         changes = np.diff([*values, *column(path, "forecast")], int(fit.arima_order[2]))
         errors = brute_force.arma_errors(changes, fit.level, fit.ar, fit.ma)
-        assert (fit.residual_mse, np.abs(errors[-30:]).max()) == approx((np.mean(errors[:-30] ** 2), 0), abs=1e-5)
+        assert fit.residual_mse == approx(np.mean(errors[:-30] ** 2), rel=1e-9)
+        assert np.abs(errors[-30:]).max() < 1e-5
         assert fit.level_se > 0 and abs(fit.ar) < 1 and np.abs(np.roots([1, *fit.ma])).max() < 1
         assert fit.arima_order == "1,1,3" or fit.residual_mse <= fit.series_variance * (1 + 1e-9)
 
@@ -117,6 +118,14 @@ def test_the_selected_forecaster_is_the_backtest_winner(run, revenue):
         assert row.metric == "train_mae" or (row.metric, row.metric_value) == ("level_se", level_errors[row.series])
 
 
+def test_the_comparison_table_joins_blocks_and_backtest(run):
+    predicted = {(row.country, row.fold_start, row.model): row.predicted for row in run(backtests.compare_forecasters)}
+    assert sorted(run(backtests.backtest_comparison_table)) == sorted(
+        (*row[:2], row.revenue, *(predicted.get((*row[:2], model)) for model in ("average", "boosted", "arima")))
+        for row in run(backtests.revenue_30_day_blocks)
+    )
+
+
 def test_pooled_model_ends_where_its_learning_curve_does(run, revenue):
     days, curve = run(forecasts.forecast_boosted_pooled), sorted(run(forecasts.boosting_learning_curve))
     assert len(curve) == (100 if revenue else 0)
