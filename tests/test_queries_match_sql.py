@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,7 +20,9 @@ def stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-@pytest.mark.parametrize("tables", ["sample", "awkward", "brief", "empty"])
-def test_query_matches_its_sql(spark, request, tables, query, sql):
-    data_dir = request.getfixturevalue(f"{tables}_dir")
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(spark, query, sql, sample_dir, awkward_dir, brief_dir, empty_dir):
+    def check(data_dir):
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [sample_dir, awkward_dir, brief_dir, empty_dir]))
