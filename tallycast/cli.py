@@ -12,6 +12,7 @@ from tallycast.operators.lines import with_date
 from tallycast.operators.logs import first_entries
 from tallycast.operators.series import daily_totals
 from tallycast.session import build_session
+from tallycast.sources.invoice_files import read_json_lines
 from tallycast.sources.log_files import read_log_lines
 from tallycast.sources.tables import SCHEMAS
 from tallycast.streaming.totals import InvoiceFolderWatch
@@ -31,6 +32,7 @@ _OPTIONS = {
     "country": {"help": "a country, or 'all'"},
     "--date": {"help": "last day of history to use (default: the store's last day)"},
     "--invoices": {"help": "folder of JSON invoice files"},
+    "--json-lines": {"help": "files with one JSON record per line, instead of --invoices"},
     "--lines": {"help": "Parquet table of invoice lines, instead of --invoices"},
     "--model": {"choices": _FORECASTERS, "default": "boosted"},
     "--version": {"help": "version under which models are saved and found"},
@@ -46,8 +48,10 @@ _OPTIONS = {
 def _lines(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     if args.invoices:
         return ingest.load_invoices(workspace, args.invoices)
+    if args.json_lines:
+        return ingest.cleaned(read_json_lines(workspace.spark, args.json_lines))
     if not args.lines:
-        raise SystemExit("This job needs invoice lines: give --invoices or --lines")
+        raise SystemExit("This job needs invoice lines: give --invoices, --json-lines or --lines")
     lines = workspace.spark.read.parquet(args.lines)
     return lines if "date" in lines.columns else with_date(lines)
 
@@ -158,7 +162,7 @@ def _query(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     return getattr(importlib.import_module(f"tallycast.plans.{module}"), function)(workspace.spark, args.folder)
 
 
-_SOURCE = ("--invoices", "--lines")
+_SOURCE = ("--invoices", "--json-lines", "--lines")
 _SERVICE = (*_SOURCE, "--model", "--version", "--test")
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {
     "ingest": (_ingest, ["folder", "--strict"]),

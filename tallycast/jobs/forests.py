@@ -56,11 +56,8 @@ def train_forests(
         .where(F.col("in_sample") & (F.col("sample_rows") >= MIN_ROWS))
     )
     prefix = TEST_PREFIX if test else PREFIX
-    models = materialize(
-        _tune_and_score(materialize(with_splits(drawn, "series")), search).withColumn(
-            "model_name", model_name(prefix, F.col("series"), version)
-        )
-    )
+    tuned = _tune_and_score(materialize(with_splits(drawn, "series")), search)
+    models = materialize(tuned.withColumn("model_name", model_name(prefix, F.col("series"), version)))
     workspace.forests.save(models, prefix=prefix, model_version=version)
     runtime = F.lit(time.monotonic() - started)
     entries = models.withColumnsRenamed({"series": "country", "last_date": "entry_date"}).withColumns(
@@ -89,7 +86,7 @@ def _tune_and_score(rows: DataFrame, search: ForestSearch) -> DataFrame:
 
 def score_all_dates(workspace: Workspace, *, version: str = FOREST_VERSION, prefix: str = PREFIX) -> DataFrame:
     """Replace the table ``forest_predictions`` with every saved forest's ``y_pred`` for all its dates."""
-    models = _load(workspace, version, prefix)
+    models = workspace.forests.load(prefix=prefix, model_version=version)
     scored = (
         apply_forests(_cached_features(workspace), models, "series")
         .withColumn("model_name", model_name(prefix, F.col("series"), version))
@@ -106,7 +103,7 @@ def score_requests(
     The forests score each feature row once; requests, however many, only look the result up.
     """
     started = time.monotonic()
-    models = _load(workspace, version, prefix)
+    models = workspace.forests.load(prefix=prefix, model_version=version)
     features = materialize(_cached_features(workspace))
     predictions = apply_forests(features, models, "series").select("series", "date", "target", "y_pred")
     scored = features.select("series", "date").join(predictions, ["series", "date"], "left")
@@ -158,7 +155,3 @@ def retrain_forests(workspace: Workspace, load_lines: LoadLines, old_version: st
 
 def _cached_features(workspace: Workspace) -> DataFrame:
     return feature_table(workspace.series_cache.read(), "series")
-
-
-def _load(workspace: Workspace, version: str, prefix: str) -> DataFrame:
-    return workspace.forests.load(prefix=prefix, model_version=version)

@@ -7,6 +7,7 @@ its whole row and is answered once. Requests for the same series and origin shar
 import time
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ class ForecastService:
     version: str = MODEL_VERSION
 
     @classmethod
-    def on_folder(cls, workspace: Workspace, invoice_folder: str, **settings) -> "ForecastService":
+    def on_folder(cls, workspace: Workspace, invoice_folder: str, **settings) -> Self:
         """A service that builds its store from a folder of raw invoice files."""
         return cls(workspace, lambda: load_invoices(workspace, invoice_folder), **settings)
 

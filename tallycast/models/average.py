@@ -1,5 +1,6 @@
 """The moving-average baseline, written in SQL expressions only."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +34,10 @@ class MovingAverage:
         forecasts = F.when(F.size(history) >= self.n_steps, F.slice(continued, self.n_steps + 1, horizon))
         return F.struct(forecasts.alias("forecasts"), F.lit(self.n_steps).alias("n_steps"))
 
+    def total(self, latest: Sequence[Column], horizon: int = HORIZON) -> Column:
+        """The forecast total from the ``latest`` ``n_steps`` days, oldest first, by way of ``weights``."""
+        return sum(weight * value for weight, value in zip(self.weights(horizon), reversed(latest), strict=True))
+
     def weights(self, horizon: int = HORIZON) -> list[float]:
         """What one unit sold 0, 1, 2, ... days before the origin adds to the forecast total.
 

@@ -115,6 +115,7 @@ def _packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _feature_values() -> Column:
+    """The features of the packed ``days`` as one flat array, which ``_matrix`` unfolds inside the task."""
     return F.concat(*(F.col("days")[name] for name in FEATURES))
 
 

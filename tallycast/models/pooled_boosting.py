@@ -61,8 +61,8 @@ class PooledModel:
         """The error over all lag rows after each boosting round."""
 
         def error_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for lags, labels in _lag_rows(batches, self.n_steps):
-                errors, sums = labels - self.ensemble.base, []
+            for days, windows in _lag_windows(batches, self.n_steps):
+                lags, errors, sums = days[windows[:-1]].T, days[windows[-1]] - self.ensemble.base, []
                 for round_no, tree in enumerate(self.ensemble.trees, start=1):
                     errors -= tree.predict(lags)
                     sums.append((round_no, len(errors), np.abs(errors).sum(), np.square(errors).sum()))
@@ -96,6 +96,7 @@ def train_pooled(histories: DataFrame, booster: BoostedTrees = BoostedTrees()) -
     if cells.empty:
         return PooledModel(booster.n_steps, Ensemble(0.0, []), 0, 0.0, 0.0)
 
+    # together[a, i, b, j] counts the rows whose lag a lies in bin i and whose lag b lies in bin j.
     bins = np.unique(cells["bin"])
     lag, other_lag = cells["lag"].to_numpy(), cells["other_lag"].to_numpy()
     position, other_position = np.searchsorted(bins, cells["bin"]), np.searchsorted(bins, cells["other_bin"])
@@ -108,7 +109,7 @@ def train_pooled(histories: DataFrame, booster: BoostedTrees = BoostedTrees()) -
     n_rows = counts[0].sum()
     base = residuals[0].sum() / n_rows
     residuals -= base * counts
-    loss = variation = cells["squares"].sum() / booster.n_steps - base**2 * n_rows
+    loss = variation = cells["squares"].sum() - base**2 * n_rows
     trees = []
     for drawn in booster.drawn_lags().tolist():
         sums, rows = np.append(0, residuals[drawn].cumsum()), np.append(0, counts[drawn].cumsum())
@@ -122,21 +123,26 @@ def train_pooled(histories: DataFrame, booster: BoostedTrees = BoostedTrees()) -
 
 
 def _histogram(histories: DataFrame, n_steps: int) -> DataFrame:
-    """Row counts per pair of lag bins. The cells that pair a lag with itself also sum the labels."""
+    """Row counts per pair of lag bins.
+
+    The cells that pair a lag with itself also sum the labels, and those of the first lag their squares.
+    """
 
     def count_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lags, labels in _lag_rows(batches, n_steps):
-            reach = int(np.log2(1 + np.abs(lags).max()) * _BINS_PER_DOUBLING) + 1
+        for days, windows in _lag_windows(batches, n_steps):
+            reach = int(np.log2(1 + np.abs(days).max()) * _BINS_PER_DOUBLING) + 1
             bins = np.arange(-reach, reach + 1)
-            positions = np.searchsorted(_bin_start(bins), lags.T, side="right") - 1
-            parts = []
+            positions = (np.searchsorted(_bin_start(bins), days, side="right") - 1)[windows[:-1]]
+            labels, parts = days[windows[-1]], []
             for lag, other_lag in combinations_with_replacement(range(n_steps), 2):
                 cell = positions[lag] * len(bins) + positions[other_lag]
                 counts = np.bincount(cell)
                 used = np.flatnonzero(counts)
-                sums = [np.bincount(cell, labels**power)[used] if lag == other_lag else 0.0 for power in (1, 2)]
-                values = [lag, bins[used // len(bins)], other_lag, bins[used % len(bins)], counts[used], *sums]
-                parts.append(pd.DataFrame(dict(zip([*_CELL, "n_rows", "labels", "squares"], values))))
+                part = dict(zip(_CELL, (lag, bins[used // len(bins)], other_lag, bins[used % len(bins)])))
+                part["n_rows"] = counts[used]
+                part["labels"] = np.bincount(cell, labels)[used] if lag == other_lag else 0.0
+                part["squares"] = np.bincount(cell, labels * labels)[used] if lag == other_lag == 0 else 0.0
+                parts.append(pd.DataFrame(part))
             yield pd.concat(parts)
 
     return (
@@ -152,10 +158,13 @@ def _bin_start(bins: np.ndarray) -> np.ndarray:
     return np.sign(bins - 0.5) * (np.exp2(np.abs(bins - 0.5) / _BINS_PER_DOUBLING) - 1)
 
 
-def _lag_rows(batches: Iterator[pd.DataFrame], n_steps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Lags and labels in blocks of bounded size. They exist only inside the task and are never shuffled."""
+def _lag_windows(batches: Iterator[pd.DataFrame], n_steps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of histories laid end to end, with the positions of each lag and, last, of the labels.
+
+    The training rows exist only in this form, inside the task, and are never shuffled.
+    """
     for batch in batches:
         histories = batch["history"][batch["history"].map(len) > n_steps]
         for _, block in histories.groupby(histories.map(len).cumsum() // _BLOCK_DAYS):
-            rows = np.concatenate([np.lib.stride_tricks.sliding_window_view(days, n_steps + 1) for days in block])
-            yield rows[:, :-1], rows[:, -1]
+            is_label = np.concatenate([np.arange(len(days)) >= n_steps for days in block])
+            yield np.concatenate(list(block)), np.flatnonzero(is_label) + np.arange(-n_steps, 1)[:, None]

@@ -131,13 +131,10 @@ def walk_forward_average(
     calendar, key = series.calendar, series.key
     by_date = Window.partitionBy(key).orderBy("date")
     revenue_so_far = F.sum("price").over(by_date.rowsBetween(Window.unboundedPreceding, 0))
-    weighted = (
-        weight * F.lag(F.col("price").cast("double"), age).over(by_date)
-        for age, weight in enumerate(average.weights(horizon))
-    )
+    latest = [F.lag(F.col("price").cast("double"), age).over(by_date) for age in reversed(range(average.n_steps))]
     return (
         spread(series.dense(), key)
-        .select(key, "date", sum(weighted).alias("forecast_total"), revenue_so_far.alias("so_far"))
+        .select(key, "date", average.total(latest, horizon).alias("forecast_total"), revenue_so_far.alias("so_far"))
         .withColumn("actual", (F.lead("so_far", horizon).over(by_date) - F.col("so_far")).cast("double"))
         .where(F.datediff("date", calendar.start) + 1 >= average.n_steps)
         .select(key, F.col("date").alias("origin"), "forecast_total", "actual")

@@ -1,22 +1,16 @@
-"""Estimates from small mergeable summaries, for when shuffling every distinct value costs too much."""
+"""Answers from small mergeable summaries, for when shuffling every distinct value costs too much."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions.dates import year_month
 from tallycast.functions.text import WORLDWIDE, invoice_number
 from tallycast.operators.lines import present
 from tallycast.operators.series import also_worldwide
-from tallycast.placement import materialize
+from tallycast.placement import broadcast_if_small, materialize
 
 # HyperLogLog with 2**14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 _SKETCH_BITS = 14
-# The most lines that a task holds in memory before it reduces them to counters.
-_SUMMARY_ROWS = 2_000_000
 
 
 def _sketch(text: Column) -> Column:
@@ -76,45 +70,28 @@ def stream_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
-def heavy_streams(lines: DataFrame, share: float = 0.01, tolerance: float = 0.001) -> DataFrame:
-    """The streams with at least ``share`` of their country's views; none is below ``share - tolerance``.
+def heavy_streams(lines: DataFrame, percent: float = 1, buckets: int = 1024) -> DataFrame:
+    """The streams with at least ``percent`` of their country's views, with exact ``views`` and ``country_views``.
 
-    Lossy counting (Manku and Motwani 2002): of each run of lines a task keeps only the streams with at
-    least ``tolerance`` of their country's views in that run. So it shuffles at most ``1 / tolerance``
-    counters per country, and ``views`` falls short by less than ``tolerance`` of the exact ``country_views``.
+    A first pass sums the views into a fixed number of hash buckets per country (Fang et al. 1998). A heavy
+    stream makes its bucket heavy, and few buckets can be, so the second pass counts only the streams in those.
     """
-
-    def summarize(run: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        streams = pa.Table.from_batches(run).group_by(["country", "stream_id"]).aggregate([("times_viewed", "sum")])
-        streams = streams.rename_columns({"times_viewed_sum": "views"})
-        countries = streams.group_by("country").aggregate([("views", "sum")])
-        heavy = streams.join(countries, "country").filter(pc.field("views") >= pc.field("views_sum") * tolerance)
-        totals = countries.rename_columns({"views_sum": "views"})
-        return pa.concat_tables([heavy.drop_columns("views_sum"), totals], promote_options="default").to_batches()
-
-    def count_views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, size = [], 0
-        for batch in batches:
-            run.append(batch)
-            size += len(batch)
-            if size >= _SUMMARY_ROWS:
-                yield from summarize(run)
-                run, size = [], 0
-        if run:
-            yield from summarize(run)
-
-    # A row without a stream carries its country's total.
-    counters = materialize(
+    viewed = (
         present(lines, "country", "stream_id")
         .where("times_viewed > 0")
-        .select("country", "stream_id", "times_viewed")
-        .mapInArrow(count_views, "country string, stream_id string, views bigint")
-        .groupBy("country", "stream_id")
-        .agg(F.sum("views").alias("views"))
+        .withColumn("bucket", F.pmod(F.xxhash64("stream_id"), F.lit(buckets)))
+    )
+    views = F.sum("times_viewed").alias("views")
+    is_heavy = F.col("views") * 100 >= F.col("country_views") * percent
+    heavy_buckets = materialize(
+        viewed.groupBy("country", "bucket")
+        .agg(views)
+        .withColumn("country_views", F.sum("views").over(Window.partitionBy("country")))
+        .where(is_heavy)
     )
-    totals = counters.where("stream_id IS NULL").select("country", F.col("views").alias("country_views"))
     return (
-        present(counters, "stream_id")
-        .join(totals, "country")
-        .where(F.col("views") >= F.col("country_views") * (share - tolerance))
+        viewed.join(broadcast_if_small(heavy_buckets.drop("views")), ["country", "bucket"])
+        .groupBy("country", "stream_id")
+        .agg(views, F.max("country_views").alias("country_views"))
+        .where(is_heavy)
     )

@@ -61,8 +61,9 @@ def forecast_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_by_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving-average projection of the next 30 days' revenue for every stream in the catalogue."""
     lines, average = present(history_lines(spark, data_dir), "stream_id"), MovingAverage()
-    fits = forecast(latest_values(lines, "stream_id", Calendar.of(lines), average.n_steps), average)
-    return result(fits, "stream_id", "origin", "history AS latest_values", "forecast_total")
+    latest = latest_values(lines, "stream_id", Calendar.of(lines), average.n_steps)
+    forecast_total = average.total([F.get("history", day) for day in range(average.n_steps)]).alias("forecast_total")
+    return latest.select("stream_id", "origin", F.col("history").alias("latest_values"), forecast_total)
 
 
 def forecast_boosted_recursive(spark: SparkSession, data_dir: str) -> DataFrame:

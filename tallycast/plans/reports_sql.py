@@ -107,3 +107,10 @@ SELECT country, date, {ACTIVITY}, coalesce(sum(price), 0)::DOUBLE AS revenue
 FROM (SELECT * FROM lines WHERE country <> 'all' UNION ALL SELECT * REPLACE ('all' AS country) FROM lines)
 WHERE date IS NOT NULL GROUP BY country, date
 """
+
+APPROX_TOP_STREAMS = """
+SELECT country, stream_id, sum(times_viewed)::BIGINT AS views,
+       (sum(sum(times_viewed)) OVER (PARTITION BY country))::BIGINT AS country_views
+FROM invoice_lines WHERE country IS NOT NULL AND stream_id IS NOT NULL AND times_viewed > 0
+GROUP BY country, stream_id QUALIFY 100 * views >= country_views
+"""

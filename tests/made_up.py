@@ -119,7 +119,8 @@ def add_file(folder, name, rows):
     """Add one more Parquet file to a table, as a delivery to a stream would."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir())):04d}.parquet")
+    pq.write_table(arrow_table(name, rows), table / "_landing")
+    (table / "_landing").rename(table / f"part-{len(list(table.iterdir())):04d}.parquet")
 
 
 def write_tables(folder, **tables):

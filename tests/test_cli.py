@@ -1,8 +1,10 @@
+import json
+
 import pytest
 
 from tallycast.cli import main
 from tests import made_up
-from tests.made_up import batch, daily_export, day, line, request, write_folder
+from tests.made_up import batch, daily_export, day, line, record, request, write_folder
 
 
 @pytest.fixture
@@ -41,8 +43,30 @@ def test_merging_the_same_batches_again_changes_nothing(run, tmp_path):
     assert first == run("merge", tmp_path / "production_lines.parquet") == [(day(0), "Aland", 11, 2)]
 
 
+def test_ingest_train_forests_and_score(run, workspace, tmp_path):
+    run("ingest", write_folder(tmp_path / "in", {"a.json": daily_export("Aland", [2] * 130)}), "--strict")
+    run("train-forests", "--lines", workspace.table("invoice_lines").latest(), "--version", "3")
+    asked = {"request_id": 1, "country": "aland", "year": "2023", "month": "3", "day": "1"}
+    made_up.write_tables(tmp_path, scoring_requests=[asked])
+    assert run("score", tmp_path / "scoring_requests.parquet", "--version", "3")[0].y_pred == 60
+
+
+def test_the_store_can_be_built_from_json_lines(run, tmp_path):
+    folder = write_folder(tmp_path / "in", {"a.jsonl": f"{json.dumps(record())}\n" * 2})
+    assert run("store", "--json-lines", folder)[0].price == 21
+
+
+def test_logs_are_shown_and_loaded(run, tmp_path):
+    # The log is made up for the test.
+    folder = write_folder(tmp_path / "logs", {"a/train-test.log": "header\nid,now,Aland,2025-01-31,0.5,1.1\n"})
+    assert run("show-log", folder, "a/train-test.log")[0].content == ["Aland", "2025-01-31", "0.5", "1.1"]
+    assert run("load-logs", folder, "train")[0].runtime == 0.5
+    with pytest.raises(FileNotFoundError, match="no log named a/predict-test.log"):
+        run("show-log", folder, "a/predict-test.log")
+
+
 def test_a_job_without_store_or_source_says_what_it_needs(run):
-    with pytest.raises(SystemExit, match="--invoices or --lines"):
+    with pytest.raises(SystemExit, match="--invoices, --json-lines or --lines"):
         run("forecast")
 
 

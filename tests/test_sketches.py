@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallycast.operators import sketches
 from tallycast.operators.statistics import PER_MILLES
 from tallycast.plans import reports, reports_sql
+from tallycast.plans.inputs import history_lines
 from tallycast.plans.inputs_sql import LINES
-from tests.comparing import run_sql
+from tests.comparing import assert_matches_sql, run_sql
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -68,32 +69,17 @@ def test_price_quantiles(spark, data_dir):
         assert below - slack <= line_count * per_mille / 1000 <= below + prices[country].count(price) + slack
 
 
-def assert_heavy_streams(reported, exact):
-    totals = {}
-    for (country, _), views in exact.items():
-        totals[country] = totals.get(country, 0) + views
-    assert {key for key, views in exact.items() if views >= 0.01 * totals[key[0]]} <= {row[:2] for row in reported}
-    for country, stream_id, views, country_views in reported:
-        assert country_views == totals[country]
-        assert exact[country, stream_id] >= 0.009 * country_views
-        assert 0 <= exact[country, stream_id] - views <= 0.001 * country_views
+@pytest.mark.parametrize("buckets", [3, 1024])
+def test_top_streams_are_exact_however_many_share_a_bucket(spark, data_dir, buckets):
+    found = sketches.heavy_streams(history_lines(spark, data_dir), buckets=buckets)
+    assert_matches_sql(found, reports_sql.APPROX_TOP_STREAMS, data_dir)
 
 
-def test_top_streams(spark, data_dir):
-    sql = """
-        SELECT country, stream_id, sum(times_viewed)::BIGINT FROM invoice_lines
-        WHERE country IS NOT NULL AND stream_id IS NOT NULL AND times_viewed > 0 GROUP BY ALL"""
-    exact = {row[:2]: row[2] for row in exact_rows(sql, data_dir)}
-    assert_heavy_streams(reports.approx_top_streams(spark, data_dir).collect(), exact)
-
-
-def test_a_stream_that_is_light_in_most_tasks_is_still_found(spark):
+def test_a_stream_on_the_threshold_is_found_though_it_is_light_in_most_tasks(spark):
     spiky = (F.col("id") % 5000 < 4) | F.col("id").between(100, 559)
     lines = spark.range(0, 50_000, numPartitions=10).select(
         F.lit("a").alias("country"),
         F.when(spiky, "spiky").otherwise(F.col("id").cast("string")).alias("stream_id"),
-        F.lit(1).cast("bigint").alias("times_viewed"),
+        F.lit(1).alias("times_viewed"),
     )
-    reported = sketches.heavy_streams(lines).collect()
-    assert [row.stream_id for row in reported] == ["spiky"]
-    assert_heavy_streams(reported, {row[:2]: row[2] for row in lines.groupBy("country", "stream_id").count().collect()})
+    assert sketches.heavy_streams(lines).collect() == [("a", "spiky", 500, 50_000)]

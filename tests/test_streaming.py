@@ -140,6 +140,8 @@ def test_a_stream_with_an_interval_keeps_running(spark, workspace, tmp_path):
     try:
         query.processAllAvailable()
         made_up.add_file(tmp_path, "production_lines", batch(2, 2, [line("Aland", 0, 2)]))
+        # The first wait may be ended by a trigger that listed the folder just before the file landed.
+        query.processAllAvailable()
         query.processAllAvailable()
     finally:
         query.stop()
