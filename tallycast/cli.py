@@ -12,7 +12,8 @@ from tallycast.operators.lines import with_date
 from tallycast.operators.logs import first_entries
 from tallycast.operators.series import daily_totals
 from tallycast.session import build_session
-from tallycast.sources.invoice_files import read_json_lines
+from tallycast.sources.invoice_files import audit, read_json_lines
+from tallycast.sources.json_arrays import JsonFolder
 from tallycast.sources.log_files import read_log_lines
 from tallycast.sources.tables import SCHEMAS
 from tallycast.streaming.totals import InvoiceFolderWatch
@@ -71,6 +72,11 @@ def _answer(workspace: Workspace, args: argparse.Namespace, requests: DataFrame)
     return answers.select(*ANSWER_FIELDS)
 
 
+def _audit(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    """Say for each file of a folder whether it can be loaded, and why not."""
+    return audit(JsonFolder(workspace.spark, args.folder, "*").read())
+
+
 def _ingest(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Load a folder of invoice files into a typed table."""
     return ingest.ingest_invoices(workspace, args.folder, strict=args.strict)
@@ -165,6 +171,7 @@ def _query(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
 _SOURCE = ("--invoices", "--json-lines", "--lines")
 _SERVICE = (*_SOURCE, "--model", "--version", "--test")
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {
+    "audit": (_audit, ["folder"]),
     "ingest": (_ingest, ["folder", "--strict"]),
     "explore": (_explore, ["folder"]),
     "watch": (_watch, ["folder", "--every"]),

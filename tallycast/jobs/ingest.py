@@ -10,6 +10,7 @@ from tallycast.operators.lines import drop_price_outliers, with_date
 from tallycast.operators.logs import log_entries, malformed_lines
 from tallycast.operators.series import daily_totals
 from tallycast.sources import invoice_files
+from tallycast.sources.json_arrays import JsonFolder
 from tallycast.sources.log_files import read_log_lines
 from tallycast.workspace import Workspace
 
@@ -24,15 +25,15 @@ def load_invoices(workspace: Workspace, folder: str, *, strict: bool = False) ->
 
     Other JSON files go to the table ``rejected_files`` with a reason; if ``strict``, they also fail the job.
     """
-    checked = invoice_files.check_by_name(invoice_files.read_files(workspace.spark, folder))
+    checked = invoice_files.check_by_name(JsonFolder(workspace.spark, folder, invoice_files.JSON_FILES).read())
     return cleaned(_accepted_lines(workspace, checked, strict))
 
 
 def load_invoices_by_position(
-    workspace: Workspace, folder: str, pattern: str = invoice_files.INVOICE_FILE_PATTERN, *, strict: bool = False
+    workspace: Workspace, folder: str, pattern: str = invoice_files.INVOICE_FILES, *, strict: bool = False
 ) -> DataFrame:
     """The lines, typed but not cleaned, of the matching files with nine columns of any name."""
-    checked = invoice_files.check_by_position(invoice_files.read_files(workspace.spark, folder, pattern))
+    checked = invoice_files.check_by_position(JsonFolder(workspace.spark, folder, pattern).read())
     return _accepted_lines(workspace, checked, strict)
 
 

@@ -15,12 +15,15 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for rows as many as the input's. As Parquet, later scans skip what they do not need."""
+def stage(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+    """Like ``materialize``, for data as large as the input. As Parquet, later scans skip what they do not need.
+
+    A scan decodes thousands of a file's rows at a time, so limit ``rows_per_file`` if they are very large.
+    """
     spark = rows.sparkSession
     folder = new_work_folder(spark)
     with default_settings(spark, SMALL_FILE_SETTINGS):
-        rows.write.parquet(folder)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

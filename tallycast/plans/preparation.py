@@ -15,7 +15,8 @@ from tallycast.operators.lines import (
 )
 from tallycast.operators.series import daily_totals
 from tallycast.plans.inputs import country_series, history_lines, production_batches, result
-from tallycast.sources.invoice_files import check_by_name
+from tallycast.sources.invoice_files import audit
+from tallycast.sources.json_arrays import parse_arrays
 from tallycast.sources.tables import read_table
 from tallycast.workspace import Workspace
 
@@ -24,8 +25,7 @@ _PREVIEW_ROWS = 5
 
 def audit_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file: whether it can be loaded, and its aliased, missing and extra columns."""
-    checked = check_by_name(read_table(spark, data_dir, "invoice_files"))
-    return checked.select("file_name", "status", "records", "aliases", "missing", "extra")
+    return audit(parse_arrays(read_table(spark, data_dir, "invoice_files")))
 
 
 def profile_input_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,32 +1,23 @@
 """Raw invoice exports: JSON arrays of records, whose column names and value formats drift.
 
-Loading has three steps: read ``(file_name, content)`` rows, check each file by name or by position,
-and unpack the accepted files into typed lines. A file is accepted or rejected as a whole.
+Loading has three steps: read the files' parts (see ``json_arrays``), check their keys by name or by
+position, and unpack the accepted files into typed lines. A file is accepted or rejected as a whole.
 """
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.numbers import parse_money, parse_whole
 from tallycast.placement import stage
-from tallycast.sources.folders import listed_files, require_folder
 
 # The columns of an export in file order, and the other names that some exports use for them.
 COLUMNS = ("country", "customer_id", "invoice", "price", "stream_id", "times_viewed", "year", "month", "day")
 ALIASES = {"price": "total_price", "stream_id": "StreamID", "times_viewed": "TimesViewed"}
 
-INVOICE_FILE_PATTERN = "invoices*.[jJ][sS][oO][nN]"
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Steps over strings and punctuation to the next bare value that is a number.
-_NEXT_NUMBER = (
-    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])'
-)
+JSON_FILES = "*.[jJ][sS][oO][nN]"
+INVOICE_FILES = f"invoices{JSON_FILES}"
 
 
 class RejectedFilesError(ValueError):
@@ -35,57 +26,21 @@ class RejectedFilesError(ValueError):
 
 @dataclass(frozen=True)
 class UnpackedFiles:
-    """Typed ``lines`` of the accepted files, and one row with the reason and content per ``rejected`` file."""
+    """Typed ``lines`` of the accepted files, and per ``rejected`` file the reason and, unless large, its content."""
 
     lines: DataFrame
     rejected: DataFrame
 
+    def file_names(self) -> DataFrame:
+        return self.lines.select("file_name").union(self.rejected.select("file_name")).distinct()
+
     def raise_if_rejected(self) -> None:
         if examples := self.rejected.select("file_name", "reason").orderBy("file_name").take(5):
             listing = "; ".join(f"{row.file_name} ({row.reason})" for row in examples)
             raise RejectedFilesError(f"Some invoice files cannot be loaded, such as {listing}")
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per matching file of a folder. Fails if the folder is missing or nothing matches."""
-    require_folder(spark, folder)
-    scan = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder, pathGlobFilter=pattern)
-    listed = listed_files(scan)
-    if not listed:
-        raise FileNotFoundError(f"The folder {folder} holds no file that matches {pattern}")
-    return _as_text(scan).unionByName(_unscanned(scan, listed))
-
-
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like ``read_files``, as a stream of the files that land. See ``empty_files`` for those of no bytes."""
-    require_folder(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default a file that is copied in with a modification time over a week old would be skipped.
-    return _as_text(reader.option("maxFileAge", "36500d").load(folder))
-
-
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of no bytes, which Spark lists but leaves out of every scan."""
-    scan = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder)
-    return _unscanned(scan, listed_files(scan))
-
-
-def _as_text(scan: DataFrame) -> DataFrame:
-    return scan.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("content").cast("string"))
-
-
-def _unscanned(scan: DataFrame, listed: list[str]) -> DataFrame:
-    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in listed], pa.string())
-    return (
-        scan.sparkSession.createDataFrame(pa.table({"file_name": names}))
-        .join(_as_text(scan).select("file_name"), "file_name", "left_anti")
-        .withColumn("content", F.lit(""))
-    )
-
-
-def check_by_name(files: DataFrame) -> DataFrame:
+def check_by_name(parts: DataFrame) -> DataFrame:
     """Match each file's keys to the invoice columns by name or alias.
 
     ``status`` is ``ignored`` (not a JSON file name), ``unreadable``, ``no_records``, ``bad_columns`` or
@@ -110,7 +65,7 @@ def check_by_name(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        _parse(files, F.when(is_json, F.col("content")))
+        parts.withColumns({name: F.when(is_json, F.col(name)) for name in ("records", "keys")})
         .withColumn("source_keys", F.array(*map(source_key, COLUMNS)))
         .withColumns(
             {
@@ -124,7 +79,13 @@ def check_by_name(files: DataFrame) -> DataFrame:
     )
 
 
-def check_by_position(files: DataFrame) -> DataFrame:
+def audit(parts: DataFrame) -> DataFrame:
+    """The findings of ``check_by_name``, one row per file."""
+    checked = check_by_name(parts.where("records_before = 0"))
+    return checked.select("file_name", "status", "records", "aliases", "missing", "extra")
+
+
+def check_by_position(parts: DataFrame) -> DataFrame:
     """Take each file's keys, in order of first appearance, for the invoice columns, whatever their names."""
     status = (
         F.when(F.col("keys").isNull(), "unreadable")
@@ -133,43 +94,22 @@ def check_by_position(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     problem = F.format_string(f"%d columns instead of {len(COLUMNS)}", F.size("keys"))
-    return _parse(files, F.col("content")).withColumns(
-        {"source_keys": F.col("keys"), "status": status, "problem": problem}
-    )
-
-
-def _parse(files: DataFrame, content: Column) -> DataFrame:
-    """Add the records as maps of text, their count and their keys; all null unless an array of objects."""
-    # Quoting the numbers keeps them as written: the JSON reader would turn the id 12E3 into 12000.0.
-    quoted = F.regexp_replace(content, _NEXT_NUMBER, '$1"$2"')
-    # The reader stops after the first value. Putting another behind it exposes trailing text.
-    wrapped = F.concat(F.lit("["), quoted, F.lit(",[]]"))
-    first = F.get("documents", 0)
-    sound = (F.size("documents") == 2) & F.forall(first, lambda record: record.isNotNull())
-    return (
-        files.withColumn("documents", F.from_json(wrapped, "array<array<map<string,string>>>", _STRICT_JSON))
-        .select("file_name", "content", F.when(sound, first).alias("parsed"))
-        .withColumns(
-            {
-                "records": F.array_size("parsed").cast("bigint"),
-                "keys": F.array_distinct(F.flatten(F.transform("parsed", lambda record: F.map_keys(record)))),
-            }
-        )
-    )
+    return parts.withColumns({"source_keys": F.col("keys"), "status": status, "problem": problem})
 
 
 def unpack(checked: DataFrame) -> UnpackedFiles:
-    """Turn checked files into lines, numbered by ``record_no``. Values unfit for their type become null.
+    """Turn checked parts into lines, numbered by ``record_no``. Values unfit for their type become null.
 
     Each file is parsed once, however often the two results are used.
     """
     status = F.col("status")
-    rejected = ~status.isin("ok", "ignored")
+    rejected = (status != "ok") & (F.col("records_before") == 0)
     reason = F.concat_ws(": ", status, F.when(status == "bad_columns", F.col("problem")))
     records = (
         checked.select(
             "file_name",
             "source_keys",
+            "records_before",
             F.when(rejected, reason).alias("reason"),
             F.when(rejected, F.col("content")).alias("content"),
             F.when(status == "ok", F.col("parsed")).alias("parsed"),
@@ -182,7 +122,7 @@ def unpack(checked: DataFrame) -> UnpackedFiles:
         column: F.get("texts", (F.array_position("names", F.get("source_keys", index)) - 1).cast("int"))
         for index, column in enumerate(COLUMNS)
     }
-    record_no = (F.col("position") + 1).cast("bigint").alias("record_no")
+    record_no = (F.col("records_before") + F.col("position") + 1).alias("record_no")
     rows = stage(_typed(records.withColumns(texts)).select("file_name", record_no, *COLUMNS, "reason", "content"))
     return UnpackedFiles(
         lines=rows.where(F.col("record_no").isNotNull()).drop("reason", "content"),
@@ -193,7 +133,7 @@ def unpack(checked: DataFrame) -> UnpackedFiles:
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Typed lines from files with one record per line, matched by name or alias. Broken JSON fails the job.
 
-    An array has to be parsed by a single task; this format splits, so use it for very large exports.
+    This takes a single scan, but does not check each file's columns.
     """
     schema = ", ".join(f"{name} string" for name in (*COLUMNS, *ALIASES.values()))
     records = spark.read.json(path, schema, mode="FAILFAST")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallycast.functions.text import decode_uri
 from tallycast.placement import broadcast_if_small, stage
 from tallycast.sources import folders
 
@@ -25,7 +26,7 @@ def read_log_lines(spark: SparkSession, folder: str, pattern: str = "*") -> Data
         )
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    path = decode_uri(F.col("uri"))
     blocks = (
         lines.groupBy("uri", "block")
         .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))

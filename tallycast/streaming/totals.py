@@ -8,6 +8,7 @@ from tallycast.operators.lines import MODELLING_FIELDS, present, with_date
 from tallycast.operators.series import DAILY_TOTALS_SCHEMA, add_totals, daily_totals
 from tallycast.placement import materialize
 from tallycast.sources import invoice_files
+from tallycast.sources.json_arrays import SPLIT_BYTES, JsonFolder
 from tallycast.sources.running_totals import LineLedger
 from tallycast.sources.versioned import VersionedFolder
 from tallycast.streaming.runner import follow
@@ -75,14 +76,13 @@ class InvoiceFolderWatch(VersionedFolder):
     Files have to land whole, by a rename or an object store's upload: each name is read only once.
     """
 
-    def __init__(self, workspace: Workspace, invoice_folder: str):
+    def __init__(self, workspace: Workspace, invoice_folder: str, split_bytes: int = SPLIT_BYTES):
         super().__init__(workspace.spark, workspace.path("folder_totals"))
         self._workspace = workspace
-        self._invoice_folder = invoice_folder
+        self._files = JsonFolder(workspace.spark, invoice_folder, invoice_files.JSON_FILES, split_bytes)
 
     def follow(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        files = invoice_files.stream_files(self.spark, self._invoice_folder, files_per_batch)
-        return follow(self._workspace, "folder_totals", files, self.take_in, every)
+        return follow(self._workspace, "folder_totals", self._files.stream(files_per_batch), self.take_in, every)
 
     def totals(self) -> DataFrame:
         """One current row per date and country; ``file_count`` counts the files that its lines came from."""
@@ -91,18 +91,13 @@ class InvoiceFolderWatch(VersionedFolder):
     def rejected(self) -> DataFrame:
         return self._read(self.versions(), "file_name string, reason string, content string", "rejected")
 
-    def take_in(self, files: DataFrame, batch_id: int) -> None:
-        """Commit one micro-batch, unless that happened just before a stop, and hand the totals to the store."""
-        label = f"batch{batch_id}"
-        if not self.exists(label):
-            self._commit(files, label)
-        self._workspace.daily_store.reset(self.totals())
-
-    def _commit(self, files: DataFrame, label: str) -> None:
-        empty = invoice_files.empty_files(self.spark, self._invoice_folder)
-        files = files.unionByName(empty.join(self.rejected(), "file_name", "left_anti"))
-        unpacked = invoice_files.unpack(invoice_files.check_by_name(files))
-        per_file = daily_totals(with_date(unpacked.lines), ["country", "file_name"]).withColumn("file_count", F.lit(1))
-        with self.new_version(label) as folder:
-            unpacked.rejected.write.parquet(f"{folder}/rejected")
+    def take_in(self, batch: DataFrame, _: int) -> None:
+        """Commit the files that no earlier micro-batch took, and hand the new totals to the daily store."""
+        parts = self._files.read_batch(batch, taken=self._read(self.versions(), "file_name string", "files"))
+        files = invoice_files.unpack(invoice_files.check_by_name(parts))
+        per_file = daily_totals(with_date(files.lines), ["country", "file_name"]).withColumn("file_count", F.lit(1))
+        with self.new_version() as folder:
+            files.file_names().write.parquet(f"{folder}/files")
+            files.rejected.write.parquet(f"{folder}/rejected")
             add_totals(self.totals(), per_file).write.parquet(f"{folder}/totals")
+        self._workspace.daily_store.reset(self.totals())

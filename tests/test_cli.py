@@ -44,7 +44,9 @@ def test_merging_the_same_batches_again_changes_nothing(run, tmp_path):
 
 
 def test_ingest_train_forests_and_score(run, workspace, tmp_path):
-    run("ingest", write_folder(tmp_path / "in", {"a.json": daily_export("Aland", [2] * 130)}), "--strict")
+    folder = write_folder(tmp_path / "in", {"a.json": daily_export("Aland", [2] * 130), "notes.txt": ""})
+    assert sorted(row[:3] for row in run("audit", folder)) == [("a.json", "ok", 130), ("notes.txt", "ignored", None)]
+    run("ingest", folder, "--strict")
     run("train-forests", "--lines", workspace.table("invoice_lines").latest(), "--version", "3")
     asked = {"request_id": 1, "country": "aland", "year": "2023", "month": "3", "day": "1"}
     made_up.write_tables(tmp_path, scoring_requests=[asked])

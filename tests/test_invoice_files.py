@@ -10,7 +10,15 @@ import pytest
 
 from tallycast.jobs import ingest
 from tallycast.jobs.exploration import explore
-from tallycast.sources.invoice_files import COLUMNS, RejectedFilesError, check_by_name, read_json_lines
+from tallycast.sources.invoice_files import (
+    COLUMNS,
+    RejectedFilesError,
+    check_by_name,
+    check_by_position,
+    read_json_lines,
+    unpack,
+)
+from tallycast.sources.json_arrays import JsonFolder, parse_arrays
 from tests.made_up import export, record, write_folder
 
 MAY_30 = datetime.date(2024, 5, 30)
@@ -49,7 +57,7 @@ BAD_COLUMNS = {
 
 def test_audit_names_what_is_wrong_with_each_file(spark):
     files = UNREADABLE | BAD_COLUMNS | {"none.json": " [ ]\n", "a.json.bak": "[]", "ok.JSON": export(aliased(record()))}
-    checked = check_by_name(spark.createDataFrame(files.items(), "file_name string, content string"))
+    checked = check_by_name(parse_arrays(spark.createDataFrame(files.items(), "file_name string, content string")))
     audit = checked.select("file_name", "status", "records", "aliases", "missing", "extra").collect()
     assert {name: tuple(findings) for name, *findings in audit} == {
         **dict.fromkeys(UNREADABLE, ("unreadable", None, None, None, None)),
@@ -134,6 +142,36 @@ def test_loading_by_position_ignores_names(workspace, tmp_path):
     assert workspace.table("rejected_files").read().first().reason == "bad_columns: 10 columns instead of 9"
 
 
+@pytest.mark.parametrize("check", [check_by_name, check_by_position])
+@pytest.mark.parametrize("split_bytes", [150, 700])
+def test_cutting_large_files_into_parts_changes_nothing(spark, tmp_path, settings, check, split_bytes):
+    settings("spark.sql.files.maxPartitionBytes", "1500")
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", split_bytes // 150)
+    records = [record(customer_id=number) for number in range(12)]
+    text = export(*records)
+    files = {
+        "plain é+.json": text,
+        "indented.json": json.dumps([without(record(), "price"), *records], indent=1) + "\n",
+        "braces.json": export(*(fields | {"country": "a},{]}"} for fields in records)),
+        "nested.json": export(*(fields | {"day": [{"a": [1]}]} for fields in records)),
+        "late_extra.json": export(*records, record(channel="web")),
+        "cut_at_record.json": text[:-1],
+        "brace_after_end.json": text + "}",
+        "no_opening.json": "," + text[1:],
+        "no_commas.json": text.replace("}, {", "} {"),
+        "comma_at_end.json": text[:-1] + ",]",
+        "reopened.json": text.replace("}, {", "}[{"),
+    }
+    folder = write_folder(tmp_path / "in", files | UNREADABLE)
+    in_blocks, whole = (JsonFolder(spark, folder, "*", size).read() for size in (split_bytes, 10**6))
+    assert in_blocks.where("file_name = 'plain é+.json'").count() > 2
+
+    found, expected = unpack(check(in_blocks)), unpack(check(whole))
+    assert sorted(found.lines.collect()) == sorted(expected.lines.collect())
+    assert sorted(found.rejected.drop("content").collect()) == sorted(expected.rejected.drop("content").collect())
+    assert found.lines.count() == 49
+
+
 def test_json_lines_give_the_same_lines_as_arrays(workspace, tmp_path):
     records = [record(), record(price="2.375", times_viewed="many")]
     folder = write_folder(tmp_path / "in", {"invoices.json": export(*records)})

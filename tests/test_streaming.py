@@ -130,7 +130,16 @@ def test_folder_watch_ignores_a_batch_that_comes_again(spark, workspace, tmp_pat
     files = spark.createDataFrame([("a.json", export(record()))], "file_name string, content string")
     for batch_id in (0, 0, 1):
         watch.take_in(files, batch_id)
-    assert watch.totals().first().line_count == 2
+    assert watch.totals().first().line_count == 1
+
+
+def test_folder_watch_takes_each_large_file_once(workspace, tmp_path):
+    folder = write_folder(tmp_path / "in", {})
+    watch = InvoiceFolderWatch(workspace, folder, split_bytes=1000)
+    for name, count in {"large 1.json": 40, "small.json": 1, "large 2.json": 20}.items():
+        write_folder(folder, {name: export(*[record()] * count)})
+        watch.follow()
+    assert watch.totals().select("line_count", "file_count").collect() == [(61, 3)]
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, workspace, tmp_path):
