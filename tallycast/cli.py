@@ -68,8 +68,8 @@ def _requests(workspace: Workspace, args: argparse.Namespace, table: str = "fore
 
 def _answer(workspace: Workspace, args: argparse.Namespace, requests: DataFrame) -> DataFrame:
     service = _service(workspace, args)
-    answers = service.predict_from_saved(requests) if args.saved else service.predict(requests, test=args.test)
-    return answers.select(*ANSWER_FIELDS)
+    predict = service.predict_from_saved if args.saved else service.predict
+    return predict(requests, test=args.test).select(*ANSWER_FIELDS)
 
 
 def _audit(workspace: Workspace, args: argparse.Namespace) -> DataFrame:

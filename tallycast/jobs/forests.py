@@ -11,7 +11,7 @@ from tallycast.models.forest import ForestSearch, apply_forests
 from tallycast.operators.activity import top_series
 from tallycast.operators.backtest import rmse
 from tallycast.operators.features import feature_table
-from tallycast.operators.requests import is_ok, look_up_features
+from tallycast.operators.requests import is_ok, look_up_features, require
 from tallycast.operators.sampling import SAMPLE_SHARE, shuffled, with_sample, with_splits
 from tallycast.placement import materialize
 from tallycast.workspace import Workspace
@@ -107,8 +107,7 @@ def score_requests(
     features = materialize(_cached_features(workspace))
     predictions = apply_forests(features, models, "series").select("series", "date", "target", "y_pred")
     scored = features.select("series", "date").join(predictions, ["series", "date"], "left")
-    status = F.when(is_ok() & F.col("y_pred").isNull(), "no_model").otherwise(F.col("status"))
-    answers = materialize(look_up_features(requests, scored).withColumn("status", status))
+    answers = materialize(require(look_up_features(requests, scored), "y_pred", otherwise="no_model"))
 
     entries = answers.where(is_ok()).select(
         "is_test",

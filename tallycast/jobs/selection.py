@@ -34,12 +34,9 @@ def publish_best_forecasts(
     """Pick each series' ``model`` by backtest, fit it on the whole history, save it and give its total."""
     choices = best_models(backtest(series, candidates), series.key, [candidate.name for candidate in candidates])
     chosen = materialize(spread(choices.join(series.histories(), series.key).withColumnRenamed(series.key, "series")))
-    refitted = (
-        saved_form(forecast(chosen.where(F.col("model") == candidate.name), candidate), candidate)
-        for candidate in candidates
-    )
+    refitted = (saved_form(forecast(chosen.where(F.col("model") == one.name), one)) for one in candidates)
     models = materialize(reduce(DataFrame.unionByName, refitted))
-    workspace.forecasters.save(models.hint("rebalance"), model_version=version)
+    workspace.forecasters.save(models, model_version=version)
     totals = models.select("series", "forecast_total")
     return chosen.drop("history").join(totals, "series", "left").withColumnRenamed("series", series.key)
 

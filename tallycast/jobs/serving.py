@@ -21,6 +21,7 @@ from tallycast.operators.requests import (
     is_ok,
     latest_train_requests,
     requested_origins,
+    require,
     validate_forecast_requests,
 )
 from tallycast.operators.series import DailySeries
@@ -32,21 +33,12 @@ MODEL_VERSION = "1.1"
 ANSWER_FIELDS = ("request_id", "status", "series", "origin", "forecast_total", "forecast")
 
 _MODEL_KEY = ["series", "origin"]
+_OUTCOME = ("model", "forecast_total", "forecast", "metric", "metric_value")
 
 
-def saved_form(fits: DataFrame, forecaster: Forecaster) -> DataFrame:
+def saved_form(fits: DataFrame) -> DataFrame:
     """Fits in the layout that all forecasters share in the model store; ``parameters`` is JSON."""
-    metric_value = F.col("fit")[forecaster.metric] if forecaster.metric else F.lit(None)
-    return fits.select(
-        *_MODEL_KEY,
-        F.lit(forecaster.name).alias("model"),
-        F.col("fit.forecasts").alias("forecasts"),
-        "forecast_total",
-        "forecast",
-        F.lit(forecaster.metric).cast("string").alias("metric"),
-        metric_value.cast("double").alias("metric_value"),
-        F.to_json("fit").alias("parameters"),
-    )
+    return fits.select(*_MODEL_KEY, *_OUTCOME, "fit.forecasts", F.to_json("fit").alias("parameters"))
 
 
 @dataclass
@@ -87,41 +79,38 @@ class ForecastService:
         """Answer the ``predict`` requests from freshly fitted models, which are saved as well."""
         return self._serve("predict", requests, test)
 
-    def predict_from_saved(self, requests: DataFrame) -> DataFrame:
-        """Answer the ``predict`` requests from the model store; ``no_model`` where it has none."""
-        models = self.workspace.forecasters.load(model_version=self.version, required=False)
-        totals = broadcast_if_small(models.select(*_MODEL_KEY, "model", "forecast_total", "forecast"))
-        return (
-            validate_forecast_requests(calls_to("predict", requests), self.series)
-            .join(totals, _MODEL_KEY, "left")
-            .withColumn("status", F.when(is_ok() & F.col("model").isNull(), "no_model").otherwise(F.col("status")))
-        )
+    def predict_from_saved(self, requests: DataFrame, *, test: bool = False) -> DataFrame:
+        """Answer the ``predict`` requests from the model store, fitting nothing; ``no_model`` where it has none."""
+        started = time.monotonic()
+        answers = self._look_up(calls_to("predict", requests))
+        self.log("predict", answers.where(is_ok()), started, test=test)
+        return answers
 
     def replay_from_saved(self, requests: DataFrame) -> DataFrame:
-        """Like ``predict_from_saved``, but a model serves only from the time of its ``train`` request on."""
-        answers = materialize(self.predict_from_saved(requests))
+        """What ``predict_from_saved`` would have said at each request's time, and from which ``train`` request."""
+        answers = self._look_up(calls_to("predict", requests))
         trained = self._validate(calls_to("train", requests)).where(is_ok())
         served = F.col("train_request_id").isNotNull()
-        return answers.join(latest_train_requests(answers, trained), "request_id", "left").withColumns(
-            {
-                "status": F.when(is_ok() & ~served, "no_model").otherwise(F.col("status")),
-                **{name: F.when(served, F.col(name)) for name in ("model", "forecast_total", "forecast")},
-            }
+        return (
+            answers.join(latest_train_requests(answers, trained), "request_id", "left")
+            .withColumns({name: F.when(served, F.col(name)) for name in _OUTCOME})
+            .transform(require, "train_request_id", otherwise="no_model")
         )
 
     def answer(self, requests: DataFrame, *, save: bool = False) -> DataFrame:
-        """Validate and answer requests without retries among them, whatever their endpoint."""
+        """Validate and answer requests without retries among them; ``failed`` where the forecaster gave up."""
         validated = materialize(self._validate(requests))
         fits = self._fit(self.series.histories_until(requested_origins(validated)))
         if save:
             self._save(fits)
-        return validated.join(broadcast_if_small(fits.drop("history_days")), _MODEL_KEY, "left")
+        answers = validated.join(broadcast_if_small(fits.drop("history_days")), _MODEL_KEY, "left")
+        return require(answers, "forecast_total", otherwise="failed")
 
     def log(
         self, kind: Kind, answers: DataFrame, started: float, *, test: bool = False, once: str | None = None
     ) -> None:
         """Append one log entry per answer. ``started`` is a reading of ``time.monotonic``."""
-        entries = saved_form(answers, self.forecaster).select(
+        entries = answers.select(
             F.col("series").alias("country"),
             F.col("origin").alias("entry_date"),
             F.col("forecast_total").alias("forecast"),
@@ -138,6 +127,12 @@ class ForecastService:
         self.log(kind, answers.where(is_ok()), started, test=test)
         return answers
 
+    def _look_up(self, requests: DataFrame) -> DataFrame:
+        models = self.workspace.forecasters.load(model_version=self.version, required=False)
+        outcomes = broadcast_if_small(models.select(*_MODEL_KEY, *_OUTCOME))
+        answers = validate_forecast_requests(requests, self.series).join(outcomes, _MODEL_KEY, "left")
+        return materialize(require(answers, "forecast_total", otherwise="no_model"))
+
     def _validate(self, requests: DataFrame) -> DataFrame:
         return validate_forecast_requests(requests, self.series, self.forecaster.min_history)
 
@@ -147,4 +142,4 @@ class ForecastService:
         return materialize(fits.withColumnRenamed(self.series.key, "series"))
 
     def _save(self, fits: DataFrame) -> None:
-        self.workspace.forecasters.save(saved_form(fits, self.forecaster), model_version=self.version)
+        self.workspace.forecasters.save(saved_form(fits), model_version=self.version)

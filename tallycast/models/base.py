@@ -34,15 +34,19 @@ def model_udf(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
 
 
 def forecast(histories: DataFrame, forecaster: Forecaster, horizon: int = HORIZON) -> DataFrame:
-    """Fit every ``history`` that is long enough, and add the ``fit`` with its period and total.
+    """Fit every ``history`` that is long enough, and add the ``fit`` with its period, total and metric.
 
     ``forecast`` is ``forecast_total`` in whole currency units, truncated toward zero.
     """
     fitted = histories.where(F.size("history") >= forecaster.min_history).withColumn(
         "fit", forecaster.fit(F.col("history"), horizon)
     )
+    metric_value = F.col("fit")[forecaster.metric] if forecaster.metric else F.lit(None)
     return fitted.withColumns(
         {
+            "model": F.lit(forecaster.name),
+            "metric": F.lit(forecaster.metric).cast("string"),
+            "metric_value": metric_value.cast("double"),
             "first_day": F.date_add("origin", 1),
             "last_day": F.date_add("origin", horizon),
             "forecast_total": sum_of_days(F.col("fit.forecasts")),

@@ -16,6 +16,11 @@ def is_ok() -> Column:
     return F.col("status") == OK
 
 
+def require(answers: DataFrame, column: str, otherwise: str) -> DataFrame:
+    """Change the ``status`` of the valid requests for which ``column`` is null."""
+    return answers.withColumn("status", F.when(is_ok() & F.col(column).isNull(), otherwise).otherwise(F.col("status")))
+
+
 def calls_to(endpoint: str, requests: DataFrame) -> DataFrame:
     """The requests to one endpoint, without retries. Works on a stream as well."""
     return requests.where(F.col("endpoint") == endpoint).dropDuplicates(["request_id"])

@@ -21,7 +21,9 @@ class ModelStore:
 
     def save(self, models: DataFrame, **labels: str) -> None:
         """Save one model per row. ``labels`` become constant columns, such as ``model_version``."""
-        self._table.append(models.withColumns({name: F.lit(value) for name, value in labels.items()}))
+        labelled = models.withColumns({name: F.lit(value) for name, value in labels.items()})
+        # Fits are spread over all cores, which would otherwise write a tiny file each.
+        self._table.append(labelled.hint("rebalance"))
 
     def load(self, *, required: bool = True, **labels: str) -> DataFrame:
         """The current models with these ``labels``.

@@ -1,6 +1,7 @@
 """Answering requests as they arrive, and watching the servers' logs."""
 
 import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +34,8 @@ class RequestDesk:
     def _take_in(self, requests: DataFrame, batch_id: int) -> None:
         """Answer one micro-batch. If it comes again after a stop, only what is missing is written."""
         started, label = time.monotonic(), f"responses{batch_id}"
-        answers = self._service.answer(requests)
+        # A fresh copy of the service sees the daily store as it is now.
+        answers = replace(self._service).answer(requests)
         self._service.log("predict", answers.where(is_ok()), started, once=label)
         self._responses.append(answers.select(*ANSWER_FIELDS), once=label)
 

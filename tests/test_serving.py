@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import pytest
 from pytest import approx
@@ -78,6 +79,15 @@ def test_saved_models_answer_without_fitting(spark, service):
     service.train(calls(spark, request(1, "train", "Aland", day(9))))
     answers = cannot_fit.predict_from_saved(asked).select("request_id", "status", "forecast")
     assert sorted(answers.collect()) == [(2, "ok", 210), (3, "no_model", None), (4, "no_model", None)]
+    assert service.workspace.logs.read("predict").select("forecast", "metric").collect() == [(210, "train_mae")]
+
+
+def test_a_forecaster_that_gives_up_fails_only_its_own_requests(spark, service):
+    rising_only = CustomForecaster("rising", lambda values, horizon: [1] * horizon if values[-1] > 1 else None)
+    requests = calls(spark, request(1, "predict", "Aland"), request(2, "predict", "Beland"))
+    answers = replace(service, forecaster=rising_only).predict(requests).select("status", "forecast")
+    assert sorted(answers.collect()) == [("failed", None), ("ok", 30)]
+    assert service.workspace.logs.read("predict").count() == 1
 
 
 def test_replay_uses_the_latest_earlier_train_request(spark, service):
