@@ -17,6 +17,9 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.ui.enabled": "false",
+    # A job runs dozens of small stages: keep their compiled code, and skip call-site tracking in their plans.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     **SMALL_FILE_SETTINGS,
 }
 
