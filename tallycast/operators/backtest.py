@@ -82,9 +82,15 @@ def best_models(scores: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     )
 
 
+def backtest_averages(series: DailySeries, averages: Sequence[MovingAverage]) -> DataFrame:
+    """The ``backtest`` of moving averages, which lays out only the days that they look at."""
+    longest = max(HORIZON, *(average.n_steps for average in averages))
+    return backtest(series.recent(FOLDS * HORIZON + longest), averages)
+
+
 def tune_average(series: DailySeries, windows: Sequence[int]) -> DataFrame:
     """The backtest ``mae`` per series and ``n_steps``. ``is_best`` marks the lowest; ties go to the shortest."""
-    scores = backtest(series, [MovingAverage(n_steps, name=str(n_steps)) for n_steps in windows])
+    scores = backtest_averages(series, [MovingAverage(n_steps, name=str(n_steps)) for n_steps in windows])
     best_first = Window.partitionBy(series.key).orderBy(F.round("mae", 6), "n_steps")
     return (
         scores.where("fold = 1")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycast.functions.dates import year_month
+from tallycast.functions.dates import date_spine, year_month
 from tallycast.functions.text import requested_series
 from tallycast.models.base import HORIZON
 from tallycast.operators.lines import present
@@ -31,16 +31,12 @@ def forecasts_against_actuals(entries: DataFrame, series: DailySeries, horizon:
         .withColumn("series", requested_series(F.col("country")))
         .select("unique_id", "series", "entry_date", "model_version", "forecast")
     )
-    by_date = Window.partitionBy(series.key).orderBy("date")
-    through_horizon = F.lead("so_far", horizon - 1).over(by_date)
+    # A day's revenue counts towards the forecasts made on each of the ``horizon`` days before it.
     actuals = (
-        spread(series.dense(), series.key)
-        .withColumn("so_far", F.sum("price").over(by_date.rowsBetween(Window.unboundedPreceding, 0)))
-        .select(
-            F.col(series.key).alias("series"),
-            F.date_sub("date", 1).alias("entry_date"),
-            (through_horizon - F.col("so_far") + F.col("price")).cast("double").alias("actual"),
-        )
+        spread(series.rows, series.key)
+        .withColumn("entry_date", F.explode(date_spine(F.date_sub("date", horizon), F.date_sub("date", 1))))
+        .groupBy(F.col(series.key).alias("series"), "entry_date")
+        .agg(F.sum("price").cast("double").alias("actual"))
     )
     compared = zero_filled(served, actuals, ["series", "entry_date"])
     return compared.withColumn("error", F.col("forecast") - F.col("actual"))

@@ -6,7 +6,7 @@ is one row per day, so the calendar bounds every per-series window, array and mo
 
 import datetime
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -103,6 +103,12 @@ class DailySeries:
         """The series of dated invoice lines, with ``price`` and any further ``measures`` of ``daily_totals``."""
         return cls.of(daily_totals(lines, [key]).select("date", key, "price", *measures), key, worldwide=worldwide)
 
+    def recent(self, days: int) -> Self:
+        """The same series on a calendar of at most their last ``days`` days, for work that needs no more."""
+        if self.calendar.days <= days:
+            return self
+        return replace(self, calendar=Calendar(self.calendar.last - datetime.timedelta(days - 1), self.calendar.last))
+
     def names(self) -> DataFrame:
         """One row per series."""
         return self.rows.select(self.key).distinct()
@@ -132,7 +138,8 @@ class DailySeries:
         """
         measures = measures or {"history": "price"}
         values = (F.col(measure).cast("double").alias(name) for name, measure in measures.items())
-        point = F.struct(F.datediff("date", self.calendar.start).alias("day"), *values)
+        day = F.datediff("date", self.calendar.start)
+        point = F.when(day >= 0, F.struct(day.alias("day"), *values))
         points = self.rows.groupBy(self.key).agg(F.sort_array(F.collect_list(point)).alias("points"))
         arrays = (_fill_gaps(F.col("points"), name, self.calendar.days).alias(name) for name in measures)
         return points.select(self.key, self.calendar.end.alias("origin"), *arrays)
@@ -150,14 +157,12 @@ class DailySeries:
 def _fill_gaps(points: Column, field: str, days: int) -> Column:
     """Turn points sorted by ``day`` into one value per day, in time linear in the days."""
 
-    def zeros(count: Column) -> Column:
-        return F.array_repeat(F.lit(0.0), count)
-
-    def with_gap_before(point: Column, index: Column) -> Column:
+    def gap(index: Column, next_day: Column | int) -> Column:
         previous_day = F.coalesce(F.get(points, index - 1)["day"], F.lit(-1))
-        return F.concat(zeros(point["day"] - previous_day - 1), F.array(point[field]))
+        return F.array_repeat(F.lit(0.0), next_day - previous_day - 1)
 
-    return F.concat(F.flatten(F.transform(points, with_gap_before)), zeros(days - 1 - F.element_at(points, -1)["day"]))
+    filled = F.transform(points, lambda point, index: F.concat(gap(index, point["day"]), F.array(point[field])))
+    return F.concat(F.flatten(filled), gap(F.size(points), days))
 
 
 def latest_values(rows: DataFrame, key: str, calendar: Calendar, days: int, value: str = "price") -> DataFrame:

@@ -18,7 +18,7 @@ AVERAGE_WINDOWS = (5, 7, 14, 28, 70)
 
 def backtest_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's forecast for each of a series' last three 30-day blocks, and its mean error."""
-    scores = backtest.backtest(country_series(spark, data_dir), [MovingAverage()])
+    scores = backtest.backtest_averages(country_series(spark, data_dir), [MovingAverage()])
     return scores.select("country", "fold", "fold_start", "actual", "predicted", "mae")
 
 

@@ -28,8 +28,9 @@ def next_30_day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_quarter_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving average of revenue and of views, continued day by day for three months."""
-    histories = country_series(spark, data_dir, "times_viewed").histories(revenue="price", views="times_viewed")
-    paths = {name: MovingAverage().fit(F.col(name), QUARTER_DAYS)["forecasts"] for name in ("revenue", "views")}
+    series, average = country_series(spark, data_dir, "times_viewed"), MovingAverage()
+    histories = series.recent(average.n_steps).histories(revenue="price", views="times_viewed")
+    paths = {name: average.fit(F.col(name), QUARTER_DAYS)["forecasts"] for name in ("revenue", "views")}
     days = histories.withColumns(paths).select("country", "origin", F.posexplode(F.arrays_zip(*paths)))
     step = F.col("pos") + 1
     return days.select("country", step.alias("step"), F.date_add("origin", step).alias("date"), "col.*").withColumn(

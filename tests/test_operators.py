@@ -103,6 +103,12 @@ def test_series_work_with_any_key_and_sum_restated_days(spark):
     assert sorted(histories.collect()) == [(7, day(2), [3, 0, 0]), (8, day(2), [0, 0, 5])]
 
 
+def test_recent_days_keep_series_that_have_stopped_selling(spark):
+    series = made_up.series(spark, closed=[9], open=[1, 2, 3, 4])
+    assert sorted(series.recent(2).histories().collect()) == [("closed", day(3), [0, 0]), ("open", day(3), [3, 4])]
+    assert series.recent(9).calendar == series.calendar
+
+
 @pytest.mark.parametrize(
     ("first", "second", "expected"),
     [(range(1, 6), range(3, 8), (5, 3, 5, approx(-2), 8, 0.08052)), ([1, 1, 1], [2, 2, 2], (3, 1, 2, None, 4, None))],
