@@ -1,17 +1,20 @@
 """Deciding where rows live: stored for reuse, dealt out to all cores, or copied to every executor."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.session import SMALL_FILE_SETTINGS, default_settings, new_work_folder, shared_folder
 
 BROADCAST_BYTES = 64 << 20
 
+# Once rows are stored, nothing reads the shuffles that made them again, so their files can go at once.
+_STORING_SETTINGS = {**SMALL_FILE_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and checkpoint them in the shared folder, where they survive a lost executor."""
     shared_folder(rows.sparkSession)
-    with default_settings(rows.sparkSession, SMALL_FILE_SETTINGS):
+    with default_settings(rows.sparkSession, _STORING_SETTINGS):
         return rows.checkpoint()
 
 
@@ -22,17 +25,22 @@ def stage(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_work_folder(spark)
-    with default_settings(spark, SMALL_FILE_SETTINGS):
+    with default_settings(spark, _STORING_SETTINGS):
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy. Cores alone would be too few while executors are still being added."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores before a step that costs far more than its input's size suggests.
 
     Adaptive execution sizes partitions by bytes, and would put thousands of model fits into one task.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
 def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:

@@ -8,11 +8,21 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def require_folder(spark: SparkSession, path: str) -> None:
-    """Raise ``FileNotFoundError`` unless ``path`` is a folder."""
+def require_folder(spark: SparkSession, path: str) -> str:
+    """The full path of a folder, with its scheme. Raises ``FileNotFoundError`` unless ``path`` is a folder."""
     storage, location = _resolve(spark, path)
     if not storage.isDirectory(location):
         raise FileNotFoundError(f"The folder {path} does not exist")
+    return storage.makeQualified(location).toString()
+
+
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder and return its full path. Raises ``FileExistsError`` if ``path`` is taken."""
+    storage, location = _resolve(spark, path)
+    if storage.exists(location):
+        raise FileExistsError(f"{path} already exists")
+    storage.mkdirs(location)
+    return require_folder(spark, path)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
