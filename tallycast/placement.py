@@ -1,21 +1,41 @@
 """Deciding where rows live: stored for reuse, dealt out to all cores, or copied to every executor."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.session import SMALL_FILE_SETTINGS, default_settings, new_work_folder, shared_folder
+from tallycast.sources.folders import remove_scratch
 
 BROADCAST_BYTES = 64 << 20
 
 # Once rows are stored, nothing reads the shuffles that made them again, so their files can go at once.
 _STORING_SETTINGS = {**SMALL_FILE_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what ``materialize`` and ``stage`` store in the block when it ends. Their results must not outlive it."""
+    token = _made_in_scope.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            remove_scratch(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and checkpoint them in the shared folder, where they survive a lost executor."""
     shared_folder(rows.sparkSession)
     with default_settings(rows.sparkSession, _STORING_SETTINGS):
-        return rows.checkpoint()
+        stored = rows.checkpoint()
+    _made_in_scope.get([]).append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def stage(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
@@ -25,6 +45,7 @@ def stage(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_work_folder(spark)
+    _made_in_scope.get([]).append(folder)
     with default_settings(spark, _STORING_SETTINGS):
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

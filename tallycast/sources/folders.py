@@ -1,6 +1,6 @@
 """The few file-system calls that DataFrames lack. They work on any storage that Spark can read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -25,18 +25,27 @@ def create_folder(spark: SparkSession, path: str) -> str:
     return require_folder(spark, path)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    storage, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in storage.globStatus(location) or [])
+def exists(spark: SparkSession, path: str) -> bool:
+    storage, location = _resolve(spark, path)
+    return storage.exists(location)
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """The URIs of ``scan.inputFiles()``, fetched from the JVM in one call instead of two per file."""
-    return scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles()).splitlines()
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, sorted. They are fetched from the JVM in one call instead of two each."""
+    storage, location = _resolve(spark, pattern)
+    if not (found := storage.globStatus(location)):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create a new, empty file."""
     storage, location = _resolve(spark, path)
     storage.create(location, False).close()
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made for its own intermediate rows."""
+    storage, location = _resolve(spark, path)
+    storage.delete(location, True)

@@ -27,19 +27,24 @@ class VersionedFolder:
         markers = folders.glob(self.spark, f"{self.path}/*{_suffix(label)}/{_MARKER}")
         return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
 
+    def last(self, label: str | None = None) -> list[str]:
+        """The same as ``versions(label)[-1:]``, without looking into the earlier versions."""
+        for version in reversed(folders.glob(self.spark, f"{self.path}/*{_suffix(label)}")):
+            if folders.exists(self.spark, f"{version}/{_MARKER}"):
+                return [version]
+        return []
+
     def exists(self, label: str | None = None) -> bool:
-        return bool(self.versions(label))
+        return bool(self.last(label))
 
     def latest(self) -> str:
         """The folder of the last complete write. Raises ``FileNotFoundError`` if there is none."""
-        return self._required(self.versions())[-1]
+        return self._required(self.last())[0]
 
     @contextmanager
     def new_version(self, label: str | None = None) -> Iterator[str]:
         """Yield an unused folder. All that is written into it becomes visible when the block ends."""
-        versions = self.versions()
-        number = int(versions[-1].rpartition("/")[2].partition("-")[0]) + 1 if versions else 1
-        folder = f"{self.path}/{number:08d}-{uuid.uuid4().hex[:8]}{_suffix(label)}"
+        folder = f"{self.path}/{version_number(self.last()) + 1:08d}-{uuid.uuid4().hex[:8]}{_suffix(label)}"
         yield folder
         folders.touch(self.spark, f"{folder}/{_MARKER}")
 
@@ -56,6 +61,11 @@ class VersionedFolder:
         return versions
 
 
+def version_number(versions: Sequence[str]) -> int:
+    """The number of the last of some versions, or 0 if there are none."""
+    return int(versions[-1].rpartition("/")[2].partition("-")[0]) if versions else 0
+
+
 def _suffix(label: str | None) -> str:
     return f".{label}" if label else ""
 
@@ -74,7 +84,7 @@ class SnapshotTable(VersionedFolder):
 
     def read(self, schema: str | None = None) -> DataFrame:
         """The current rows. Before the first write this fails or, given a ``schema``, has no rows."""
-        return self._read(self.versions()[-1:], schema)
+        return self._read(self.last(), schema)
 
 
 class AppendTable(VersionedFolder):

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallycast.placement import parallelism, scratch_scope
 from tallycast.session import SMALL_FILE_SETTINGS, default_settings
 from tallycast.workspace import Workspace
 
@@ -27,16 +28,22 @@ def follow(
     """Pass each micro-batch to ``on_batch``, which must cope with getting the last one again after a stop.
 
     Unless the session names a state store, state is kept in RocksDB, so it need not fit into memory.
+    A micro-batch's intermediate results are freed when it ends.
     """
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(workspace.spark):
+            on_batch(batch, batch_id)
+
     writer = (
-        stream.writeStream.foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(take_in)
         .outputMode(output_mode)
         .option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     spark = stream.sparkSession
     # A file stream looks up each micro-batch's files in a job that would otherwise have one task per file.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
     with default_settings(spark, _STATE_ON_DISK | SMALL_FILE_SETTINGS | listing):
         query = writer.start()
         if not every:
