@@ -40,11 +40,6 @@ def duration_label(seconds: Column) -> Column:
     return F.format_string("%03d:%02d:%02d", F.floor(whole / 3600), F.floor(whole / 60) % 60, whole % 60)
 
 
-def decode_uri(uri: Column) -> Column:
-    """A file's name or path from its ``_metadata``, without the percent-encoding. A plus sign stays one."""
-    return F.try_url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
 def split_fields(line: Column) -> Column:
     """Split a line at commas, with the pipe as quote character.
 

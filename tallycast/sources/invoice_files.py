@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.numbers import parse_money, parse_whole
 from tallycast.placement import stage
+from tallycast.sources.storage import BLOCK_BYTES, cut_into_blocks, read_ranges
 
 # The columns of an export in file order, and the other names that some exports use for them.
 COLUMNS = ("country", "customer_id", "invoice", "price", "stream_id", "times_viewed", "year", "month", "day")
@@ -26,13 +27,14 @@ class RejectedFilesError(ValueError):
 
 @dataclass(frozen=True)
 class UnpackedFiles:
-    """Typed ``lines`` of the accepted files, and per ``rejected`` file the reason and, unless large, its content."""
+    """Typed ``lines`` of the accepted files, and the name, reason, path and size of each ``rejected`` file."""
 
     lines: DataFrame
     rejected: DataFrame
 
-    def file_names(self) -> DataFrame:
-        return self.lines.select("file_name").union(self.rejected.select("file_name")).distinct()
+    def rejected_contents(self) -> DataFrame:
+        """A copy of the rejected files, in blocks: ``file_name``, ``start`` and ``data``."""
+        return read_ranges(cut_into_blocks(self.rejected, BLOCK_BYTES)).select("file_name", "start", "data")
 
     def raise_if_rejected(self) -> None:
         if examples := self.rejected.select("file_name", "reason").orderBy("file_name").take(5):
@@ -111,7 +113,7 @@ def unpack(checked: DataFrame) -> UnpackedFiles:
             "source_keys",
             "records_before",
             F.when(rejected, reason).alias("reason"),
-            F.when(rejected, F.col("content")).alias("content"),
+            *(F.when(rejected, F.col(name)).alias(name) for name in ("path", "size")),
             F.when(status == "ok", F.col("parsed")).alias("parsed"),
         )
         .select("*", F.posexplode_outer("parsed").alias("position", "record"))
@@ -123,10 +125,11 @@ def unpack(checked: DataFrame) -> UnpackedFiles:
         for index, column in enumerate(COLUMNS)
     }
     record_no = (F.col("records_before") + F.col("position") + 1).alias("record_no")
-    rows = stage(_typed(records.withColumns(texts)).select("file_name", record_no, *COLUMNS, "reason", "content"))
+    finding = ("reason", "path", "size")
+    rows = stage(_typed(records.withColumns(texts)).select("file_name", record_no, *COLUMNS, *finding))
     return UnpackedFiles(
-        lines=rows.where(F.col("record_no").isNotNull()).drop("reason", "content"),
-        rejected=rows.where(F.col("reason").isNotNull()).select("file_name", "reason", "content"),
+        lines=rows.where(F.col("record_no").isNotNull()).drop(*finding),
+        rejected=rows.where(F.col("reason").isNotNull()).select("file_name", *finding),
     )
 
 

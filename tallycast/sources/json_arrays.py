@@ -2,25 +2,18 @@
 
 The result is a table of parts. A part has ``file_name``, its records as maps of text (``parsed``) and the
 number of ``records_before`` it. It also carries the whole file's number of ``records`` and its ``keys`` in
-order of first appearance, both null unless the file is an array of objects. A file is one part, with its
-``content``, unless it is so large that many tasks share it.
+order of first appearance, both null unless the file is an array of objects. A file has about one part per
+block, so many tasks share a large one.
 """
 
-from collections.abc import Iterator
-from urllib.parse import unquote
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallycast.functions.text import decode_uri
 from tallycast.placement import broadcast_if_small, materialize, stage
-from tallycast.sources.folders import listed_files, require_folder
-
-# Parsing takes many times a text's size in memory, so a file larger than this is cut into parts.
-SPLIT_BYTES = 16 << 20
+from tallycast.sources.folders import require_folder
+from tallycast.sources.json_cuts import cut_between_records
+from tallycast.sources.storage import BLOCK_BYTES, cut_into_blocks, list_files, read_ranges
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Steps over strings and punctuation to the next bare value that is a number.
 _NEXT_NUMBER = (
@@ -50,141 +43,63 @@ def parse_arrays(files: DataFrame) -> DataFrame:
 
 
 class JsonFolder:
-    """The files of a folder whose name matches a glob ``pattern``. Fails if the folder is missing."""
+    """The files of a folder whose name matches a glob ``pattern``. Fails if the folder is missing.
+
+    Parsing takes many times a text's size in memory, which ``split_bytes`` bounds. It never changes a result.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, pattern: str, split_bytes: int = SPLIT_BYTES):
+    def __init__(self, spark: SparkSession, path: str, pattern: str, split_bytes: int = BLOCK_BYTES):
         require_folder(spark, path)
         self._spark = spark
         self._path = path
         self._pattern = pattern
         self._split_bytes = split_bytes
 
+    def files(self) -> DataFrame:
+        """The matching files as they are now; see ``list_files``."""
+        return list_files(self._spark, self._path, self._pattern)
+
     def read(self) -> DataFrame:
         """The parts of all files. Fails if there is no file."""
-        scan = self._scan(self._spark.read)
-        if not (listed := listed_files(scan)):
+        files = self.files()
+        if files.isEmpty():
             raise FileNotFoundError(f"The folder {self._path} holds no file that matches {self._pattern}")
-        whole = self._ordinary(scan).unionByName(_empty_files(scan, listed))
-        return self._with_large_files(whole, scan, F.col("_metadata.file_size") > self._split_bytes)
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the files that land. Pass each micro-batch to ``read_batch``."""
-        # By default a file that is copied in with a modification time over a week old would be skipped.
-        reader = self._spark.readStream.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._ordinary(self._scan(reader))
-
-    def read_batch(self, batch: DataFrame, taken: DataFrame) -> DataFrame:
-        """The parts of a micro-batch, leaving out each ``file_name`` that was ``taken`` before.
-
-        Empty and large files start a micro-batch but are not in it, so they are looked up in the folder.
-        """
-        scan = self._scan(self._spark.read)
-        whole = batch.unionByName(_empty_files(scan, listed_files(scan))).join(taken, "file_name", "left_anti")
-        large = scan.where(F.col("_metadata.file_size") > self._split_bytes).select(_file_name(), "_metadata.file_path")
-        new_paths = [row.file_path for row in large.join(taken, "file_name", "left_anti").collect()]
-        return self._with_large_files(whole, scan, F.col("_metadata.file_path").isin(new_paths))
-
-    def _scan(self, reader) -> DataFrame:
-        return reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(self._path, pathGlobFilter=self._pattern)
-
-    def _ordinary(self, scan: DataFrame) -> DataFrame:
-        return _contents(scan.where(F.col("length") <= self._split_bytes))
-
-    def _with_large_files(self, whole: DataFrame, scan: DataFrame, is_large: Column) -> DataFrame:
-        """Parse the ``whole`` files, and the large ones in parts that are cut after a closing brace.
-
-        If every part parses, every cut fell between two records. Otherwise a file that does not even end in a
-        bracket is broken. Any other may have been cut inside a text or a nested value, and is read whole.
-        """
-        if scan.where(is_large).isEmpty():
-            return parse_arrays(whole)
-        pieces = self._spark.read.text(self._path, lineSep="}", pathGlobFilter=self._pattern).where(is_large)
-        parts = stage(parse_arrays(_runs_as_arrays(pieces)).drop("content"), rows_per_file=20)
-        files = materialize(_summarize_parts(parts))
-
-        doubtful = [row.file_path for row in files.where("closed AND NOT sound").select("file_path").collect()]
-        whole = whole.unionByName(_contents(scan.where(F.col("_metadata.file_path").isin(doubtful))))
-        broken = files.where("NOT closed").select(_file_name("file_path"))
-
-        records_before = F.sum("records").over(Window.partitionBy("file_path").orderBy("place")) - F.col("records")
-        places = parts.select("file_path", "place", records_before.alias("records_before")).join(
-            files.where("closed AND sound").select("file_path", _file_name("file_path"), "records", "keys"), "file_path"
-        )
-        return parse_arrays(whole.unionByName(broken, allowMissingColumns=True)).unionByName(
-            parts.select("file_path", "place", "parsed").join(broadcast_if_small(places), ["file_path", "place"]),
-            allowMissingColumns=True,
-        )
-
-
-def _file_name(uri: str = "_metadata.file_path") -> Column:
-    return decode_uri(F.substring_index(uri, "/", -1)).alias("file_name")
-
-
-def _contents(scan: DataFrame) -> DataFrame:
-    return scan.select(_file_name(), F.col("content").cast("string"))
-
-
-def _empty_files(scan: DataFrame, listed: list[str]) -> DataFrame:
-    """The files of no bytes, which Spark lists but leaves out of every scan."""
-    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in listed], pa.string())
-    return (
-        scan.sparkSession.createDataFrame(pa.table({"file_name": names}))
-        .join(scan.select(_file_name()), "file_name", "left_anti")
-        .withColumn("content", F.lit(""))
-    )
-
-
-def _runs_as_arrays(pieces: DataFrame) -> DataFrame:
-    """Rejoin runs of pieces, and add the brackets that make each run an array of its own.
-
-    A run is what one Arrow batch holds of one file block, so its size is bounded and nothing is shuffled.
-    """
-
-    def gather_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = pa.table(batch).group_by(["file_path", "file_size", "file_block_start"], use_threads=False)
-            yield from runs.aggregate([("id", "min"), ("value", "list")]).to_batches()
-
-    located = pieces.select(
-        "_metadata.file_path",
-        "_metadata.file_size",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("id"),
-        "value",
-    )
-    runs = located.mapInArrow(
-        gather_runs,
-        "file_path string, file_size bigint, file_block_start bigint, id_min bigint, value_list array<string>",
-    )
-    opened = F.regexp_replace("text", r"\A(\s*)(,(?=\s*\{)|(?=\]))", "[$1")
-    closes = F.element_at("value_list", -1).rlike(r"\]\s*\z")
-    return runs.withColumn("text", F.array_join("value_list", "}")).select(
-        "file_path",
-        "file_size",
-        F.struct("file_block_start", "id_min").alias("place"),
-        F.octet_length("text").alias("bytes"),
-        F.get("value_list", 0).rlike(r"\A\s*\[").alias("opens"),
-        closes.alias("closes"),
-        F.concat(opened, F.when(closes, "").otherwise("}]")).alias("content"),
-    )
-
-
-def _summarize_parts(parts: DataFrame) -> DataFrame:
-    """Per file: its records and keys, whether a bracket has ``closed`` it, and whether its parts are ``sound``."""
-    opening, closing = (F.when(F.col(flag), F.col("place")) for flag in ("opens", "closes"))
-    # The text reader drops a final separator, so only the byte count shows a brace after the bracket.
-    complete = F.sum(F.col("bytes") + 1) - 1 == F.max("file_size")
-    brackets_at_ends = F.max(opening).eqNullSafe(F.min("place")) & F.min(closing).eqNullSafe(F.max("place"))
-    layouts = parts.groupBy("file_path", "keys").agg(F.struct(F.min("place"), "keys").alias("layout"))
+        return self.parts_of(files)
+
+    def parts_of(self, files: DataFrame) -> DataFrame:
+        """The parts of some of the ``files``, each with its file's ``path`` and ``size``."""
+        files = files.select("file_name", "path", "size")
+        blocks = cut_into_blocks(files, self._split_bytes)
+        is_whole = F.col("end") - F.col("start") == F.col("size")
+        whole = _parse_ranges(blocks.where(is_whole))
+        if blocks.where(~is_whole).isEmpty():
+            return whole
+        ranges = materialize(cut_between_records(blocks.where(~is_whole)).join(files, "path"))
+        return whole.unionByName(_as_parts_of_files(stage(_parse_ranges(ranges), rows_per_file=4)))
+
+
+def _parse_ranges(ranges: DataFrame) -> DataFrame:
+    """Parse each range as an array of its own, adding the brackets that its cuts took away."""
+    opening = F.when(F.col("start") > 0, "[").otherwise("")
+    closing = F.when(F.col("end") < F.col("size"), "]").otherwise("")
+    texts = read_ranges(ranges).withColumn("content", F.concat(opening, F.col("data").cast("string"), closing))
+    return parse_arrays(texts).drop("data", "content")
+
+
+def _as_parts_of_files(parts: DataFrame) -> DataFrame:
+    """Give each part the records before it and the whole file's. A file is sound if all its parts hold records."""
+    layouts = parts.groupBy("path", "keys").agg(F.struct(F.min("start"), "keys").alias("layout"))
     keys = F.array_distinct(F.flatten(F.sort_array(F.collect_list("layout"))["keys"]))
-    return (
-        parts.groupBy("file_path")
-        .agg(
-            F.sum("records").alias("records"),
-            (F.max_by("closes", "place") & complete).alias("closed"),
-            ((F.count("keys") == F.count("*")) & brackets_at_ends).alias("sound"),
-        )
-        .join(layouts.groupBy("file_path").agg(keys.alias("keys")), "file_path")
+    in_file = Window.partitionBy("path")
+    sound = F.min(F.col("well_cut") & (F.coalesce("records", F.lit(0)) > 0)).over(in_file)
+    # Counting at least one record per part leaves just the first part of an unsound file with none before it.
+    counted = F.greatest("records", F.lit(1))
+    summaries = parts.drop("keys").join(layouts.groupBy("path").agg(keys.alias("keys")), "path").select(
+        "path",
+        "start",
+        (F.sum(counted).over(in_file.orderBy("start")) - counted).alias("records_before"),
+        F.when(sound, F.sum("records").over(in_file)).alias("records"),
+        F.when(sound, F.col("keys")).alias("keys"),
     )
+    own = parts.drop("records_before", "records", "keys", "well_cut")
+    return own.join(broadcast_if_small(materialize(summaries)), ["path", "start"])

@@ -1,37 +1,57 @@
 """The text logs of the forecasting servers."""
 
+import gzip
+import io
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tallycast.placement import broadcast_if_small, materialize, stage
+from tallycast.sources.storage import BLOCK_BYTES, cut_into_blocks, deal_ranges, list_files, locate
+
+_BATCH_LINES = 50_000
+_LINES = pa.schema({"log_path": pa.string(), "block": pa.int64(), "line_no": pa.int64(), "line_text": pa.binary()})
+
 
-from tallycast.functions.text import decode_uri
-from tallycast.placement import broadcast_if_small, stage
-from tallycast.sources import folders
+def _lines_of_block(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
+    """The lines that start in a block. A gzipped log cannot be entered midway, so its first block has them all."""
+    is_gzipped = file.read_at(2, 0) == b"\x1f\x8b"
+    file.seek(max(start - 1, 0))
+    reader = io.BufferedReader(file, 1 << 20)
+    if is_gzipped:
+        yield from () if start else gzip.open(reader)
+        return
+    position = start - 1 + len(reader.readline()) if start else 0
+    while position < end and (line := reader.readline()):
+        position += len(line)
+        yield line
 
 
-def read_log_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in (row for batch in batches for row in batch.to_pylist()):
+        storage, path = locate(block["path"])
+        with storage.open_input_file(path) as file:
+            lines, done = _lines_of_block(file, block["start"], block["end"]), 0
+            while texts := [line.removesuffix(b"\n") for line in islice(lines, _BATCH_LINES)]:
+                origin = (pa.repeat(block[name], len(texts)) for name in ("file_name", "start"))
+                yield pa.record_batch([*origin, range(done + 1, done + len(texts) + 1), texts], schema=_LINES)
+                done += len(texts)
+
+
+def read_log_lines(spark: SparkSession, folder: str, pattern: str = "*", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``log_path``, ``line_no`` and ``line_text`` of all files below a folder whose name matches.
 
     A large log is read in blocks by many tasks. A line's number is its position in its block plus the
     number of lines in the blocks before.
     """
-    folders.require_folder(spark, folder)
-    root = folders.glob(spark, folder)[0]
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
-    lines = stage(
-        text.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
-    path = decode_uri(F.col("uri"))
-    blocks = (
-        lines.groupBy("uri", "block")
-        .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-        .withColumns({"shift": lines_so_far - F.col("last_id"), "log_path": F.substr(path, F.lit(len(root) + 2))})
-    )
-    return lines.join(broadcast_if_small(blocks), ["uri", "block"]).select(
-        "log_path", (F.col("id") + F.col("shift")).alias("line_no"), "line_text"
+    blocks = deal_ranges(cut_into_blocks(list_files(spark, folder, pattern, recursive=True), block_bytes))
+    lines = stage(blocks.mapInArrow(_read_blocks, from_arrow_schema(_LINES)))
+    before = F.sum("lines").over(Window.partitionBy("log_path").orderBy("block")) - F.col("lines")
+    counts = lines.groupBy("log_path", "block").agg(F.count("*").alias("lines")).withColumn("before", before)
+    return lines.join(broadcast_if_small(materialize(counts)), ["log_path", "block"]).select(
+        "log_path", (F.col("before") + F.col("line_no")).alias("line_no"), F.col("line_text").cast("string")
     )

@@ -5,6 +5,7 @@ functions see every file, and the list of files stays a DataFrame. They go throu
 mounted folders, HDFS, S3, Google Cloud Storage and Azure.
 """
 
+import fnmatch
 import re
 from collections.abc import Iterator
 from functools import partial
@@ -20,6 +21,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from tallycast.placement import materialize, parallelism, spread
 from tallycast.sources.folders import require_folder
 
+BLOCK_BYTES = 16 << 20
 TASK_BYTES = 64 << 20
 
 _BATCH_BYTES = 8 << 20
@@ -41,8 +43,8 @@ def _entries(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.
         yield pa.record_batch([paths, sizes, [entry.mtime for entry in found]], schema=_ENTRIES)
 
 
-def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """``path``, ``size``, ``modified_at`` and the relative ``name`` of a folder's files, as they are now.
+def list_files(spark: SparkSession, folder: str, pattern: str = "*", recursive: bool = False) -> DataFrame:
+    """``path``, ``size``, ``modified_at`` and the relative ``file_name`` of the files whose name matches a glob.
 
     Raises ``FileNotFoundError`` if there is no such folder. Sub-folders are shared out among tasks.
     """
@@ -50,8 +52,11 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
     top = spark.range(0, 1, 1, 1).select(F.lit(root).alias("path"))
     entries = materialize(top.mapInArrow(partial(_entries, recursive=False), schema))
     if recursive and not (below := entries.where("size IS NULL")).isEmpty():
-        entries = materialize(entries.union(spread(below, "path").mapInArrow(partial(_entries, recursive=True), schema)))
-    return entries.where("size IS NOT NULL").withColumn("name", F.substr("path", F.lit(len(root) + 2)))
+        deeper = spread(below, "path").mapInArrow(partial(_entries, recursive=True), schema)
+        entries = materialize(entries.union(deeper))
+    matches = F.substring_index("path", "/", -1).rlike(rf"\A{fnmatch.translate(pattern)}\z")
+    files = entries.where(F.col("size").isNotNull() & matches)
+    return files.withColumn("file_name", F.substr("path", F.lit(len(root) + 2)))
 
 
 def _with_data(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,8 +81,12 @@ def cut_into_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
     return files.withColumn("start", F.explode(starts)).withColumn("end", F.least(F.col("start") + block_bytes, "size"))
 
 
-def read_ranges(ranges: DataFrame) -> DataFrame:
-    """Add ``data``: the bytes of ``path`` from ``start`` to before ``end``. The rows should be cheap to compute."""
+def deal_ranges(ranges: DataFrame) -> DataFrame:
+    """Share rows of ``path``, ``start`` and ``end``, which should be cheap to compute, among enough tasks."""
     size = ranges.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
-    dealt = ranges.repartition(max(parallelism(ranges.sparkSession), size // TASK_BYTES), "path", "start")
-    return dealt.mapInArrow(_with_data, StructType([*ranges.schema, StructField("data", BinaryType())]))
+    return ranges.repartition(max(parallelism(ranges.sparkSession), size // TASK_BYTES))
+
+
+def read_ranges(ranges: DataFrame) -> DataFrame:
+    """Add ``data``: the bytes of ``path`` from ``start`` to before ``end``."""
+    return deal_ranges(ranges).mapInArrow(_with_data, StructType([*ranges.schema, StructField("data", BinaryType())]))

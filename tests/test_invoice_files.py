@@ -5,11 +5,15 @@ import json
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tallycast.jobs import ingest
 from tallycast.jobs.exploration import explore
+from tallycast.sources import json_cuts
 from tallycast.sources.invoice_files import (
     COLUMNS,
     RejectedFilesError,
@@ -95,10 +99,21 @@ def test_ingest_types_values_and_quarantines_whole_files(workspace, tmp_path):
         ("by_hand.json", 3): (None, None, "", None, "-0", None, None),
     }
     rejected = workspace.table("rejected_files").read().collect()
-    assert {row.file_name: row.content for row in rejected} == UNREADABLE | BAD_COLUMNS
+    contents = workspace.table("rejected_contents").read().collect()
+    assert sorted(row.file_name for row in rejected) == sorted(UNREADABLE | BAD_COLUMNS)
+    assert {row.file_name: row.data.decode() for row in contents} == UNREADABLE | BAD_COLUMNS
     assert "bad_columns: missing [day], extra []" in {row.reason for row in rejected}
 
 
+def test_files_with_hidden_or_odd_names_are_loaded_or_quarantined(workspace, tmp_path):
+    names = ["a.json", "_late.json", ".x.json", ".json", "invoices-2023-03-01T10:00.json", "*?[{%.json", "a\nb.json"]
+    folder = write_folder(tmp_path / "in", dict.fromkeys(names, export(record())) | {"_cut.json": "[{", "a.json\n": ""})
+    assert sorted(row.file_name for row in ingest.load_invoices(workspace, folder).collect()) == sorted(names)
+    assert ingest.load_invoices_by_position(workspace, folder).first().file_name == names[4]
+    with pytest.raises(RejectedFilesError, match=r"such as _cut\.json \(unreadable\)$"):
+        ingest.load_invoices(workspace, folder, strict=True)
+
+
 def test_ingested_table_is_in_date_order(workspace, tmp_path):
     files = {f"{start}.json": export(*(record(day=day) for day in range(start, 0, -3))) for start in (28, 29, 30)}
     ingest.ingest_invoices(workspace, write_folder(tmp_path / "in", files))
@@ -144,9 +159,7 @@ def test_loading_by_position_ignores_names(workspace, tmp_path):
 
 @pytest.mark.parametrize("check", [check_by_name, check_by_position])
 @pytest.mark.parametrize("split_bytes", [150, 700])
-def test_cutting_large_files_into_parts_changes_nothing(spark, tmp_path, settings, check, split_bytes):
-    settings("spark.sql.files.maxPartitionBytes", "1500")
-    settings("spark.sql.execution.arrow.maxRecordsPerBatch", split_bytes // 150)
+def test_cutting_large_files_into_parts_changes_nothing(spark, tmp_path, check, split_bytes):
     records = [record(customer_id=number) for number in range(12)]
     text = export(*records)
     files = {
@@ -160,18 +173,33 @@ def test_cutting_large_files_into_parts_changes_nothing(spark, tmp_path, setting
         "no_opening.json": "," + text[1:],
         "no_commas.json": text.replace("}, {", "} {"),
         "comma_at_end.json": text[:-1] + ",]",
+        "comma_first.json": "[" + " " * 800 + "," + text[1:],
+        "corrupt_middle.json": text[:900] + '"}\0{"' + text[900:],
         "reopened.json": text.replace("}, {", "}[{"),
     }
     folder = write_folder(tmp_path / "in", files | UNREADABLE)
     in_blocks, whole = (JsonFolder(spark, folder, "*", size).read() for size in (split_bytes, 10**6))
-    assert in_blocks.where("file_name = 'plain é+.json'").count() > 2
+    parts = dict(in_blocks.groupBy("file_name").count().collect())
+    assert min(parts[name] for name in ("plain é+.json", "braces.json", "nested.json")) > 2
 
     found, expected = unpack(check(in_blocks)), unpack(check(whole))
     assert sorted(found.lines.collect()) == sorted(expected.lines.collect())
-    assert sorted(found.rejected.drop("content").collect()) == sorted(expected.rejected.drop("content").collect())
+    assert sorted(found.rejected.collect()) == sorted(expected.rejected.collect())
     assert found.lines.count() == 49
 
 
+@given(st.lists(st.text('\\",[]{}a', max_size=6), min_size=1, max_size=5), st.integers(1, 9))
+def test_cuts_fall_exactly_between_records(texts, block_bytes):
+    records = [{text: [text, {"k": 1, "l": 2}]} for text in texts]
+    data = json.dumps(records).encode()
+    starts = range(0, len(data), block_bytes)
+    blocks = pa.array([data[start : start + block_bytes] for start in starts])
+    outcomes = pa.concat_arrays(json_cuts._outcomes(iter([blocks])))
+    described = {"path": ["a"] * len(starts), "start": starts, "end": [*starts[1:], len(data)], "outcomes": outcomes}
+    parts = json_cuts._chain(pa.table(described)).to_pylist()
+    assert [json.loads(data[max(part["start"], 1) : min(part["end"], len(data) - 1)]) for part in parts] == records
+
+
 def test_json_lines_give_the_same_lines_as_arrays(workspace, tmp_path):
     records = [record(), record(price="2.375", times_viewed="many")]
     folder = write_folder(tmp_path / "in", {"invoices.json": export(*records)})

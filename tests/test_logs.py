@@ -1,6 +1,7 @@
 """Reading server logs. All log lines are made up for the tests, and some are broken on purpose."""
 
 import datetime
+import gzip
 from pathlib import Path
 
 import pytest
@@ -57,11 +58,19 @@ def test_predict_logs_are_read_by_field_count(workspace, log_folder):
     assert workspace.table("malformed_predict_lines").read().first().line_no == 3
 
 
-def test_a_large_log_is_numbered_across_blocks(spark, tmp_path, settings):
-    settings("spark.sql.files.maxPartitionBytes", "2k")
+def test_logs_are_found_below_hidden_folders_and_under_odd_names(workspace, tmp_path):
+    paths = ["_old/train-2025-1.log", ".trash/a/train-2025-1.log", "10:00/train-10:00.log"]
+    folder = write_folder(tmp_path / "logs", dict.fromkeys(paths, f"a,{STAMP},Aland,2025-02-28,1,1.1\n") | {"train-": ""})
+    assert sorted(row.log_path for row in ingest_logs(workspace, folder, "train").collect()) == sorted(paths)
+
+
+@pytest.mark.parametrize("block_bytes", [23, 2048])
+def test_a_large_log_is_numbered_across_blocks(spark, tmp_path, block_bytes):
     text = "".join(f"{number}\rstill the same line\r\n" for number in range(1, 1001))
-    lines = read_log_lines(spark, write_folder(tmp_path / "logs", {"a.log": text, "b/a.log": text})).collect()
-    assert len({(row.log_path, row.line_no) for row in lines}) == 2000
+    folder = write_folder(tmp_path / "logs", {"a.log": text, "b/a.log": text})
+    Path(folder, "a.log.gz").write_bytes(gzip.compress(text.encode()))
+    lines = read_log_lines(spark, folder, block_bytes=block_bytes).collect()
+    assert len({(row.log_path, row.line_no) for row in lines}) == len(lines) == 3000
     assert all(row.line_text == f"{row.line_no}\rstill the same line\r" for row in lines)
 
 
