@@ -57,7 +57,7 @@ class TokenLedger(VersionedFolder):
 
     def totals(self) -> DataFrame:
         """The current ``MEASURES`` per key; no rows before the first commit, and none for a key that is empty."""
-        return self._read(self.versions()[-1:], _TOTALS)
+        return self._read(self.last(), _TOTALS)
 
     def commit(self, batch_id: str | int, *changes: DataFrame) -> bool:
         """Apply a batch of ``inserts``, ``deletes`` and ``revisions`` as a whole, unless its id was committed before.

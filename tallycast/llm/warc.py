@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tallycast.llm.batches import Batches, map_batches, text_pieces, to_batches
 from tallycast.llm.documents import join_salted, whole_text
 from tallycast.llm.warc_format import Archive, compress_record, payload_of
-from tallycast.placement import broadcast_if_small, spread, stage
+from tallycast.placement import broadcast_if_small, stage
 from tallycast.sources import folders
-from tallycast.sources.storage import cut_into_blocks, list_files, locate
+from tallycast.sources.storage import BLOCK_BYTES, cut_into_blocks, deal_ranges, list_files, locate
 
 DAMAGED = "damaged"
 PAGE_ID_HEADER = "Page-ID"
@@ -114,7 +114,7 @@ def _records(batches: Batches) -> Iterator[tuple]:
                     yield *place, *names, headers, payload_of(member)
 
 
-def read_warc(spark: SparkSession, folder: str, split_bytes: int = 16 << 20) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, split_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The records of all ``*.warc.gz`` files below ``folder``, which must be compressed record by record.
 
     Files are cut into ranges of ``split_bytes``. A task scans its range for the gzip magic, checks each candidate by
@@ -122,8 +122,7 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 16 << 20) ->
     ``offset``, ``length``, ``record_type``, ``record_id``, ``url``, ``refers_to``, the ``headers`` by lower-case name
     and the ``payload``. Bytes that hold no sound record give a row of the type ``damaged``, and reading goes on.
     """
-    archives = list_files(spark, folder, recursive=True).where(F.col("path").endswith(".warc.gz"))
-    splits = spread(cut_into_blocks(archives, split_bytes).select("path", "start", "end"), "path", "start")
+    splits = deal_ranges(cut_into_blocks(list_files(spark, folder, "*.warc.gz", recursive=True), split_bytes))
     return map_batches(splits, lambda batches: to_batches(_records(batches), _RECORDS), _RECORDS)
 
 
