@@ -9,6 +9,7 @@ from tallycast.jobs import LoadLines
 from tallycast.operators.lines import drop_price_outliers, with_date
 from tallycast.operators.logs import log_entries, malformed_lines
 from tallycast.operators.series import daily_totals
+from tallycast.placement import scratch_scope
 from tallycast.sources import invoice_files
 from tallycast.sources.json_arrays import JsonFolder
 from tallycast.sources.log_files import read_log_lines
@@ -23,7 +24,8 @@ def cleaned(lines: DataFrame) -> DataFrame:
 def load_invoices(workspace: Workspace, folder: str, *, strict: bool = False) -> DataFrame:
     """The cleaned lines of all JSON files in a folder whose columns match by name or alias.
 
-    Other JSON files go to the table ``rejected_files`` with a reason; if ``strict``, they also fail the job.
+    Other JSON files go to the table ``rejected_files`` with a reason, and their bytes to ``rejected_contents``.
+    If ``strict``, they also fail the job.
     """
     checked = invoice_files.check_by_name(JsonFolder(workspace.spark, folder, invoice_files.JSON_FILES).read())
     return cleaned(_accepted_lines(workspace, checked, strict))
@@ -40,6 +42,7 @@ def load_invoices_by_position(
 def _accepted_lines(workspace: Workspace, checked: DataFrame, strict: bool) -> DataFrame:
     files = invoice_files.unpack(checked)
     workspace.table("rejected_files").replace(files.rejected)
+    workspace.table("rejected_contents").replace(files.rejected_contents())
     if strict:
         files.raise_if_rejected()
     return files.lines
@@ -47,8 +50,9 @@ def _accepted_lines(workspace: Workspace, checked: DataFrame, strict: bool) -> D
 
 def ingest_invoices(workspace: Workspace, folder: str, *, strict: bool = False) -> DataFrame:
     """Load a folder into the table ``invoice_lines``, in date order so that scans can skip by date."""
-    lines = load_invoices(workspace, folder, strict=strict)
-    return workspace.table("invoice_lines").replace(lines.orderBy("date", "file_name", "record_no"))
+    with scratch_scope(workspace.spark):
+        lines = load_invoices(workspace, folder, strict=strict)
+        return workspace.table("invoice_lines").replace(lines.orderBy("date", "file_name", "record_no"))
 
 
 def ensure_daily_store(
@@ -65,13 +69,13 @@ def ensure_daily_store(
 
 
 def merge_monthly_loads(workspace: Workspace, batches: DataFrame) -> DataFrame:
-    """Merge dated, numbered batches into the running totals, one month of ``exported_at`` at a time."""
+    """Merge dated, numbered batches into the daily store, one month of ``exported_at`` at a time."""
     exported_at = F.col("exported_at")
     month = F.trunc(exported_at.cast("date"), "month")
     for bounds in sorted(batches.select(month, F.add_months(month, 1)).distinct().collect()):
         start, end = (F.lit(day).cast("timestamp_ntz") for day in bounds)
-        workspace.running_totals.merge(batches.where((exported_at >= start) & (exported_at < end)))
-    return workspace.running_totals.read()
+        workspace.daily_store.merge(batches.where((exported_at >= start) & (exported_at < end)))
+    return workspace.daily_store.read()
 
 
 def ingest_logs(workspace: Workspace, folder: str, kind: str) -> DataFrame:
@@ -79,7 +83,8 @@ def ingest_logs(workspace: Workspace, folder: str, kind: str) -> DataFrame:
 
     The table is partitioned by test flag and month. Malformed lines go to ``malformed_<kind>_lines``.
     """
-    lines = read_log_lines(workspace.spark, folder, f"{kind}-*")
-    workspace.table(f"malformed_{kind}_lines").replace(malformed_lines(lines, kind))
-    entries = log_entries(lines, kind).withColumn("log_month", year_month(F.col("logged_at")))
-    return workspace.table(f"{kind}_entries").replace(entries, partition_by=["is_test", "log_month"])
+    with scratch_scope(workspace.spark):
+        lines = read_log_lines(workspace.spark, folder, f"{kind}-*")
+        workspace.table(f"malformed_{kind}_lines").replace(malformed_lines(lines, kind))
+        entries = log_entries(lines, kind).withColumn("log_month", year_month(F.col("logged_at")))
+        return workspace.table(f"{kind}_entries").replace(entries, partition_by=["is_test", "log_month"])

@@ -56,16 +56,15 @@ def append_production_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     new_lines = once_per_line(production_batches(spark, data_dir), *MODELLING_FIELDS)
     store.append(daily_totals(new_lines))
     store.append(daily_totals(new_lines))
-    return result(store.read(), *MODELLING_FIELDS)
+    return result(store.loaded_rows(), *MODELLING_FIELDS)
 
 
 def upsert_daily_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running totals after the nightly batches were merged month by month, and how each row changed."""
+    """The daily store after the nightly batches were merged month by month, and how each row changed."""
     workspace = Workspace.scratch(spark)
-    workspace.running_totals.start(history_lines(spark, data_dir))
+    ensure_daily_store(workspace, lambda: history_lines(spark, data_dir))
     totals = merge_monthly_loads(workspace, production_batches(spark, data_dir))
-    merged = F.col("merged_lines")
-    change = F.when(merged == 0, "unchanged").when(merged == F.col("line_count"), "inserted").otherwise("updated")
+    change = F.when(F.col("line_count") == 0, "unchanged").when(F.col("is_loaded"), "updated").otherwise("inserted")
     return result(totals.withColumn("change", change), *MODELLING_FIELDS, "change")
 
 

@@ -1,14 +1,18 @@
 """The streaming jobs, run over all that the input tables hold. Each returns the table that it kept."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallycast.jobs.ingest import ensure_daily_store
+from tallycast.jobs.serving import ForecastService
 from tallycast.models.average import MovingAverage
-from tallycast.plans.inputs import history_lines, production_stream, result
+from tallycast.models.base import forecast
+from tallycast.plans.inputs import history_lines, production_batches, production_stream, result
 from tallycast.plans.serving import scratch_service
 from tallycast.sources.tables import stream_table
 from tallycast.streaming.forecasts import FORECAST_TRACKING, LIVE_FORECASTS, refresh_forecasts, track_forecast
 from tallycast.streaming.service import LogMonitor, RequestDesk
-from tallycast.streaming.totals import ClosedDays, keep_running_totals
+from tallycast.streaming.totals import ClosedDays, InvoiceFolderWatch, keep_running_totals
 from tallycast.workspace import Workspace
 
 
@@ -16,7 +20,36 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current daily totals per country, however late or often the nightly batches come."""
     workspace = Workspace.scratch(spark)
     keep_running_totals(workspace, production_stream(spark, data_dir))
-    return result(workspace.running_totals.read(), "date", "country", "price", "times_viewed", "line_count")
+    return result(workspace.daily_store.read(), "date", "country", "price", "times_viewed", "line_count")
+
+
+def forecast_from_every_source(workspace: Workspace, data_dir: str, invoice_folder: str) -> DataFrame:
+    """Feed one daily store from the history, a batch load, the line stream and a watched folder, and forecast from it.
+
+    The batch load takes the exports of all finished months. The stream then sends those again with the rest.
+    """
+    spark = workspace.spark
+    service = ForecastService(workspace, lambda: history_lines(spark, data_dir))
+    ensure_daily_store(workspace, service.load_lines)
+    batches, month = production_batches(spark, data_dir), F.trunc(F.col("exported_at").cast("date"), "month")
+    workspace.daily_store.merge(batches.where(month < F.lit(batches.agg(F.max(month)).first()[0])))
+    keep_running_totals(workspace, production_stream(spark, data_dir))
+    InvoiceFolderWatch(workspace, invoice_folder).follow()
+
+    series, average = service.series, MovingAverage()
+    baseline = forecast(series.latest_values(average.n_steps), average)
+    so_far = series.rows.groupBy("country").agg(
+        F.count("*").cast("int").alias("active_days"),
+        F.sum("price").alias("history_revenue"),
+        F.sum("times_viewed").alias("history_views"),
+    )
+    outlook = (
+        service.forecast_all()
+        .selectExpr("series AS country", "origin", "forecast_total")
+        .join(baseline.selectExpr("country", "forecast_total AS baseline_total"), "country")
+        .join(so_far, "country")
+    )
+    return result(outlook, "country", "origin", *so_far.columns[1:], "baseline_total", "forecast_total")
 
 
 def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,18 @@
-"""The store of daily revenue and views per country, from which the daily forecasters work."""
+"""The one store of daily revenue and views per country: every load adds to it, and every forecaster reads it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.sources.versioned import VersionedFolder
+from tallycast.functions.numbers import total
+from tallycast.operators.lines import MODELLING_FIELDS
+from tallycast.operators.series import add_totals, daily_totals
+from tallycast.sources.ledger import LOAD, RESET, Ledger
 
-_COLUMNS = ("date", "country", "price", "times_viewed")
-_SCHEMA = "date date, country string, price decimal(28,2), times_viewed bigint"
+_MONEY = "decimal(28,2)"
+_ROWS = f"date date, country string, price {_MONEY}, times_viewed bigint"
+_UPSERTED = f"{_ROWS}, line_count bigint, file_count bigint"
 _FORMAT = {
     "header": True,
     "quote": "|",
@@ -16,31 +22,69 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_RESET = "reset"
+_HISTORY = "history"
+_APPEND = "append"
 
 
-class DailyStore(VersionedFolder):
-    """CSV files with the header ``date,country,price,times_viewed`` and the pipe as quote character.
+class DailyStore(Ledger):
+    """CSV files whose header starts ``date,country,price,times_viewed``, with the pipe as quote character.
 
-    The store is small, one row per country and day, and is kept as text so that other tools can read it.
+    The store is small, one row per country and day, and is kept as text so that other tools can read it. It sums
+    the history, appended totals, and the running totals of all lines and files that were upserted. No writer but
+    ``reset`` touches what another wrote, so their order does not matter.
     """
 
     def reset(self, totals: DataFrame) -> None:
-        """Start the store anew from ``totals``."""
-        self._write(totals, _RESET)
+        """Start the store anew, with ``totals`` as its history."""
+        self._write(totals, RESET)
+
+    def replace_history(self, totals: DataFrame) -> None:
+        """Make ``totals`` the history, and keep all that was appended or upserted."""
+        self._write(totals, _HISTORY)
 
     def append(self, totals: DataFrame) -> None:
         """Add ``totals`` without touching the stored rows."""
-        self._write(totals, None)
+        self._write(totals, _APPEND)
+
+    def merge(self, batches: DataFrame) -> None:
+        """Upsert dated, numbered lines into their own day of sale. Lines that were merged before change nothing."""
+        with self.new_load(batches, *MODELLING_FIELDS) as (lines, folder):
+            self.upsert(daily_totals(lines).withColumn("file_count", F.lit(0)), folder)
+
+    def upsert(self, totals: DataFrame, folder: str) -> None:
+        """Add ``totals``, with their ``line_count`` and ``file_count``, as the load that is writing ``folder``."""
+        add_totals(self._upserted(), totals).write.options(**_FORMAT).csv(f"{folder}/totals")
 
     def read(self) -> DataFrame:
-        """The rows since the last reset. Identical rows count once, so a repeated append is harmless."""
-        last_reset = max(self.versions(_RESET), default="")
-        versions = self._required([version for version in self.versions() if version >= last_reset])
-        stored = self.spark.read.options(**_FORMAT).csv(versions, _SCHEMA, multiLine=True, mode="FAILFAST")
+        """One current row per ``date`` and ``country``; none before the first write.
+
+        ``line_count`` and ``file_count`` count what was upserted into a row, and ``is_loaded`` says whether the
+        history or an append has a part in it.
+        """
+        loaded = self.loaded_rows().withColumn("is_loaded", F.lit(True))
+        return (
+            loaded.unionByName(self._upserted(), allowMissingColumns=True)
+            .groupBy("date", "country")
+            .agg(
+                F.sum("price").cast(_MONEY).alias("price"),
+                *(total(name).alias(name) for name in ("times_viewed", "line_count", "file_count")),
+                (F.count("is_loaded") > 0).alias("is_loaded"),
+            )
+        )
+
+    def loaded_rows(self) -> DataFrame:
+        """The history and the appended rows as written. Identical rows count once, so a repeated append is harmless."""
+        history = sorted(self.last(RESET) + self.last(_HISTORY))[-1:]
+        return self._read_text(history + self.since_reset(self.versions(_APPEND)), _ROWS).distinct()
+
+    def _upserted(self) -> DataFrame:
+        return self._read_text([f"{version}/totals" for version in self.current(LOAD)], _UPSERTED)
+
+    def _read_text(self, paths: Sequence[str], schema: str) -> DataFrame:
+        stored = self.spark.read.options(**_FORMAT).csv(paths, schema, multiLine=True, mode="FAILFAST")
         # CSV cannot tell empty text from null, and the store holds no null country.
-        return stored.withColumn("country", F.coalesce("country", F.lit(""))).distinct()
+        return stored.withColumn("country", F.coalesce("country", F.lit("")))
 
-    def _write(self, totals: DataFrame, label: str | None) -> None:
+    def _write(self, totals: DataFrame, label: str) -> None:
         with self.new_version(label) as folder:
-            totals.select(*_COLUMNS).write.options(**_FORMAT).csv(folder)
+            totals.select(*MODELLING_FIELDS).write.options(**_FORMAT).csv(folder)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallycast.jobs.ingest import ensure_daily_store
 from tallycast.models.average import MovingAverage
 from tallycast.models.base import forecast, forecast_days
 from tallycast.operators.series import DailySeries, zero_filled
-from tallycast.sources.running_totals import RunningTotals
 from tallycast.streaming.runner import follow
 from tallycast.workspace import Workspace
 
@@ -22,8 +22,8 @@ def refresh_forecasts(
     average: MovingAverage = MovingAverage(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Replace the table ``LIVE_FORECASTS`` whenever lines arrive. ``history`` is read on the first start only."""
-    totals = RunningTotals(workspace.spark, workspace.path("live_forecasts/totals"))
+    """Replace the table ``LIVE_FORECASTS`` whenever lines arrive. ``history`` starts the daily store if it is absent."""
+    totals = workspace.daily_store
     table = workspace.table(LIVE_FORECASTS)
 
     def publish() -> None:
@@ -36,7 +36,7 @@ def refresh_forecasts(
         publish()
 
     if not table.exists():
-        totals.start(history)
+        ensure_daily_store(workspace, lambda: history)
         publish()
     return follow(workspace, "live_forecasts", batches, take_in, every)
 
@@ -48,9 +48,12 @@ def track_forecast(
     average: MovingAverage = MovingAverage(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Fix a daily forecast per country from ``history``, and keep its actuals in ``FORECAST_TRACKING``."""
+    """Fix a daily forecast per country from the daily store, and keep its actuals in ``FORECAST_TRACKING``.
+
+    ``history`` starts the store if it is absent.
+    """
     fixed = workspace.table("forecast_tracking/forecast")
-    sales = RunningTotals(workspace.spark, workspace.path("forecast_tracking/sales"))
+    sales = workspace.daily_store
     comparison = workspace.table(FORECAST_TRACKING)
 
     def publish() -> None:
@@ -64,7 +67,8 @@ def track_forecast(
         publish()
 
     if not fixed.exists():
-        series = DailySeries.from_lines(history, worldwide=False)
+        stored = ensure_daily_store(workspace, lambda: history)
+        series = DailySeries.of(stored.select("date", "country", "price"), worldwide=False)
         days = forecast_days(forecast(series.latest_values(average.n_steps), average))
         fixed.replace(days.select("country", "step", "date", "forecast"))
     if not comparison.exists():

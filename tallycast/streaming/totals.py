@@ -1,5 +1,7 @@
 """Daily totals from streams of invoice batches and invoice files."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,9 +10,10 @@ from tallycast.operators.lines import MODELLING_FIELDS, present, with_date
 from tallycast.operators.series import DAILY_TOTALS_SCHEMA, add_totals, daily_totals
 from tallycast.placement import materialize
 from tallycast.sources import invoice_files
-from tallycast.sources.json_arrays import SPLIT_BYTES, JsonFolder
-from tallycast.sources.running_totals import LineLedger
-from tallycast.sources.versioned import VersionedFolder
+from tallycast.sources.json_arrays import JsonFolder
+from tallycast.sources.ledger import Ledger
+from tallycast.sources.storage import BLOCK_BYTES
+from tallycast.sources.versioned import AppendTable
 from tallycast.streaming.runner import follow
 from tallycast.workspace import Workspace
 
@@ -21,11 +24,11 @@ _LATE_SCHEMA = (
 
 
 def keep_running_totals(workspace: Workspace, batches: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge a stream of dated, numbered lines into ``workspace.running_totals``. No line is ever too late."""
-    return follow(workspace, "running_totals", batches, lambda lines, _: workspace.running_totals.merge(lines), every)
+    """Merge a stream of dated, numbered lines into the daily store. No line is ever too late."""
+    return follow(workspace, "running_totals", batches, lambda lines, _: workspace.daily_store.merge(lines), every)
 
 
-class ClosedDays(LineLedger):
+class ClosedDays(Ledger):
     """Publishes each day's totals once, as final, when exports have moved ``wait_days`` past it.
 
     Lines exported later than that are set aside for a rebuild. The export date is the clock, rather than a
@@ -49,7 +52,7 @@ class ClosedDays(LineLedger):
 
     def take_in(self, batches: DataFrame) -> None:
         """Commit one micro-batch as a whole: the clock, late lines, newly closed days and days still open."""
-        previous = self.versions()[-1:]
+        previous = self.last()
         old_clock = self._read(previous, "exported_at timestamp_ntz", "clock")
         open_days = self._read(previous, DAILY_TOTALS_SCHEMA, "open")
         with self.new_load(batches, "exported_at", *MODELLING_FIELDS) as (lines, folder):
@@ -70,34 +73,49 @@ class ClosedDays(LineLedger):
         return F.coalesce(F.datediff(exported_at.cast("date"), "date") > self._wait_days, F.lit(False))
 
 
-class InvoiceFolderWatch(VersionedFolder):
-    """Keeps the daily store current as invoice files land in a folder, and quarantines those it must reject.
+class InvoiceFolderWatch:
+    """Upserts invoice files into the daily store as they land in a folder, and quarantines those it must reject.
 
     Files have to land whole, by a rename or an object store's upload: each name is read only once.
     """
 
-    def __init__(self, workspace: Workspace, invoice_folder: str, split_bytes: int = SPLIT_BYTES):
-        super().__init__(workspace.spark, workspace.path("folder_totals"))
+    def __init__(self, workspace: Workspace, invoice_folder: str, split_bytes: int = BLOCK_BYTES):
         self._workspace = workspace
-        self._files = JsonFolder(workspace.spark, invoice_folder, invoice_files.JSON_FILES, split_bytes)
+        self._store = workspace.daily_store
+        self._folder = JsonFolder(workspace.spark, invoice_folder, invoice_files.JSON_FILES, split_bytes)
+        self._rejected = AppendTable(workspace.spark, workspace.path("watch/rejected_files"))
+        self._contents = AppendTable(workspace.spark, workspace.path("watch/rejected_contents"))
 
     def follow(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        return follow(self._workspace, "folder_totals", self._files.stream(files_per_batch), self.take_in, every)
+        """List the folder on every trigger, and take in what is new.
 
-    def totals(self) -> DataFrame:
-        """One current row per date and country; ``file_count`` counts the files that its lines came from."""
-        return self._read(self.versions()[-1:], f"{DAILY_TOTALS_SCHEMA}, file_count bigint", "totals")
+        Spark's file source would miss hidden names and empty files, so the stream only supplies the triggers. What has
+        been read is known from the store's receipts, and each start gets a checkpoint of its own.
+        """
+        ticks = self._workspace.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        name = f"watch/{uuid.uuid4().hex}"
+        return follow(self._workspace, name, ticks, lambda *_: self.take_in(files_per_batch), every)
 
     def rejected(self) -> DataFrame:
-        return self._read(self.versions(), "file_name string, reason string, content string", "rejected")
-
-    def take_in(self, batch: DataFrame, _: int) -> None:
-        """Commit the files that no earlier micro-batch took, and hand the new totals to the daily store."""
-        parts = self._files.read_batch(batch, taken=self._read(self.versions(), "file_name string", "files"))
-        files = invoice_files.unpack(invoice_files.check_by_name(parts))
-        per_file = daily_totals(with_date(files.lines), ["country", "file_name"]).withColumn("file_count", F.lit(1))
-        with self.new_version() as folder:
-            files.file_names().write.parquet(f"{folder}/files")
-            files.rejected.write.parquet(f"{folder}/rejected")
-            add_totals(self.totals(), per_file).write.parquet(f"{folder}/totals")
-        self._workspace.daily_store.reset(self.totals())
+        """The quarantined files, each with the reason."""
+        return self._rejected.read("file_name string, reason string, path string, size bigint").distinct()
+
+    def rejected_contents(self) -> DataFrame:
+        """The bytes of the quarantined files, in blocks."""
+        return self._contents.read("file_name string, start bigint, data binary").dropDuplicates(["file_name", "start"])
+
+    def take_in(self, files_per_batch: int | None = None) -> None:
+        """Commit the files that the store has not seen, in one load or, oldest first, so many at a time."""
+        files = self._folder.files()
+        while not (waiting := self._store.unseen_files(files)).isEmpty():
+            self._load(waiting.orderBy("modified_at", "path").limit(files_per_batch) if files_per_batch else waiting)
+
+    def _load(self, files: DataFrame) -> None:
+        with self._store.new_file_load(files) as (unseen, folder):
+            unpacked = invoice_files.unpack(invoice_files.check_by_name(self._folder.parts_of(unseen)))
+            # Written before the commit: after a stop a file is quarantined twice rather than never.
+            if not unpacked.rejected.isEmpty():
+                self._contents.append(unpacked.rejected_contents())
+                self._rejected.append(unpacked.rejected)
+            per_file = daily_totals(with_date(unpacked.lines), ["country", "file_name"])
+            self._store.upsert(per_file.withColumn("file_count", F.lit(1)), folder)

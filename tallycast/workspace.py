@@ -6,10 +6,11 @@ from tallycast.session import new_work_folder
 from tallycast.sources.daily_store import DailyStore
 from tallycast.sources.model_store import ModelStore
 from tallycast.sources.run_logs import RunLogs
-from tallycast.sources.running_totals import RunningTotals
 from tallycast.sources.series_cache import SeriesCache
 from tallycast.sources.versioned import SnapshotTable
 
+_FORECASTER_KEYS = ("series", "origin", "model_version", "measure", "horizon", "is_test")
+
 
 class Workspace:
     """Names everything that jobs write below ``root``, which all executors must be able to reach."""
@@ -18,10 +19,9 @@ class Workspace:
         self.spark = spark
         self.root = root.rstrip("/")
         self.daily_store = DailyStore(spark, self.path("daily_store"))
-        self.running_totals = RunningTotals(spark, self.path("running_totals"))
         self.series_cache = SeriesCache(spark, self.path("series_cache"))
         self.logs = RunLogs(spark, self.path("logs"))
-        self.forecasters = ModelStore(spark, self.path("models/forecasters"), ["series", "origin", "model_version"])
+        self.forecasters = ModelStore(spark, self.path("models/forecasters"), _FORECASTER_KEYS)
         self.forests = ModelStore(spark, self.path("models/forests"), ["series", "prefix", "model_version"])
         self.pooled_boosters = ModelStore(spark, self.path("models/pooled_boosters"), ["subject", "model_version"])
 

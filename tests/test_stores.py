@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallycast.jobs.forests import cached_series
 from tallycast.jobs.ingest import ensure_daily_store, merge_monthly_loads
+from tallycast.sources import folders
+from tallycast.sources.ledger import ConcurrentWriteError
 from tallycast.sources.model_store import NoModelError
 from tests import made_up
 from tests.made_up import batch, daily_lines, line
@@ -54,12 +56,12 @@ def test_daily_store_is_built_only_when_absent_or_reset(spark, workspace, stop_b
     assert sorted((row.country, row.price) for row in stored.collect()) == [("Beland", 0), ("Beland", 9)]
 
 
-def test_running_totals_count_each_line_once(spark, workspace, stop_before_commit):
+def test_merges_count_each_line_once(spark, workspace, stop_before_commit):
     numbers = [-65, -1, 0, 1, 63, 64, 127, 2**40]
     whole = [sale | {"line_no": number} for sale, number in zip(batch(7, 1, [line("Aland", 0, 1)] * 8), numbers)]
     other = batch(8, 40, [line("Aland", 0, 100)])
-    totals = workspace.running_totals
-    totals.start(made_up.frame(spark, "invoice_lines", [line("Aland", 0, 1000)]))
+    totals = workspace.daily_store
+    ensure_daily_store(workspace, lines_of(spark, [line("Aland", 0, 1000)]))
 
     totals.merge(made_up.frame(spark, "production_lines", whole[::2]))
     with stop_before_commit():
@@ -67,7 +69,33 @@ def test_running_totals_count_each_line_once(spark, workspace, stop_before_commi
     for _ in range(2):
         merge_monthly_loads(workspace, made_up.frame(spark, "production_lines", whole + other + whole))
 
-    assert totals.read().select("price", "line_count", "merged_lines").collect() == [(Decimal(1108), 10, 9)]
+    assert totals.read().select("price", "times_viewed", "line_count").collect() == [(Decimal(1108), 10, 9)]
+
+    ensure_daily_store(workspace, lines_of(spark, []), reset=True)
+    totals.merge(made_up.frame(spark, "production_lines", other))
+    assert totals.read().first().price == 100
+
+
+def test_a_merge_reads_no_more_after_many_commits_than_after_few(spark, workspace, monkeypatch):
+    store, reader, looked_at = workspace.daily_store, type(spark.read), []
+    exists, parquet = folders.exists, reader.parquet
+    monkeypatch.setattr(folders, "exists", lambda spark, path: looked_at[-1].add(path) or exists(spark, path))
+    monkeypatch.setattr(reader, "parquet", lambda self, *paths: looked_at[-1].update(paths) or parquet(self, *paths))
+    sent = []
+    for number in range(9):
+        looked_at.append(set())
+        sent += batch(number, 1, [line("Aland", 0, 1)])
+        store.merge(made_up.frame(spark, "production_lines", sent))
+    assert max(map(len, looked_at[4:])) <= max(map(len, looked_at[:4])) == 5
+    assert store.read().first().price == 9
+
+
+def test_a_load_that_another_writer_overtakes_commits_nothing(spark, workspace):
+    store, lines = workspace.daily_store, made_up.frame(spark, "production_lines", batch(1, 1, [line("Aland", 0, 1)]))
+    with pytest.raises(ConcurrentWriteError), store.new_load(lines):
+        ensure_daily_store(workspace, lines_of(spark, [line("Aland", 0, 10)]))
+    store.merge(lines)
+    assert store.read().first().price == 11
 
 
 def test_series_cache_is_reused_and_refreshed(spark, workspace, stop_before_commit):

@@ -4,6 +4,7 @@ import itertools
 import os
 from decimal import Decimal
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,7 @@ from tallycast.models.average import MovingAverage
 from tallycast.operators.lines import with_date
 from tallycast.plans import streams_sql
 from tallycast.plans.inputs import history_lines, result
+from tallycast.session import shared_folder
 from tallycast.sources.tables import stream_table
 from tallycast.streaming.forecasts import FORECAST_TRACKING, LIVE_FORECASTS, refresh_forecasts, track_forecast
 from tallycast.streaming.service import LogMonitor, RequestDesk
@@ -47,8 +49,8 @@ def rough_ride(spark, tmp_path, stop_before_commit):
 
 
 def test_running_totals(workspace, rough_ride, awkward_dir):
-    rough_ride("production_lines", lambda lines: keep_running_totals(workspace, with_date(lines)), "/running_totals/")
-    totals = result(workspace.running_totals.read().drop("merged_lines"), "*")
+    rough_ride("production_lines", lambda lines: keep_running_totals(workspace, with_date(lines)), "/daily_store/")
+    totals = result(workspace.daily_store.read().drop("file_count", "is_loaded"), "*")
     assert_matches_sql(totals, streams_sql.STREAM_DAILY_TOTALS, awkward_dir)
 
 
@@ -113,24 +115,25 @@ def test_folder_watch_takes_each_file_once(workspace, tmp_path, stop_before_comm
     watch.follow()
 
     # The cut-off file is broken on purpose.
-    write_folder(folder, {"old.json": export(record(price=1)), "cut.json": export(record())[:-1], "notes.txt": "[]"})
-    os.utime(f"{folder}/old.json", (1e9, 1e9))
-    with stop_before_commit():
+    write_folder(folder, {"_old.json": export(record(price=1)), "cut.json": export(record())[:-1], "notes.txt": "[]"})
+    os.utime(f"{folder}/_old.json", (1e9, 1e9))
+    with stop_before_commit("/daily_store/"):
         watch.follow()
-    write_folder(folder, {"b.JSON": export(record(country="Beland", times_viewed=None), record(country=None))})
+    write_folder(folder, {"10:00.JSON": export(record(country="Beland", times_viewed=None), record(country=None))})
     watch.follow(files_per_batch=1)
 
-    totals, rejected = watch.totals().drop("date"), watch.rejected().drop("content")
+    totals, rejected = workspace.daily_store.read().drop("date", "is_loaded"), watch.rejected().drop("path", "size")
     assert sorted(totals.collect()) == [("Aland", 22, 6, 3, 2), ("Beland", Decimal("10.5"), 0, 1, 1)]
     assert sorted(rejected.collect()) == [("cut.json", "unreadable"), ("empty.json", "unreadable")]
 
 
-def test_folder_watch_ignores_a_batch_that_comes_again(spark, workspace, tmp_path):
-    watch = InvoiceFolderWatch(workspace, write_folder(tmp_path / "in", {}))
-    files = spark.createDataFrame([("a.json", export(record()))], "file_name string, content string")
-    for batch_id in (0, 0, 1):
-        watch.take_in(files, batch_id)
-    assert watch.totals().first().line_count == 1
+def test_folder_watch_commits_nothing_without_new_files_and_frees_its_scratch(spark, workspace, tmp_path):
+    watch = InvoiceFolderWatch(workspace, write_folder(tmp_path / "in", {"a.json": export(record())}))
+    scratch = set(Path(shared_folder(spark)).glob("*/*"))
+    for _ in range(3):
+        watch.follow()
+    assert workspace.daily_store.read().first().line_count == len(workspace.daily_store.versions()) == 1
+    assert set(Path(shared_folder(spark)).glob("*/*")) == scratch
 
 
 def test_folder_watch_takes_each_large_file_once(workspace, tmp_path):
@@ -139,7 +142,7 @@ def test_folder_watch_takes_each_large_file_once(workspace, tmp_path):
     for name, count in {"large 1.json": 40, "small.json": 1, "large 2.json": 20}.items():
         write_folder(folder, {name: export(*[record()] * count)})
         watch.follow()
-    assert watch.totals().select("line_count", "file_count").collect() == [(61, 3)]
+    assert workspace.daily_store.read().select("line_count", "file_count").collect() == [(61, 3)]
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, workspace, tmp_path):
@@ -154,4 +157,4 @@ def test_a_stream_with_an_interval_keeps_running(spark, workspace, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert workspace.running_totals.read().first().price == 3
+    assert workspace.daily_store.read().first().price == 3
