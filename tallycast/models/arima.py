@@ -20,7 +20,6 @@ _FIT_FIELDS = {
     "residual_mse": "double",
 }
 
-_MAX_STEPS = 100
 _TOLERANCE = 1e-8
 # An autoregression that forgets more slowly than this is taken for a unit root.
 _MAX_PERSISTENCE = 0.999
@@ -28,7 +27,7 @@ _MAX_PERSISTENCE = 0.999
 
 @dataclass(frozen=True)
 class Arima:
-    """Tries each ``(p, d, q)`` of ``orders`` until one gives a stationary, invertible fit.
+    """Tries each ``(p, d, q)`` of ``orders`` until one converges to a stationary, invertible fit in ``max_steps``.
 
     A series that is constant or fits no order gets the order ``constant`` and forecasts its mean.
     ``level`` is the mean of the differenced series; the ``ar`` and ``ma`` terms are both added.
@@ -36,6 +35,7 @@ class Arima:
 
     orders: tuple[tuple[int, int, int], ...] = ((1, 0, 5), (1, 1, 3))
     name: str = "arima"
+    max_steps: int = 500
     metric = "level_se"
     min_history = 1
 
@@ -54,20 +54,22 @@ class Arima:
         fit["series_variance"] = 0.0 if constant else values.var()
         for order in () if constant else self.orders:
             with suppress(np.linalg.LinAlgError):
-                if estimate := _fit_order(values, order, horizon):
+                if estimate := _fit_order(values, order, horizon, self.max_steps):
                     return fit | estimate
         level = values[0] if constant else values.mean()
         return fit | {"arima_order": "constant", "level": level, "forecasts": np.full(horizon, level)}
 
 
-def _fit_order(values: np.ndarray, order: tuple[int, int, int], horizon: int) -> dict | None:
-    """The fields of the fit, or ``None`` if the series is too short for the order or not stationary under it."""
+def _fit_order(values: np.ndarray, order: tuple[int, int, int], horizon: int, max_steps: int) -> dict | None:
+    """The fields of the fit, or ``None`` if the series is too short, does not converge or is not stationary."""
     p, d, q = order
     if len(values) - d <= p + q + 1:
         return None
     changes = np.diff(values, d)
     centre, scale = changes.mean(), max(changes.std(), np.spacing(np.abs(values).max()))
-    estimate = _least_squares((changes - centre) / scale, p, q)
+    estimate = _least_squares((changes - centre) / scale, p, q, max_steps)
+    if estimate is None:
+        return None
     level, ar, ma = centre + scale * estimate[0], estimate[1 : p + 1], estimate[p + 1 :]
     if _persistence(-ar) > _MAX_PERSISTENCE:
         return None
@@ -92,8 +94,8 @@ def _fit_order(values: np.ndarray, order: tuple[int, int, int], horizon: int) ->
     }
 
 
-def _least_squares(values: np.ndarray, p: int, q: int) -> np.ndarray:
-    """Level, AR and MA terms by damped Gauss-Newton steps that stay stationary and invertible."""
+def _least_squares(values: np.ndarray, p: int, q: int, max_steps: int) -> np.ndarray | None:
+    """Level, AR and MA terms by damped Gauss-Newton steps that stay stationary and invertible, if they converge."""
 
     def evaluate(point: np.ndarray) -> tuple[float, np.ndarray | None, np.ndarray | None]:
         ar, ma = point[1 : p + 1], point[p + 1 :]
@@ -104,16 +106,16 @@ def _least_squares(values: np.ndarray, p: int, q: int) -> np.ndarray:
 
     point, damping = np.zeros(1 + p + q), 1e-2
     loss, slope, curvature = evaluate(point)
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         step = -np.linalg.solve(curvature + damping * np.eye(len(point)), slope)
         if -slope @ step <= _TOLERANCE * loss:
-            break
+            return point
         trial = evaluate(point + step)
         if trial[0] < loss:
             point, (loss, slope, curvature), damping = point + step, trial, max(damping / 4, 1e-9)
         else:
             damping *= 8
-    return point
+    return None
 
 
 def _errors(deviations: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

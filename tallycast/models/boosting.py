@@ -1,10 +1,10 @@
 """Gradient-boosted trees (Friedman 2001) on the latest days of each series, one model per series.
 
-Every tree sees one randomly drawn lag, which is what sampling 30% of five columns leaves. A tree is
-then a step function of that lag and is found from running sums, for a block of series at once.
+Every tree sees a randomly drawn share of the lags. Where that is a single lag, as 30% of five is, a tree is a step
+function and is found from running sums for a block of series at once. Trees on more lags are grown level by level.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from tallycast.models.base import model_udf
 
 ENSEMBLE_TYPE = (
-    "struct<base: double, trees: array<struct<lag: int, thresholds: array<double>, leaves: array<double>>>>"
+    "struct<base: double, trees: array<struct<lags: array<int>, thresholds: array<double>, leaves: array<double>>>>"
 )
 _FIT_FIELDS = {
     "forecasts": "array<double>",
@@ -27,18 +27,44 @@ _FIT_FIELDS = {
 
 # Days fitted together: enough to spread NumPy's cost per call, few enough to stay in the CPU cache.
 _BLOCK_DAYS = 50_000
+# Gains this close are equal but for rounding. The earlier lag and the lower cut then win.
+_TIE = 1e-9
+
+
+# A leaf and a lag, with the leaf's sorted values of that lag and each value's number of rows and sum of residuals.
+Candidate = tuple[int, int, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Tree:
-    """A step function of one lag, counted from the oldest. A value on a threshold goes right."""
+    """A regression tree on lags, which are counted from the oldest. A value on a threshold goes right.
 
-    lag: int
+    It lists a lag and a threshold for every node, level by level. A step function names its lag just once, and has
+    its thresholds in rising order.
+    """
+
+    lags: np.ndarray
     thresholds: np.ndarray
     leaves: np.ndarray
 
+    @classmethod
+    def unsplit(cls) -> "Tree":
+        return cls(np.empty(0, np.int32), np.empty(0), np.zeros(1))
+
+    @classmethod
+    def steps(cls, lag: int, thresholds: np.ndarray, leaves: np.ndarray) -> "Tree":
+        return cls(np.array([lag], np.int32), thresholds, leaves)
+
+    def leaf_of(self, lags: np.ndarray) -> np.ndarray:
+        if len(self.lags) == 1:
+            return np.searchsorted(self.thresholds, lags[..., self.lags[0]], side="right")
+        node = np.zeros((*lags.shape[:-1], 1), int)
+        for _ in range(len(self.lags).bit_length()):
+            node = 2 * node + 1 + (np.take_along_axis(lags, self.lags[node], -1) >= self.thresholds[node])
+        return node[..., 0] - len(self.lags)
+
     def predict(self, lags: np.ndarray) -> np.ndarray:
-        return self.leaves[np.searchsorted(self.thresholds, lags[..., self.lag], side="right")]
+        return self.leaves[self.leaf_of(lags)]
 
 
 @dataclass(frozen=True)
@@ -63,8 +89,9 @@ class Ensemble:
 class BoostedTrees:
     """Predicts a day from the ``n_steps`` days before it, under squared error.
 
-    With ``refit`` the trees are grown again after every predicted day. The fit reports the first
-    model (``ensemble``, ``train_rmse``) and the last model's ``train_mae``.
+    Each tree may split on ``column_share`` of those days, rounded down but at least one. With ``refit`` the trees
+    are grown again after every predicted day. The fit reports the first model (``ensemble``, ``train_rmse``) and
+    the last model's ``train_mae``.
     """
 
     n_steps: int = 5
@@ -72,6 +99,7 @@ class BoostedTrees:
     max_depth: int = 3
     learning_rate: float = 0.5
     min_leaf_rows: int = 200
+    column_share: float = 0.3
     seed: int = 42
     refit: bool = True
     name: str = "boosted"
@@ -106,14 +134,40 @@ class BoostedTrees:
 
         return boosted_totals(history, later_days)
 
+    @property
+    def lags_per_tree(self) -> int:
+        return min(self.n_steps, max(1, int(round(self.column_share * self.n_steps, 9))))
+
     def drawn_lags(self) -> np.ndarray:
-        """The lag that each tree may split on."""
-        return np.random.default_rng(self.seed).integers(self.n_steps, size=self.n_trees)
+        """For each tree, the different lags that it may split on."""
+        draw = np.random.default_rng(self.seed)
+        first = draw.integers(self.n_steps, size=(self.n_trees, 1))
+        distances = 1 + draw.random((self.n_trees, self.n_steps - 1)).argsort()[:, : self.lags_per_tree - 1]
+        return np.sort(np.hstack([first, (first + distances) % self.n_steps]))
+
+    def deepen(self, tree: Tree, candidates: Iterable[Candidate]) -> Tree:
+        """Add a level to a tree, with the best cut for each leaf. A leaf without one sends all its rows left."""
+        width = len(tree.leaves)
+        lags, thresholds, gains = np.zeros(width, np.int32), np.full(width, np.inf), np.zeros(width)
+        leaves = tree.leaves.repeat(2).reshape(width, 2)
+        for leaf, lag, values, counts, sums in candidates:
+            left, left_sum = counts.cumsum(), sums.cumsum()
+            right, right_sum = left[-1] - left, left_sum[-1] - left_sum
+            cuts = np.flatnonzero((np.minimum(left, right)[:-1] >= self.min_leaf_rows) & (np.diff(values) > 0))
+            sizes = np.array([left[cuts], right[cuts]])
+            means = np.array([left_sum[cuts], right_sum[cuts]]) / sizes
+            gain = sizes[0] * (means[0] - means[1]) ** 2 * sizes[1]
+            nearly_best = gain.max(initial=0) * (1 - _TIE)
+            if nearly_best > gains[leaf]:
+                best = (gain > nearly_best).argmax()
+                lags[leaf], thresholds[leaf] = lag, values[cuts[best] : cuts[best] + 2].mean()
+                gains[leaf], leaves[leaf] = gain[best], self.learning_rate * means[:, best]
+        return Tree(np.append(tree.lags, lags), np.append(tree.thresholds, thresholds), leaves.ravel())
 
     def grow(
         self, sums: np.ndarray, counts: np.ndarray, can_cut: np.ndarray, low: np.ndarray, high: np.ndarray
     ) -> np.ndarray:
-        """Grow one tree on each span of positions from ``low`` up to ``high``, sorted by lag value.
+        """Grow one step function on each span of positions from ``low`` up to ``high``, sorted by lag value.
 
         ``sums`` and ``counts`` are running totals of the residuals and rows before each position, and
         ``can_cut`` allows a split just before it. Gives the trees' value at every position but the last.
@@ -169,6 +223,28 @@ class BoostedTrees:
 
     def _boost(self, series: Sequence[np.ndarray]) -> list[tuple[Ensemble, np.ndarray]]:
         """Each series' ensemble and training errors. Neither depends on the other series in the block."""
+        return self._boost_steps(series) if self.lags_per_tree == 1 else list(map(self._boost_trees, series))
+
+    def _boost_trees(self, values: np.ndarray) -> tuple[Ensemble, np.ndarray]:
+        lags, labels = np.lib.stride_tricks.sliding_window_view(values[:-1], self.n_steps), values[self.n_steps :]
+        orders, residuals, trees = np.argsort(lags.T, kind="stable"), labels - labels.mean(), []
+
+        def candidates(tree: Tree, drawn: np.ndarray) -> Iterator[Candidate]:
+            leaves = tree.leaf_of(lags)
+            for leaf in np.flatnonzero(np.bincount(leaves) >= 2 * self.min_leaf_rows):
+                for lag in drawn:
+                    rows = orders[lag][leaves[orders[lag]] == leaf]
+                    yield leaf, lag, lags[rows, lag], np.ones(len(rows)), residuals[rows]
+
+        for drawn in self.drawn_lags():
+            tree = Tree.unsplit()
+            for _ in range(self.max_depth):
+                tree = self.deepen(tree, candidates(tree, drawn))
+            residuals -= tree.predict(lags)
+            trees.append(tree)
+        return Ensemble(labels.mean(), trees), residuals
+
+    def _boost_steps(self, series: Sequence[np.ndarray]) -> list[tuple[Ensemble, np.ndarray]]:
         ends = np.array([len(values) - self.n_steps for values in series])
         width = ends.max() + 1
         bases = [values[self.n_steps :].mean() for values in series]
@@ -185,7 +261,7 @@ class BoostedTrees:
         starts, counts = width * np.arange(len(series)), np.arange(float(residuals.size))
         order += starts[:, None]
         effects, sums = np.zeros_like(lags), np.zeros_like(residuals)
-        for lag in self.drawn_lags():
+        for (lag,) in self.drawn_lags().tolist():
             ordered = residuals.take(order[lag])
             ordered[:, :-1].cumsum(axis=1, out=sums[:, 1:])
             update = self.grow(sums.ravel(), counts, can_cut[lag].ravel(), starts, starts + ends)
@@ -204,5 +280,5 @@ def _merged_trees(sorted_lags: np.ndarray, effects: np.ndarray) -> list[Tree]:
     trees = []
     for lag, (values, effect) in enumerate(zip(sorted_lags, effects)):
         steps = np.flatnonzero(effect[1:] != effect[:-1])
-        trees.append(Tree(lag, (values[steps] + values[steps + 1]) / 2, np.append(effect[steps], effect[-1])))
+        trees.append(Tree.steps(lag, (values[steps] + values[steps + 1]) / 2, np.append(effect[steps], effect[-1])))
     return trees

@@ -1,13 +1,13 @@
-"""One boosted-tree model for all series together, trained in a single pass over the data.
+"""One boosted-tree model for all series together, grown from histograms that Spark builds over all rows.
 
 Under squared error, trees that each split on one lag need only two things from the training rows: the
-label sums per lag bin, and how often the bins of two lags occur together. Spark aggregates that
-histogram once and every tree is grown from it, where a general booster scans the rows for each level
-of each tree. The number of bins bounds the histogram, whatever the number of rows.
+label sums per lag bin, and how often the bins of two lags occur together. So one pass serves all trees.
+Trees on several lags need a pass for each level of each tree, over the rows' different combinations of
+bins. Either way the number of bins bounds the histogram, whatever the number of rows.
 """
 
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import combinations_with_replacement
 from typing import Self
 
@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.models.base import model_udf
-from tallycast.models.boosting import ENSEMBLE_TYPE, BoostedTrees, Ensemble, Tree
+from tallycast.models.boosting import ENSEMBLE_TYPE, BoostedTrees, Candidate, Ensemble, Tree
+from tallycast.placement import materialize, scratch_scope
 
 # Bins widen geometrically, by 9% each. That resolves heavy tails, needs no quantile pass, and covers
 # daily sums of up to a trillion, of either sign, with 640 bins.
 _BINS_PER_DOUBLING = 8
 _BLOCK_DAYS = 250_000
+_TREES_PER_CHECKPOINT = 5
 
 _CELL = ["lag", "bin", "other_lag", "other_bin"]
 _CELL_SCHEMA = "lag int, bin int, other_lag int, other_bin int, n_rows bigint, labels double, squares double"
@@ -86,15 +88,72 @@ class PooledModel:
 
     @classmethod
     def from_row(cls, row: Row) -> Self:
-        trees = [Tree(tree.lag, np.array(tree.thresholds), np.array(tree.leaves)) for tree in row.ensemble.trees]
+        trees = [Tree(np.array(lags, np.int32), *map(np.array, rest)) for lags, *rest in row.ensemble.trees]
         return cls(row.n_steps, Ensemble(row.ensemble.base, trees), row.training_rows, row.label_sd, row.train_rmse)
 
 
 def train_pooled(histories: DataFrame, booster: BoostedTrees = BoostedTrees()) -> PooledModel:
     """Train on the lag rows of every ``history``. Without any, the model has no trees."""
+    with scratch_scope(histories.sparkSession):
+        model = (_train_steps if booster.lags_per_tree == 1 else _train_level_by_level)(histories, booster)
+    return model or PooledModel(booster.n_steps, Ensemble(0.0, []), 0, 0.0, 0.0)
+
+
+def _train_level_by_level(histories: DataFrame, booster: BoostedTrees) -> PooledModel | None:
+    rows = materialize(_binned_rows(histories, booster.n_steps))
+    n_rows, labels, squares = rows.agg(F.sum("n_rows"), F.sum("labels"), F.sum("squares")).first()
+    if not n_rows:
+        return None
+    base, trees = labels / n_rows, []
+    rows = rows.withColumn("predicted", F.lit(base))
+    for drawn in booster.drawn_lags().tolist():
+        tree = Tree.unsplit()
+        for _ in range(booster.max_depth):
+            tree = booster.deepen(tree, _candidates(rows, tree, drawn))
+        rows = rows.withColumn("predicted", F.col("predicted") + F.lit(tree.leaves)[_leaf_of_bins(tree)])
+        trees.append(replace(tree, thresholds=_bin_start(np.ceil(tree.thresholds))))
+        if len(trees) % _TREES_PER_CHECKPOINT == 0:
+            rows = materialize(rows)
+    loss = rows.agg(F.expr("sum(squares - predicted * (2 * labels - n_rows * predicted))")).first()[0]
+    label_sd, rmse = np.sqrt(np.maximum([squares - base * labels, loss], 0) / n_rows).tolist()
+    return PooledModel(booster.n_steps, Ensemble(base, trees), n_rows, label_sd, rmse)
+
+
+def _binned_rows(histories: DataFrame, n_steps: int) -> DataFrame:
+    """The training rows, summed per combination of their lags' ``bins``."""
+
+    def binned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for days, windows in _lag_windows(batches, n_steps):
+            bins, positions = _bins_of(days)
+            yield pd.DataFrame({"bins": list(bins[positions][windows[:-1]].T), "label": days[windows[-1]]})
+
+    label = F.col("label")
+    rows = histories.select("history").mapInPandas(binned, "bins array<int>, label double").groupBy("bins")
+    return rows.agg(F.count("*").alias("n_rows"), F.sum(label).alias("labels"), F.sum(label * label).alias("squares"))
+
+
+def _leaf_of_bins(tree: Tree, node: int = 0) -> Column:
+    """The leaf of a row, in a tree whose thresholds are bin numbers."""
+    if node >= len(tree.lags):
+        return F.lit(node - len(tree.lags))
+    goes_right = F.col("bins")[int(tree.lags[node])] >= float(tree.thresholds[node])
+    return F.when(goes_right, _leaf_of_bins(tree, 2 * node + 2)).otherwise(_leaf_of_bins(tree, 2 * node + 1))
+
+
+def _candidates(rows: DataFrame, tree: Tree, drawn: list[int]) -> Iterator[Candidate]:
+    cells = (
+        rows.withColumns({"leaf": _leaf_of_bins(tree), "lag": F.explode(F.lit(drawn))})
+        .groupBy("leaf", "lag", F.expr("bins[lag] AS bin"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.expr("sum(labels - n_rows * predicted) AS residuals"))
+    )
+    for (leaf, lag), own in cells.toArrow().to_pandas().sort_values("bin").groupby(["leaf", "lag"]):
+        yield leaf, lag, *(own[name].to_numpy(float) for name in ("bin", "n_rows", "residuals"))
+
+
+def _train_steps(histories: DataFrame, booster: BoostedTrees) -> PooledModel | None:
     cells = _histogram(histories, booster.n_steps).toArrow().to_pandas()
     if cells.empty:
-        return PooledModel(booster.n_steps, Ensemble(0.0, []), 0, 0.0, 0.0)
+        return None
 
     # together[a, i, b, j] counts the rows whose lag a lies in bin i and whose lag b lies in bin j.
     bins = np.unique(cells["bin"])
@@ -111,13 +170,13 @@ def train_pooled(histories: DataFrame, booster: BoostedTrees = BoostedTrees()) -
     residuals -= base * counts
     loss = variation = cells["squares"].sum() - base**2 * n_rows
     trees = []
-    for drawn in booster.drawn_lags().tolist():
+    for (drawn,) in booster.drawn_lags().tolist():
         sums, rows = np.append(0, residuals[drawn].cumsum()), np.append(0, counts[drawn].cumsum())
         update = booster.grow(sums, rows, np.ones(len(rows), bool), np.array([0]), np.array([len(bins)]))
         loss -= update @ (2 * residuals[drawn] - update * counts[drawn])
         residuals -= together[:, :, drawn] @ update
         steps = np.flatnonzero(update[1:] != update[:-1])
-        trees.append(Tree(drawn, _bin_start(bins[steps + 1]), np.append(update[steps], update[-1])))
+        trees.append(Tree.steps(drawn, _bin_start(bins[steps + 1]), np.append(update[steps], update[-1])))
     label_sd, rmse = np.sqrt(np.maximum([variation, loss], 0) / n_rows).tolist()
     return PooledModel(booster.n_steps, Ensemble(float(base), trees), int(n_rows), label_sd, rmse)
 
@@ -130,9 +189,8 @@ def _histogram(histories: DataFrame, n_steps: int) -> DataFrame:
 
     def count_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for days, windows in _lag_windows(batches, n_steps):
-            reach = int(np.log2(1 + np.abs(days).max()) * _BINS_PER_DOUBLING) + 1
-            bins = np.arange(-reach, reach + 1)
-            positions = (np.searchsorted(_bin_start(bins), days, side="right") - 1)[windows[:-1]]
+            bins, positions = _bins_of(days)
+            positions = positions[windows[:-1]]
             labels, parts = days[windows[-1]], []
             for lag, other_lag in combinations_with_replacement(range(n_steps), 2):
                 cell = positions[lag] * len(bins) + positions[other_lag]
@@ -153,6 +211,13 @@ def _histogram(histories: DataFrame, n_steps: int) -> DataFrame:
     )
 
 
+def _bins_of(days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Consecutive bins that cover some values, and each value's position among them."""
+    reach = int(np.log2(1 + np.abs(days).max()) * _BINS_PER_DOUBLING) + 1
+    bins = np.arange(-reach, reach + 1)
+    return bins, np.searchsorted(_bin_start(bins), days, side="right") - 1
+
+
 def _bin_start(bins: np.ndarray) -> np.ndarray:
     """The lowest value of each bin. Bin 0 is centred on zero."""
     return np.sign(bins - 0.5) * (np.exp2(np.abs(bins - 0.5) / _BINS_PER_DOUBLING) - 1)

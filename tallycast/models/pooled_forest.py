@@ -1,75 +1,89 @@
 """One random forest for all series together, trained by MLlib on the distributed feature table."""
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.models.forest import FOREST_SIZES
 from tallycast.operators.features import FEATURES
+from tallycast.operators.ordering import with_place
 from tallycast.operators.sampling import SEED, shuffled
-from tallycast.placement import materialize, spread
+from tallycast.placement import materialize
 
-# MLlib draws each row's weight on its own, so from fewer rows a tree might draw none at all.
-_MIN_BOOTSTRAP_ROWS = 30
+_ROWS_PER_TASK = 20_000
+_DEEPEST_POSSIBLE = 30
 
 
 def train_pooled_forest(
-    rows: DataFrame, key: str, sizes: Sequence[int] = FOREST_SIZES, folds: int = 5, max_depth: int = 5, seed: int = SEED
+    rows: DataFrame,
+    key: str,
+    sizes: Sequence[int] = FOREST_SIZES,
+    folds: int = 5,
+    max_depth: int = _DEEPEST_POSSIBLE,
+    min_leaf_rows: int = 5,
+    max_bins: int = 32,
+    seed: int = SEED,
 ) -> PipelineModel | None:
     """Scaling and a forest of the size with the best mean R-squared over the folds; ``None`` without rows.
 
-    The model writes ``y_pred``. With too few rows to cross-validate, the first size is taken.
+    The model writes ``y_pred`` and ``n_trees``. Trees grow until a split would leave fewer than ``min_leaf_rows``,
+    within the depth that MLlib can hold. Ties go to the first size.
     """
-    # A fixed row layout makes MLlib's random draws repeatable.
+    count, mean = rows.agg(F.count("*"), F.avg(F.col("target").cast("decimal(32,2)")).cast("double")).first()
+    if not count:
+        return None
+    # MLlib's random draws follow the layout of the rows, so that must depend on nothing but the rows.
     rows = materialize(
-        spread(rows, key, "date")
-        .sortWithinPartitions(key, "date")
-        .select(*FEATURES, "target", F.pmod(shuffled(key, "folds", seed), F.lit(folds)).alias("fold"))
+        with_place(rows, shuffled(key, "folds", seed), key, "date")
+        .repartition(math.ceil(count / _ROWS_PER_TASK), "place")
+        .sortWithinPartitions("place")
+        .select(*FEATURES, (F.col("target") - mean).alias("deviation"), (F.col("place") % folds).alias("fold"))
     )
-    fold_rows = dict(rows.groupBy("fold").count().collect())
-    if not fold_rows:
-        return None
 
     def fit(training: DataFrame, n_trees: int) -> PipelineModel:
+        # The forest learns deviations from the mean, so a tree whose bootstrap drew no row predicts the mean.
         forest = RandomForestRegressor(
-            labelCol="target",
-            predictionCol="y_pred",
+            labelCol="deviation",
+            predictionCol="predicted_deviation",
             featureSubsetStrategy="all",
             numTrees=n_trees,
             maxDepth=max_depth,
-            bootstrap=sum(fold_rows.values()) >= _MIN_BOOTSTRAP_ROWS,
+            minInstancesPerNode=min_leaf_rows,
+            maxBins=max_bins,
             seed=seed,
         )
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled")
         scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
-        return Pipeline(stages=[assembler, scaler, forest]).fit(training)
+        outputs = f"SELECT *, predicted_deviation + double('{mean}') AS y_pred, {n_trees} AS n_trees FROM __THIS__"
+        return Pipeline(stages=[assembler, scaler, forest, SQLTransformer(statement=outputs)]).fit(training)
 
     @inheritable_thread_target(rows.sparkSession)
     def score(fold: int) -> list[float]:
-        held_out = F.col("fold") == fold
-        return _r_squared_by_size(fit(rows.where(~held_out), max(sizes)), rows.where(held_out), sizes)
+        training, held_out = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        if training.isEmpty() or held_out.isEmpty():
+            return [0.0] * len(sizes)
+        return _r_squared_by_size(fit(training, max(sizes)), held_out, sizes)
 
-    if len(fold_rows) == 1:
-        return fit(rows, sizes[0])
     with ThreadPoolExecutor(folds) as pool:
-        scores = list(pool.map(score, sorted(fold_rows)))
+        scores = list(pool.map(score, range(folds)))
     return fit(rows, sizes[np.mean(scores, axis=0).argmax()])
 
 
 def _r_squared_by_size(model: PipelineModel, rows: DataFrame, sizes: Sequence[int]) -> list[float]:
     """Score the first trees of one forest as the smaller forests, where ``CrossValidator`` would fit each."""
-    *scaling, forest = model.stages
+    *scaling, forest, _ = model.stages
     rows = PipelineModel(scaling).transform(rows)
     columns = [f"tree_{number}" for number in range(max(sizes))]
     for tree, column in zip(forest.trees, columns):
         rows = tree.setPredictionCol(column).transform(rows)
-    errors = (F.expr(f"target - ({' + '.join(columns[:size])}) / {size}") for size in sizes)
-    scores = rows.agg(*(1 - F.try_divide(F.avg(error**2), F.var_pop("target")) for error in errors)).first()
+    errors = (F.expr(f"deviation - ({' + '.join(columns[:size])}) / {size}") for size in sizes)
+    scores = rows.agg(*(1 - F.try_divide(F.avg(error**2), F.var_pop("deviation")) for error in errors)).first()
     return [score or 0.0 for score in scores]

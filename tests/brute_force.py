@@ -27,24 +27,29 @@ def split_losses(x, y, loss, min_leaf_rows=1):
 
 
 def _tree(x, y, depth, min_leaf_rows):
-    losses = split_losses(x, y, squared_loss, min_leaf_rows) if depth else {}
+    losses = {
+        (column, threshold): loss
+        for column in range(x.shape[1] if depth else 0)
+        for threshold, loss in split_losses(x[:, column], y, squared_loss, min_leaf_rows).items()
+    }
     if not losses:
-        return lambda values: np.full(len(values), y.mean())
-    threshold = min(losses, key=losses.get)
-    left, right = (_tree(x[side], y[side], depth - 1, min_leaf_rows) for side in (x < threshold, x >= threshold))
-    return lambda values: np.where(values < threshold, left(values), right(values))
+        return lambda rows: np.full(len(rows), y.mean())
+    column, threshold = min(losses, key=lambda cut: round(losses[cut], 7))
+    sides = x[:, column] < threshold, x[:, column] >= threshold
+    left, right = (_tree(x[side], y[side], depth - 1, min_leaf_rows) for side in sides)
+    return lambda rows: np.where(rows[:, column] < threshold, left(rows), right(rows))
 
 
 def boost(lags, labels, booster):
     """A function that predicts rows of lags, and the training errors after each tree."""
     trees, errors = [], [labels - labels.mean()]
-    for lag in booster.drawn_lags():
-        tree = _tree(lags[:, lag], errors[-1], booster.max_depth, booster.min_leaf_rows)
-        trees.append((lag, tree))
-        errors.append(errors[-1] - booster.learning_rate * tree(lags[:, lag]))
+    for drawn in booster.drawn_lags():
+        tree = _tree(lags[:, drawn], errors[-1], booster.max_depth, booster.min_leaf_rows)
+        trees.append((drawn, tree))
+        errors.append(errors[-1] - booster.learning_rate * tree(lags[:, drawn]))
 
     def predict(rows):
-        return labels.mean() + booster.learning_rate * sum(tree(np.array(rows)[:, lag]) for lag, tree in trees)
+        return labels.mean() + booster.learning_rate * sum(tree(np.array(rows)[:, drawn]) for drawn, tree in trees)
 
     return predict, errors[1:]
 

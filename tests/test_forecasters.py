@@ -62,6 +62,22 @@ def test_boosted_trees_can_be_fitted_just_once(spark):
     assert fits(spark, booster, a=values)["a"].forecasts == approx(brute_force.roll_forward(predict, values, 30, 7))
 
 
+@pytest.mark.parametrize(("n_steps", "share", "per_tree"), [(5, 0.3, 1), (14, 0.3, 4), (28, 0.3, 8), (5, 1, 5), (2, 0, 1)])
+def test_each_tree_draws_its_share_of_the_lags(n_steps, share, per_tree):
+    drawn = BoostedTrees(n_steps=n_steps, column_share=share).drawn_lags()
+    assert {len(set(lags)) for lags in drawn} == {per_tree}
+    assert set(drawn.ravel()) == set(range(n_steps))
+
+
+def test_trees_on_several_lags_match_brute_force(spark):
+    values, booster = noisy_weeks(150, 4), replace(SMALL_BOOSTER, n_steps=14, refit=False)
+    predict, errors = brute_force.boost(*brute_force.lag_rows(values, 14), booster)
+    fit = fits(spark, booster, a=values)["a"]
+    assert max(len(set(tree.lags)) for tree in fit.ensemble.trees) >= 3
+    assert fit.train_rmse == approx(root_mean_square(errors[-1]))
+    assert fit.forecasts[0] == approx(brute_force.roll_forward(predict, values, 1, 14)[0])
+
+
 def test_a_boosted_fit_does_not_depend_on_its_neighbours(spark):
     values = noisy_weeks(200, 5)
     together = fits(spark, SMALL_BOOSTER, b=noisy_weeks(30, 6) * 1e9, a=values, c=noisy_weeks(333, 7))
@@ -109,6 +125,12 @@ def test_arima_reports_and_continues_the_model_it_fitted(spark):
         assert fit.residual_mse < fit.series_variance == approx(series[name].var())
 
 
+def test_an_arima_fit_that_does_not_converge_falls_back(spark):
+    values = simulate_arma(20, 0.5, [0.3], 400, 2)
+    fit = fits(spark, Arima(max_steps=2), a=values)["a"]
+    assert (fit.arima_order, fit.forecasts) == ("constant", approx([values.mean()] * 30))
+
+
 def test_arima_gives_every_odd_series_a_finite_forecast(spark):
     rng = np.random.default_rng(4)
     odd = {f"sparse{days}": rng.choice([0, 0, 0, 0, 1, -3, 1e12], days) for days in range(1, 60)}
@@ -135,14 +157,15 @@ def test_a_failing_custom_forecaster_is_reported(spark, function, error):
     assert error in fit.error
 
 
-def test_pooled_boosting_matches_brute_force(spark, workspace):
+@pytest.mark.parametrize("booster", [SMALL_BOOSTER, replace(SMALL_BOOSTER, n_trees=6, column_share=0.6)])
+def test_pooled_boosting_matches_brute_force(spark, workspace, booster):
     # Whole numbers this small each have a bin of their own, so binning loses nothing.
     series = {f"s{seed}": np.round(noisy_weeks(40 + seed, seed) / 9) - 2 for seed in range(6)}
     lags, labels = map(np.concatenate, zip(*map(brute_force.lag_rows, series.values())))
-    predict, errors = brute_force.boost(lags, labels, SMALL_BOOSTER)
+    predict, errors = brute_force.boost(lags, labels, booster)
     rows = histories(spark, **series, too_short=[1] * 5).repartition(3)
 
-    fitted = publish_pooled_booster(workspace, rows, "weeks", SMALL_BOOSTER).collect()
+    fitted = publish_pooled_booster(workspace, rows, "weeks", booster).collect()
 
     model = load_pooled_booster(workspace, "weeks")
     assert model.ensemble.predict(lags) == approx(predict(lags))

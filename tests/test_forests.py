@@ -196,3 +196,13 @@ def test_pooled_forest_learns_without_seeing_held_out_rows(spark, workspace):
 def test_pooled_forest_copes_with_hardly_any_rows(spark, workspace, count, expected):
     rows = feature_rows(spark, a=(learnable(count, 4)[0], [7] * count))
     assert [row.y_pred for row in evaluate_pooled_forest(workspace, rows, "series").collect()] == expected
+
+
+def test_pooled_forest_grows_deep_and_does_not_depend_on_the_cluster(spark, settings):
+    rows, predictions = feature_rows(spark, a=learnable(500, 5)), []
+    for partitions in (2, 13):
+        settings("spark.sql.shuffle.partitions", str(partitions))
+        model = train_pooled_forest(rows.repartition(partitions), "series", sizes=[2, 3], folds=2)
+        predictions.append(model.transform(rows).orderBy("date").select("y_pred").collect())
+    assert predictions[0] == predictions[1]
+    assert max(tree.depth for tree in model.stages[2].trees) > 5
