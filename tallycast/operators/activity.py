@@ -14,23 +14,37 @@ TOP_COUNTRIES = 10
 COUNTS = ("purchases", "unique_invoices", "unique_streams", "total_views")
 
 
-def daily_activity(lines: DataFrame, key: str = "country", *, count_streams: bool = True) -> DataFrame:
-    """One row per key and date with a line. An invoice and its credit note count as one invoice.
+def daily_activity(
+    lines: DataFrame, key: str = "country", *, worldwide: bool = False, count_streams: bool = True
+) -> DataFrame:
+    """One row per key and date with a line, from a single scan. An invoice and its credit note count as one invoice.
 
-    Distinct counts do not add up, so for a worldwide series pass the lines through ``also_worldwide``.
-    ``unique_streams`` costs more than all else together; leave it out where it is not needed.
+    With ``worldwide``, the series ``all`` covers every line, also those without a key. ``unique_streams`` costs
+    more than all else together; leave it out where it is not needed.
     """
-    days = present(lines, key, "date").groupBy(key, "date")
-    activity = days.agg(
-        F.count("*").alias("purchases"),
-        F.count_distinct(invoice_number(F.col("invoice"))).alias("unique_invoices"),
-        total("times_viewed").alias("total_views"),
-        total("price").alias("revenue"),
+    lines = present(lines, "date") if worldwide else present(lines, key, "date")
+    # A line is counted under its invoice, where it leaves its amounts, and once more under its stream.
+    lines = lines.withColumn("is_invoice", F.explode(F.lit([True, False])) if count_streams else F.lit(True))
+    is_invoice = F.col("is_invoice")
+    amounts = {"purchases": F.lit(1), "total_views": F.col("times_viewed"), "revenue": F.col("price")}
+    sums = [total(name).alias(name) for name in amounts]
+    identifier = F.when(is_invoice, invoice_number(F.col("invoice"))).otherwise(F.col("stream_id"))
+    ids = (
+        lines.groupBy(key, "date", "is_invoice", identifier.alias("id"))
+        .agg(*(F.sum(F.when(is_invoice, amount)).alias(name) for name, amount in amounts.items()))
+        .withColumn("different", F.col("id").isNotNull().cast("bigint"))
     )
-    if not count_streams:
-        return activity
-    # A second distinct count in the same aggregation would make Spark triple every line.
-    return activity.join(days.agg(F.count_distinct("stream_id").alias("unique_streams")), [key, "date"])
+    if worldwide:
+        # Distinct counts do not add up, so the ids travel on, but only for ``all``. A key's own rows just count them.
+        is_all = F.col(key) == WORLDWIDE
+        ids = (
+            also_worldwide(ids, key)
+            .groupBy(key, "date", "is_invoice", F.when(is_all, F.col("id")))
+            .agg(*sums, F.when(is_all, F.max("different")).otherwise(F.sum("different")).alias("different"))
+        )
+    kinds = {"unique_invoices": is_invoice, **({"unique_streams": ~is_invoice} if count_streams else {})}
+    counts = (total(F.when(is_kind, F.col("different"))).alias(name) for name, is_kind in kinds.items())
+    return ids.groupBy(key, "date").agg(*sums, *counts)
 
 
 def whole_months(activity: DataFrame, key: str, *, drop_last_month: bool = True) -> DataFrame:
@@ -59,8 +73,9 @@ def top_series(lines: DataFrame, count: int = TOP_COUNTRIES, *, count_streams: b
     for place, country in enumerate(top_countries(lines, count), start=1):
         if places.setdefault(series_name(country), place) == place:
             name = F.when(F.col("country") == country, series_name(country)).otherwise(name)
-    named = also_worldwide(lines.withColumn("series", name.cast("string")), "series")
+    named = lines.withColumn("series", name.cast("string"))
+    activity = daily_activity(named, "series", worldwide=True, count_streams=count_streams)
     place_of = F.create_map(*(F.lit(value) for entry in places.items() for value in entry))
-    return whole_months(daily_activity(named, "series", count_streams=count_streams), "series").withColumns(
+    return whole_months(activity, "series").withColumns(
         {"place": place_of[F.col("series")], "year_month": year_month(F.col("date"))}
     )

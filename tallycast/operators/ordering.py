@@ -33,12 +33,14 @@ def with_place(rows: DataFrame, *order: Column | str) -> DataFrame:
     return ranges.withColumn("place", F.expr(f"_id + array({by_range})[_range]")).drop("_range", "_id")
 
 
-def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def distribution(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """Per group and different ``value``: its ``n_rows``, the rows ``at_or_below`` it, and the ``group_size``.
 
     Equal values are counted before anything is sorted, so values that repeat, like prices, cost little.
+    A row stands for one, or for as many as its ``weight`` column says.
     """
-    ranges = _sorted_ranges(rows.groupBy(*keys, value).agg(F.count("*").alias("n_rows")), [*keys, value])
+    n_rows = F.sum(weight) if weight else F.count("*")
+    ranges = _sorted_ranges(rows.groupBy(*keys, value).agg(n_rows.alias("n_rows")), [*keys, value])
     summary = ranges.groupBy(*keys, "_range").agg(F.sum("n_rows").alias("n_rows"))
     carried = summary.select(
         *keys,

@@ -1,14 +1,16 @@
-"""How prices are distributed, and how revenue relates to views."""
+"""How prices and views are distributed, how that drifts, and how revenue relates to views."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.functions.dates import year_month
 from tallycast.functions.numbers import varies
 from tallycast.operators.lines import present
 from tallycast.operators.ordering import distribution, quantile
 from tallycast.operators.series import also_worldwide
+from tallycast.placement import materialize
 
 PER_MILLES = (1, 10, 250, 500, 750, 990, 999)
 
@@ -19,16 +21,56 @@ def price_quantiles(lines: DataFrame, per_milles: Sequence[int] = PER_MILLES) ->
     Those counts merge in parallel. A quantile sketch that is fine enough for the tails is large, and one
     task would have to merge a country's sketches from all others.
     """
-    prices = also_worldwide(present(lines, "country", "price").select("country", "price"))
+    prices = also_worldwide(present(lines, "country", "price").groupBy("country", "price").count())
     marks = (F.struct(F.lit(mark).alias("per_mille"), quantile("price", mark).alias("price")) for mark in per_milles)
     return (
-        distribution(prices, ["country"], "price")
+        distribution(prices, ["country"], "price", "count")
         .groupBy("country")
         .agg(F.sum("n_rows").alias("line_count"), F.array(*marks).alias("marks"))
         .select("country", "line_count", F.inline("marks"))
     )
 
 
+def _value_counts(lines: DataFrame, measures: Sequence[str], *keys: str) -> DataFrame:
+    """How often each ``value`` of each ``measure`` occurs among the dated lines, per country and worldwide."""
+    exact = present(lines, "country", "date").withColumns({name: F.col(name).cast("decimal(22,2)") for name in measures})
+    values = present(exact.unpivot(["country", *keys], list(measures), "measure", "value"), "value")
+    return materialize(also_worldwide(values.groupBy(*values.columns).count()))
+
+
+def input_drift(history: DataFrame, new: DataFrame, measures: Sequence[str] = ("price", "times_viewed")) -> DataFrame:
+    """Per country, measure and month of ``exported_at``: how far the ``new`` lines' values are from the history's.
+
+    Gives both samples' counts and means, and their exact Kolmogorov-Smirnov ``distance``, which is null without
+    history. The largest gap between the two distributions lies at or just below a new value, so only those are
+    looked up in the history, and no group is ever sorted in one task.
+    """
+    group, month = ["country", "measure"], ["country", "measure", "year_month"]
+    old = _value_counts(history, measures)
+    fresh = _value_counts(new.withColumn("year_month", year_month(F.col("exported_at"))), measures, "year_month")
+
+    def shares(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        through, size = F.col("at_or_below"), F.col("group_size")
+        steps = {f"{name}_at": F.try_divide(through, size), f"{name}_below": F.try_divide(through - F.col("n_rows"), size)}
+        return distribution(counts, keys, "value", "count").withColumns(steps).select(*keys, "value", *steps)
+
+    def summary(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        mean = F.sum(F.col("value") * F.col("count")).cast("double") / F.sum("count")
+        return counts.groupBy(*keys).agg(F.sum("count").alias(f"{name}_count"), mean.alias(f"{name}_mean"))
+
+    looked_up = old.unionByName(fresh.drop("year_month").withColumn("count", F.lit(0)))
+    gap = F.greatest(*(F.abs(F.col(f"new_{side}") - F.col(f"history_{side}")) for side in ("at", "below")))
+    return (
+        shares(fresh, month, "new")
+        .join(shares(looked_up, group, "history"), [*group, "value"])
+        .groupBy(*month)
+        .agg(F.max(gap).alias("distance"))
+        .join(summary(fresh, month, "new"), month)
+        .join(summary(old, group, "history"), group, "left")
+        .fillna({"history_count": 0})
+    )
+
+
 def two_sample_ttest(rows: DataFrame, first: str, second: str) -> DataFrame:
     """Student's test, with pooled variance, of whether two columns without nulls have the same mean.
 

@@ -1,6 +1,6 @@
 """The results of ``monitoring`` in DuckDB SQL."""
 
-from tallycast.plans.inputs_sql import ALL_SALES_SERIES
+from tallycast.plans.inputs_sql import ALL_SALES_SERIES, BATCHES, LINES
 
 _FIELDS = r"""
 written AS (
@@ -85,3 +85,31 @@ SELECT kind, strftime(logged_at, '%Y-%m') AS year_month, coalesce(model_version,
        quantile_disc(runtime, 0.95) AS p95_runtime, max(runtime) AS max_runtime
 FROM runs WHERE logged_at IS NOT NULL AND runtime IS NOT NULL GROUP BY 1, 2, 3
 """
+
+PRODUCTION_INPUT_DRIFT = f"""
+WITH {LINES}, {BATCHES},
+sales AS (SELECT * FROM lines UNION ALL BY NAME SELECT *, strftime(exported_at, '%Y-%m') AS delivered FROM batches),
+kept AS (SELECT * FROM sales WHERE country IS NOT NULL AND date IS NOT NULL),
+labelled AS (SELECT * FROM kept WHERE country <> 'all' UNION ALL SELECT * REPLACE ('all' AS country) FROM kept),
+counts AS (
+    SELECT *, count(*) AS n FROM (
+        SELECT country, delivered, 'price' AS measure, price::DECIMAL(22, 2) AS value FROM labelled
+        UNION ALL SELECT country, delivered, 'times_viewed', times_viewed FROM labelled
+    ) WHERE value IS NOT NULL GROUP BY ALL
+),
+months AS (SELECT DISTINCT country, measure, delivered AS year_month FROM counts WHERE delivered IS NOT NULL),
+paired AS (
+    SELECT country, measure, year_month, value,
+           sum(if(delivered IS NULL, n, 0)) AS old, sum(if(delivered IS NULL, 0, n)) AS new
+    FROM months JOIN counts USING (country, measure) WHERE coalesce(delivered, year_month) = year_month GROUP BY ALL
+),
+gaps AS (
+    SELECT *, abs(sum(old) OVER rising / nullif(sum(old) OVER whole, 0) - sum(new) OVER rising / sum(new) OVER whole) gap
+    FROM paired
+    WINDOW whole AS (PARTITION BY country, measure, year_month), rising AS (whole ORDER BY value)
+)
+SELECT country, measure, year_month, sum(old)::BIGINT AS history_count, sum(new)::BIGINT AS new_count,
+       sum(old::DECIMAL(16) * value) / nullif(sum(old), 0) AS history_mean,
+       sum(new::DECIMAL(16) * value) / sum(new) AS new_mean, max(gap) AS distance
+FROM gaps GROUP BY ALL
+"""

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycast.jobs.exploration import monthly_ttest
 from tallycast.operators import reports, sketches
 from tallycast.operators.activity import COUNTS, daily_activity
-from tallycast.operators.series import also_worldwide
 from tallycast.operators.statistics import linear_relation, price_quantiles
 from tallycast.plans.inputs import country_series, history_lines, result
 from tallycast.workspace import Workspace
@@ -78,7 +77,7 @@ def views_revenue_relation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_activity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, different invoices and streams, views and revenue per day, by country and worldwide."""
-    activity = daily_activity(also_worldwide(history_lines(spark, data_dir)))
+    activity = daily_activity(history_lines(spark, data_dir), worldwide=True)
     return result(activity, "country", "date", *COUNTS, "revenue")
 
 

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tallycast.placement import broadcast_if_small, materialize, stage
+from tallycast.placement import broadcast_if_small, materialize, scratch_scope, spread, stage
 from tallycast.plans import backtests, features, forecasts, monitoring, preparation, reports, serving
 from tallycast.session import CHECKPOINT_SETTING, default_settings, shared_folder
 
@@ -44,6 +44,7 @@ def plans_of(spark, awkward_dir, monkeypatch, settings):
         serving.request_histories,
         monitoring.logged_forecast_drift,
         monitoring.runtime_by_model_version,
+        monitoring.production_input_drift,
     ],
 )
 def test_no_pairing_of_all_rows_no_single_task_and_no_python(plans_of, query):
@@ -56,6 +57,17 @@ def test_a_forecast_scans_the_lines_once_and_only_what_it_needs(plans_of):
     assert "PushedFilters: [IsNotNull(country)]" in scan
 
 
+@pytest.mark.parametrize("query", [reports.daily_activity_metrics, reports.approx_price_quantiles])
+def test_the_worldwide_series_is_added_after_one_scan_and_its_aggregation(plans_of, query):
+    plan = plans_of(query)
+    assert plan.count("FileScan") == 1
+    assert re.search(r"Generate explode\(CASE WHEN[^\n]*all.*HashAggregate.*FileScan", plan, re.DOTALL)
+
+
+def test_the_series_cache_counts_in_one_scan_after_the_ranking(plans_of):
+    assert len(re.findall("FileScan.*invoice_lines", plans_of(features.build_series_cache))) == 1
+
+
 def test_each_model_is_fitted_once_and_after_the_series_are_spread(plans_of):
     steps = re.findall("ArrowEvalPython|RoundRobinPartitioning", plans_of(backtests.compare_forecasters))
     assert steps == ["ArrowEvalPython", "RoundRobinPartitioning"]
@@ -83,6 +95,20 @@ def test_intermediate_rows_are_kept_in_the_shared_folder(spark, keep):
     assert set(folder.glob("*/*")) > before
 
 
+def test_a_scope_frees_only_what_was_stored_within_it(spark):
+    folder, outside = Path(shared_folder(spark)), stage(spark.range(5))
+    before = set(folder.glob("*/*"))
+    with scratch_scope(spark):
+        assert materialize(stage(outside)).count() == 5
+    assert set(folder.glob("*/*")) == before
+    assert outside.count() == 5
+
+
+def test_costly_work_is_spread_wider_than_the_cores_that_a_cluster_starts_with(spark, settings):
+    settings("spark.sql.shuffle.partitions", "500")
+    assert "RoundRobinPartitioning(500)" in plan_of(spread(spark.range(9)))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
