@@ -5,17 +5,21 @@ its whole row and is answered once. Requests for the same series and origin shar
 """
 
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tallycast.jobs import LoadLines
-from tallycast.jobs.ingest import ensure_daily_store, load_invoices
-from tallycast.models.base import Forecaster, forecast, sum_of_days
+from tallycast.jobs.ingest import ensure_daily_store, load_invoices, load_invoices_by_position
+from tallycast.models.base import HORIZON, Forecaster, forecast, sum_of_days
 from tallycast.models.boosting import BoostedTrees
+from tallycast.operators.backtest import backtest_histories, errors_by_model
+from tallycast.operators.lines import MODELLING_FIELDS, with_date
 from tallycast.operators.requests import (
     calls_to,
     is_ok,
@@ -30,7 +34,9 @@ from tallycast.sources.run_logs import Kind
 from tallycast.workspace import Workspace
 
 MODEL_VERSION = "1.1"
-ANSWER_FIELDS = ("request_id", "status", "series", "origin", "forecast_total", "forecast")
+ANSWER_FIELDS = ("request_id", "status", "series", "origin", "model", "forecast_total", "forecast")
+# What can be forecast, and what its total is called.
+MEASURES = {"price": "revenue", "times_viewed": "views"}
 
 _MODEL_KEY = ["series", "origin"]
 _OUTCOME = ("model", "forecast_total", "forecast", "metric", "metric_value")
@@ -41,43 +47,70 @@ def saved_form(fits: DataFrame) -> DataFrame:
     return fits.select(*_MODEL_KEY, *_OUTCOME, "fit.forecasts", F.to_json("fit").alias("parameters"))
 
 
+def _diagnostics_only(fits: DataFrame) -> DataFrame:
+    """Fits without their trees, coefficients and daily values, which an answer does not need."""
+    scalars = (field.name for field in fits.schema["fit"].dataType if isinstance(field.dataType, AtomicType))
+    return fits.withColumn("fit", F.struct(*(F.col("fit")[name].alias(name) for name in scalars)))
+
+
 @dataclass
 class ForecastService:
     """Serves one forecaster from a workspace. The daily store is built from ``load_lines`` if it is absent.
 
-    Runs with ``test`` go to the test logs. A logged runtime is how long the request's batch took.
+    A forecast is the total of ``measure`` over ``horizon`` days. Models and log entries carry both, so services
+    can share a workspace. Runs with ``test`` go to the test logs, and their models are never served. A logged
+    runtime is how long the request's batch took.
     """
 
     workspace: Workspace
     load_lines: LoadLines
     forecaster: Forecaster = BoostedTrees()
     version: str = MODEL_VERSION
+    measure: str = "price"
+    horizon: int = HORIZON
+
+    def __post_init__(self) -> None:
+        if self.measure not in MEASURES or self.horizon < 1:
+            raise ValueError(f"Cannot forecast {self.horizon} days of {self.measure}; measures are {list(MEASURES)}")
 
     @classmethod
-    def on_folder(cls, workspace: Workspace, invoice_folder: str, **settings) -> Self:
-        """A service that builds its store from a folder of raw invoice files."""
+    def on_folder(cls, workspace: Workspace, invoice_folder: str, *, by_position: bool = False, **settings) -> Self:
+        """A service that builds its store from raw invoice files, with columns matched by name or by position."""
+        if by_position:
+            return cls(workspace, lambda: with_date(load_invoices_by_position(workspace, invoice_folder)), **settings)
         return cls(workspace, lambda: load_invoices(workspace, invoice_folder), **settings)
 
     @cached_property
     def series(self) -> DailySeries:
         """The daily store as it was at first use."""
-        return DailySeries.of(ensure_daily_store(self.workspace, self.load_lines).select("date", "country", "price"))
+        return DailySeries.of(ensure_daily_store(self.workspace, self.load_lines).select(*MODELLING_FIELDS))
 
     def forecast_all(self, *, test: bool = False) -> DataFrame:
         """Fit, save and log a forecast for every series from the store's last day."""
         started = time.monotonic()
-        fits = self._fit(self.series.histories())
-        self._save(fits)
+        fits = self._fit(self.series.histories(history=self.measure))
+        self._save(fits, test)
         self.log("predict", fits, started, test=test)
         return fits
 
+    def serve(
+        self, requests: DataFrame, kinds: Sequence[Kind] = ("train", "predict"), *, test: bool = False
+    ) -> DataFrame:
+        """Carry out the requests to some endpoints: fit and save their models, and log each valid one by its kind."""
+        started = time.monotonic()
+        answers, fits = self._answer(requests.where(F.col("endpoint").isin(*kinds)).dropDuplicates(["request_id"]))
+        self._save(fits, test)
+        for kind in kinds:
+            self.log(kind, answers.where(is_ok() & (F.col("endpoint") == kind)), started, test=test)
+        return answers
+
     def train(self, requests: DataFrame, *, test: bool = False) -> DataFrame:
-        """Carry out the ``train`` requests: each with its ``status`` and, if valid, its saved ``fit``."""
-        return self._serve("train", requests, test)
+        """Carry out the ``train`` requests: each with its ``status`` and, if valid, the diagnostics of its ``fit``."""
+        return self.serve(requests, ["train"], test=test)
 
     def predict(self, requests: DataFrame, *, test: bool = False) -> DataFrame:
         """Answer the ``predict`` requests from freshly fitted models, which are saved as well."""
-        return self._serve("predict", requests, test)
+        return self.serve(requests, ["predict"], test=test)
 
     def predict_from_saved(self, requests: DataFrame, *, test: bool = False) -> DataFrame:
         """Answer the ``predict`` requests from the model store, fitting nothing; ``no_model`` where it has none."""
@@ -97,14 +130,19 @@ class ForecastService:
             .transform(require, "train_request_id", otherwise="no_model")
         )
 
-    def answer(self, requests: DataFrame, *, save: bool = False) -> DataFrame:
-        """Validate and answer requests without retries among them; ``failed`` where the forecaster gave up."""
-        validated = materialize(self._validate(requests))
-        fits = self._fit(self.series.histories_until(requested_origins(validated)))
-        if save:
-            self._save(fits)
-        answers = validated.join(broadcast_if_small(fits.drop("history_days")), _MODEL_KEY, "left")
-        return require(answers, "forecast_total", otherwise="failed")
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Answer requests without retries among them, saving and logging nothing; ``failed`` where the fit gave up."""
+        return self._answer(requests)[0]
+
+    def with_backtest(self, answers: DataFrame, forecasters: Sequence[Forecaster]) -> DataFrame:
+        """Add each forecaster's ``<name>_mae`` over the last three horizons up to an answer's origin.
+
+        It is null where the history is too short.
+        """
+        scores = backtest_histories(self._histories(answers), forecasters, horizon=self.horizon)
+        scores = scores.withColumnRenamed(self.series.key, "series")
+        errors = materialize(errors_by_model(scores, _MODEL_KEY, [forecaster.name for forecaster in forecasters]))
+        return answers.join(broadcast_if_small(errors), _MODEL_KEY, "left")
 
     def log(
         self, kind: Kind, answers: DataFrame, started: float, *, test: bool = False, once: str | None = None
@@ -116,19 +154,27 @@ class ForecastService:
             F.col("forecast_total").alias("forecast"),
             F.col("metric_value").alias("prediction_standard_error"),
             "metric",
-            F.lit(self.version).alias("model_version"),
+            F.date_add("origin", 1).alias("first_day"),
+            *(F.lit(value).alias(name) for name, value in self._labels().items()),
             F.lit(time.monotonic() - started).alias("runtime"),
         )
         self.workspace.logs.append(kind, entries, test=test, once=once)
 
-    def _serve(self, kind: Kind, requests: DataFrame, test: bool) -> DataFrame:
-        started = time.monotonic()
-        answers = self.answer(calls_to(kind, requests), save=True)
-        self.log(kind, answers.where(is_ok()), started, test=test)
-        return answers
+    def _labels(self) -> dict[str, str | int]:
+        return {"model_version": self.version, "measure": self.measure, "horizon": self.horizon}
+
+    def _histories(self, validated: DataFrame) -> DataFrame:
+        return self.series.histories_until(requested_origins(validated), self.measure)
+
+    def _answer(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The answers, and the fits that they come from."""
+        validated = materialize(self._validate(requests))
+        fits = self._fit(self._histories(validated))
+        outcomes = broadcast_if_small(_diagnostics_only(fits).drop("history_days"))
+        return require(validated.join(outcomes, _MODEL_KEY, "left"), "forecast_total", otherwise="failed"), fits
 
     def _look_up(self, requests: DataFrame) -> DataFrame:
-        models = self.workspace.forecasters.load(model_version=self.version, required=False)
+        models = self.workspace.forecasters.load(**self._labels(), is_test=False, required=False)
         outcomes = broadcast_if_small(models.select(*_MODEL_KEY, *_OUTCOME))
         answers = validate_forecast_requests(requests, self.series).join(outcomes, _MODEL_KEY, "left")
         return materialize(require(answers, "forecast_total", otherwise="no_model"))
@@ -137,9 +183,10 @@ class ForecastService:
         return validate_forecast_requests(requests, self.series, self.forecaster.min_history)
 
     def _fit(self, histories: DataFrame) -> DataFrame:
-        summary = {"history_days": F.size("history"), "history_revenue": sum_of_days(F.col("history"))}
-        fits = forecast(spread(histories), self.forecaster).withColumns(summary).drop("history")
+        history = F.col("history")
+        summary = {"history_days": F.size(history), f"history_{MEASURES[self.measure]}": sum_of_days(history)}
+        fits = forecast(spread(histories), self.forecaster, self.horizon).withColumns(summary).drop("history")
         return materialize(fits.withColumnRenamed(self.series.key, "series"))
 
-    def _save(self, fits: DataFrame) -> None:
-        self.workspace.forecasters.save(saved_form(fits), model_version=self.version)
+    def _save(self, fits: DataFrame, test: bool) -> None:
+        self.workspace.forecasters.save(saved_form(fits), **self._labels(), is_test=test)

@@ -18,31 +18,28 @@ from tallycast.placement import spread
 FOLDS = 3
 
 
-def backtest(
-    series: DailySeries, forecasters: Sequence[Forecaster], folds: int = FOLDS, horizon: int = HORIZON
-) -> DataFrame:
-    """Forecast each of the last ``folds`` blocks of ``horizon`` days from the days before it.
+def cut_folds(histories: DataFrame, folds: int = FOLDS, horizon: int = HORIZON) -> DataFrame:
+    """One row per ``fold``: each of the last blocks of ``horizon`` days up to ``origin``, oldest first.
 
-    One row per series, ``model`` and ``fold``, oldest first, with the block's ``actual`` and ``predicted``
-    totals and the model's ``mae`` over the folds. ``predicted`` is null where a forecaster failed, and then
-    so is its ``mae``. There are no rows unless a further block, and enough history for every forecaster,
-    precedes the first fold.
+    It has the block's ``fold_start`` and ``actual`` total, and the days before it as its ``history``.
     """
-    days, key = series.calendar.days, series.key
-    needed = folds * horizon + max(horizon, *(forecaster.min_history for forecaster in forecasters))
-    known_days = days - (folds + 1 - F.col("fold")) * horizon
-    cuts = (
-        series.histories()
-        .where(F.lit(days >= needed))
-        .withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
-        .select(
-            key,
-            "fold",
-            F.date_add(series.calendar.start, known_days).alias("fold_start"),
-            sum_of_days(F.slice("history", known_days + 1, horizon)).alias("actual"),
-            F.slice("history", 1, known_days).alias("history"),
+    later_days = (folds + 1 - F.col("fold")) * horizon
+    known_days = F.size("history") - later_days
+    return (
+        histories.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
+        .where(known_days >= 0)
+        .withColumns(
+            {
+                "fold_start": F.date_sub("origin", later_days - 1),
+                "actual": sum_of_days(F.slice("history", known_days + 1, horizon)),
+                "history": F.slice("history", 1, known_days),
+            }
         )
     )
+
+
+def predict_folds(cuts: DataFrame, forecasters: Sequence[Forecaster], horizon: int = HORIZON) -> DataFrame:
+    """Replace each ``history`` by one row per ``model`` with its ``predicted`` total; null where it failed."""
     outcomes = (
         F.struct(
             F.lit(forecaster.name).alias("model"),
@@ -50,14 +47,41 @@ def backtest(
         )
         for forecaster in forecasters
     )
+    kept = cuts.drop("history").columns
+    return spread(cuts).select(*kept, F.array(*outcomes).alias("outcomes")).select(*kept, F.inline("outcomes"))
+
+
+def with_mae(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each model's mean absolute error over the folds of a key; null if it failed on any."""
     error = F.abs(F.col("predicted") - F.col("actual"))
-    same_model = Window.partitionBy(key, "model").orderBy("fold").rowsBetween(-folds, folds)
-    return (
-        spread(cuts)
-        .select(key, "fold", "fold_start", "actual", F.array(*outcomes).alias("outcomes"))
-        .select(key, "fold", "fold_start", "actual", F.inline("outcomes"))
-        .withColumn("mae", F.when(F.count(error).over(same_model) == folds, F.avg(error).over(same_model)))
-    )
+    folds = Window.partitionBy(*keys, "model").orderBy("fold")
+    folds = folds.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return scores.withColumn("mae", F.when(F.min(error.isNotNull()).over(folds), F.avg(error).over(folds)))
+
+
+def backtest_histories(
+    histories: DataFrame, forecasters: Sequence[Forecaster], folds: int = FOLDS, horizon: int = HORIZON
+) -> DataFrame:
+    """Forecast each of the last ``folds`` blocks of every ``history`` from the days before it.
+
+    One row per history, ``model`` and ``fold``, with the block's ``actual`` and ``predicted`` totals and the
+    model's ``mae``. A history has no rows unless a further block, and enough days for every forecaster,
+    precede its first fold.
+    """
+    needed = folds * horizon + max(horizon, *(forecaster.min_history for forecaster in forecasters))
+    cuts = cut_folds(histories.where(F.size("history") >= needed), folds, horizon)
+    return with_mae(predict_folds(cuts, forecasters, horizon), histories.drop("history").columns)
+
+
+def backtest(
+    series: DailySeries,
+    forecasters: Sequence[Forecaster],
+    folds: int = FOLDS,
+    horizon: int = HORIZON,
+    measure: str = "price",
+) -> DataFrame:
+    """``backtest_histories`` for a measure of every series, up to the end of the calendar."""
+    return backtest_histories(series.histories(history=measure), forecasters, folds, horizon).drop("origin")
 
 
 def comparison_table(series: DailySeries, forecasters: Sequence[Forecaster], horizon: int = HORIZON) -> DataFrame:
@@ -71,15 +95,18 @@ def comparison_table(series: DailySeries, forecasters: Sequence[Forecaster], hor
     return block_totals(series, horizon).join(predictions, [series.key, "block_start"], "left")
 
 
+def errors_by_model(scores: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """From backtest rows: one row per key with each model's ``<name>_mae``."""
+    errors = (F.max(F.when(F.col("model") == name, F.col("mae"))).alias(f"{name}_mae") for name in names)
+    return scores.groupBy(*keys).agg(*errors)
+
+
 def best_models(scores: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
-    """From ``backtest`` rows: each model's ``<name>_mae``, and the best ``model``. Ties go to the first."""
+    """``errors_by_model`` with the best ``model``. Ties go to the first."""
     errors = {name: F.col(f"{name}_mae") for name in names}
     lowest = F.array_min(F.array(*errors.values()))
-    return (
-        scores.groupBy(key)
-        .agg(*(F.max(F.when(F.col("model") == name, F.col("mae"))).alias(f"{name}_mae") for name in names))
-        .withColumn("model", F.coalesce(*(F.when(error == lowest, name) for name, error in errors.items())))
-    )
+    best = F.coalesce(*(F.when(error == lowest, name) for name, error in errors.items()))
+    return errors_by_model(scores, [key], names).withColumn("model", best)
 
 
 def backtest_averages(series: DailySeries, averages: Sequence[MovingAverage]) -> DataFrame:

@@ -83,21 +83,27 @@ def malformed_lines(lines: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def named_logs(rows: DataFrame, log_paths: Sequence[str]) -> DataFrame:
+    """The rows of some logs, or of all if none is named. Raises ``FileNotFoundError`` if a named one is absent."""
+    if log_paths:
+        rows = rows.where(F.col("log_path").isin(*log_paths))
+        if absent := set(log_paths) - {row.log_path for row in rows.select("log_path").distinct().collect()}:
+            raise FileNotFoundError(f"There is no log named {', '.join(sorted(absent))}")
+    return rows
+
+
 def first_entries(lines: DataFrame, log_paths: Sequence[str] = ()) -> DataFrame:
     """Per log, the ``line_no`` of the first line after the header and its fields without id and timestamp.
 
     Both are null for a log without an entry. ``log_paths`` picks logs by name, and fails if one is absent.
     """
-    if log_paths:
-        lines = lines.where(F.col("log_path").isin(*log_paths))
-        if absent := set(log_paths) - {row.log_path for row in lines.select("log_path").distinct().collect()}:
-            raise FileNotFoundError(f"There is no log named {', '.join(sorted(absent))}")
     # Spark applies the limit on the row number inside each task, before the shuffle.
     written_first = Window.partitionBy("log_path").orderBy(_text() == "", "line_no")
     is_entry = (F.col("position") == 2) & (_text() != "")
     fields = F.col("fields")
     return (
-        lines.withColumn("position", F.dense_rank().over(written_first))
+        named_logs(lines, log_paths)
+        .withColumn("position", F.dense_rank().over(written_first))
         .where("position <= 2")
         .groupBy("log_path")
         .agg(

@@ -1,4 +1,4 @@
-"""How served models behave over time, from the entries of the server logs."""
+"""How served models behave over time, from the entries of the servers' logs or of the service's own."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,30 +16,69 @@ def _version() -> Column:
     return F.coalesce("model_version", F.lit("unknown")).alias("model_version")
 
 
-def forecasts_against_actuals(entries: DataFrame, series: DailySeries, horizon: int = HORIZON) -> DataFrame:
-    """Each served forecast whose horizon lies within the calendar, with its ``actual`` and ``error``.
+def served_forecasts(entries: DataFrame, horizon: int = HORIZON, measure: str = "price") -> DataFrame:
+    """The real forecasts of one measure and horizon, with the day before their first as ``entry_date``.
 
-    An entry that was logged more than once counts once.
+    An entry that was logged more than once counts once. Logs that do not say what they forecast hold the
+    revenue of the ``horizon`` days after their date.
     """
-    calendar = series.calendar
+    implied = {"measure": F.lit("price"), "horizon": F.lit(horizon), "first_day": F.date_add("entry_date", 1)}
+    entries = entries.withColumns({name: value for name, value in implied.items() if name not in entries.columns})
+    wanted = ~F.col("is_test") & (F.col("measure") == measure) & (F.col("horizon") == horizon)
     first_copy = F.row_number().over(Window.partitionBy("unique_id").orderBy("log_path", "line_no"))
-    served = (
-        present(entries.where(~F.col("is_test")), "unique_id", "forecast", "country", "entry_date")
+    return (
+        present(entries.where(wanted), "unique_id", "forecast", "country", "entry_date")
         .withColumn("copy", first_copy)
         .where("copy = 1")
-        .where(F.col("entry_date").between(F.date_sub(calendar.start, 1), F.date_sub(calendar.end, horizon)))
-        .withColumn("series", requested_series(F.col("country")))
+        .withColumns({"series": requested_series(F.col("country")), "entry_date": F.date_sub("first_day", 1)})
         .select("unique_id", "series", "entry_date", "model_version", "forecast")
     )
-    # A day's revenue counts towards the forecasts made on each of the ``horizon`` days before it.
+
+
+def with_actuals(served: DataFrame, series: DailySeries, horizon: int = HORIZON, measure: str = "price") -> DataFrame:
+    """Add ``actual`` and ``error`` to ``served_forecasts``. Both are null unless the horizon is within the calendar."""
+    calendar = series.calendar
+    is_known = F.col("entry_date").between(F.date_sub(calendar.start, 1), F.date_sub(calendar.end, horizon))
+    # A day's sales count towards the forecasts made on each of the ``horizon`` days before it.
     actuals = (
         spread(series.rows, series.key)
         .withColumn("entry_date", F.explode(date_spine(F.date_sub("date", horizon), F.date_sub("date", 1))))
         .groupBy(F.col(series.key).alias("series"), "entry_date")
-        .agg(F.sum("price").cast("double").alias("actual"))
+        .agg(F.sum(measure).cast("double").alias("actual"))
+    )
+    return (
+        zero_filled(served, actuals, ["series", "entry_date"])
+        .withColumn("actual", F.when(is_known, F.col("actual")))
+        .withColumn("error", F.col("forecast") - F.col("actual"))
+    )
+
+
+def forecasts_against_actuals(
+    entries: DataFrame, series: DailySeries, horizon: int = HORIZON, measure: str = "price"
+) -> DataFrame:
+    """Each of the ``served_forecasts`` whose horizon lies within the calendar, with its ``actual`` and ``error``."""
+    return present(with_actuals(served_forecasts(entries, horizon, measure), series, horizon, measure), "actual")
+
+
+def errors_by_origin(compared: DataFrame) -> DataFrame:
+    """From ``with_actuals``: per series and origin, its ``entries``, their mean forecast and its error.
+
+    ``month_mae`` and ``month_bias`` average the known errors of the series' origins in that month, by entries.
+    """
+    in_month = Window.partitionBy("series", F.trunc("origin", "month"))
+    weight = F.when(F.col("error").isNotNull(), F.col("entries"))
+
+    def monthly(error: Column) -> Column:
+        return F.sum(error * weight).over(in_month) / F.sum(weight).over(in_month)
+
+    # The mean of equal forecasts should be that very number, without rounding noise.
+    forecast = F.when(F.min("forecast") == F.max("forecast"), F.min("forecast")).otherwise(F.avg("forecast"))
+    return (
+        compared.groupBy("series", F.col("entry_date").alias("origin"))
+        .agg(F.count("*").alias("entries"), forecast.alias("forecast"), F.max("actual").alias("actual"))
+        .withColumn("error", F.col("forecast") - F.col("actual"))
+        .withColumns({"month_mae": monthly(F.abs("error")), "month_bias": monthly(F.col("error"))})
     )
-    compared = zero_filled(served, actuals, ["series", "entry_date"])
-    return compared.withColumn("error", F.col("forecast") - F.col("actual"))
 
 
 def monthly_drift(compared: DataFrame) -> DataFrame:

@@ -148,9 +148,9 @@ class DailySeries:
         """Like ``histories``, but only the last ``days`` days."""
         return latest_values(self.rows, self.key, self.calendar, days, value)
 
-    def histories_until(self, origins: DataFrame) -> DataFrame:
-        """For each row of key and ``origin``, the revenue ``history`` through the origin."""
-        whole = origins.join(self.histories().drop("origin"), self.key)
+    def histories_until(self, origins: DataFrame, measure: str = "price") -> DataFrame:
+        """For each row of key and ``origin``, the ``history`` of a measure through the origin."""
+        whole = origins.join(self.histories(history=measure).drop("origin"), self.key)
         return whole.withColumn("history", F.slice("history", 1, F.datediff("origin", self.calendar.start) + 1))
 
 

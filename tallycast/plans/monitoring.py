@@ -1,12 +1,19 @@
-"""What the servers' logs say about the models in service."""
+"""What the logs and the newly delivered sales say about the models in service."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.jobs.monitoring import monitor_service
+from tallycast.models.average import MovingAverage
 from tallycast.operators import monitoring
+from tallycast.operators.lines import MODELLING_FIELDS, once_per_line
 from tallycast.operators.logs import first_entries, log_entries
 from tallycast.operators.series import DailySeries
-from tallycast.plans.inputs import all_sales
+from tallycast.operators.statistics import input_drift
+from tallycast.plans.inputs import all_sales, history_lines, production_batches
+from tallycast.plans.serving import scratch_service
 from tallycast.sources.tables import read_table
 
 
@@ -34,3 +41,24 @@ def runtime_by_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how fast each model version trained and predicted, per month."""
     train, predict = _entries(spark, data_dir, "train"), _entries(spark, data_dir, "predict")
     return monitoring.runtime_summary(train.unionByName(predict, allowMissingColumns=True))
+
+
+def monitor_served_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the predict requests, let the nightly batches arrive, and judge the service by its own logs.
+
+    A trial run of the baseline in between must leave no trace in the result.
+    """
+    service, requests = scratch_service(spark, data_dir), read_table(spark, data_dir, "forecast_requests")
+    service.predict(requests)
+    replace(service, forecaster=MovingAverage()).predict(requests, test=True)
+    service.workspace.daily_store.merge(production_batches(spark, data_dir))
+    # A fresh copy of the service sees the daily store as it is now.
+    return monitor_service(service.workspace, replace(service).series)
+
+
+def production_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's delivered prices and views are from the history, before forecast errors can show it."""
+    delivered = once_per_line(production_batches(spark, data_dir), "exported_at", *MODELLING_FIELDS)
+    samples = ("history_count", "new_count", "history_mean", "new_mean")
+    drift = input_drift(history_lines(spark, data_dir), delivered)
+    return drift.select("country", "measure", "year_month", *samples, "distance")

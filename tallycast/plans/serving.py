@@ -55,6 +55,28 @@ def answer_train_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select(*_RESOLVED, "fit.training_rows", "fit.label_sd", version, "fit.train_rmse")
 
 
+def serve_and_backtest_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each predict request with the next week's views, and with how two forecasters did in the weeks before."""
+    service = replace(scratch_service(spark, data_dir), measure="times_viewed", horizon=7)
+    answers = service.with_backtest(service.predict(_calls(spark, data_dir)), [BoostedTrees(), MovingAverage()])
+    views = F.col("history_views").try_cast("bigint").alias("history_views")
+    return answers.select(*_RESOLVED, "last_day", views, "forecast_total", "boosted_mae", "average_mae")
+
+
+def serve_from_folder(workspace: Workspace, invoice_folder: str, requests: DataFrame) -> DataFrame:
+    """Start a service cold from files aligned by position, and carry out all train and predict requests.
+
+    A training reports its error, and a prediction its forecast.
+    """
+    answers = ForecastService.on_folder(workspace, invoice_folder, by_position=True).serve(requests)
+    trains = F.col("endpoint") == "train"
+    return answers.select(
+        *("request_id", "endpoint", "status", "series", "origin", "history_days", "history_revenue"),
+        *(F.when(trains, F.col("fit")[name]).alias(name) for name in ("label_sd", "train_rmse")),
+        *(F.when(~trains, F.col(name)).alias(name) for name in ("forecast_total", "forecast")),
+    )
+
+
 def answer_from_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each predict request without fitting, from a model that an earlier train request saved."""
     service = scratch_service(spark, data_dir)

@@ -19,13 +19,13 @@ class ModelStore:
         self._table = AppendTable(spark, path)
         self._keys = keys
 
-    def save(self, models: DataFrame, **labels: str) -> None:
+    def save(self, models: DataFrame, **labels: str | int) -> None:
         """Save one model per row. ``labels`` become constant columns, such as ``model_version``."""
         labelled = models.withColumns({name: F.lit(value) for name, value in labels.items()})
         # Fits are spread over all cores, which would otherwise write a tiny file each.
         self._table.append(labelled.hint("rebalance"))
 
-    def load(self, *, required: bool = True, **labels: str) -> DataFrame:
+    def load(self, *, required: bool = True, **labels: str | int) -> DataFrame:
         """The current models with these ``labels``.
 
         Fails if the store was never written and, when ``required``, also if no model in it matches.

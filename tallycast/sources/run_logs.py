@@ -1,5 +1,6 @@
 """The logs that training and prediction jobs append to."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
 from typing import Literal
@@ -7,14 +8,35 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.operators.logs import named_logs
 from tallycast.sources.versioned import AppendTable
 
 Kind = Literal["train", "predict"]
 
-_SHARED_FIELDS = {"country": "string", "entry_date": "date", "runtime": "double", "model_version": "string"}
+# Each kind starts with the fields of the servers' text logs, in their order.
+_REQUEST = {"country": "string", "entry_date": "date"}
+_TARGET = {"measure": "string", "horizon": "int"}
 _FIELDS = {
-    "train": _SHARED_FIELDS | {"first_date": "date", "rmse": "double", "duration": "string", "note": "string"},
-    "predict": _SHARED_FIELDS | {"forecast": "double", "prediction_standard_error": "double", "metric": "string"},
+    "train": {
+        **_REQUEST,
+        "runtime": "double",
+        "model_version": "string",
+        **_TARGET,
+        "first_date": "date",
+        "rmse": "double",
+        "duration": "string",
+        "note": "string",
+    },
+    "predict": {
+        "forecast": "double",
+        **_REQUEST,
+        "prediction_standard_error": "double",
+        "model_version": "string",
+        "runtime": "double",
+        **_TARGET,
+        "first_day": "date",
+        "metric": "string",
+    },
 }
 
 
@@ -22,7 +44,7 @@ class RunLogs:
     """One log per kind and month of writing, such as ``predict-2025-04``, and one test log per kind.
 
     ``runtime`` is in seconds. ``metric`` says what ``prediction_standard_error`` measures, which depends
-    on the model.
+    on the model. A ``forecast`` is the total of ``measure`` over ``horizon`` days from ``first_day``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -48,17 +70,39 @@ class RunLogs:
         return self._log(kind, test, month).read()
 
     def read_all(self) -> DataFrame:
-        """The entries of every log, with their ``kind`` and ``is_test``. Fails if there is no log at all."""
+        """The entries of every log with their ``kind``, as the monitoring operators take them. Fails without a log.
+
+        ``log_path`` is the log's name. ``line_no`` numbers its appends, whose entries are written all at once.
+        """
         logs = [
-            self.read(kind, test=test).withColumns({"kind": F.lit(kind), "is_test": F.lit(test)})
-            for kind in _FIELDS
-            for test in (False, True)
-            if self._log(kind, test).exists()
+            self._located(kind, test) for kind in _FIELDS for test in (False, True) if self._log(kind, test).exists()
         ]
         if not logs:
             raise FileNotFoundError(f"There is no log in {self._path}")
         return reduce(lambda these, those: these.unionByName(those, allowMissingColumns=True), logs)
 
+    def first_entries(self, names: Sequence[str] = ()) -> DataFrame:
+        """Per log, the ``content`` of its first entry without id and timestamp. Fails if a named log has none."""
+        content = F.lit(None)
+        for kind, fields in _FIELDS.items():
+            texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in fields)
+            content = F.when(F.col("kind") == kind, F.array(*texts)).otherwise(content)
+        first = F.min_by(content, F.struct("line_no", "country", "entry_date", "unique_id"))
+        logs = named_logs(self.read_all(), names).groupBy("log_path")
+        return logs.agg(F.min("line_no").alias("line_no"), first.alias("content"))
+
+    def _located(self, kind: Kind, test: bool) -> DataFrame:
+        log, append = (F.regexp_extract("_metadata.file_path", r"([^/]+)/(\d+)-[^/]+/[^/]+$", part) for part in (1, 2))
+        entries = self.read(kind, test=test)
+        absent = {
+            name: F.lit(None).cast(data_type)
+            for fields in _FIELDS.values()
+            for name, data_type in fields.items()
+            if name not in entries.columns
+        }
+        place = {"log_path": log, "line_no": append.cast("bigint"), "logged_at": F.col("timestamp")}
+        return entries.withColumns({**absent, **place, "kind": F.lit(kind), "is_test": F.lit(test)})
+
     def _log(self, kind: Kind, test: bool, month: str | None = None) -> AppendTable:
         period = "test" if test else month or "????-??"
         return AppendTable(self._spark, f"{self._path}/{kind}-{period}")

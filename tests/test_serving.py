@@ -4,8 +4,11 @@ from dataclasses import replace
 import pytest
 from pytest import approx
 
+from tallycast.jobs.monitoring import monitor_service
 from tallycast.jobs.serving import ForecastService
+from tallycast.models.average import MovingAverage
 from tallycast.models.custom import CustomForecaster
+from tallycast.operators.monitoring import forecasts_against_actuals
 from tallycast.sources.model_store import NoModelError
 from tests import made_up
 from tests.made_up import daily_export, daily_lines, day, request, write_folder
@@ -82,6 +85,42 @@ def test_saved_models_answer_without_fitting(spark, service):
     assert service.workspace.logs.read("predict").select("forecast", "metric").collect() == [(210, "train_mae")]
 
 
+def test_trials_and_other_measures_leave_the_served_model_alone(spark, service):
+    asked = calls(spark, request(1, "predict", "Aland"), request(2, "train", "Aland"))
+    views = replace(service, measure="times_viewed", horizon=7)
+    service.train(asked)
+    replace(service, forecaster=MovingAverage()).serve(asked, test=True)
+    replace(service, forecaster=MovingAverage()).forecast_all(test=True)
+    views.train(asked)
+    assert service.predict_from_saved(asked).select("model", "forecast").collect() == [("boosted", 360)]
+    assert views.predict_from_saved(asked).first().forecast == 7
+
+
+def test_the_service_is_monitored_from_its_own_logs(spark, service):
+    weekly, workspace = replace(service, horizon=7), service.workspace
+    with pytest.raises(FileNotFoundError):
+        monitor_service(workspace, weekly.series, 7)
+    asked = calls(spark, *(request(number, "predict", "Aland", day(at)) for number, at in enumerate([9, 9, 11, 13])))
+    weekly.predict(asked)
+    replace(weekly, forecaster=MovingAverage()).predict(asked, test=True)
+    replace(weekly, measure="times_viewed").predict(asked)
+
+    errors = monitor_service(workspace, weekly.series, 7)
+
+    mae = (2 * 42 + 49) / 3
+    assert sorted(errors.collect()) == [
+        ("Aland", day(9), 2, 49, 91, -42, mae, -mae),
+        ("Aland", day(11), 1, 56, 105, -49, mae, -mae),
+        ("Aland", day(13), 1, 63, None, None, mae, -mae),
+    ]
+    assert workspace.table("reports/drift").read().select("forecasts", "mae").collect() == [(3, mae)]
+    assert workspace.table("reports/runtimes").read().groupBy().sum("runs").first()[0] == 8
+    assert forecasts_against_actuals(workspace.logs.read_all(), weekly.series, 7, "times_viewed").first().error == 0
+    assert workspace.logs.first_entries(["predict-test"]).first().content[1:5] == ["Aland", str(day(9)), "", "1.1"]
+    with pytest.raises(FileNotFoundError, match="no log named train-test"):
+        workspace.logs.first_entries(["train-test"])
+
+
 def test_a_forecaster_that_gives_up_fails_only_its_own_requests(spark, service):
     rising_only = CustomForecaster("rising", lambda values, horizon: [1] * horizon if values[-1] > 1 else None)
     requests = calls(spark, request(1, "predict", "Aland"), request(2, "predict", "Beland"))
