@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.text import duration_label, model_name
 from tallycast.jobs import LoadLines
+from tallycast.jobs.ingest import load_invoices
+from tallycast.models.base import HORIZON
 from tallycast.models.forest import ForestSearch, apply_forests
 from tallycast.operators.activity import top_series
 from tallycast.operators.backtest import rmse
 from tallycast.operators.features import feature_table
-from tallycast.operators.requests import is_ok, look_up_features, require
+from tallycast.operators.requests import OK, is_ok, look_up_features, require
 from tallycast.operators.sampling import SAMPLE_SHARE, shuffled, with_sample, with_splits
 from tallycast.placement import materialize
+from tallycast.sources.model_store import NoModelError
 from tallycast.workspace import Workspace
 
 FOREST_VERSION = "0.1"
@@ -24,6 +27,17 @@ TEST_PREFIX = "test"
 MIN_ROWS = 14
 
 _NOTE = "random forest on look-back features"
+_REFUSALS = {"bad_date": "is not made of digits", "date_out_of_range": "is not among the series' days"}
+
+
+def trainable(rows: DataFrame, key: str = "series") -> DataFrame:
+    """The feature rows of the series that have at least ``MIN_ROWS``."""
+    sized = rows.withColumn("_rows", F.count("*").over(Window.partitionBy(key)))
+    return sized.where(F.col("_rows") >= MIN_ROWS).drop("_rows")
+
+
+def _of_revenue(entries: DataFrame) -> DataFrame:
+    return entries.withColumns({"measure": F.lit("price"), "horizon": F.lit(HORIZON)})
 
 
 def cached_series(workspace: Workspace, load_lines: LoadLines, *, refresh: bool = False) -> DataFrame:
@@ -63,7 +77,7 @@ def train_forests(
     entries = models.withColumnsRenamed({"series": "country", "last_date": "entry_date"}).withColumns(
         {"runtime": runtime, "duration": duration_label(runtime), "model_version": F.lit(version), "note": F.lit(_NOTE)}
     )
-    workspace.logs.append("train", entries, test=test)
+    workspace.logs.append("train", _of_revenue(entries), test=test)
     return models.drop("forest")
 
 
@@ -84,27 +98,66 @@ def _tune_and_score(rows: DataFrame, search: ForestSearch) -> DataFrame:
     return forests.where("NOT is_trial").drop("is_trial").join(summary, "series").join(errors, "series")
 
 
-def score_all_dates(workspace: Workspace, *, version: str = FOREST_VERSION, prefix: str = PREFIX) -> DataFrame:
-    """Replace the table ``forest_predictions`` with every saved forest's ``y_pred`` for all its dates."""
-    models = workspace.forests.load(prefix=prefix, model_version=version)
-    scored = (
-        apply_forests(_cached_features(workspace), models, "series")
-        .withColumn("model_name", model_name(prefix, F.col("series"), version))
-        .select("series", "date", "model_name", "is_training", "target", "y_pred")
-    )
-    return workspace.table("forest_predictions").replace(scored.sortWithinPartitions("series", "date"))
+def score_all_dates(
+    workspace: Workspace, *, version: str = FOREST_VERSION, prefix: str = PREFIX, required: bool = True
+) -> DataFrame:
+    """Replace the table ``forest_predictions`` with every saved forest's ``y_pred`` for all its feature rows.
+
+    Without any such forest this fails or, if none is ``required``, gives no rows.
+    """
+    models = workspace.forests.load(prefix=prefix, model_version=version, required=required)
+    scored = apply_forests(_cached_features(workspace), models, "series")
+    described = scored.join(models.select("series", "model_name", "n_rows"), "series")
+    return workspace.table("forest_predictions").replace(described.sortWithinPartitions("series", "date"))
+
+
+def project_from_folder(workspace: Workspace, invoice_folder: str, *, version: str = FOREST_VERSION) -> DataFrame:
+    """From raw invoice files to saved forests, and what those predict from every 15th and month end."""
+    train_forests(workspace, lambda: load_invoices(workspace, invoice_folder), version=version)
+    is_milestone = (F.dayofmonth("date") == 15) | (F.col("date") == F.last_day("date"))
+    return score_all_dates(workspace, version=version, required=False).where(is_milestone)
+
+
+def score_request(
+    workspace: Workspace,
+    series: str,
+    year: str | int,
+    month: str | int,
+    day: str | int,
+    *,
+    version: str = FOREST_VERSION,
+    test: bool = False,
+) -> DataFrame:
+    """Answer and log one request, in one row. Only that series' forest and cached days are read.
+
+    Raises ``NoModelError`` if it has no forest, and ``ValueError`` for a date that is not digits or is out of range.
+    """
+    fields = {"country": series, "year": str(year), "month": str(month), "day": str(day), "is_test": test}
+    request = workspace.spark.range(1).select(*(F.lit(value).alias(name) for name, value in fields.items()))
+    answer = score_requests(workspace, request, version=version, series=series)
+    if (status := answer.first().status) != OK:
+        if status in _REFUSALS:
+            raise ValueError(f"The date {year}-{month}-{day} {_REFUSALS[status]}")
+        raise NoModelError(f"The series {series} is no longer in the cache; train again")
+    return answer
 
 
 def score_requests(
-    workspace: Workspace, requests: DataFrame, *, version: str = FOREST_VERSION, prefix: str = PREFIX
+    workspace: Workspace,
+    requests: DataFrame,
+    *,
+    version: str = FOREST_VERSION,
+    prefix: str = PREFIX,
+    series: str | None = None,
 ) -> DataFrame:
-    """Answer scoring requests from the saved forests, and log each prediction.
+    """Answer scoring requests from the saved forests, or from that of one ``series``, and log each prediction.
 
     The forests score each feature row once; requests, however many, only look the result up.
     """
     started = time.monotonic()
-    models = workspace.forests.load(prefix=prefix, model_version=version)
-    features = materialize(_cached_features(workspace))
+    only = {} if series is None else {"series": series}
+    models = workspace.forests.load(prefix=prefix, model_version=version, **only)
+    features = materialize(_cached_features(workspace, series))
     predictions = apply_forests(features, models, "series").select("series", "date", "target", "y_pred")
     scored = features.select("series", "date").join(predictions, ["series", "date"], "left")
     answers = materialize(require(look_up_features(requests, scored), "y_pred", otherwise="no_model"))
@@ -113,10 +166,11 @@ def score_requests(
         "is_test",
         F.col("series").alias("country"),
         F.col("date").alias("entry_date"),
+        F.col("date").alias("first_day"),
         F.col("y_pred").alias("forecast"),
         F.lit(time.monotonic() - started).alias("runtime"),
         F.lit(version).alias("model_version"),
-    )
+    ).transform(_of_revenue)
     for test in (False, True):
         workspace.logs.append("predict", entries.where(F.col("is_test").eqNullSafe(True) == test), test=test)
     return answers
@@ -152,5 +206,5 @@ def retrain_forests(workspace: Workspace, load_lines: LoadLines, old_version: st
     )
 
 
-def _cached_features(workspace: Workspace) -> DataFrame:
-    return feature_table(workspace.series_cache.read(), "series")
+def _cached_features(workspace: Workspace, series: str | None = None) -> DataFrame:
+    return feature_table(workspace.series_cache.read(series), "series")

@@ -7,15 +7,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.jobs.forests import FOREST_VERSION
+from tallycast.jobs.forests import FOREST_VERSION, trainable
 from tallycast.jobs.serving import MODEL_VERSION, saved_form
 from tallycast.models.arima import Arima
 from tallycast.models.average import MovingAverage
-from tallycast.models.base import Forecaster, forecast
+from tallycast.models.base import HORIZON, Forecaster, forecast
 from tallycast.models.boosting import BoostedTrees
+from tallycast.models.forest import ForestSearch, apply_forests
 from tallycast.models.pooled_boosting import PooledModel, train_pooled
 from tallycast.models.pooled_forest import train_pooled_forest
-from tallycast.operators.backtest import backtest, best_models
+from tallycast.operators.backtest import backtest, best_models, cut_folds, predict_folds, with_mae
+from tallycast.operators.features import feature_table
 from tallycast.operators.sampling import with_splits
 from tallycast.operators.series import DailySeries
 from tallycast.placement import materialize, spread
@@ -36,11 +38,34 @@ def publish_best_forecasts(
     chosen = materialize(spread(choices.join(series.histories(), series.key).withColumnRenamed(series.key, "series")))
     refitted = (saved_form(forecast(chosen.where(F.col("model") == one.name), one)) for one in candidates)
     models = materialize(reduce(DataFrame.unionByName, refitted))
-    workspace.forecasters.save(models, model_version=version)
+    workspace.forecasters.save(models, model_version=version, measure="price", horizon=HORIZON, is_test=False)
     totals = models.select("series", "forecast_total")
     return chosen.drop("history").join(totals, "series", "left").withColumnRenamed("series", series.key)
 
 
+def backtest_against_forests(
+    activity: DataFrame, candidates: Sequence[Forecaster] = CANDIDATES, search: ForestSearch = ForestSearch()
+) -> DataFrame:
+    """Backtest the direct forest beside the day-by-day ``candidates``, on each activity series' last three blocks.
+
+    A fold's forest is tuned and fitted only on the ``forest_rows`` whose 30-day target had ended before the fold
+    began. A fold counts if those are enough and its first day has features; all models are scored on the same folds.
+    """
+    activity = materialize(activity)
+    days = F.sort_array(F.collect_list(F.struct("date", F.col("revenue").cast("double").alias("revenue"))))
+    cuts = cut_folds(activity.groupBy("series").agg(F.max("date").alias("origin"), days["revenue"].alias("history")))
+    cuts = materialize(cuts.withColumn("cut", F.struct("series", "fold")).drop("origin"))
+    rows = materialize(feature_table(activity, "series").join(cuts.select("series", "cut", "fold_start"), "series"))
+
+    first_days = rows.where(F.col("date") == F.col("fold_start"))
+    earlier = rows.where(F.datediff("fold_start", "date") >= HORIZON).join(first_days, "cut", "left_semi")
+    training = materialize(trainable(earlier, "cut"))
+    counted = cuts.join(training.groupBy("cut").agg(F.count("*").cast("int").alias("forest_rows")), "cut")
+    direct = apply_forests(first_days, search.fit_best(training, ["cut"]), "cut", "predicted")
+    direct = counted.drop("history").join(direct.select("cut", F.lit("forest").alias("model"), "predicted"), "cut")
+    return with_mae(predict_folds(counted, candidates).unionByName(direct).drop("cut"), ["series"])
+
+
 def publish_pooled_booster(
     workspace: Workspace,
     histories: DataFrame,
@@ -60,18 +85,21 @@ def load_pooled_booster(workspace: Workspace, subject: str, version: str = MODEL
 
 
 def evaluate_pooled_forest(
-    workspace: Workspace, training: DataFrame, key: str, version: str = FOREST_VERSION
+    workspace: Workspace, training: DataFrame, key: str, version: str = FOREST_VERSION, **settings
 ) -> DataFrame:
-    """Tune and save one forest on all but each series' latest rows, and predict those with the saved model."""
+    """Tune and save one forest on all but each series' latest rows, and predict those with the saved model.
+
+    ``settings`` go to ``train_pooled_forest``.
+    """
     rows = materialize(with_splits(training, key))
     held_out = rows.where(F.col("time_split") == "test")
-    model = train_pooled_forest(rows.where(F.col("time_split") == "train"), key)
+    model = train_pooled_forest(rows.where(F.col("time_split") == "train"), key, **settings)
     if model is None:
         return held_out.limit(0).withColumns({"y_pred": F.lit(0.0), "n_trees": F.lit(0)})
     with _pooled_forest_folder(workspace, version).new_version() as folder:
         model.save(folder)
     predictions = load_pooled_forest(workspace, version).transform(held_out)
-    return predictions.select(*held_out.columns, "y_pred", F.lit(model.stages[-1].getNumTrees).alias("n_trees"))
+    return predictions.select(*held_out.columns, "y_pred", "n_trees")
 
 
 def load_pooled_forest(workspace: Workspace, version: str = FOREST_VERSION) -> PipelineModel:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.jobs import forests
-from tallycast.jobs.selection import evaluate_pooled_forest
+from tallycast.jobs.selection import backtest_against_forests, evaluate_pooled_forest
 from tallycast.models.forest import ForestSearch
+from tallycast.operators.activity import top_series
 from tallycast.plans.features import build_feature_table, country_training_rows
 from tallycast.plans.inputs import all_sales, history_lines
 from tallycast.sources.tables import read_table
@@ -34,8 +35,9 @@ def train_forests_test_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candidate forest's score on every fold of every top series, and each series' winner."""
-    scores = ForestSearch().cross_validate(build_feature_table(spark, data_dir).where("is_training"), ["series"])
+    """Every candidate forest's score on every fold of every top series with enough rows, and each winner."""
+    training = forests.trainable(build_feature_table(spark, data_dir).where("is_training"))
+    scores = ForestSearch().cross_validate(training, ["series"])
     fold = ("fold", "fold_start", "fold_rows", "r2")
     return scores.select("series", "criterion", "n_trees", *fold, "mean_r2", "is_best")
 
@@ -49,7 +51,8 @@ def score_requests_with_forests(spark: SparkSession, data_dir: str) -> DataFrame
 
 def score_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish what the saved forests predict for every date of their series."""
-    return forests.score_all_dates(_trained_workspace(spark, data_dir))
+    scored = forests.score_all_dates(_trained_workspace(spark, data_dir))
+    return scored.select("series", "date", "model_name", "is_training", "target", "y_pred")
 
 
 def retrain_forests_on_new_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +70,9 @@ def pooled_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one forest, tuned on all countries together, predicts for each country's latest rows."""
     predictions = evaluate_pooled_forest(Workspace.scratch(spark), country_training_rows(spark, data_dir), "country")
     return predictions.select("country", "date", "target", "y_pred", "n_trees")
+
+
+def compare_direct_and_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which approach to deploy: the forest, without look-ahead, and the daily forecasters on the same blocks."""
+    scores = backtest_against_forests(top_series(history_lines(spark, data_dir), count_streams=False))
+    return scores.select("series", "model", "fold", "fold_start", "forest_rows", "actual", "predicted", "mae")

@@ -1,16 +1,17 @@
 """The queries that fit models: their exact columns match SQL, and their fitted ones agree with each other."""
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import numpy as np
 import pytest
 from pytest import approx
 
-from tallycast.plans import backtests, features, features_sql, forecasts, forests, serving, serving_sql
+from tallycast.plans import backtests, features, features_sql, forecasts, forests, monitoring, serving, serving_sql
 from tallycast.plans.inputs_sql import ALL_SALES_SERIES, HISTORY_SERIES
 from tallycast.sources.model_store import NoModelError
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.brute_force import root_mean_square
 from tests.comparing import run_sql
 
@@ -36,8 +37,8 @@ def column(rows, name):
     return np.array([row[name] for row in rows])
 
 
-def series_values(tables, data_dir):
-    sql = f"WITH {tables} SELECT country, list(price::DOUBLE ORDER BY date) AS days FROM series GROUP BY country"
+def series_values(tables, data_dir, measure="price"):
+    sql = f"WITH {tables} SELECT country, list({measure}::DOUBLE ORDER BY date) AS days FROM series GROUP BY country"
     return {row["country"]: np.array(row["days"]) for row in run_sql(sql, data_dir).to_pylist()}
 
 
@@ -254,3 +255,85 @@ def test_pooled_forest_and_splits_use_each_countrys_training_rows(run, country_t
 def test_pooled_forest_beats_the_mean_where_sales_follow_a_pattern(spark, sample_dir):
     held_out = forests.pooled_forest_holdout(spark, sample_dir).toPandas()
     assert root_mean_square(held_out.y_pred - held_out.target) < held_out.target.std()
+
+
+def average_total(values, horizon):
+    return sum(brute_force.roll_forward(lambda rows: np.mean(rows, axis=1), values, horizon))
+
+
+def test_a_week_of_views_is_served_with_its_backtest(run, data_dir):
+    views = series_values(HISTORY_SERIES, data_dir, "times_viewed")
+    answers = run(serving.serve_and_backtest_views)
+    assert sorted(row[:4] for row in answers) == sorted(row[:4] for row in run(serving.answer_predict_requests))
+    days = {row.request_id: row.history_days for row in run(serving.validate_forecast_requests)}
+    for row in answers:
+        if row.status != "ok":
+            assert row[4:] == (None,) * 5
+            continue
+        known = views[row.series][: days[row.request_id]]
+        assert ((row.last_day - row.origin).days, row.history_views) == (7, known.sum())
+        assert len(known) > 398 or row.forecast_total == approx(7 * known[5:].mean())
+        if len(known) < 28:
+            assert row[7:] == (None, None)
+            continue
+        folds = [(known[:-back], known[-back:][:7].sum()) for back in (21, 14, 7)]
+        assert row.average_mae == approx(np.mean([abs(average_total(past, 7) - actual) for past, actual in folds]))
+        unsplit = np.mean([abs(7 * past[5:].mean() - actual) for past, actual in folds])
+        assert len(known) > 398 or row.boosted_mae == approx(unsplit)
+
+
+def test_served_forecasts_are_set_against_what_followed(run, data_dir):
+    sql = f"WITH {ALL_SALES_SERIES} SELECT country, date, price::DOUBLE AS price FROM series"
+    sales = grouped(run_sql(sql, data_dir).to_pylist(), "country", "date")
+    answers = grouped([row for row in run(serving.answer_predict_requests) if row.status == "ok"], slice(2, 4))
+    monitored = run(monitoring.monitor_served_forecasts)
+    assert sorted(row[:2] for row in monitored) == sorted(answers)
+    for row in monitored:
+        following = [day["price"] for day in sales[row.series] if 0 < (day["date"] - row.origin).days <= 30]
+        assert (row.entries, row.forecast) == (len(answers[row[:2]]), answers[row[:2]][0].forecast_total)
+        assert row.actual == (approx(sum(following)) if len(following) == 30 else None)
+
+
+def test_the_forest_and_the_daily_forecasters_meet_on_the_same_blocks(run, top_features, data_dir):
+    activity = grouped(run_sql(features_sql.BUILD_SERIES_CACHE, data_dir).to_pylist(), "series", "date")
+    scores, expected = {row[:3]: row for row in run(forests.compare_direct_and_recursive)}, 0
+    for name, days in activity.items():
+        for fold, cut in enumerate(range(len(days) - 90, len(days), 30), start=1):
+            start, rows = days[max(cut, 0)]["date"], top_features.get(name, [])
+            targets = [row["target"] for row in rows if (start - row["date"]).days >= 30]
+            if len(targets) < 14 or start not in column(rows, "date"):
+                continue
+            revenue, expected = column(days, "revenue"), expected + 4
+            for model in ("forest", "average", "boosted", "arima"):
+                errors = [abs(row.predicted - row.actual) for row in scores.values() if row[:2] == (name, model)]
+                assert scores[name, model, fold][3:6] == (start, len(targets), approx(revenue[cut : cut + 30].sum()))
+                assert scores[name, model, fold].mae == approx(np.mean(errors))
+            assert min(targets) - 1e-9 <= scores[name, "forest", fold].predicted <= max(targets) + 1e-9
+            assert scores[name, "average", fold].predicted == approx(average_total(revenue[:cut], 30))
+    assert len(scores) == expected
+
+
+def test_the_grid_search_takes_only_series_with_fourteen_training_rows(spark, tmp_path):
+    # A country that starts on day 19 - n and sells into March has n training rows.
+    sizes = (1, 4, 13, 14)
+    lines = [made_up.line(f"c{size}", offset, 1 + offset % 5) for size in sizes for offset in range(19 - size, 55)]
+    data_dir = made_up.write_tables(tmp_path, invoice_lines=lines)
+    training = features.build_feature_table(spark, data_dir).where("is_training").groupBy("series").count()
+    assert dict(training.collect()) == {"all": 14} | {f"c{size}": size for size in sizes}
+    scores = forests.forest_grid_search(spark, data_dir).groupBy("series").count()
+    assert dict(scores.collect()) == {"all": 40, "c14": 40}
+
+
+def test_a_history_of_four_days_gives_no_model_and_no_error(spark, brief_dir):
+    without_rows = [
+        forecasts.forecast_boosted_recursive,
+        forecasts.forecast_boosted_pooled,
+        backtests.compare_forecasters,
+        forests.forest_grid_search,
+        forests.train_series_forests,
+        forests.pooled_forest_holdout,
+        forests.compare_direct_and_recursive,
+        monitoring.monitor_served_forecasts,
+    ]
+    with ThreadPoolExecutor() as pool:
+        assert not any(pool.map(lambda query: query(spark, brief_dir).collect(), without_rows))
