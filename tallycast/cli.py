@@ -6,11 +6,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallycast.jobs import exploration, forests, ingest, selection
-from tallycast.jobs.serving import ANSWER_FIELDS, MODEL_VERSION, ForecastService
-from tallycast.operators.lines import with_date
+from tallycast.jobs import exploration, forests, ingest, monitoring, selection
+from tallycast.jobs.serving import ANSWER_FIELDS, MEASURES, MODEL_VERSION, ForecastService
+from tallycast.models.base import HORIZON
+from tallycast.operators.backtest import backtest
+from tallycast.operators.lines import MODELLING_FIELDS, with_date
 from tallycast.operators.logs import first_entries
 from tallycast.operators.series import daily_totals
+from tallycast.placement import scratch_scope
 from tallycast.session import build_session
 from tallycast.sources.invoice_files import audit, read_json_lines
 from tallycast.sources.json_arrays import JsonFolder
@@ -31,14 +34,21 @@ _OPTIONS = {
     "batches": {"help": "Parquet table of invoice lines with batch_id, line_no and exported_at"},
     "requests": {"help": "Parquet table of requests"},
     "country": {"help": "a country, or 'all'"},
+    "series": {"help": "'all', or a top country in lower case with underscores"},
+    **{part: {"help": f"the {part} of the first day to predict"} for part in ("year", "month", "day")},
+    "own_log": {"help": "name of a log of this workspace, such as predict-2025-04 or train-test"},
     "--date": {"help": "last day of history to use (default: the store's last day)"},
     "--invoices": {"help": "folder of JSON invoice files"},
     "--json-lines": {"help": "files with one JSON record per line, instead of --invoices"},
     "--lines": {"help": "Parquet table of invoice lines, instead of --invoices"},
     "--model": {"choices": _FORECASTERS, "default": "boosted"},
+    "--measure": {"choices": MEASURES, "default": "price", "help": "what to forecast"},
+    "--horizon": {"type": int, "default": HORIZON, "help": "how many days to forecast"},
     "--version": {"help": "version under which models are saved and found"},
     "--every": {"help": "keep running and look this often, such as '5 minutes'"},
-    "--append": {"action": "store_true", "help": "add to the store instead of starting it anew"},
+    "--append": {"action": "store_true", "help": "add the invoices instead of making them the history"},
+    "--reset": {"action": "store_true", "help": "also drop all that was appended, merged or watched"},
+    "--by-position": {"action": "store_true", "help": "match the columns of invoices*.json by position, not by name"},
     "--refresh": {"action": "store_true", "help": "rebuild the series cache first"},
     "--saved": {"action": "store_true", "help": "answer from saved models instead of fitting"},
     "--strict": {"action": "store_true", "help": "fail if a file is rejected"},
@@ -47,6 +57,8 @@ _OPTIONS = {
 
 
 def _lines(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    if args.invoices and args.by_position:
+        return with_date(ingest.load_invoices_by_position(workspace, args.invoices))
     if args.invoices:
         return ingest.load_invoices(workspace, args.invoices)
     if args.json_lines:
@@ -59,7 +71,9 @@ def _lines(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
 
 def _service(workspace: Workspace, args: argparse.Namespace) -> ForecastService:
     forecaster = _FORECASTERS[getattr(args, "model", "boosted")]
-    return ForecastService(workspace, lambda: _lines(workspace, args), forecaster, args.version or MODEL_VERSION)
+    target = {name: getattr(args, name) for name in ("measure", "horizon") if name in args}
+    version = getattr(args, "version", None) or MODEL_VERSION
+    return ForecastService(workspace, lambda: _lines(workspace, args), forecaster, version, **target)
 
 
 def _requests(workspace: Workspace, args: argparse.Namespace, table: str = "forecast_requests") -> DataFrame:
@@ -89,33 +103,46 @@ def _explore(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
 
 def _watch(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Keep the daily store current as invoice files land in a folder."""
-    watch = InvoiceFolderWatch(workspace, args.folder)
-    watch.follow(args.every).awaitTermination()
-    return watch.totals()
+    InvoiceFolderWatch(workspace, args.folder).follow(args.every).awaitTermination()
+    return workspace.daily_store.read().select(*MODELLING_FIELDS)
 
 
 def _store(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
-    """Rebuild the daily store, or append newly arrived invoices to it."""
-    write = workspace.daily_store.append if args.append else workspace.daily_store.reset
+    """Load the history of the daily store, or append newly arrived invoices to it."""
+    store = workspace.daily_store
+    if args.append and args.reset:
+        raise SystemExit("Give either --append or --reset")
+    write = store.append if args.append else store.reset if args.reset else store.replace_history
     write(daily_totals(_lines(workspace, args)))
-    return workspace.daily_store.read()
+    return store.read().select(*MODELLING_FIELDS)
 
 
 def _merge(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Bring the daily store up to date with numbered batches, which may be late or resent."""
-    if not workspace.running_totals.exists():
-        workspace.running_totals.start(_lines(workspace, args))
+    if args.invoices or args.json_lines or args.lines:
+        workspace.daily_store.replace_history(daily_totals(_lines(workspace, args)))
     batches = with_date(workspace.spark.read.schema(SCHEMAS["production_lines"]).parquet(args.batches))
-    workspace.daily_store.reset(ingest.merge_monthly_loads(workspace, batches))
-    return workspace.daily_store.read()
+    return ingest.merge_monthly_loads(workspace, batches).select(*MODELLING_FIELDS)
 
 
 def _forecast(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
-    """Forecast the next 30 days for every country and worldwide."""
+    """Forecast the next days for every country and worldwide."""
     fits = _service(workspace, args).forecast_all(test=args.test)
     return fits.select("series", "first_day", "last_day", "forecast_total", "forecast")
 
 
+def _backtest(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    """Score a forecaster on the last three horizons of every series."""
+    service = _service(workspace, args)
+    return backtest(service.series, [service.forecaster], horizon=service.horizon, measure=service.measure)
+
+
+def _monitor(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    """Set the forecasts that this workspace served against the sales that its store has received since."""
+    service = _service(workspace, args)
+    return monitoring.monitor_service(workspace, service.series, service.horizon, service.measure)
+
+
 def _select(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Forecast every series with the forecaster that wins its backtest."""
     service = _service(workspace, args)
@@ -152,6 +179,17 @@ def _score(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     return forests.score_requests(workspace, requests, version=args.version or forests.FOREST_VERSION)
 
 
+def _ask_forest(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    """Predict the 30 days from one date with the saved forest of one series."""
+    version = args.version or forests.FOREST_VERSION
+    return forests.score_request(workspace, args.series, args.year, args.month, args.day, version=version, test=args.test)
+
+
+def _show_own_log(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    """Show the first entry of a log that this workspace's jobs wrote."""
+    return workspace.logs.first_entries([args.own_log])
+
+
 def _load_logs(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Load the servers' train or predict logs into a typed table."""
     return ingest.ingest_logs(workspace, args.folder, args.kind)
@@ -168,22 +206,27 @@ def _query(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     return getattr(importlib.import_module(f"tallycast.plans.{module}"), function)(workspace.spark, args.folder)
 
 
-_SOURCE = ("--invoices", "--json-lines", "--lines")
-_SERVICE = (*_SOURCE, "--model", "--version", "--test")
+_SOURCE = ("--invoices", "--by-position", "--json-lines", "--lines")
+_TARGET = (*_SOURCE, "--measure", "--horizon")
+_SERVICE = (*_TARGET, "--model", "--version", "--test")
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {
     "audit": (_audit, ["folder"]),
     "ingest": (_ingest, ["folder", "--strict"]),
     "explore": (_explore, ["folder"]),
     "watch": (_watch, ["folder", "--every"]),
-    "store": (_store, [*_SOURCE, "--append"]),
+    "store": (_store, [*_SOURCE, "--append", "--reset"]),
     "merge": (_merge, ["batches", *_SOURCE]),
     "forecast": (_forecast, _SERVICE),
+    "backtest": (_backtest, [*_TARGET, "--model"]),
     "select": (_select, [*_SOURCE, "--version"]),
     "train": (_train, ["requests", *_SERVICE]),
     "predict": (_predict, ["requests", *_SERVICE, "--saved"]),
     "ask": (_ask, ["country", "--date", *_SERVICE, "--saved"]),
     "train-forests": (_train_forests, [*_SOURCE, "--version", "--refresh", "--test"]),
     "score": (_score, ["requests", "--version"]),
+    "ask-forest": (_ask_forest, ["series", "year", "month", "day", "--version", "--test"]),
+    "monitor": (_monitor, _TARGET),
+    "show-own-log": (_show_own_log, ["own_log"]),
     "load-logs": (_load_logs, ["folder", "kind"]),
     "show-log": (_show_log, ["folder", "log"]),
     "query": (_query, ["name", "folder"]),
@@ -206,8 +249,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session()
-    result = args.job(Workspace(spark, args.workspace) if args.workspace else Workspace.scratch(spark), args)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    with scratch_scope(spark):
+        result = args.job(Workspace(spark, args.workspace) if args.workspace else Workspace.scratch(spark), args)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(truncate=40)

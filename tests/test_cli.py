@@ -3,8 +3,11 @@ import json
 import pytest
 
 from tallycast.cli import main
+from tallycast.plans.inputs import production_stream
+from tallycast.sources.model_store import NoModelError
+from tallycast.streaming.totals import keep_running_totals
 from tests import made_up
-from tests.made_up import batch, daily_export, day, line, record, request, write_folder
+from tests.made_up import batch, daily_export, daily_lines, day, line, record, request, write_folder
 
 
 @pytest.fixture
@@ -36,6 +39,42 @@ def test_forecasts_follow_a_watched_folder(run, tmp_path):
     assert run("ask", "Aland")[0].forecast == 60
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_all_writers_in_any_order_add_up_to_a_full_rebuild(spark, run, workspace, tmp_path, stop_before_commit, step):
+    merged = batch(1, 9, daily_lines("Aland", [1] * 9))
+    made_up.write_tables(tmp_path, invoice_lines=daily_lines("Aland", [1] * 7), production_lines=merged)
+    made_up.add_file(tmp_path / "live", "production_lines", merged + batch(2, 40, [line("Aland", 10, 60)]))
+    appended = write_folder(tmp_path / "appended", {"a.json": daily_export("Aland", [10] * 8)})
+    watched = write_folder(tmp_path / "watched", {"a.json": daily_export("Aland", [100] * 10)})
+    writers = [
+        lambda: run("store", "--lines", tmp_path / "invoice_lines.parquet"),
+        lambda: run("store", "--append", "--invoices", appended),
+        lambda: run("merge", tmp_path / "production_lines.parquet"),
+        lambda: run("watch", watched),
+        lambda: keep_running_totals(workspace, production_stream(spark, str(tmp_path / "live"))),
+    ]
+    for write in writers[::step]:
+        with stop_before_commit("/daily_store/"):
+            write()
+        write()
+
+    stored = workspace.daily_store.read().orderBy("date").collect()
+    assert [row.price for row in stored] == [112] * 7 + [111, 101, 100, 60]
+    (answer,) = run("ask", "Aland")
+    assert (answer.origin, answer.model, answer.forecast) == (day(10), "boosted", 2980)
+    assert len(run("store", "--reset", "--invoices", appended)) == 8
+
+
+def test_measure_horizon_and_position_can_be_chosen(run, tmp_path):
+    misnamed = daily_export("Aland", [3] * 40).replace("country", "land").replace("price", "amount")
+    folder, views = write_folder(tmp_path / "in", {"invoices.json": misnamed}), ("--measure", "times_viewed")
+    assert run("ask", "Aland", "--invoices", folder, "--by-position", "--horizon", 5, "--test")[0].forecast == 15
+    assert run("ask", "Aland", "--date", day(20), *views, "--horizon", 7)[0].forecast == 14
+    assert {(row.actual, row.mae) for row in run("backtest", *views, "--horizon", 7)} == {(14, 0)}
+    assert run("monitor", *views, "--horizon", 7)[0][:6] == ("Aland", day(20), 1, 14, 14, 0)
+    assert run("show-own-log", "predict-test")[0].content[:2] == ["15.0", "Aland"]
+
+
 def test_merging_the_same_batches_again_changes_nothing(run, tmp_path):
     late = batch(1, 40, [line("Aland", 0, 10)])
     made_up.write_tables(tmp_path, invoice_lines=[line("Aland", 0, 1)], production_lines=late)
@@ -52,6 +91,16 @@ def test_ingest_train_forests_and_score(run, workspace, tmp_path):
     made_up.write_tables(tmp_path, scoring_requests=[asked])
     assert run("score", tmp_path / "scoring_requests.parquet", "--version", "3")[0].y_pred == 60
 
+    assert run("ask-forest", "aland", 2023, "03", 1, "--version", "3", "--test")[0].y_pred == 60
+    assert workspace.logs.read("predict", test=True).first().forecast == 60
+    for error, message, words in [
+        (NoModelError, "no model", ("beland", 2023, 3, 1)),
+        (ValueError, "digits", ("aland", 2023, "May", 1)),
+        (ValueError, "not among", ("aland", 2031, 3, 1)),
+    ]:
+        with pytest.raises(error, match=message):
+            run("ask-forest", *words, "--version", "3")
+
 
 def test_the_store_can_be_built_from_json_lines(run, tmp_path):
     folder = write_folder(tmp_path / "in", {"a.jsonl": f"{json.dumps(record())}\n" * 2})
