@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +14,12 @@ from tallycast.models.base import HORIZON, Forecaster, forecast
 from tallycast.models.boosting import BoostedTrees
 from tallycast.models.forest import ForestSearch, apply_forests
 from tallycast.models.pooled_boosting import PooledModel, train_pooled
-from tallycast.models.pooled_forest import train_pooled_forest
+from tallycast.models.pooled_forest import apply_pooled_forest, train_pooled_forest
 from tallycast.operators.backtest import backtest, best_models, cut_folds, predict_folds, with_mae
 from tallycast.operators.features import feature_table
 from tallycast.operators.sampling import with_splits
 from tallycast.operators.series import DailySeries
 from tallycast.placement import materialize, spread
-from tallycast.sources.versioned import VersionedFolder
 from tallycast.workspace import Workspace
 
 CANDIDATES = (MovingAverage(), BoostedTrees(), Arima())
@@ -89,22 +87,9 @@ def evaluate_pooled_forest(
 ) -> DataFrame:
     """Tune and save one forest on all but each series' latest rows, and predict those with the saved model.
 
-    ``settings`` go to ``train_pooled_forest``.
+    The model is the table ``models/pooled_forest/<version>``. ``settings`` go to ``train_pooled_forest``.
     """
     rows = materialize(with_splits(training, key))
-    held_out = rows.where(F.col("time_split") == "test")
-    model = train_pooled_forest(rows.where(F.col("time_split") == "train"), key, **settings)
-    if model is None:
-        return held_out.limit(0).withColumns({"y_pred": F.lit(0.0), "n_trees": F.lit(0)})
-    with _pooled_forest_folder(workspace, version).new_version() as folder:
-        model.save(folder)
-    predictions = load_pooled_forest(workspace, version).transform(held_out)
-    return predictions.select(*held_out.columns, "y_pred", "n_trees")
-
-
-def load_pooled_forest(workspace: Workspace, version: str = FOREST_VERSION) -> PipelineModel:
-    return PipelineModel.load(_pooled_forest_folder(workspace, version).latest())
-
-
-def _pooled_forest_folder(workspace: Workspace, version: str) -> VersionedFolder:
-    return VersionedFolder(workspace.spark, workspace.path(f"models/pooled_forest/{version}"))
+    trained = train_pooled_forest(rows.where(F.col("time_split") == "train"), key, **settings)
+    saved = workspace.table(f"models/pooled_forest/{version}").replace(trained)
+    return apply_pooled_forest(rows.where(F.col("time_split") == "test"), saved)

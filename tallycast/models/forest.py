@@ -42,7 +42,7 @@ class ForestSearch:
 
         fold = F.ntile(self.folds).over(Window.partitionBy(*keys).orderBy(order, "date"))
         fits = (
-            _packed(rows.select(*keys, "date", *FEATURES, "target", fold.alias("fold")), keys)
+            packed(rows.select(*keys, "date", *FEATURES, "target", fold.alias("fold")), keys)
             .withColumn("criterion", F.explode(F.lit(list(self.criteria))))
             .withColumn("fold", F.explode(F.array_distinct("days.fold")))
         )
@@ -51,7 +51,7 @@ class ForestSearch:
         about_fold = {"fold_start": F.array_min(fold_dates), "fold_rows": F.size(fold_dates)}
         by_size = {
             "n_trees": F.lit(list(self.sizes)),
-            "r2": fold_scores(_feature_values(), "days.target", held_out, "criterion"),
+            "r2": fold_scores(feature_values(), "days.target", held_out, "criterion"),
         }
         candidate = Window.partitionBy(*keys, "criterion", "n_trees").orderBy("fold")
         best_first = Window.partitionBy(*keys).orderBy(
@@ -70,19 +70,19 @@ class ForestSearch:
 
         @model_udf(FOREST_SCHEMA)
         def fit_forest(features: pd.Series, target: pd.Series, criterion: pd.Series, size: pd.Series) -> pd.DataFrame:
-            forests = map(self._grow, features.map(_matrix), target, criterion, size)
+            forests = map(self._grow, features.map(feature_matrix), target, criterion, size)
             return pd.DataFrame([vars(forest) for forest in forests])
 
         winners = self.cross_validate(rows, keys, order).where("is_best AND fold = 1")
-        chosen = _packed(rows.select(*keys, "date", *FEATURES, "target"), keys).join(winners, list(keys))
-        forest = fit_forest(_feature_values(), "days.target", "criterion", "n_trees")
+        chosen = packed(rows.select(*keys, "date", *FEATURES, "target"), keys).join(winners, list(keys))
+        forest = fit_forest(feature_values(), "days.target", "criterion", "n_trees")
         return spread(chosen).select(*keys, "criterion", "n_trees", forest.alias("forest"))
 
     def _grow(self, features: np.ndarray, target: np.ndarray, criterion: str, n_trees: int) -> Forest:
         return grow_forest(features, target, criterion, n_trees, self.seed)
 
     def _score_fold(self, values: np.ndarray, target: np.ndarray, held_out: np.ndarray, criterion: str) -> list[float]:
-        features = _matrix(values)
+        features = feature_matrix(values)
         forest = self._grow(features[~held_out], target[~held_out], criterion, max(self.sizes))
         by_tree = forest.predict_each(features[held_out])
         return [_r_squared(target[held_out], by_tree[:size].mean(axis=0)) for size in self.sizes]
@@ -97,29 +97,29 @@ def apply_forests(rows: DataFrame, models: DataFrame, key: str, output: str = "y
     @model_udf("array<double>")
     def predict(forests: pd.DataFrame, features: pd.Series) -> pd.Series:
         pairs = zip(forests.to_dict("records"), features)
-        return pd.Series([Forest(**forest).predict(_matrix(values)) for forest, values in pairs], dtype=object)
+        return pd.Series([Forest(**forest).predict(feature_matrix(values)) for forest, values in pairs], dtype=object)
 
     return (
-        _packed(rows, [key])
+        packed(rows, [key])
         .join(models.select(key, "forest"), key)
-        .select(key, "days", predict("forest", _feature_values()).alias(output))
+        .select(key, "days", predict("forest", feature_values()).alias(output))
         .select(key, F.inline(F.arrays_zip("days", output)))
         .select(key, "days.*", output)
     )
 
 
-def _packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per series, with its rows as the array ``days`` in date order."""
     day = F.struct("date", *(name for name in rows.columns if name not in (*keys, "date")))
     return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(day)).alias("days"))
 
 
-def _feature_values() -> Column:
-    """The features of the packed ``days`` as one flat array, which ``_matrix`` unfolds inside the task."""
+def feature_values() -> Column:
+    """The features of the packed ``days`` as one flat array, which ``feature_matrix`` unfolds inside the task."""
     return F.concat(*(F.col("days")[name] for name in FEATURES))
 
 
-def _matrix(values: np.ndarray) -> np.ndarray:
+def feature_matrix(values: np.ndarray) -> np.ndarray:
     return values.reshape(len(FEATURES), -1).T
 
 

@@ -1,25 +1,30 @@
-"""One random forest for all series together, trained by MLlib on the distributed feature table."""
+"""One random forest of fully grown trees for all series together, however many rows they have.
+
+The trees share their first cuts, which divide the rows into cells of equal size by their longest look-back revenue.
+Below those, each tree is grown to the end on its own bootstrap of the cell, as in Gieseke and Igel (2018). Every cell
+and fold is a task, every row is used, and the model is a table with one row per cell. Nothing depends on the layout
+of the rows or on the size of the cluster.
+"""
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.models.forest import FOREST_SIZES
-from tallycast.operators.features import FEATURES
-from tallycast.operators.ordering import with_place
+from tallycast.models.base import model_udf
+from tallycast.models.forest import FOREST_SIZES, apply_forests, feature_matrix, feature_values, packed
+from tallycast.models.forest_trees import FOREST_SCHEMA, grow_forest
+from tallycast.operators.features import FEATURES, LOOK_BACKS
+from tallycast.operators.ordering import fill_forward, with_place
 from tallycast.operators.sampling import SEED, shuffled
-from tallycast.placement import materialize
+from tallycast.placement import broadcast_if_small, materialize, spread
+
+CELL_ROWS = 4_000
 
-_ROWS_PER_TASK = 20_000
-_DEEPEST_POSSIBLE = 30
+_CUT_ORDER = list(dict.fromkeys([f"previous_{max(LOOK_BACKS)}", *FEATURES]))
 
 
 def train_pooled_forest(
@@ -27,63 +32,68 @@ def train_pooled_forest(
     key: str,
     sizes: Sequence[int] = FOREST_SIZES,
     folds: int = 5,
-    max_depth: int = _DEEPEST_POSSIBLE,
-    min_leaf_rows: int = 5,
-    max_bins: int = 32,
+    cell_rows: int = CELL_ROWS,
     seed: int = SEED,
-) -> PipelineModel | None:
-    """Scaling and a forest of the size with the best mean R-squared over the folds; ``None`` without rows.
+) -> DataFrame:
+    """The forest of the size with the best mean R-squared over the folds; ties go to the first size.
 
-    The model writes ``y_pred`` and ``n_trees``. Trees grow until a split would leave fewer than ``min_leaf_rows``,
-    within the depth that MLlib can hold. Ties go to the first size.
+    One row per ``cell`` of at most ``cell_rows``, with its ``lowest`` features, ``n_trees`` and its part of the
+    ``forest``, scaling included. There is no row without training rows.
     """
-    count, mean = rows.agg(F.count("*"), F.avg(F.col("target").cast("decimal(32,2)")).cast("double")).first()
-    if not count:
-        return None
-    # MLlib's random draws follow the layout of the rows, so that must depend on nothing but the rows.
-    rows = materialize(
-        with_place(rows, shuffled(key, "folds", seed), key, "date")
-        .repartition(math.ceil(count / _ROWS_PER_TASK), "place")
-        .sortWithinPartitions("place")
-        .select(*FEATURES, (F.col("target") - mean).alias("deviation"), (F.col("place") % folds).alias("fold"))
+    ranked = with_place(rows.select(key, "date", *FEATURES, "target"), *_CUT_ORDER, key, "date")
+    count = max(ranked.count(), 1)
+    cell = F.floor((F.col("place") - 1) * math.ceil(count / cell_rows) / count)
+    labelled = ranked.withColumns({"cell": cell, "fold": F.pmod(shuffled(key, "folds", seed), F.lit(folds))})
+    cells = materialize(packed(labelled, ["cell"]))
+    scores = dict(_mean_r_squared(cells, sizes, seed).collect())
+    n_trees = max(sizes, key=lambda size: round(scores.get(size) or 0.0, 9))
+
+    @model_udf(FOREST_SCHEMA)
+    def grow_cells(features: pd.Series, targets: pd.Series) -> pd.DataFrame:
+        pairs = zip(features.map(feature_matrix), targets)
+        return pd.DataFrame([vars(grow_forest(matrix, target, "mse", n_trees, seed)) for matrix, target in pairs])
+
+    lowest = F.array_min(F.transform("days", lambda day: F.struct(*(day[name].alias(name) for name in _CUT_ORDER))))
+    forest = grow_cells(feature_values(), "days.target")
+    return spread(cells).select("cell", lowest.alias("lowest"), F.lit(n_trees).alias("n_trees"), forest.alias("forest"))
+
+
+def _mean_r_squared(cells: DataFrame, sizes: Sequence[int], seed: int) -> DataFrame:
+    """Per size. Only the largest forest is grown: its first trees are the smaller candidates."""
+
+    def score(values: np.ndarray, target: np.ndarray, held_out: np.ndarray) -> list[float]:
+        features = feature_matrix(values)
+        forest = grow_forest(features[~held_out], target[~held_out], "mse", max(sizes), seed)
+        by_tree = forest.predict_each(features[held_out])
+        return [np.square(by_tree[:size].mean(axis=0) - target[held_out]).sum() for size in sizes]
+
+    @model_udf("array<double>")
+    def squared_errors(features: pd.Series, targets: pd.Series, held_out: pd.Series) -> pd.Series:
+        return pd.Series(list(map(score, features, targets, held_out)), dtype=object)
+
+    spreads = cells.select(F.inline("days")).groupBy("fold").agg((F.var_pop("target") * F.count("*")).alias("spread"))
+    trials = cells.withColumn("fold", F.explode(F.array_distinct("days.fold")))
+    trials = trials.withColumn("held_out", F.transform("days.fold", lambda fold: fold == F.col("fold")))
+    return (
+        spread(trials.where(F.array_contains("held_out", False)))
+        .withColumns({"size": F.lit(list(sizes)), "errors": squared_errors(feature_values(), "days.target", "held_out")})
+        .select("fold", F.inline(F.arrays_zip("size", "errors")))
+        .join(spreads, "fold")
+        .groupBy("size")
+        .agg(1 - F.sum(F.try_divide("errors", "spread")) / F.count_distinct("fold"))
     )
 
-    def fit(training: DataFrame, n_trees: int) -> PipelineModel:
-        # The forest learns deviations from the mean, so a tree whose bootstrap drew no row predicts the mean.
-        forest = RandomForestRegressor(
-            labelCol="deviation",
-            predictionCol="predicted_deviation",
-            featureSubsetStrategy="all",
-            numTrees=n_trees,
-            maxDepth=max_depth,
-            minInstancesPerNode=min_leaf_rows,
-            maxBins=max_bins,
-            seed=seed,
-        )
-        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled")
-        scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
-        outputs = f"SELECT *, predicted_deviation + double('{mean}') AS y_pred, {n_trees} AS n_trees FROM __THIS__"
-        return Pipeline(stages=[assembler, scaler, forest, SQLTransformer(statement=outputs)]).fit(training)
-
-    @inheritable_thread_target(rows.sparkSession)
-    def score(fold: int) -> list[float]:
-        training, held_out = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
-        if training.isEmpty() or held_out.isEmpty():
-            return [0.0] * len(sizes)
-        return _r_squared_by_size(fit(training, max(sizes)), held_out, sizes)
-
-    with ThreadPoolExecutor(folds) as pool:
-        scores = list(pool.map(score, range(folds)))
-    return fit(rows, sizes[np.mean(scores, axis=0).argmax()])
-
-
-def _r_squared_by_size(model: PipelineModel, rows: DataFrame, sizes: Sequence[int]) -> list[float]:
-    """Score the first trees of one forest as the smaller forests, where ``CrossValidator`` would fit each."""
-    *scaling, forest, _ = model.stages
-    rows = PipelineModel(scaling).transform(rows)
-    columns = [f"tree_{number}" for number in range(max(sizes))]
-    for tree, column in zip(forest.trees, columns):
-        rows = tree.setPredictionCol(column).transform(rows)
-    errors = (F.expr(f"deviation - ({' + '.join(columns[:size])}) / {size}") for size in sizes)
-    scores = rows.agg(*(1 - F.try_divide(F.avg(error**2), F.var_pop("deviation")) for error in errors)).first()
-    return [score or 0.0 for score in scores]
+
+def apply_pooled_forest(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``y_pred`` and ``n_trees`` to feature rows. Each finds its cell by sorting, so the model may have any size."""
+    borders = model.select("cell", "lowest.*")
+    both = rows.unionByName(borders, allowMissingColumns=True).withColumn("is_row", F.col("cell").isNull())
+    placed = fill_forward(both.withColumn("pool", F.lit(0)), ["pool"], [*_CUT_ORDER, "is_row"], "cell")
+    placed = materialize(placed.where("is_row").fillna({"cell": 0}).select(*rows.columns, "cell"))
+    # New rows may crowd into a few cells, so a cell is scored in as many parts as it needs.
+    parts = materialize(placed.groupBy("cell").agg(F.ceil(F.count("*") / CELL_ROWS).alias("parts")))
+    copies = model.join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = placed.join(broadcast_if_small(parts.join(model.select("cell", "n_trees"), "cell")), "cell")
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64(*rows.columns), "parts"))
+    dealt, copies = (side.withColumn("piece", F.struct("cell", "part")) for side in (dealt, copies))
+    return apply_forests(dealt, copies, "piece").select(*rows.columns, "y_pred", "n_trees")

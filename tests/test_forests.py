@@ -10,8 +10,9 @@ from tallycast.jobs import forests
 from tallycast.jobs.selection import evaluate_pooled_forest
 from tallycast.models.forest import ForestSearch
 from tallycast.models.forest_trees import grow_forest
-from tallycast.models.pooled_forest import train_pooled_forest
+from tallycast.models.pooled_forest import apply_pooled_forest, train_pooled_forest
 from tallycast.operators.features import FEATURES, feature_table
+from tallycast.placement import materialize
 from tallycast.sources.model_store import NoModelError
 from tallycast.workspace import Workspace
 from tests import brute_force, made_up
@@ -188,7 +189,7 @@ def test_pooled_forest_learns_without_seeing_held_out_rows(spark, workspace):
     assert predictions.series.tolist() == ["a"] * 100 + ["b"] * 50
     assert root_mean_square(predictions.y_pred[:100] - target[300:]) < 0.3 * target.std()
     fitted = rows.where(f"date < '{day(150)}' OR (series = 'a' AND date < '{day(300)}')")
-    unsaved = train_pooled_forest(fitted, "series").transform(rows.subtract(fitted)).orderBy("series", "date")
+    unsaved = apply_pooled_forest(rows.subtract(fitted), train_pooled_forest(fitted, "series")).orderBy("series", "date")
     assert predictions.y_pred.tolist() == approx([row.y_pred for row in unsaved.collect()])
 
 
@@ -198,11 +199,15 @@ def test_pooled_forest_copes_with_hardly_any_rows(spark, workspace, count, expec
     assert [row.y_pred for row in evaluate_pooled_forest(workspace, rows, "series").collect()] == expected
 
 
-def test_pooled_forest_grows_deep_and_does_not_depend_on_the_cluster(spark, settings):
-    rows, predictions = feature_rows(spark, a=learnable(500, 5)), []
+def test_pooled_forest_is_fully_grown_and_does_not_depend_on_the_cluster(spark, settings):
+    features, target = learnable(500, 5)
+    rows, predictions = feature_rows(spark, a=(features, target)), []
     for partitions in (2, 13):
         settings("spark.sql.shuffle.partitions", str(partitions))
-        model = train_pooled_forest(rows.repartition(partitions), "series", sizes=[2, 3], folds=2)
-        predictions.append(model.transform(rows).orderBy("date").select("y_pred").collect())
+        model = materialize(train_pooled_forest(rows.repartition(partitions), "series", cell_rows=200))
+        predictions.append([row.y_pred for row in apply_pooled_forest(rows, model).orderBy("date").collect()])
     assert predictions[0] == predictions[1]
-    assert max(tree.depth for tree in model.stages[2].trees) > 5
+    assert root_mean_square(predictions[0] - target) < 0.15 * target.std()
+    cells = model.collect()
+    leaves = {value for row in cells for value, left in zip(row.forest.value, row.forest.left) if left < 0}
+    assert len(cells) == 3 and leaves == set(target)
