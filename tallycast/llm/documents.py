@@ -36,14 +36,15 @@ def sample_texts(docs: DataFrame, eligible: DataFrame, limit: int, per: str | No
     and only the chosen texts are shuffled. An id is drawn once, however often it occurs.
     """
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
-    pool = eligible.where(F.col("doc_id").isNotNull()).withColumn("stratum", F.col(per) if per else F.lit(0))
-    shares = materialize(pool.groupBy("stratum").agg(((2 * limit + 20) / F.count("*")).alias("share")))
-    drawn = pool.join(broadcast_if_small(shares), "stratum").where(draw < F.col("share")).distinct()
+    pool, surplus = eligible.where(F.col("doc_id").isNotNull()), 2 * limit + 20
+    # Thinning the ids to about twice the limit first bounds what has to be sorted.
     if per:
-        rank = F.row_number().over(Window.partitionBy(per).orderBy(draw))
-        chosen = drawn.withColumn("rank", rank).where(F.col("rank") <= limit)
+        shares = materialize(pool.groupBy(per).agg((surplus / F.count("*")).alias("share")))
+        drawn = pool.join(broadcast_if_small(shares), per).where(draw < F.col("share")).distinct()
+        ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy(per).orderBy(draw)))
+        chosen = ranked.where(F.col("rank") <= limit)
     else:
-        chosen = drawn.orderBy(draw).limit(limit)
+        chosen = pool.where(draw * pool.count() < surplus).distinct().orderBy(draw).limit(limit)
     chosen = broadcast_if_small(materialize(chosen.select(*eligible.columns)))
     return named_texts(docs).join(chosen, "doc_id").groupBy(*eligible.columns).agg(F.min("text").alias("text"))
 
