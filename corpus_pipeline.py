@@ -38,7 +38,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the tokens, and digests that prove the round trip, replacing columns of those names. Empty texts have none."""
+    """Add the tokens and digests of the round trip, replacing columns of those names. Empty texts have none."""
     return with_round_trip(docs)
 
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallycast.llm.linear import minimize, sigmoid
+from tallycast.llm.linear import minimize
 from tallycast.llm.ragged import Ragged
 
 _MAX_EVIDENCE = 100.0
@@ -78,7 +78,8 @@ def fit_chains(features: Ragged, labels: np.ndarray, penalty: float = 1.0) -> Ch
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         evidence, transitions = scaled @ point[:width] + point[width], point[-4:]
-        marginals, pairs, log_partition = forward_backward(Ragged(evidence, features.offsets), transitions.reshape(2, 2))
+        chains = Ragged(evidence, features.offsets)
+        marginals, pairs, log_partition = forward_backward(chains, transitions.reshape(2, 2))
         loss = log_partition - evidence @ labels - transitions @ seen + penalty * (point @ point) / 2
         errors = marginals - labels
         gradient = np.concatenate([errors @ scaled, [errors.sum()], pairs.ravel() - seen]) + penalty * point

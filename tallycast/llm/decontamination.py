@@ -51,7 +51,7 @@ class LeakRules:
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The score of the best local alignment, and the words of the passage at which it starts and before which it ends."""
+    """The score of the best local alignment, with its first word in the passage and the word after its last."""
     # A cell holds score * width + start, so that a maximum carries along where its alignment began.
     width = len(passage) + 1
     fresh = np.arange(width)

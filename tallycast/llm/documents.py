@@ -29,22 +29,26 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return known.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
+def draw(purpose: str) -> Column:
+    """A repeatable random number from 0 to 1 for each ``doc_id``. Draws for different purposes are independent."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), "doc_id"), 11) / float(1 << 53)
+
+
 def sample_texts(docs: DataFrame, eligible: DataFrame, limit: int, per: str | None = None) -> DataFrame:
     """At most ``limit`` rows of ``eligible``, or that many ``per`` value of a column, with the ``text`` from ``docs``.
 
     The draw is a hash of ``doc_id``, so it does not depend on row order or partitioning. It is made on ids alone,
     and only the chosen texts are shuffled. An id is drawn once, however often it occurs.
     """
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
-    pool, surplus = eligible.where(F.col("doc_id").isNotNull()), 2 * limit + 20
+    pool, lot, surplus = eligible.where(F.col("doc_id").isNotNull()), draw("sample"), 2 * limit + 20
     # Thinning the ids to about twice the limit first bounds what has to be sorted.
     if per:
         shares = materialize(pool.groupBy(per).agg((surplus / F.count("*")).alias("share")))
-        drawn = pool.join(broadcast_if_small(shares), per).where(draw < F.col("share")).distinct()
-        ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy(per).orderBy(draw)))
+        drawn = pool.join(broadcast_if_small(shares), per).where(lot < F.col("share")).distinct()
+        ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy(per).orderBy(lot)))
         chosen = ranked.where(F.col("rank") <= limit)
     else:
-        chosen = pool.where(draw * pool.count() < surplus).distinct().orderBy(draw).limit(limit)
+        chosen = pool.where(lot * pool.count() < surplus).distinct().orderBy(lot).limit(limit)
     chosen = broadcast_if_small(materialize(chosen.select(*eligible.columns)))
     return named_texts(docs).join(chosen, "doc_id").groupBy(*eligible.columns).agg(F.min("text").alias("text"))
 

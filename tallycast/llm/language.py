@@ -116,7 +116,7 @@ def _fit_contest(examples: pa.Table) -> pa.Table:
 
 
 def _fit_contests(examples: DataFrame, contests: Sequence[tuple[list[str], list[str]]], per_side: int) -> np.ndarray:
-    """One machine per contest between two lists of languages. Each is fitted in a task, on ``per_side`` texts a side."""
+    """One machine per contest between two lists of languages, fitted in a task on ``per_side`` texts a side."""
     entries = [
         (contest, language, sign, max(1, per_side // len(side)))
         for contest, sides in enumerate(contests)
@@ -131,7 +131,10 @@ def _fit_contests(examples: DataFrame, contests: Sequence[tuple[list[str], list[
 
 
 def train_language_id(
-    docs: DataFrame, families: Mapping[str, Sequence[str]] = FAMILIES, per_language: int = 1_500, max_languages: int = 200
+    docs: DataFrame,
+    families: Mapping[str, Sequence[str]] = FAMILIES,
+    per_language: int = 1_500,
+    max_languages: int = 200,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``per_language`` documents of each language.
 

@@ -50,8 +50,8 @@ def with_round_trip(docs: DataFrame) -> DataFrame:
 
 
 def _verdicts(scored: DataFrame, score: str, held_out: Column) -> DataFrame:
-    predicted = (F.col(score) >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted"))
+    predicted = (F.col(score) >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

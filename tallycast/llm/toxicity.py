@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.llm.batches import annotate
-from tallycast.llm.documents import binary_labels, sample_labelled, sample_texts
+from tallycast.llm.documents import binary_labels, draw, sample_labelled, sample_texts
 from tallycast.llm.label_model import LabelModel, fit_label_model
 from tallycast.llm.linear import FEATURES, SparseRows, fit_logistic, sigmoid
 from tallycast.llm.voters import PATTERNS, WORD_LISTS, Lexicon, Voters, mine_lexicons, words_and_stems
@@ -95,12 +95,14 @@ def train_toxicity(
     patterns: Mapping[str, str] = PATTERNS,
     max_labelled: int = 20_000,
     max_training: int = 10_000,
+    max_entries: int = 4_000_000,
 ) -> ToxicityModel:
     """Learn from ``docs`` and whatever ``labels`` (``doc_id``, ``toxic``) there are; there may be none.
 
     Labels yield three more lexicons, mined from at most ``max_labelled`` documents, and anchor the label model, which
-    sees the votes on all documents. The classifier is fitted on the posterior labels of at most ``max_training``.
-    Null labels are ignored. With nothing to learn from, every text scores close to 0.
+    sees the votes on all documents. The classifier is fitted on the posterior labels of at most ``max_training``,
+    and of fewer if they are so long that their features would exceed about ``max_entries``. Null labels are ignored.
+    With no documents to learn from, every text scores close to 0.
     """
     labels = stage(binary_labels(labels, "toxic"))
     lexicons = {name: Lexicon.of_words(words) for name, words in word_lists.items()}
@@ -113,7 +115,9 @@ def train_toxicity(
 
     sample = sample_texts(docs, docs.select("doc_id"), max_training)
     training = annotate(sample, examples, FEATURES.append(pa.field("posterior", pa.float64())))
-    training = training.drop("text").toArrow().sort_by("doc_id")
+    training = stage(training.drop("text"))
+    entries = training.agg(F.sum(F.size("columns"))).first()[0] or 0
+    training = training.where(draw("entries") * entries < max_entries).toArrow().sort_by("doc_id")
     width = WORD_COLUMNS + len(voters.names())
     weights = fit_logistic(SparseRows.from_arrow(training), width, training["posterior"].to_numpy(), penalty=0.3)
     if not len(training):

@@ -36,7 +36,6 @@ PATTERNS = {
 
 STEM_LETTERS = 5
 DENSE_SHARE = 1 / 100
-MINED_TERMS = 5_000
 
 _LEXICON_VOTES = ("any", "several", "dense")
 _SIGNATURES = 4
@@ -135,11 +134,12 @@ def _count_terms(batches: Batches) -> Batches:
             yield pa.record_batch([np.full(len(terms), of_stems), terms, texts, toxic], schema=_TERM_COUNTS)
 
 
-def mine_lexicons(sample: DataFrame) -> dict[str, Lexicon]:
+def mine_lexicons(sample: DataFrame, max_terms: int = 5_000) -> dict[str, Lexicon]:
     """Lexicons of the words and stems that mark the toxic texts of a stored, bounded, labelled sample.
 
     A term's evidence is the log-likelihood ratio of its own toxic share against the sample's. It is *certain* if
-    chance would give that to none of all the terms, and *likely* with two thirds of that evidence.
+    chance would give that to none of all the terms, and *likely* with two thirds of that evidence. The model keeps the
+    ``max_terms`` with the most.
     """
     sample = _without_copies(sample)
     base = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
@@ -149,7 +149,7 @@ def mine_lexicons(sample: DataFrame) -> dict[str, Lexicon]:
     surprise = share * F.log(share / base) + F.coalesce((1 - share) * F.log((1 - share) / (1 - base)), F.lit(0.0))
     rated = counts.withColumn("evidence", F.col("texts") * surprise / math.log(counts.count() + 2))
     marking = rated.where((share >= (1 + base) / 2) & (F.col("evidence") >= 2 / 3))
-    found = marking.orderBy(F.desc("evidence"), "term", "of_stems").limit(MINED_TERMS).toArrow()
+    found = marking.orderBy(F.desc("evidence"), "term", "of_stems").limit(max_terms).toArrow()
     terms, of_stems, certain = found["term"].to_numpy(), found["of_stems"].to_numpy(), found["evidence"].to_numpy() >= 1
     return {
         "certain_words": Lexicon(terms[~of_stems & certain]),

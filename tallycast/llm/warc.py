@@ -1,5 +1,6 @@
 """Writing web pages to WARC archives, and reading archives of any size with many tasks each."""
 
+import base64
 import re
 import uuid
 from collections.abc import Iterator
@@ -45,7 +46,7 @@ def _page_record(page: dict, crawl: uuid.UUID, date: str, level: int) -> bytes:
         "WARC-Record-ID": _record_id(crawl, page["page_id"], page["digest"]),
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"[\x00-\x20\s]", lambda blank: quote(blank[0]), page["url"] or "about:blank"),
-        "WARC-Payload-Digest": f"sha1:{page['digest']}",
+        "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(page['digest'])).decode()}",
         "Content-Type": "application/http; msgtype=response",
     }
     if page["page_id"] is not None:

@@ -20,7 +20,8 @@ TRICKY = st.lists(st.text("''  \n\tstmdrevlSa1²!é你\xa0\x1c ", max_size=24)
 def test_pieces_are_the_matches_of_the_split_pattern(texts):
     pieces, per_text = split_pieces(pa.array(texts))
     for text, first, last in zip(texts, per_text, per_text[1:]):
-        assert [pieces[number].tobytes().decode() for number in range(first, last)] == regex.findall(SPLIT_PATTERN, text)
+        found = [pieces[number].tobytes().decode() for number in range(first, last)]
+        assert found == regex.findall(SPLIT_PATTERN, text)
 
 
 def test_ids_match_for_all_of_unicode_and_for_long_pieces(vocabulary, expected_ids):

@@ -4,7 +4,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallycast.llm.decontamination import GAP, MATCH, MISMATCH, contamination, drop_contaminated, find_leaks, smith_waterman
+from tallycast.llm.decontamination import (
+    GAP,
+    MATCH,
+    MISMATCH,
+    contamination,
+    drop_contaminated,
+    find_leaks,
+    smith_waterman,
+)
 from tests.llm.corpora import by_id, frame, odd_rows, prose
 
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
@@ -41,12 +49,14 @@ def test_edited_copies_are_caught_and_clean_documents_are_left(spark):
     }
     harmless = {2001: item[:9], 2002: sorted(item)}
     rows = [*odd_rows(), *((doc_id, hidden(doc_id, words)) for doc_id, words in (copies | harmless).items())]
-    items = [(8, " ".join(item)), (7, "  ".join(item)), (9, None), (10, ""), (11, "lead and trail"), (None, prose(9, 30))]
+    items = [(8, " ".join(item)), (7, "  ".join(item)), (9, None), (10, "")]
+    items += [(11, "lead and trail"), (None, prose(9, 30))]
 
     found = contamination(frame(spark, rows), frame(spark, items, BENCHMARK)).collect()
 
     assert len(found) == len(rows) - 1
-    assert {row.doc_id: (row.item_id, row.n_items) for row in found if row.contaminated} == dict.fromkeys(copies, (7, 1))
+    leaks = {row.doc_id: (row.item_id, row.n_items) for row in found if row.contaminated}
+    assert leaks == dict.fromkeys(copies, (7, 1))
     similarity = {row.doc_id: row.similarity for row in found}
     assert similarity[1001] == 1 > similarity[1004] > similarity[1003] > similarity[2001] == 0
 

@@ -62,7 +62,8 @@ def test_pages_come_back_from_any_split(spark, tmp_path):
 
     def described(row):
         payload = bytes((row.response or row).payload).decode()
-        return row.headers.get("page-id", ""), row.record_type, row.response and row.response.headers["page-id"], payload
+        response_id = row.response and row.response.headers["page-id"]
+        return row.headers.get("page-id", ""), row.record_type, response_id, payload
 
     assert sorted(map(described, records)) == [
         ("", "response", None, large),
