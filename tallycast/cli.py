@@ -182,7 +182,8 @@ def _score(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
 def _ask_forest(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Predict the 30 days from one date with the saved forest of one series."""
     version = args.version or forests.FOREST_VERSION
-    return forests.score_request(workspace, args.series, args.year, args.month, args.day, version=version, test=args.test)
+    date = args.year, args.month, args.day
+    return forests.score_request(workspace, args.series, *date, version=version, test=args.test)
 
 
 def _show_own_log(workspace: Workspace, args: argparse.Namespace) -> DataFrame:

@@ -76,7 +76,8 @@ def _mean_r_squared(cells: DataFrame, sizes: Sequence[int], seed: int) -> DataFr
     trials = trials.withColumn("held_out", F.transform("days.fold", lambda fold: fold == F.col("fold")))
     return (
         spread(trials.where(F.array_contains("held_out", False)))
-        .withColumns({"size": F.lit(list(sizes)), "errors": squared_errors(feature_values(), "days.target", "held_out")})
+        .withColumn("errors", squared_errors(feature_values(), "days.target", "held_out"))
+        .withColumn("size", F.lit(list(sizes)))
         .select("fold", F.inline(F.arrays_zip("size", "errors")))
         .join(spreads, "fold")
         .groupBy("size")
@@ -85,7 +86,7 @@ def _mean_r_squared(cells: DataFrame, sizes: Sequence[int], seed: int) -> DataFr
 
 
 def apply_pooled_forest(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``y_pred`` and ``n_trees`` to feature rows. Each finds its cell by sorting, so the model may have any size."""
+    """Add ``y_pred`` and ``n_trees`` to feature rows. Each finds its cell by sorting, however many there are."""
     borders = model.select("cell", "lowest.*")
     both = rows.unionByName(borders, allowMissingColumns=True).withColumn("is_row", F.col("cell").isNull())
     placed = fill_forward(both.withColumn("pool", F.lit(0)), ["pool"], [*_CUT_ORDER, "is_row"], "cell")

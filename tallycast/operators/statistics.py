@@ -33,7 +33,8 @@ def price_quantiles(lines: DataFrame, per_milles: Sequence[int] = PER_MILLES) ->
 
 def _value_counts(lines: DataFrame, measures: Sequence[str], *keys: str) -> DataFrame:
     """How often each ``value`` of each ``measure`` occurs among the dated lines, per country and worldwide."""
-    exact = present(lines, "country", "date").withColumns({name: F.col(name).cast("decimal(22,2)") for name in measures})
+    dated = present(lines, "country", "date")
+    exact = dated.withColumns({name: F.col(name).cast("decimal(22,2)") for name in measures})
     values = present(exact.unpivot(["country", *keys], list(measures), "measure", "value"), "value")
     return materialize(also_worldwide(values.groupBy(*values.columns).count()))
 
@@ -51,7 +52,8 @@ def input_drift(history: DataFrame, new: DataFrame, measures: Sequence[str] = ("
 
     def shares(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         through, size = F.col("at_or_below"), F.col("group_size")
-        steps = {f"{name}_at": F.try_divide(through, size), f"{name}_below": F.try_divide(through - F.col("n_rows"), size)}
+        below = through - F.col("n_rows")
+        steps = {f"{name}_at": F.try_divide(through, size), f"{name}_below": F.try_divide(below, size)}
         return distribution(counts, keys, "value", "count").withColumns(steps).select(*keys, "value", *steps)
 
     def summary(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -104,7 +104,9 @@ paired AS (
     FROM months JOIN counts USING (country, measure) WHERE coalesce(delivered, year_month) = year_month GROUP BY ALL
 ),
 gaps AS (
-    SELECT *, abs(sum(old) OVER rising / nullif(sum(old) OVER whole, 0) - sum(new) OVER rising / sum(new) OVER whole) gap
+    SELECT *, abs(
+        sum(old) OVER rising / nullif(sum(old) OVER whole, 0) - sum(new) OVER rising / sum(new) OVER whole
+    ) AS gap
     FROM paired
     WINDOW whole AS (PARTITION BY country, measure, year_month), rising AS (whole ORDER BY value)
 )

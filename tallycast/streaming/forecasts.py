@@ -22,7 +22,7 @@ def refresh_forecasts(
     average: MovingAverage = MovingAverage(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Replace the table ``LIVE_FORECASTS`` whenever lines arrive. ``history`` starts the daily store if it is absent."""
+    """Replace the table ``LIVE_FORECASTS`` whenever lines arrive. ``history`` starts an absent daily store."""
     totals = workspace.daily_store
     table = workspace.table(LIVE_FORECASTS)
 

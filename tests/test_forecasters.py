@@ -62,7 +62,9 @@ def test_boosted_trees_can_be_fitted_just_once(spark):
     assert fits(spark, booster, a=values)["a"].forecasts == approx(brute_force.roll_forward(predict, values, 30, 7))
 
 
-@pytest.mark.parametrize(("n_steps", "share", "per_tree"), [(5, 0.3, 1), (14, 0.3, 4), (28, 0.3, 8), (5, 1, 5), (2, 0, 1)])
+@pytest.mark.parametrize(
+    ("n_steps", "share", "per_tree"), [(5, 0.3, 1), (14, 0.3, 4), (28, 0.3, 8), (5, 1, 5), (2, 0, 1)]
+)
 def test_each_tree_draws_its_share_of_the_lags(n_steps, share, per_tree):
     drawn = BoostedTrees(n_steps=n_steps, column_share=share).drawn_lags()
     assert {len(set(lags)) for lags in drawn} == {per_tree}

@@ -189,7 +189,8 @@ def test_pooled_forest_learns_without_seeing_held_out_rows(spark, workspace):
     assert predictions.series.tolist() == ["a"] * 100 + ["b"] * 50
     assert root_mean_square(predictions.y_pred[:100] - target[300:]) < 0.3 * target.std()
     fitted = rows.where(f"date < '{day(150)}' OR (series = 'a' AND date < '{day(300)}')")
-    unsaved = apply_pooled_forest(rows.subtract(fitted), train_pooled_forest(fitted, "series")).orderBy("series", "date")
+    model = train_pooled_forest(fitted, "series")
+    unsaved = apply_pooled_forest(rows.subtract(fitted), model).orderBy("series", "date")
     assert predictions.y_pred.tolist() == approx([row.y_pred for row in unsaved.collect()])
 
 

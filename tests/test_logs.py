@@ -60,7 +60,8 @@ def test_predict_logs_are_read_by_field_count(workspace, log_folder):
 
 def test_logs_are_found_below_hidden_folders_and_under_odd_names(workspace, tmp_path):
     paths = ["_old/train-2025-1.log", ".trash/a/train-2025-1.log", "10:00/train-10:00.log"]
-    folder = write_folder(tmp_path / "logs", dict.fromkeys(paths, f"a,{STAMP},Aland,2025-02-28,1,1.1\n") | {"train-": ""})
+    logs = dict.fromkeys(paths, f"a,{STAMP},Aland,2025-02-28,1,1.1\n")
+    folder = write_folder(tmp_path / "logs", logs | {"train-": ""})
     assert sorted(row.log_path for row in ingest_logs(workspace, folder, "train").collect()) == sorted(paths)
 
 
