@@ -119,7 +119,7 @@ def _store(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
 
 def _merge(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Bring the daily store up to date with numbered batches, which may be late or resent."""
-    if args.invoices or args.json_lines or args.lines:
+    if (args.invoices or args.json_lines or args.lines) and not workspace.daily_store.has_history():
         workspace.daily_store.replace_history(daily_totals(_lines(workspace, args)))
     batches = with_date(workspace.spark.read.schema(SCHEMAS["production_lines"]).parquet(args.batches))
     return ingest.merge_monthly_loads(workspace, batches).select(*MODELLING_FIELDS)

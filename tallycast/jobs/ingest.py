@@ -62,10 +62,11 @@ def ensure_daily_store(
 
     All prices count unless ``price_bounds`` are given.
     """
-    if reset or not workspace.daily_store.exists():
+    store = workspace.daily_store
+    if reset or not store.exists():
         lines = drop_price_outliers(load_lines(), *price_bounds) if price_bounds else load_lines()
-        workspace.daily_store.reset(daily_totals(lines))
-    return workspace.daily_store.read()
+        (store.reset if reset else store.replace_history)(daily_totals(lines))
+    return store.read()
 
 
 def merge_monthly_loads(workspace: Workspace, batches: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The one store of daily revenue and views per country: every load adds to it, and every forecaster reads it."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tallycast.functions.numbers import total
 from tallycast.operators.lines import MODELLING_FIELDS
 from tallycast.operators.series import add_totals, daily_totals
-from tallycast.sources.ledger import LOAD, RESET, Ledger
+from tallycast.sources.ledger import LOAD, RESET, ConcurrentWriteError, Ledger
 
 _MONEY = "decimal(28,2)"
 _ROWS = f"date date, country string, price {_MONEY}, times_viewed bigint"
@@ -48,8 +49,9 @@ class DailyStore(Ledger):
 
     def merge(self, batches: DataFrame) -> None:
         """Upsert dated, numbered lines into their own day of sale. Lines that were merged before change nothing."""
-        with self.new_load(batches, *MODELLING_FIELDS) as (lines, folder):
-            self.upsert(daily_totals(lines).withColumn("file_count", F.lit(0)), folder)
+        while True:
+            with suppress(ConcurrentWriteError), self.new_load(batches, *MODELLING_FIELDS) as (lines, folder):
+                return self.upsert(daily_totals(lines).withColumn("file_count", F.lit(0)), folder)
 
     def upsert(self, totals: DataFrame, folder: str) -> None:
         """Add ``totals``, with their ``line_count`` and ``file_count``, as the load that is writing ``folder``."""
@@ -74,8 +76,13 @@ class DailyStore(Ledger):
 
     def loaded_rows(self) -> DataFrame:
         """The history and the appended rows as written. Identical rows count once, so a repeated append is harmless."""
-        history = sorted(self.last(RESET) + self.last(_HISTORY))[-1:]
-        return self._read_text(history + self.since_reset(self.versions(_APPEND)), _ROWS).distinct()
+        return self._read_text(self._history() + self.since_reset(self.versions(_APPEND)), _ROWS).distinct()
+
+    def has_history(self) -> bool:
+        return bool(self._history())
+
+    def _history(self) -> list[str]:
+        return sorted(self.last(RESET) + self.last(_HISTORY))[-1:]
 
     def _upserted(self) -> DataFrame:
         return self._read_text([f"{version}/totals" for version in self.current(LOAD)], _UPSERTED)

@@ -20,7 +20,7 @@ _LOCKS: dict[str, threading.Lock] = {}
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another application wrote the table during this load. Nothing was committed, so the load can be run again."""
+    """Another application loaded or reset the table meanwhile. This load committed nothing and can run again."""
 
 
 class Ledger(VersionedFolder):
@@ -73,12 +73,13 @@ class Ledger(VersionedFolder):
     @contextmanager
     def _next_load(self) -> Iterator[str]:
         with _LOCKS.setdefault(self.path, threading.Lock()):
-            before, compacted = self.last(), self.current(_COMPACTED)
+            before, compacted = self.last(LOAD) + self.last(RESET), self.current(_COMPACTED)
             # Compacting after the square root of all versions balances its cost against that of carrying receipts on.
-            due = not compacted or (version_number(before) - version_number(compacted)) ** 2 >= version_number(before)
+            written = version_number(self.last())
+            due = not compacted or (written - version_number(compacted)) ** 2 >= written
             with self.new_version(_COMPACTED if due else LOAD) as folder:
                 yield folder
-                if self.last() != before:
+                if self.last(LOAD) + self.last(RESET) != before:
                     raise ConcurrentWriteError(f"{self.path} was written by another job meanwhile")
 
     def _write_receipts(self, receipts: DataFrame, folder: str) -> None:

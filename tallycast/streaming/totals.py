@@ -1,6 +1,7 @@
 """Daily totals from streams of invoice batches and invoice files."""
 
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tallycast.operators.series import DAILY_TOTALS_SCHEMA, add_totals, daily_to
 from tallycast.placement import materialize
 from tallycast.sources import invoice_files
 from tallycast.sources.json_arrays import JsonFolder
-from tallycast.sources.ledger import Ledger
+from tallycast.sources.ledger import ConcurrentWriteError, Ledger
 from tallycast.sources.storage import BLOCK_BYTES
 from tallycast.sources.versioned import AppendTable
 from tallycast.streaming.runner import follow
@@ -111,7 +112,8 @@ class InvoiceFolderWatch:
             self._load(waiting.orderBy("modified_at", "path").limit(files_per_batch) if files_per_batch else waiting)
 
     def _load(self, files: DataFrame) -> None:
-        with self._store.new_file_load(files) as (unseen, folder):
+        # Files whose load another application overtook are still waiting afterwards, and are taken again.
+        with suppress(ConcurrentWriteError), self._store.new_file_load(files) as (unseen, folder):
             unpacked = invoice_files.unpack(invoice_files.check_by_name(self._folder.parts_of(unseen)))
             # Written before the commit: after a stop a file is quarantined twice rather than never.
             if not unpacked.rejected.isEmpty():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallycast.jobs.forests import cached_series
 from tallycast.jobs.ingest import ensure_daily_store, merge_monthly_loads
 from tallycast.sources import folders
-from tallycast.sources.ledger import ConcurrentWriteError
+from tallycast.sources.daily_store import DailyStore
 from tallycast.sources.model_store import NoModelError
 from tests import made_up
 from tests.made_up import batch, daily_lines, line
@@ -90,11 +90,21 @@ def test_a_merge_reads_no_more_after_many_commits_than_after_few(spark, workspac
     assert store.read().first().price == 9
 
 
-def test_a_load_that_another_writer_overtakes_commits_nothing(spark, workspace):
-    store, lines = workspace.daily_store, made_up.frame(spark, "production_lines", batch(1, 1, [line("Aland", 0, 1)]))
-    with pytest.raises(ConcurrentWriteError), store.new_load(lines):
-        ensure_daily_store(workspace, lines_of(spark, [line("Aland", 0, 10)]))
-    store.merge(lines)
+def test_a_merge_that_another_application_overtakes_runs_again(spark, workspace, monkeypatch):
+    def lines(batch_id, price):
+        return made_up.frame(spark, "production_lines", batch(batch_id, 1, [line("Aland", 0, price)]))
+
+    # Under another spelling of its path the store shares no lock with this one, as in another application.
+    store, elsewhere = workspace.daily_store, DailyStore(spark, f"file:{workspace.daily_store.path}")
+    upsert, overtaking = store.upsert, [lines(2, 10)]
+
+    def overtaken(totals, folder):
+        upsert(totals, folder)
+        if overtaking:
+            elsewhere.merge(overtaking.pop())
+
+    monkeypatch.setattr(store, "upsert", overtaken)
+    store.merge(lines(1, 1))
     assert store.read().first().price == 11
 
 
