@@ -48,9 +48,21 @@ def to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
         yield pa.record_batch(list(zip(*held)), schema=schema)
 
 
+def _release_memory() -> None:
+    """Hand freed pages back to the system. A Python worker lives on, and would keep its largest task's for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
     """``mapInArrow`` for a result whose schema is given in Arrow's terms."""
-    return rows.mapInArrow(function, from_arrow_schema(schema))
+
+    def mapped(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    mapped.__name__ = getattr(function, "func", function).__name__
+    return rows.mapInArrow(mapped, from_arrow_schema(schema))
 
 
 def from_text(function: Callable[[pa.Array], Sequence], fields: pa.Schema) -> Column:
@@ -60,6 +72,7 @@ def from_text(function: Callable[[pa.Array], Sequence], fields: pa.Schema) -> Co
         for texts in batches:
             for rows in pieces(pc.binary_length(texts)):
                 yield pa.record_batch(list(function(texts[rows])), schema=fields).to_struct_array()
+        _release_memory()
 
     # Declared nondeterministic only so that Catalyst never evaluates it twice, for a filter and for a projection.
     return F.arrow_udf(evaluate, from_arrow_schema(fields)).asNondeterministic()(whole_text())

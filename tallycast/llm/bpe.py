@@ -98,20 +98,23 @@ def _ranks_and_cache(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
     return spark.sparkContext.broadcast((dict(vocabulary.ranks), {}))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, round_trip: bool = False) -> DataFrame:
     """Add ``token_ids``, and ``token_offsets``: the byte at which each token starts in the UTF-8 text.
 
-    There are no special tokens. A null or empty text has no tokens. The step needs no shuffle.
+    There are no special tokens. A null or empty text has no tokens. The step needs no shuffle. A ``round_trip`` also
+    adds the ids ``decoded`` again, in the same Python worker, where ``decode`` would start a second one per task.
     """
-    shared, lengths = _ranks_and_cache(docs.sparkSession, vocabulary), vocabulary.tokens().sizes()
+    shared, tokens = _ranks_and_cache(docs.sparkSession, vocabulary), vocabulary.tokens()
 
     def tokenize(texts: pa.Array) -> list[pa.Array]:
         ids = encode_texts(texts, *shared.value)
-        starts = np.concatenate([[0], np.cumsum(lengths[ids.values])])
+        starts = np.concatenate([[0], np.cumsum(tokens.sizes()[ids.values])])
         offsets = starts[:-1] - np.repeat(starts[ids.offsets[:-1]], ids.sizes())
-        return [ids.to_arrow(), Ragged(offsets.astype(np.int32), ids.offsets).to_arrow()]
+        columns = [ids.to_arrow(), Ragged(offsets.astype(np.int32), ids.offsets).to_arrow()]
+        return [*columns, decode_ids(columns[0], tokens)] if round_trip else columns
 
-    return annotate(docs, tokenize, pa.schema(dict.fromkeys(["token_ids", "token_offsets"], pa.list_(pa.int32()))))
+    fields = dict.fromkeys(["token_ids", "token_offsets"], pa.list_(pa.int32()))
+    return annotate(docs, tokenize, pa.schema(fields | ({"decoded": pa.binary()} if round_trip else {})))
 
 
 def with_token_count(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -39,14 +39,12 @@ def fit_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 def with_round_trip(docs: DataFrame) -> DataFrame:
     """Encode the texts and decode them again. Adds the tokens, their number and digests of ids and decoded bytes."""
-    vocabulary = bpe.Vocabulary.load("byte_bpe_50k")
-    return bpe.encode(docs, vocabulary).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
-            "decoded_sha256": F.sha2(bpe.decode("token_ids", vocabulary), 256),
-        }
-    )
+    digests = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }
+    return bpe.encode(docs, bpe.Vocabulary.load("byte_bpe_50k"), round_trip=True).withColumns(digests).drop("decoded")
 
 
 def _verdicts(scored: DataFrame, score: str, held_out: Column) -> DataFrame:

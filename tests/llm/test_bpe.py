@@ -43,11 +43,12 @@ def test_the_cache_stays_bounded_and_changes_nothing(vocabulary, expected_ids, m
 
 def test_odd_rows_survive_the_round_trip(spark, vocabulary, expected_ids):
     docs = frame(spark, odd_rows()).withColumn("token_ids", F.lit("clash"))
-    encoded = bpe.encode(docs, vocabulary).withColumn("decoded", bpe.decode("token_ids", vocabulary)).toArrow()
+    encoded = bpe.encode(docs, vocabulary, round_trip=True)
+    encoded = encoded.withColumn("decoded_apart", bpe.decode("token_ids", vocabulary)).toArrow()
     assert len(encoded) == len(odd_rows())
     for row in encoded.to_pylist():
         assert row["token_ids"] == expected_ids(row["text"])
-        assert row["decoded"] == (row["text"] or "").encode()
+        assert row["decoded"] == row["decoded_apart"] == (row["text"] or "").encode()
 
 
 def test_offsets_decode_any_span_without_the_vocabulary(spark, vocabulary):
