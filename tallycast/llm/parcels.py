@@ -14,10 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallycast.llm.batches import Batches, map_batches, to_batches
 from tallycast.llm.ragged import mix, run_offsets
-from tallycast.placement import spread
+from tallycast.placement import parallelism
 
 Tables = Iterator[tuple[int, np.ndarray]]  # Each with its kind. A bucket receives the lower kinds first.
 
@@ -93,7 +94,10 @@ def deliver(parcels: DataFrame, buckets: int) -> DataFrame:
     """Shuffle parcels so that those of a bucket lie together, ordered by kind."""
 
     def shuffled(rows: DataFrame) -> DataFrame:
-        return spread(rows, "address").sortWithinPartitions("address", "kind")
+        # Addresses are even in size already. Hashing them would give some tasks several and others none.
+        tasks = parallelism(rows.sparkSession)
+        dealt = rows.repartitionById(tasks, (F.col("address") % tasks).cast("int"))
+        return dealt.sortWithinPartitions("address", "kind")
 
     for width in _group_widths(buckets)[1:]:
         parcels = map_batches(shuffled(parcels), partial(_repack, buckets=buckets, width=width), PARCELS)

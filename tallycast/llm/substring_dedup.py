@@ -11,10 +11,11 @@ Cut a document into blocks of half a window, and every window of it holds a whol
 """
 
 import math
+import re
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import groupby, islice
+from operator import eq, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ PAGE_WORDS = 64
 CROWD = 4  # A stretch that a chunk holds more often than this counts as hit without asking the index.
 
 _BLOCKS, _PROBES, _FOUND = range(3)
+_EQUAL_WORDS = re.compile(b"\x01+")
 
 _ANCHORED = pa.schema({"doc_id": pa.int64(), "first": pa.list_(pa.int64()), "last": pa.list_(pa.int64())})
 _PAIRED = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "shift": pa.int64(), "page": pa.int64()})
@@ -207,26 +209,29 @@ def _source_pages(texts: DataFrame, paired: DataFrame) -> DataFrame:
     return filled.groupBy("doc_id").agg(F.sort_array(F.collect_list(page)).alias("pages"))
 
 
-def _extend(words: list[bytes], pages: list[dict], window: int) -> Iterator[tuple[int, int, int, int]]:
+def _extend(words: list[bytes], pages: Iterator[tuple], window: int) -> Iterator[tuple[int, int, int, int]]:
     """Start, length, source and source start of each maximal run of a window or more that equals a source's words."""
-    for (source_id, shift), along in groupby(pages, itemgetter("source_id", "shift")):
+    for (source_id, shift), along in groupby(pages, itemgetter(0, 1)):
         runs: list[list[int]] = []
-        for page in along:
-            for place, word in enumerate(page["words"].split(), page["page"] * PAGE_WORDS + shift):
-                if 0 <= place < len(words) and words[place] == word:
-                    if runs and runs[-1][1] == place:
-                        runs[-1][1] += 1
-                    else:
-                        runs.append([place, place + 1])
+        for *_, page, text in along:
+            place = page * PAGE_WORDS + shift
+            first = max(place, 0)
+            equal = bytes(map(eq, words[first : first + PAGE_WORDS], text.split()[first - place :]))
+            for run in _EQUAL_WORDS.finditer(equal):
+                if runs and runs[-1][1] == first + run.start():
+                    runs[-1][1] = first + run.end()
+                else:
+                    runs.append([first + run.start(), first + run.end()])
         yield from ((start, end - start, source_id, start - shift) for start, end in runs if end - start >= window)
 
 
 def _cut(batches: Batches, window: int) -> Iterator[tuple]:
     for piece in text_pieces(batches):
-        rows = zip(piece["doc_id"].to_pylist(), byte_strings(piece["text"]), piece["pages"].to_pylist())
-        for doc_id, text, pages in rows:
+        pages = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in piece["pages"].flatten().flatten()))
+        counts = piece["pages"].value_lengths().fill_null(0).to_pylist()
+        for doc_id, text, count in zip(piece["doc_id"].to_pylist(), byte_strings(piece["text"]), counts):
             words, kept, done = text.split(), [], 0
-            repeats = sorted(_extend(words, pages or [], window))
+            repeats = sorted(_extend(words, islice(pages, count), window))
             for start, length, *_ in repeats:
                 kept += words[done:start]
                 done = max(done, start + length)
