@@ -25,16 +25,12 @@ class LabelModel:
     recalls: np.ndarray  # The share of the positives on which a voter fires.
     correlations: np.ndarray  # Between each two voters, beyond what the label explains.
 
-    def log_joint(self, votes: np.ndarray) -> np.ndarray:
-        """The log-probability of each row of 0 and 1 votes together with either label."""
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The probability of label 1 for each row of 0 and 1 votes."""
         votes = votes.astype(int)
         parent_votes = np.where(self.parents == _ALONE, 0, votes[:, self.parents])
         likelihoods = np.log(self.chances)[np.arange(len(self.parents)), parent_votes, votes].sum(axis=1)
-        return likelihoods + np.log([1 - self.prior, self.prior])
-
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each row of votes."""
-        return sigmoid(self.log_joint(votes) @ [-1, 1])
+        return sigmoid(likelihoods[:, 1] - likelihoods[:, 0] + np.log(self.prior / (1 - self.prior)))
 
 
 def _dependency_tree(joint: np.ndarray) -> np.ndarray:
@@ -78,25 +74,19 @@ def _estimate(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
     )
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, steps: int = 200) -> LabelModel:
+def fit_label_model(
+    votes: np.ndarray, counts: np.ndarray, known: np.ndarray, trust: float = 0.0, steps: int = 200
+) -> LabelModel:
     """Fit to patterns of ``votes`` that were seen ``counts`` times each. ``known`` is their label, or NaN.
 
-    A fit starts from the guess that rows with a quorum of votes are positive. Voters who copy each other can capture
-    a low quorum, so several are tried and the most likely model wins.
+    The first guess is that rows on which two voters fire are positive. With no labels and only a few independent
+    voters, the votes cannot tell a lone find from a false alarm, and the fit would take one voter for the truth.
+    ``trust`` is the weight that the guess then keeps, as a prior. It fades with every known positive.
     """
     votes, hidden = votes.astype(float), np.isnan(known)
-
-    def fit(quorum: int) -> LabelModel:
-        belief = np.where(hidden, votes.sum(axis=1) >= quorum, known)
-        for _ in range(steps):
-            model = _estimate(votes, counts[:, None] * np.stack([1 - belief, belief], axis=1))
-            previous, belief = belief, np.where(hidden, model.posterior(votes), known)
-            if np.allclose(previous, belief, atol=1e-6):
-                break
-        return model
-
-    def log_likelihood(model: LabelModel) -> float:
-        negative, positive = model.log_joint(votes).T
-        return counts @ np.where(hidden, np.logaddexp(negative, positive), np.where(known == 1, positive, negative))
-
-    return max(map(fit, (1, 2, 3, 4)), key=log_likelihood)
+    belief = guess = np.where(hidden, votes.sum(axis=1) >= 2, known)
+    trust /= 1 + counts[known == 1].sum()
+    for _ in range(steps):
+        model = _estimate(votes, counts[:, None] * np.stack([1 - belief, belief], axis=1))
+        belief = np.where(hidden, trust * guess + (1 - trust) * model.posterior(votes), known)
+    return model

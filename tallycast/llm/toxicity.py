@@ -85,7 +85,7 @@ def _fit_to_votes(docs: DataFrame, labels: DataFrame, voters: Voters) -> LabelMo
     tally = voted.join(labels, "doc_id", "left").groupBy("ballot", "label").count().toArrow()
     tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])
     votes = tally["ballot"].to_numpy()[:, None] >> places & 1
-    return fit_label_model(votes, tally["count"].to_numpy(), tally["label"].cast(pa.float64()).to_numpy())
+    return fit_label_model(votes, tally["count"].to_numpy(), tally["label"].cast(pa.float64()).to_numpy(), trust=0.5)
 
 
 def train_toxicity(

@@ -72,14 +72,14 @@ def test_unlisted_abuse_is_learned_and_found_in_held_out_documents(spark):
 
 def test_word_lists_alone_suffice_and_odd_rows_stay(spark):
     abuse = ["idiot", "moron", "pathetic", "trash", "bastard"]
-    rows = [(number, text_with(number, abuse if number % 8 == 0 else [])) for number in range(1000, 1400)]
+    rows = [(number, text_with(number, abuse if number % 8 == 0 else [])) for number in range(1000, 5000)]
     docs = frame(spark, [*rows, *odd_rows()]).withColumns({"toxicity": F.lit("mine"), "row": F.lit(1)})
 
     model = train_toxicity(docs, labels(spark, "toxic", []))
 
     kept = model.drop_toxic(docs)
     assert kept.schema == docs.schema
-    assert by_id(docs.exceptAll(kept), "toxicity") == dict.fromkeys(range(1000, 1400, 8), "mine")
+    assert by_id(docs.exceptAll(kept), "toxicity") == dict.fromkeys(range(1000, 5000, 8), "mine")
     scores = by_id(model.score(docs), "toxicity")
     assert scores[0] == scores[1] == scores[2] == 0
     assert by_id(model.score(docs.repartition(1)), "toxicity")[1001] == scores[1001]
