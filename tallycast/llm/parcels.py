@@ -28,7 +28,7 @@ PARCELS = pa.schema(
 TABLE_ENTRIES = 500_000
 
 # With more buckets than this a parcel would hold too few entries, so they travel by way of groups of buckets.
-FAN_OUT = 4096
+FAN_OUT = 1024
 
 
 def _group_widths(buckets: int) -> list[int]:

@@ -29,8 +29,9 @@ from tallycast.llm.parcels import PARCELS, Tables
 from tallycast.llm.ragged import Ragged, ngram_hashes, ranges, run_offsets
 from tallycast.llm.texts import Words, byte_strings
 from tallycast.placement import broadcast_if_small, parallelism, stage
+from tallycast.session import default_settings
 
-CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 1 << 20
 PAGE_WORDS = 64
 CROWD = 4  # A stretch that a chunk holds more often than this counts as hit without asking the index.
 
@@ -251,6 +252,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, bucket_entries:
     if window < 1:
         raise ValueError(f"A window has at least one word, not {window}")
     texts = named_texts(docs)
-    paired = _pair(texts, _anchor(texts, window, bucket_entries), window, bucket_entries)
+    with default_settings(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}):
+        paired = _pair(texts, _anchor(texts, window, bucket_entries), window, bucket_entries)
     compared = texts.join(_source_pages(texts, paired), "doc_id", "left")
     return map_batches(compared, lambda batches: to_batches(_cut(batches, window), _RESULT), _RESULT)
