@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.llm.batches import Batches, annotate, map_batches, text_pieces, to_batches
@@ -34,7 +34,8 @@ class LeakRules:
     An n-gram of ``seed_words`` words is rare if the corpus has it at most ``rare_count`` times, or once in
     ``rare_documents`` documents. One rare n-gram seeds a passage. So do ``common_seeds`` common ones, which are rare
     in combination: that finds an item which leaked so often that none of its n-grams is rare. A common n-gram that
-    more than ``template_items`` items share is part of their template and seeds nothing.
+    more than ``template_items`` items share is part of their template and does not count among those. If the corpus
+    has all n-grams of an item, the least used one is rare in any case, so no whole verbatim copy is ever missed.
 
     A passage leaks if it scores as much as a verbatim copy of ``min_share`` of the item. That copy is taken to have
     at least ``min_words``, since shorter matches occur by chance, and needs no more than ``enough_words``.
@@ -97,16 +98,26 @@ def _find_hits(batches: Batches, bits: np.ndarray, seed_words: int) -> Batches:
         yield pa.record_batch(fields, schema=_HITS)
 
 
+def _seeds(grams: DataFrame, hits: DataFrame, documents: int, rules: LeakRules) -> DataFrame:
+    """The items' ``grams`` that can seed a passage, and whether each is ``rare`` enough to do so alone."""
+    in_corpus = hits.groupBy("gram").agg(F.count("*").alias("uses"))
+    in_items = grams.groupBy("gram").agg((F.count("*") > rules.template_items).alias("template"))
+    of_item = Window.partitionBy("item")
+    all_used = F.count("*").over(of_item) == F.col("different_grams")
+    least_used = F.row_number().over(of_item.orderBy("uses", "gram")) == 1
+    seldom = F.col("uses") <= max(rules.rare_count, documents / rules.rare_documents)
+    used = grams.join(in_corpus.join(in_items, "gram"), "gram").withColumn("rare", seldom | (all_used & least_used))
+    return used.where("rare OR NOT template").select("gram", "item", "length", "offset", "rare")
+
+
 def _seeded_passages(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     """``doc_id``, ``item``, ``start`` and ``end`` of the passages that are worth aligning."""
-    grams = items.select("item", F.size("words").alias("length"), F.posexplode("grams").alias("offset", "gram"))
-    grams = materialize(grams.groupBy("gram", "item", "length").agg(F.min("offset").alias("offset")))
+    sizes = {"length": F.size("words"), "different_grams": F.size(F.array_distinct("grams"))}
+    long_enough = items.withColumns(sizes).where(F.col("length") >= min(rules.min_words, rules.enough_words))
+    grams = long_enough.select("item", *sizes, F.posexplode("grams").alias("offset", "gram"))
+    grams = materialize(grams.groupBy("gram", "item", *sizes).agg(F.min("offset").alias("offset")))
     hits = stage(map_batches(texts, partial(_find_hits, bits=_gram_filter(grams), seed_words=rules.seed_words), _HITS))
-
-    rare_count = max(rules.rare_count, texts.count() / rules.rare_documents)
-    in_corpus = hits.groupBy("gram").agg((F.count("*") <= rare_count).alias("rare"))
-    in_items = grams.groupBy("gram").agg((F.count("*") > rules.template_items).alias("template"))
-    seeds = materialize(grams.join(in_corpus.join(in_items, "gram").where("rare OR NOT template"), "gram"))
+    seeds = materialize(_seeds(grams, hits, texts.count(), rules))
 
     # Seeds of one copy agree on where the item begins, up to its edits. Overlapping bands gather them.
     placed = hits.join(broadcast_if_small(seeds), "gram").withColumn("begin", F.col("position") - F.col("offset"))

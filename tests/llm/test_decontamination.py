@@ -76,3 +76,12 @@ def test_a_shared_template_is_no_leak(spark):
     docs = frame(spark, rows).withColumn("item", F.lit("mine"))
     kept = drop_contaminated(docs, frame(spark, items, BENCHMARK))
     assert by_id(kept, "item") == dict.fromkeys([*range(20), None], "mine")
+
+
+def test_much_copied_items_are_found_though_one_word_tells_them_apart(spark):
+    question = "what is the name of the capital city of".split()
+    items = {number: [*question, f"land{number}"] for number in range(30)} | {30: ["echo"] * 12}
+    rows = [(number, hidden(number, items[number % 31])) for number in range(31 * 7)] + [(999, hidden(999, question))]
+    benchmark = frame(spark, [(number, " ".join(words)) for number, words in items.items()], BENCHMARK)
+    found = contamination(frame(spark, rows), benchmark).where("contaminated")
+    assert by_id(found, "item_id", "similarity") == {number: (number % 31, 1) for number in range(31 * 7)}
