@@ -39,7 +39,7 @@ _BLOCKS, _PROBES, _FOUND = range(3)
 _EQUAL_WORDS = re.compile(b"\x01+")
 
 _ANCHORED = pa.schema({"doc_id": pa.int64(), "first": pa.list_(pa.int64()), "last": pa.list_(pa.int64())})
-_PAIRED = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "shift": pa.int64(), "page": pa.int64()})
+_PAIRED = pa.schema(dict.fromkeys(["doc_id", "source_id", "page"], pa.int64()) | {"shifts": pa.list_(pa.int64())})
 _REPEAT = pa.struct(dict.fromkeys(["start", "length", "source_id", "source_start"], pa.int64()))
 _RESULT = pa.schema(
     dict.fromkeys(["doc_id", "n_words", "n_removed"], pa.int64())
@@ -123,9 +123,10 @@ def _distinct(table: np.ndarray) -> np.ndarray:
 
 
 def _pages_needed(paired: np.ndarray, window: int) -> np.ndarray:
-    """Replace the start of each source window by the pages of the source that it touches."""
+    """Document, source, page and shift, for every page of the source that a paired window touches."""
     first, last = paired[3] // PAGE_WORDS, (paired[3] + window - 1) // PAGE_WORDS
-    return _distinct(np.vstack([np.repeat(paired[:3], last - first + 1, axis=1), ranges(first, last - first + 1)]))
+    doc_ids, source_ids, shifts = np.repeat(paired[:3], last - first + 1, axis=1)
+    return _distinct(np.stack([doc_ids, source_ids, ranges(first, last - first + 1), shifts]))
 
 
 def _anchored_windows(batches: Batches, window: int) -> Tables:
@@ -149,8 +150,11 @@ def _sources(tables: Tables, window: int) -> Tables:
 
 
 def _paired_pages(batches: Batches) -> Batches:
+    """Ask for a page once per document. A text that repeats one word needs the same page at every shift."""
     for tables in parcels.unpack(batches):
-        yield pa.record_batch(list(_distinct(np.hstack([table for _, table in tables]))), schema=_PAIRED)
+        needed = _distinct(np.hstack([table for _, table in tables]))
+        runs = run_offsets(*needed[:3])
+        yield pa.record_batch([*needed[:3].take(runs[:-1], axis=1), Ragged(needed[3], runs).to_arrow()], schema=_PAIRED)
 
 
 def _match(
@@ -190,7 +194,7 @@ def _anchor(texts: DataFrame, window: int, bucket_entries: int) -> DataFrame:
 
 
 def _pair(texts: DataFrame, anchored: DataFrame, window: int, bucket_entries: int) -> DataFrame:
-    """Which ``page`` of which source each document should compare with its own words, ``shift`` places further on."""
+    """Which ``page`` of which source each document should compare with its own words, and at which ``shifts``."""
     counts = F.aggregate(F.zip_with("first", "last", lambda a, b: b - a + 1), F.lit(0).cast("long"), lambda a, b: a + b)
     buckets = _buckets(texts, anchored.agg(F.sum(counts)).first()[0] or 0, bucket_entries)
     marked = texts.join(broadcast_if_small(anchored), "doc_id")
@@ -205,14 +209,15 @@ def _source_pages(texts: DataFrame, paired: DataFrame) -> DataFrame:
     words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)
     cut = sources.withColumn("words", words).select("source_id", "words", F.explode("pages").alias("page"))
     pages = cut.withColumn("words", F.array_join(F.slice("words", F.col("page") * PAGE_WORDS + 1, PAGE_WORDS), " "))
-    page = F.struct("source_id", "shift", "page", F.col("words").cast("binary").alias("words"))
+    page = F.struct("source_id", "page", "shifts", F.col("words").cast("binary").alias("words"))
     filled = join_salted(paired, pages, ["source_id", "page"], "doc_id")
-    return filled.groupBy("doc_id").agg(F.sort_array(F.collect_list(page)).alias("pages"))
+    return filled.groupBy("doc_id").agg(F.collect_list(page).alias("pages"))
 
 
 def _extend(words: list[bytes], pages: Iterator[tuple], window: int) -> Iterator[tuple[int, int, int, int]]:
     """Start, length, source and source start of each maximal run of a window or more that equals a source's words."""
-    for (source_id, shift), along in groupby(pages, itemgetter(0, 1)):
+    placed = sorted((source, shift, page, text) for source, page, shifts, text in pages for shift in shifts.tolist())
+    for (source_id, shift), along in groupby(placed, itemgetter(0, 1)):
         runs: list[list[int]] = []
         for *_, page, text in along:
             place = page * PAGE_WORDS + shift

@@ -77,3 +77,17 @@ def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "ngram_hashes", colliding)
     cleaned = remove_repeated_passages(frame(spark, [(number, prose(number, 40)) for number in range(10)]))
     assert set(by_id(cleaned, "n_removed").values()) == {0}
+
+
+def test_a_periodic_text_receives_each_page_of_its_source_once(spark, monkeypatch):
+    extend = substring_dedup._extend
+
+    def extend_from_few_pages(words, pages, window):
+        if len(pages := list(pages)) > 2:
+            raise MemoryError(f"{len(pages)} pages were sent")
+        return extend(words, pages, window)
+
+    monkeypatch.setattr(substring_dedup, "_extend", extend_from_few_pages)
+    refrain = f"{prose(0, 70)} "
+    rows = [(1, "echo " * 20), (2, "echo " * 50_000 + "end"), (3, refrain * 2), (4, "start " + refrain * 500)]
+    assert_matches_plain_removal(spark, rows, 13)
