@@ -101,12 +101,13 @@ def train_toxicity(
 
     Labels yield three more lexicons, mined from at most ``max_labelled`` documents, and anchor the label model, which
     sees the votes on all documents. The classifier is fitted on the posterior labels of at most ``max_training``,
-    and of fewer if they are so long that their features would exceed about ``max_entries``. Null labels are ignored.
-    With no documents to learn from, every text scores close to 0.
+    and of fewer if they are so long that their features would exceed about ``max_entries``. As in the label model, a
+    known label is its own posterior. Null labels are ignored. With nothing to learn from, every text scores close to 0.
     """
     labels = stage(binary_labels(labels, "toxic"))
     lexicons = {name: Lexicon.of_words(words) for name, words in word_lists.items()}
-    voters = Voters(lexicons | mine_lexicons(stage(sample_labelled(docs, labels, max_labelled))), patterns)
+    mined = mine_lexicons(stage(sample_labelled(docs, labels, max_labelled)), lexicons.values())
+    voters = Voters(lexicons | mined, patterns)
     label_model = _fit_to_votes(docs, labels, voters)
 
     def examples(texts: pa.Array) -> list:
@@ -117,7 +118,8 @@ def train_toxicity(
     training = annotate(sample, examples, FEATURES.append(pa.field("posterior", pa.float64())))
     training = stage(training.drop("text"))
     entries = training.agg(F.sum(F.size("columns"))).first()[0] or 0
-    training = training.where(draw("entries") * entries < max_entries).toArrow().sort_by("doc_id")
+    training = training.where(draw("entries") * entries < max_entries).join(labels, "doc_id", "left")
+    training = training.withColumn("posterior", F.coalesce("label", "posterior")).toArrow().sort_by("doc_id")
     width = WORD_COLUMNS + len(voters.names())
     weights = fit_logistic(SparseRows.from_arrow(training), width, training["posterior"].to_numpy(), penalty=0.3)
     if not len(training):

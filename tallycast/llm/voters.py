@@ -1,8 +1,8 @@
 """Cheap, noisy signs that a text is toxic: word lists, given or mined from labels, and patterns."""
 
-import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,7 @@ DENSE_SHARE = 1 / 100
 _LEXICON_VOTES = ("any", "several", "dense")
 _SIGNATURES = 4
 _OWNER_BITS = 20
+_IN_EVERY_TEXT = -1  # A term below all real ones, whose counts are those of the whole sample.
 
 
 def _terms(hashes: np.ndarray) -> np.ndarray:
@@ -49,7 +50,7 @@ def _terms(hashes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Bag:
-    """The different ``terms`` of each text of a batch, with their ``counts``."""
+    """The different ``terms`` of each text of a batch with their ``counts``, and the texts' ``lengths`` in words."""
 
     owners: np.ndarray
     terms: np.ndarray
@@ -57,15 +58,18 @@ class Bag:
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, words: Ragged) -> "Bag":
+    def of(cls, words: Ragged, lengths: np.ndarray) -> "Bag":
         keys = np.sort(words.owners() << (63 - _OWNER_BITS) | _terms(words.values))
         runs = run_offsets(keys)
-        return cls(keys[runs[:-1]] >> (63 - _OWNER_BITS), _terms(keys[runs[:-1]]), np.diff(runs), words.sizes())
+        return cls(keys[runs[:-1]] >> (63 - _OWNER_BITS), _terms(keys[runs[:-1]]), np.diff(runs), lengths)
 
 
 def words_and_stems(texts: pa.Array) -> tuple[Bag, Bag]:
-    words = Words.plain(texts)
-    return Bag.of(words.hashes()), Bag.of(words.hashes(STEM_LETTERS))
+    """Only a word with an ending has a stem. A shorter one would be counted twice, as a word and as its own stem."""
+    found = Words.plain(texts)
+    words, beginnings, has_ending = found.hashes(), found.hashes(STEM_LETTERS), found.ends - found.starts > STEM_LETTERS
+    stems = Ragged.of_sizes(beginnings.values[has_ending], beginnings.count(has_ending))
+    return Bag.of(words, words.sizes()), Bag.of(stems, words.sizes())
 
 
 @dataclass(frozen=True)
@@ -123,31 +127,40 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 _TERM_COUNTS = pa.schema({"of_stems": pa.bool_(), "term": pa.int64(), "texts": pa.int64(), "toxic": pa.int64()})
 
 
-def _count_terms(batches: Batches) -> Batches:
+def _count_terms(batches: Batches, listed: np.ndarray) -> Batches:
     for piece in text_pieces(batches):
-        words, stems = words_and_stems(piece["text"])
+        (words, stems), labels = words_and_stems(piece["text"]), piece["label"].to_numpy()
+        unexplained = (labels == 0) | ~np.isin(np.arange(len(piece)), words.owners[np.isin(words.terms, listed)])
         # Any long text has most stems somewhere, so a stem counts only where it is frequent.
         frequent = stems.counts >= np.maximum(DENSE_SHARE / 2 * stems.lengths, 2)[stems.owners]
-        for of_stems, bag, counted in ((False, words, slice(None)), (True, stems, frequent)):
-            terms, numbers, texts = np.unique(bag.terms[counted], return_inverse=True, return_counts=True)
-            toxic = np.bincount(numbers, piece["label"].to_numpy()[bag.owners[counted]]).astype(np.int64)
+        for of_stems, bag, counted, searched in (
+            (False, words, slice(None), labels),
+            (True, stems, frequent & unexplained[stems.owners], labels[unexplained]),
+        ):
+            uses = np.append(bag.terms[counted], np.full(len(searched), _IN_EVERY_TEXT))
+            terms, numbers, texts = np.unique(uses, return_inverse=True, return_counts=True)
+            toxic = np.bincount(numbers, np.append(labels[bag.owners[counted]], searched)).astype(np.int64)
             yield pa.record_batch([np.full(len(terms), of_stems), terms, texts, toxic], schema=_TERM_COUNTS)
 
 
-def mine_lexicons(sample: DataFrame, max_terms: int = 5_000) -> dict[str, Lexicon]:
+def mine_lexicons(sample: DataFrame, given: Iterable[Lexicon] = (), max_terms: int = 5_000) -> dict[str, Lexicon]:
     """Lexicons of the words and stems that mark the toxic texts of a stored, bounded, labelled sample.
 
     A term's evidence is the log-likelihood ratio of its own toxic share against the sample's. It is *certain* if
-    chance would give that to none of all the terms, and *likely* with two thirds of that evidence. The model keeps the
-    ``max_terms`` with the most.
+    chance would give that to no term of its kind, and *likely* with two thirds of that evidence. The model keeps the
+    ``max_terms`` with the most. Toxic texts that a word of the ``given`` lexicons explains say nothing about stems, so
+    a few texts are enough to mark a stem in a language that those lexicons lack.
     """
-    sample = _without_copies(sample)
-    base = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
-    counts = map_batches(sample.select("text", "label"), _count_terms, _TERM_COUNTS).groupBy("of_stems", "term")
+    listed = np.array([term for lexicon in given for term in lexicon.terms], np.int64)
+    sample = _without_copies(sample).select("text", "label")
+    counts = map_batches(sample, partial(_count_terms, listed=listed), _TERM_COUNTS).groupBy("of_stems", "term")
     counts = materialize(counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).where("texts > 1"))
-    share = F.col("toxic") / F.col("texts")
+    smoothed = (F.col("toxic") + 1) / (F.col("texts") + 2)
+    both_kinds = counts.groupBy("of_stems").agg(F.min_by(smoothed, "term").alias("base"), F.count("*").alias("tried"))
+    rated = counts.where(F.col("term") != _IN_EVERY_TEXT).join(F.broadcast(both_kinds), "of_stems")
+    share, base = F.col("toxic") / F.col("texts"), F.col("base")
     surprise = share * F.log(share / base) + F.coalesce((1 - share) * F.log((1 - share) / (1 - base)), F.lit(0.0))
-    rated = counts.withColumn("evidence", F.col("texts") * surprise / math.log(counts.count() + 2))
+    rated = rated.withColumn("evidence", F.col("texts") * surprise / F.log1p("tried"))
     marking = rated.where((share >= (1 + base) / 2) & (F.col("evidence") >= 2 / 3))
     found = marking.orderBy(F.desc("evidence"), "term", "of_stems").limit(max_terms).toArrow()
     terms, of_stems, certain = found["term"].to_numpy(), found["of_stems"].to_numpy(), found["evidence"].to_numpy() >= 1

@@ -54,6 +54,12 @@ def test_voters_fire_on_whole_words_and_patterns():
     ]
 
 
+def test_only_words_with_an_ending_have_a_stem():
+    words, stems = words_and_stems(pa.array(["plant plants planted the the", "of", ""]))
+    assert (stems.owners.tolist(), stems.counts.tolist()) == ([0], [2])
+    assert stems.lengths.tolist() == words.lengths.tolist() == [5, 1, 0]
+
+
 def test_unlisted_abuse_is_learned_and_found_in_held_out_documents(spark):
     rows = [(number, text_with(number, UNLISTED if number % 8 == 0 else [])) for number in range(1000, 2200)]
     # The harmless words of a much-copied toxic text must not be taken for abuse.
@@ -70,6 +76,19 @@ def test_unlisted_abuse_is_learned_and_found_in_held_out_documents(spark):
     assert report["certain_words:any"].precision > 0.95 and report["certain_words:any"].recall > 0.95
 
 
+def test_a_few_labels_teach_a_stem_whose_other_forms_are_then_found(spark):
+    def abuse(number):
+        forms = [f"groxa{number}{ending}" for ending in "abc"]
+        return ["idiot", "moron"] if number % 8 == 0 else forms if number % 100 == 1 else []
+
+    docs = frame(spark, [(number, text_with(number, abuse(number))) for number in range(1500)])
+    known = [(number, int(bool(abuse(number)))) for number in range(300)]
+
+    scores = by_id(train_toxicity(docs, labels(spark, "toxic", known)).score(docs), "toxicity")
+
+    assert {doc_id for doc_id, score in scores.items() if score >= 0.5} == set(filter(abuse, scores))
+
+
 def test_word_lists_alone_suffice_and_odd_rows_stay(spark):
     abuse = ["idiot", "moron", "pathetic", "trash", "bastard"]
     rows = [(number, text_with(number, abuse if number % 8 == 0 else [])) for number in range(1000, 5000)]
