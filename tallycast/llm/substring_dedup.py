@@ -40,6 +40,7 @@ _EQUAL_WORDS = re.compile(b"\x01+")
 
 _ANCHORED = pa.schema({"doc_id": pa.int64(), "first": pa.list_(pa.int64()), "last": pa.list_(pa.int64())})
 _PAIRED = pa.schema(dict.fromkeys(["doc_id", "source_id", "page"], pa.int64()) | {"shifts": pa.list_(pa.int64())})
+_PAGES = pa.schema({"source_id": pa.int64(), "page": pa.int64(), "words": pa.binary()})
 _REPEAT = pa.struct(dict.fromkeys(["start", "length", "source_id", "source_start"], pa.int64()))
 _RESULT = pa.schema(
     dict.fromkeys(["doc_id", "n_words", "n_removed"], pa.int64())
@@ -202,14 +203,21 @@ def _pair(texts: DataFrame, anchored: DataFrame, window: int, bucket_entries: in
     return stage(map_batches(_match(marked, entries, answer, buckets, buckets), _paired_pages, _PAIRED))
 
 
+def _cut_pages(batches: Batches) -> Iterator[tuple]:
+    """Split each source once, however many of its pages are wanted."""
+    for piece in text_pieces(batches):
+        source_ids, wanted = piece["source_id"].to_pylist(), piece["pages"].to_pylist()
+        for source_id, pages, words in zip(source_ids, wanted, map(bytes.split, byte_strings(piece["text"]))):
+            for page in pages:
+                yield source_id, page, b" ".join(words[page * PAGE_WORDS : (page + 1) * PAGE_WORDS])
+
+
 def _source_pages(texts: DataFrame, paired: DataFrame) -> DataFrame:
     """Per document, the ``pages`` that it was paired with, each with its words."""
     wanted = stage(paired.groupBy("source_id").agg(F.collect_set("page").alias("pages")))
     sources = texts.withColumnRenamed("doc_id", "source_id").join(broadcast_if_small(wanted), "source_id")
-    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)
-    cut = sources.withColumn("words", words).select("source_id", "words", F.explode("pages").alias("page"))
-    pages = cut.withColumn("words", F.array_join(F.slice("words", F.col("page") * PAGE_WORDS + 1, PAGE_WORDS), " "))
-    page = F.struct("source_id", "page", "shifts", F.col("words").cast("binary").alias("words"))
+    pages = map_batches(sources, lambda batches: to_batches(_cut_pages(batches), _PAGES), _PAGES)
+    page = F.struct("source_id", "page", "shifts", "words")
     filled = join_salted(paired, pages, ["source_id", "page"], "doc_id")
     return filled.groupBy("doc_id").agg(F.collect_list(page).alias("pages"))
 

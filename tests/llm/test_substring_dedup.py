@@ -91,3 +91,9 @@ def test_a_periodic_text_receives_each_page_of_its_source_once(spark, monkeypatc
     refrain = f"{prose(0, 70)} "
     rows = [(1, "echo " * 20), (2, "echo " * 50_000 + "end"), (3, refrain * 2), (4, "start " + refrain * 500)]
     assert_matches_plain_removal(spark, rows, 13)
+
+
+def test_a_copy_of_a_very_long_text_is_one_repeat(spark):
+    text = " ".join(f"w{place}" for place in range(400_000))
+    cleaned = remove_repeated_passages(frame(spark, [(1, text), (2, f"preface {text}")]))
+    assert by_id(cleaned, "n_removed", "repeats") == {1: (0, []), 2: (400_000, [(1, 400_000, 1, 0)])}
