@@ -1,7 +1,7 @@
 """WARC 1.1 records, each compressed as a gzip member of its own, and finding them from any byte of a file."""
 
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,7 +10,9 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
+_PEEK_BYTES = 4096
 _READ_BYTES = 1 << 20
+_MAX_HEADER_BYTES = 64 << 20
 # Deflate copies data that it cannot compress, such as an archive within a payload, in blocks of at most this size.
 _STORED_BLOCK_BYTES = 65_535
 
@@ -37,16 +39,55 @@ def payload_of(member: Member) -> bytes:
     return member.block
 
 
-def _parse(record: bytes) -> tuple[dict[str, str], bytes] | None:
-    """The headers, by lower-case name, and the block, if these bytes are exactly one record."""
-    head, _, rest = record.partition(_BLANK_LINE)
-    version, *lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+class _Candidate:
+    """What may be a gzip member, decoded no further than it is read."""
+
+    def __init__(self, read_file: Callable[[int, int], bytes], offset: int):
+        self._read_file, self._offset, self._inflater = read_file, offset, zlib.decompressobj(_GZIP)
+
+    @property
+    def end(self) -> int | None:
+        """Where the member ends, once it has been read through its checksum."""
+        return self._offset if self._inflater.eof else None
+
+    def read(self, size: int) -> bytes:
+        """The next ``size`` decoded bytes, or as many as are left. Raises ``zlib.error`` on damage."""
+        inflater, parts = self._inflater, []
+        while size > 0 and not inflater.eof:
+            data = self._read_file(self._offset, min(size + _PEEK_BYTES, _READ_BYTES // 16))
+            parts.append(inflater.decompress(data, min(size, _READ_BYTES)))
+            if not data and not parts[-1]:
+                break
+            self._offset += len(data) - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
+            size -= len(parts[-1])
+        return b"".join(parts)
+
+
+def _parse_headers(head: bytes) -> dict[str, str] | None:
+    """The headers by lower-case name, if they give a record's type and length."""
+    _, *lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
     headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     length = headers.get("content-length", "")
-    if not (version.startswith("WARC/") and "warc-type" in headers and length.isdecimal() and len(length) < 20):
+    return headers if "warc-type" in headers and length.isdecimal() and len(length) < 20 else None
+
+
+def _decode(candidate: _Candidate) -> tuple[dict[str, str], bytes] | None:
+    """The headers and the block, if the candidate is exactly one record.
+
+    The headers come first, and then no more is decoded than they announce. So a false candidate, or an archive that
+    was compressed as a whole, is turned down without being held in memory.
+    """
+    start = candidate.read(_PEEK_BYTES)
+    if not start.startswith(b"WARC/"):
+        return None
+    while _BLANK_LINE not in start and len(start) < _MAX_HEADER_BYTES and (more := candidate.read(len(start))):
+        start += more
+    head, _, rest = start.partition(_BLANK_LINE)
+    if not (headers := _parse_headers(head)):
         return None
-    block, tail = rest[: int(length)], rest[int(length) :]
-    return (headers, block) if len(block) == int(length) and not tail.strip() else None
+    length = int(headers["content-length"])
+    rest += candidate.read(length + _PEEK_BYTES - len(rest))
+    return (headers, rest[:length]) if candidate.end and len(rest) >= length and not rest[length:].strip() else None
 
 
 class Archive:
@@ -64,27 +105,21 @@ class Archive:
 
     def _record_at(self, offset: int) -> Member | None:
         """The record that starts here, if its gzip header, checksum and WARC headers are all sound."""
-        inflater, parts, end, step = zlib.decompressobj(_GZIP), [], offset, 4096
-        while not inflater.eof:
-            data = self._read(end, step)
-            try:
-                parts.append(inflater.decompress(data))
-            except zlib.error:
-                return None
-            if not data or not b"WARC/".startswith(parts[0][:5]):
-                return None
-            end, step = end + len(data), min(2 * step, _READ_BYTES)
-        parsed = _parse(b"".join(parts))
-        return parsed and Member(offset, end - len(inflater.unused_data), *parsed)
+        candidate = _Candidate(self._read, offset)
+        try:
+            decoded = _decode(candidate)
+        except zlib.error:
+            return None
+        return decoded and Member(offset, candidate.end, *decoded)
 
     def _next_record(self, offset: int, limit: int) -> Member | None:
         """The first sound record that starts from ``offset`` to before ``limit``, found by the gzip magic."""
         while offset < limit:
-            window = self._read(offset, 4096 + len(GZIP_MAGIC))
+            window = self._read(offset, _PEEK_BYTES + len(GZIP_MAGIC))
             place = window.find(GZIP_MAGIC)
             if place >= 0 and offset + place < limit and (record := self._record_at(offset + place)):
                 return record
-            offset += 4096 if place < 0 else place + 1
+            offset += _PEEK_BYTES if place < 0 else place + 1
         return None
 
     def _is_outermost(self, record: Member) -> bool:

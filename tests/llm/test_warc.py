@@ -1,5 +1,6 @@
 import gzip
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -45,6 +46,40 @@ def test_damage_is_reported_once_and_reading_goes_on(size):
     assert read_in_ranges(b"".join(part for part, _ in parts), size) == [(len(part), block) for part, block in parts]
 
 
+# Beginnings of gzip members that are not one record, corrupted on purpose.
+@pytest.mark.parametrize(
+    "head",
+    [
+        gzip.decompress(record(b"the first record of an archive that was compressed as a whole")),
+        b"WARC/1.1\r\nContent-Length: 50000000\r\n\r\n",
+        b"not a record",
+    ],
+)
+def test_a_false_candidate_is_turned_down_without_being_decoded_whole(head):
+    false, sound = gzip.compress(head + b"x" * 50_000_000, 1), record(b"sound")
+    tracemalloc.start()
+    found = read_in_ranges(false + sound, 100_000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [(len(false), None), (len(sound), b"sound")]
+    assert peak < 2_000_000
+
+
+@pytest.mark.parametrize("announced", [4, 10, 10**19 - 1, -1, "five"])
+def test_a_record_must_have_the_length_that_it_announces(announced):
+    # Lengths corrupted on purpose.
+    member = gzip.compress(f"WARC/1.1\r\nWARC-Type: x\r\nContent-Length: {announced}\r\n\r\nsound\r\n\r\n".encode())
+    assert read_in_ranges(member, 1_000) == [(len(member), None)]
+
+
+def test_headers_and_blocks_may_end_anywhere_in_a_read():
+    sizes = [*range(3_990, 4_110), 3_000_000]
+    contents = [*(("u" * size, b"block") for size in sizes), *(("u", random.Random(0).randbytes(n)) for n in sizes)]
+    data = b"".join(compress_record({"WARC-Type": "x", "WARC-Target-URI": url}, block, 6) for url, block in contents)
+    members = Archive(pa.BufferReader(data)).members(0, len(data))
+    assert [(member.headers["warc-target-uri"], member.block) for member in members] == contents
+
+
 def test_pages_come_back_from_any_split(spark, tmp_path):
     large, long = "é" * 500, prose(1, 300_000)
     rows = [
