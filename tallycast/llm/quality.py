@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tallycast.llm.batches import annotate
 from tallycast.llm.crf import ChainModel, fit_chains
-from tallycast.llm.documents import binary_labels, sample_labelled
+from tallycast.llm.documents import binary_labels, draw, sample_labelled
 from tallycast.llm.ragged import Ragged, mix, run_offsets, span_hashes
 from tallycast.llm.texts import CHARACTER_FLAGS, LETTER, MARK, NUMBER, SPACE, UPPER, Words, code_points
 
 SENTENCE_ENDS = ".?!\"”。"
-DOCUMENTS_PER_CHAIN = 4
+STRETCH_LINES = 64
+STRETCHES_PER_CHAIN = 4
 
 
 def _seen_before(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -109,21 +110,32 @@ def _feature_lists(texts: pa.Array) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(lines.offsets.astype(np.int32), rows)]
 
 
+def _training_lines(sample: DataFrame, max_lines: int) -> pa.Table:
+    """At most ``max_lines`` described lines, in stretches that the documents take turns to give.
+
+    Each starts with a random one of its stretches, so a very long text neither crowds out the others nor is known
+    only by its beginning.
+    """
+    described = annotate(sample, _feature_lists, pa.schema({"lines": pa.list_(pa.list_(pa.float32()))}))
+    sized = described.withColumn("stretches", F.ceil(F.size("lines") / STRETCH_LINES))
+    lines = sized.select("doc_id", "label", "stretches", F.posexplode("lines").alias("line", "features"))
+    first = F.floor(draw("first stretch") * F.col("stretches"))
+    dealt = lines.withColumn("turn", F.pmod(F.floor(F.col("line") / STRETCH_LINES) - first, "stretches"))
+    return dealt.orderBy("turn", F.xxhash64("doc_id"), "line").limit(max_lines).toArrow()
+
+
 def train_quality(
     docs: DataFrame, labels: DataFrame, max_documents: int = 5_000, max_lines: int = 80_000
 ) -> QualityModel:
     """Learn from at most ``max_lines`` lines of at most ``max_documents`` with ``labels`` (``doc_id``, ``quality``).
 
-    A line inherits its document's label. Within one document the label would then never change, so a few documents
-    at a time are joined into one chain, from which the field learns what a change looks like. Null labels are
+    A line inherits its document's label. Within one document the label would then never change, so stretches of a few
+    documents are joined into one chain, from which the field learns what a change looks like. Null labels are
     ignored. With no labels at all, every line scores 0.5.
     """
-    sample = sample_labelled(docs, binary_labels(labels, "quality"), max_documents)
-    described = annotate(sample, _feature_lists, pa.schema({"lines": pa.list_(pa.list_(pa.float32()))}))
-    lines = described.select("doc_id", "label", F.posexplode("lines").alias("line", "features"))
-    lines = lines.orderBy(F.xxhash64("doc_id"), "line").limit(max_lines).toArrow()
+    lines = _training_lines(sample_labelled(docs, binary_labels(labels, "quality"), max_documents), max_lines)
     width = line_features(pa.array([""]))[0].values.shape[1]
     rows = pc.list_flatten(lines["features"]).to_numpy().reshape(-1, width).astype(float)
-    documents = run_offsets(lines["doc_id"].to_numpy())
-    chains = Ragged(rows, np.append(documents[:-1:DOCUMENTS_PER_CHAIN], len(rows)))
+    stretches = run_offsets(lines["doc_id"].to_numpy(), lines["turn"].to_numpy())
+    chains = Ragged(rows, np.append(stretches[:-1:STRETCHES_PER_CHAIN], len(rows)))
     return QualityModel(fit_chains(_with_neighbours(chains), lines["label"].to_numpy()))

@@ -52,6 +52,15 @@ def test_held_out_documents_are_classified(spark, model):
     assert np.mean([(score >= 0.5) == (number % 4 > 0) for number, score in scores.items()]) >= 0.99
 
 
+def test_very_long_documents_do_not_crowd_the_others_out_of_training(spark):
+    long = sentences(0, 2_000)
+    docs = frame(spark, [*corpus(range(40)), *((number, long) for number in range(1001, 1081, 4))])
+    known = docs.select("doc_id", (F.col("doc_id") % 4 > 0).alias("quality"))
+    model = train_quality(docs, known, max_lines=2_000)
+    scores = by_id(model.score(frame(spark, corpus(range(300, 500)))), "quality")
+    assert np.mean([(score >= 0.5) == (number % 4 > 0) for number, score in scores.items()]) >= 0.99
+
+
 def test_a_mixed_document_scores_the_length_weighted_share_of_its_good_lines(spark, model):
     text = f"{sentences(1, 4)}\n\n  \n{junk(3, 3)}\r\n{sentences(2, 4)}\n"
     row = model.score(frame(spark, [(1, text)])).first()
