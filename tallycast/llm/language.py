@@ -1,7 +1,8 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Both steps are tournaments of one-versus-one linear support vector machines on hashed character n-grams. A machine
-within a family sees only its two languages, so all its weight goes to what tells those close relatives apart.
+Both steps use linear support vector machines on hashed character n-grams. Each family has one against all others, so
+the model grows only in proportion to their number. Within a family the languages meet one versus one: such a machine
+sees only its two languages, so all its weight goes to what tells those close relatives apart.
 """
 
 from collections.abc import Mapping, Sequence
@@ -62,6 +63,20 @@ def _sparse_profiles(texts: pa.Array) -> list[pa.Array]:
     return SparseRows(rows, columns, profiles[rows, columns], len(texts)).to_arrow()
 
 
+@dataclass(frozen=True)
+class Race:
+    """A machine for each of the ``players`` against all others."""
+
+    players: Sequence[str]
+    machines: np.ndarray
+
+    def play(self, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Who has the widest margin, and the confidence from its lead over the runner-up."""
+        margins = profiles @ self.machines[:, :-1].T + self.machines[:, -1]
+        runner_up, best = np.sort(np.insert(margins, 0, -np.inf, axis=1))[:, -2:].T
+        return np.array(self.players, object)[margins.argmax(axis=1)], sigmoid(_STEEPNESS * (best - runner_up) / 2)
+
+
 @dataclass(frozen=True)
 class Tournament:
     """A machine for each two ``players``, in the order of ``combinations``. A positive margin is for the first."""
@@ -82,9 +97,9 @@ class Tournament:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The tournament of the families, and one of the languages within each."""
+    """The race of the families, and a tournament of the languages within each."""
 
-    families: Tournament
+    families: Race
     within: Mapping[str, Tournament]
 
     def predict(self, docs: DataFrame) -> DataFrame:
@@ -152,9 +167,11 @@ def train_language_id(
     members: dict[str, list[str]] = {}
     for family, language in sorted((family_of.get(language, language), language) for language in languages):
         members.setdefault(family, []).append(language)
-    fields = [list(members.values()), *([[language] for language in group] for group in members.values())]
-    contests = [list(combinations(field, 2)) for field in fields]
+    contests = [
+        [(group, [other for other in languages if other not in group]) for group in members.values()],
+        *([([first], [second]) for first, second in combinations(group, 2)] for group in members.values()),
+    ]
     machines = _fit_contests(examples, [contest for field in contests for contest in field], per_language)
     between, *inside = np.split(machines, np.cumsum([len(field) for field in contests[:-1]], dtype=int))
     within = {family: Tournament(group, own) for (family, group), own in zip(members.items(), inside)}
-    return LanguageModel(Tournament(list(members), between), within)
+    return LanguageModel(Race(list(members), between), within)

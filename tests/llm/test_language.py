@@ -1,3 +1,6 @@
+import random
+import string
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +36,20 @@ def test_held_out_texts_are_identified_from_their_text_alone(spark, model):
     assert np.mean([predicted[number] == lang for number, _, lang in rows]) >= 0.99
 
 
+def test_the_model_grows_in_proportion_to_the_families(spark):
+    def text(number):
+        # Words of one of twenty languages that are made up for the test.
+        syllables = ["".join(random.Random(number % 20 * 12 + n).sample(string.ascii_lowercase, 2)) for n in range(12)]
+        draw = random.Random(number)
+        return " ".join("".join(draw.choices(syllables, k=3)) for _ in range(20))
+
+    rows = [(number, text(number), f"x{number % 20}") for number in range(800)]
+    model = train_language_id(frame(spark, rows[:400]))
+    assert len(model.families.machines) == 20
+    predicted = by_id(model.predict(frame(spark, rows[400:])), "lang_pred")
+    assert np.mean([predicted[number] == lang for number, _, lang in rows[400:]]) >= 0.99
+
+
 def test_the_whole_text_counts(spark, model):
     text = f"{prose(0, 2_000, 'fr')} {prose(1, 30_000, 'de')}"
     assert model.predict(frame(spark, [(1, text)])).select("lang_family", "lang_pred").first() == ("germanic", "de")
