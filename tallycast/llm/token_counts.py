@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallycast.llm.bpe import Vocabulary, with_token_count
 from tallycast.llm.documents import whole_text
+from tallycast.sources.ledger import ConcurrentWriteError
 from tallycast.sources.versioned import VersionedFolder
 
 KEYS = ("source", "lang", "tokenizer_version")
@@ -64,9 +65,10 @@ class TokenLedger(VersionedFolder):
 
         Returns whether it took effect. The totals and the batch id become visible in one step, so a job that was
         stopped can simply send its batch again, as ``foreachBatch`` does. A batch that takes out more than was
-        booked raises ``ValueError`` and changes nothing.
+        booked raises ``ValueError``, and one that another job's commit overtook raises ``ConcurrentWriteError``.
+        Neither changes anything.
         """
-        label = hashlib.sha256(str(batch_id).encode()).hexdigest()[:32]
+        label, before = hashlib.sha256(str(batch_id).encode()).hexdigest()[:32], self.last()
         if self.exists(label):
             return False
         entries = reduce(DataFrame.unionByName, changes, self.totals())
@@ -76,6 +78,8 @@ class TokenLedger(VersionedFolder):
             overdrawn = self._read([folder], _TOTALS).where((F.least(*MEASURES) < 0) | (F.col("n_docs") == 0)).first()
             if overdrawn:
                 raise ValueError(f"Batch {batch_id} takes out counts that were not booked, leaving {overdrawn}")
+            if self.last() != before:
+                raise ConcurrentWriteError(f"{self.path} was written by another job meanwhile")
         return True
 
     def rollup(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallycast.llm.bpe import Vocabulary
 from tallycast.llm.token_counts import KEYS, TokenLedger, count_tokens, deletes, inserts, revisions
+from tallycast.sources.ledger import ConcurrentWriteError
 from tests.llm.corpora import frame, odd_rows
 
 COUNTS = pa.schema(dict.fromkeys(KEYS, pa.string()) | {"n_tokens": pa.int64(), "n_bytes": pa.int64()})
@@ -57,6 +58,20 @@ def test_a_batch_counts_once_even_after_a_stop(ledger, counts, stop_before_commi
     assert totals(ledger) == {("web", "en", "v1"): (2, 20, 80)}
 
 
+def test_a_commit_that_another_job_overtook_loses_neither_batch(spark, ledger, counts, monkeypatch):
+    batch, new_version = inserts(counts(("web", "en", "v1", 10, 40))), ledger.new_version
+
+    def overtaken(label):
+        TokenLedger(spark, ledger.path).commit("other", batch)
+        return new_version(label)
+
+    monkeypatch.setattr(ledger, "new_version", overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        ledger.commit("own", batch)
+    assert ledger.commit("own", batch)
+    assert totals(ledger) == {("web", "en", "v1"): (2, 20, 80)}
+
+
 def test_deleting_what_was_never_booked_changes_nothing(ledger, counts):
     ledger.commit(1, inserts(counts(("web", "en", "v1", 10, 40))))
     with pytest.raises(ValueError, match="not booked"):
