@@ -141,7 +141,9 @@ def _fit_contests(examples: DataFrame, contests: Sequence[tuple[list[str], list[
     schedule = examples.sparkSession.createDataFrame(entries, "contest int, lang string, sign int, quota int")
     ranked = examples.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"))))
     playing = ranked.join(F.broadcast(schedule), "lang").where("rank <= quota")
-    fitted = playing.groupBy("contest").applyInArrow(_fit_contest, "contest int, machine array<double>")
+    # Hashing the contests would give some tasks several fits and others none.
+    dealt = playing.repartitionById(max(1, len(contests)), "contest")
+    fitted = dealt.groupBy("contest").applyInArrow(_fit_contest, "contest int, machine array<double>")
     return pc.list_flatten(fitted.toArrow().sort_by("contest")["machine"]).to_numpy().reshape(-1, _COLUMNS + 1)
 
 
