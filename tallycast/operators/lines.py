@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallycast.functions.dates import date_from_parts, year_month
 from tallycast.functions.numbers import total
 from tallycast.functions.text import invoice_number
+from tallycast.placement import materialize, tasks_sized_for
 
 # A price outside these bounds is a refund or an entry error rather than a sale.
 LOWEST_PRICE = 0
@@ -50,7 +51,10 @@ def with_new_batches(history: DataFrame, batches: DataFrame, *columns: str) -> D
 
 
 def profile_errors(lines: DataFrame) -> DataFrame:
-    """Count each kind of input error per ``source_file``. A line may count under several kinds."""
+    """Count each kind of input error per ``source_file``. A line may count under several kinds.
+
+    Finding repeats takes a group per different line, so the counts are computed at once, in tasks of bounded size.
+    """
     price = F.col("price")
     file_month = F.regexp_extract("source_file", r"\d{4}-\d\d", 0)
     errors = {
@@ -65,7 +69,7 @@ def profile_errors(lines: DataFrame) -> DataFrame:
         "late_lines": year_month(F.col("date")) < file_month,
     }
     different_lines = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
-    return (
+    profile = (
         with_date(different_lines)
         .groupBy("source_file")
         .agg(
@@ -74,6 +78,8 @@ def profile_errors(lines: DataFrame) -> DataFrame:
             F.sum(F.col("copies") - 1).alias("repeated_lines"),
         )
     )
+    with tasks_sized_for(lines):
+        return materialize(profile)
 
 
 def match_invoices(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Deciding where rows live: stored for reuse, dealt out to all cores, or copied to every executor."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -7,10 +8,11 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.session import SMALL_FILE_SETTINGS, default_settings, new_work_folder, shared_folder
+from tallycast.session import SMALL_FILE_SETTINGS, default_settings, forced_settings, new_work_folder, shared_folder
 from tallycast.sources.folders import remove_scratch
 
 BROADCAST_BYTES = 64 << 20
+ROWS_PER_TASK = 1_000_000
 
 # Once rows are stored, nothing reads the shuffles that made them again, so their files can go at once.
 _STORING_SETTINGS = {**SMALL_FILE_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -64,6 +66,24 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
+@contextmanager
+def tasks_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Scan and shuffle in one task per ``ROWS_PER_TASK`` of ``rows``, which should be cheap to count.
+
+    This is for jobs with nearly as many groups as rows. A task holds its groups in memory, at many times the
+    compressed bytes by which Spark would size it. Only jobs that run within the block are affected.
+    """
+    spark = rows.sparkSession
+    tasks = str(max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK)))
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with forced_settings(spark, settings):
+        yield
+
+
 def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Measure a lookup table, which should be cheap to compute, and broadcast it if it has at most ``limit`` bytes.
 

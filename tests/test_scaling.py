@@ -6,9 +6,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from tallycast.placement import broadcast_if_small, materialize, scratch_scope, spread, stage
+from tallycast.placement import broadcast_if_small, materialize, scratch_scope, spread, stage, tasks_sized_for
 from tallycast.plans import backtests, features, forecasts, monitoring, preparation, reports, serving
 from tallycast.session import CHECKPOINT_SETTING, default_settings, shared_folder
+from tests import made_up
 
 
 def plan_of(rows):
@@ -109,6 +110,49 @@ def test_costly_work_is_spread_wider_than_the_cores_that_a_cluster_starts_with(s
     assert "RoundRobinPartitioning(500)" in plan_of(spread(spark.range(9)))
 
 
+@pytest.fixture
+def stage_widths(spark, request):
+    """Gives the number of tasks of each stage that has run in the test, in order."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def widths():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.name))
+        stages = map(tracker.getStageInfo, sorted({number for job in jobs for number in job.stageIds}))
+        return [info.numCompletedTasks for info in stages if info and info.numCompletedTasks]
+
+    context.setLocalProperty("spark.jobGroup.id", request.node.name)
+    yield widths
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.fixture
+def needed_tasks(spark, tmp_path, monkeypatch):
+    """Writes three tasks' worth of lines per core. Each file has ten days of its own stream and one shared line."""
+    tasks, days = 3 * spark.sparkContext.defaultParallelism, made_up.daily_lines("Aland", [1] * 10)
+    monkeypatch.setattr("tallycast.placement.ROWS_PER_TASK", len(days) + 1)
+    for number in range(tasks):
+        own = [line | {"stream_id": f"s{number}", "times_viewed": number} for line in days]
+        made_up.add_file(tmp_path, "invoice_lines", [*own, days[0] | {"stream_id": None}])
+    return tasks
+
+
+def test_more_lines_are_profiled_in_more_tasks(spark, tmp_path, needed_tasks, stage_widths):
+    (profile,) = preparation.profile_input_errors(spark, str(tmp_path)).collect()
+    assert (profile.line_count, profile.repeated_lines) == (11 * needed_tasks, needed_tasks - 1)
+    # The first two stages only count the lines.
+    assert set(stage_widths()[2:]) == {needed_tasks}
+
+
+def test_sizing_tasks_leaves_the_session_as_it_was_even_after_a_failure(spark, monkeypatch):
+    monkeypatch.setattr("tallycast.placement.ROWS_PER_TASK", 10)
+    before = spark.conf.getAll
+    with pytest.raises(RuntimeError, match="stopped"), tasks_sized_for(spark.range(5001)):
+        assert "RoundRobinPartitioning(501)" in plan_of(spread(spark.range(9)))
+        raise RuntimeError("stopped")
+    assert spark.conf.getAll == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
