@@ -12,7 +12,7 @@ from tallycast.models.boosting import BoostedTrees
 from tallycast.models.pooled_boosting import train_pooled
 from tallycast.operators.lines import is_price_outlier, present
 from tallycast.operators.series import Calendar, DailySeries, daily_totals, latest_values
-from tallycast.placement import spread
+from tallycast.placement import spread, tasks_sized_for
 from tallycast.plans.inputs import country_series, history_lines, result
 from tallycast.workspace import Workspace
 
@@ -107,9 +107,12 @@ def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_stream_views_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 30 days' views of every stream, from one boosted model of the whole catalogue."""
-    views = daily_totals(history_lines(spark, data_dir), ["stream_id"]).select("date", "stream_id", "times_viewed")
-    series, booster = DailySeries.of(views, "stream_id", worldwide=False), BoostedTrees()
-    model = train_pooled(series.histories(history="times_viewed"), booster)
+    lines, booster = history_lines(spark, data_dir), BoostedTrees()
+    views = daily_totals(lines, ["stream_id"]).select("date", "stream_id", "times_viewed")
+    with tasks_sized_for(lines):
+        # With a stream's days stored together, the later steps shuffle one row per stream instead of one per day.
+        series = DailySeries.of(spread(views, "stream_id"), "stream_id", worldwide=False)
+        model = train_pooled(series.histories(history="times_viewed"), booster)
     latest = series.latest_values(booster.n_steps, "times_viewed").where(F.lit(model.training_rows > 0))
     return forecast(latest, model).select(
         "stream_id",

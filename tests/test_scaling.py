@@ -144,6 +144,14 @@ def test_more_lines_are_profiled_in_more_tasks(spark, tmp_path, needed_tasks, st
     assert set(stage_widths()[2:]) == {needed_tasks}
 
 
+def test_a_larger_catalogue_is_summed_and_learnt_in_more_tasks(spark, tmp_path, needed_tasks, stage_widths):
+    rows = forecasts.forecast_stream_views_boosted(spark, str(tmp_path))
+    # Apart from counting the lines, only the stage that merges the calendar's first and last dates is narrower.
+    assert [width for width in stage_widths()[2:] if width != needed_tasks] == [1]
+    recent_views = {row.stream_id: row.recent_views for row in rows.collect()}
+    assert recent_views == {f"s{number}": 5 * number for number in range(needed_tasks)}
+
+
 def test_sizing_tasks_leaves_the_session_as_it_was_even_after_a_failure(spark, monkeypatch):
     monkeypatch.setattr("tallycast.placement.ROWS_PER_TASK", 10)
     before = spark.conf.getAll
