@@ -25,6 +25,7 @@ BLOCK_BYTES = 16 << 20
 TASK_BYTES = 64 << 20
 
 _BATCH_BYTES = 8 << 20
+_BATCH_ENTRIES = 2000
 _ENTRIES = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
 
 
@@ -38,9 +39,11 @@ def _entries(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.
     for folder in (path for batch in batches for path in batch["path"].to_pylist()):
         storage, inner = locate(folder)
         found = storage.get_file_info(fs.FileSelector(inner, recursive=recursive))
-        paths = [folder + entry.path.removeprefix(inner) for entry in found]
-        sizes = [entry.size if entry.is_file else None for entry in found]
-        yield pa.record_batch([paths, sizes, [entry.mtime for entry in found]], schema=_ENTRIES)
+        for start in range(0, len(found), _BATCH_ENTRIES):
+            some = found[start : start + _BATCH_ENTRIES]
+            paths = [folder + entry.path.removeprefix(inner) for entry in some]
+            sizes = [entry.size if entry.is_file else None for entry in some]
+            yield pa.record_batch([paths, sizes, [entry.mtime for entry in some]], schema=_ENTRIES)
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*", recursive: bool = False) -> DataFrame:

@@ -4,11 +4,13 @@ import re
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
 from tallycast.placement import broadcast_if_small, materialize, scratch_scope, spread, stage, tasks_sized_for
 from tallycast.plans import backtests, features, forecasts, monitoring, preparation, reports, serving
 from tallycast.session import CHECKPOINT_SETTING, default_settings, shared_folder
+from tallycast.sources import storage
 from tests import made_up
 
 
@@ -161,6 +163,15 @@ def test_sizing_tasks_leaves_the_session_as_it_was_even_after_a_failure(spark, m
     assert spark.conf.getAll == before
 
 
+def test_a_large_folder_is_listed_whole_but_in_small_batches(tmp_path):
+    files = {f"{number}.json": " " * (number % 7) for number in range(4500)}
+    folder = f"file:{made_up.write_folder(tmp_path, files)}"
+    batches = list(storage._entries([pa.record_batch({"path": [folder]})], recursive=False))
+    assert max(map(len, batches)) <= 2000
+    listed = [(entry["path"], entry["size"]) for batch in batches for entry in batch.to_pylist()]
+    assert sorted(listed) == sorted((f"{folder}/{name}", len(text)) for name, text in files.items())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
