Size the tasks of build_series_cache by its input

Symptom: build_series_cache holds more invoice and stream ids in each task as the history grows, until they spill to disk.
Evidence: On 8 million lines, 7.4 million id groups met in a fixed 12 tasks; the largest took 252 MB, and a scanning task 235 MB.
Fix: daily_activity runs in one task per million ids and stores its result; threads take turns at sizing tasks, so its settings cannot linger in the session.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 813 -> 724 s, shuffle 3.17 -> 2.85 GB, spill 0.86 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 34 -> 6 s, peak JVM execution memory of a task 1107 -> 243 MB; at 6 GB of input CPU 3763 -> 3520 s, shuffle 19.03 -> 20.59 GB, spill 5.11 -> 0.00 GB, read 3.38 -> 3.39 GB, longest task 82 -> 6 s, peak JVM execution memory of a task 1946 -> 271 MB; with hot keys, at 1 GB of input CPU 772 -> 711 s, shuffle 2.95 -> 2.61 GB, spill 0.81 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 31 -> 6 s, peak JVM execution memory of a task 1107 -> 210 MB.

@@ -8,7 +8,7 @@ from tallycast.functions.numbers import total
 from tallycast.functions.text import WORLDWIDE, invoice_number, series_name
 from tallycast.operators.lines import present
 from tallycast.operators.series import also_worldwide, zero_filled
-from tallycast.placement import materialize
+from tallycast.placement import materialize, parallelism, tasks_sized_for
 
 TOP_COUNTRIES = 10
 COUNTS = ("purchases", "unique_invoices", "unique_streams", "total_views")
@@ -21,16 +21,18 @@ def daily_activity(
 
     With ``worldwide``, the series ``all`` covers every line, also those without a key. ``unique_streams`` costs
     more than all else together; leave it out where it is not needed.
+
+    Counting takes a group per id and day, so the rows are computed at once, in tasks of bounded size, and stored.
     """
-    lines = present(lines, "date") if worldwide else present(lines, key, "date")
+    dated = present(lines, "date") if worldwide else present(lines, key, "date")
     # A line is counted under its invoice, where it leaves its amounts, and once more under its stream.
-    lines = lines.withColumn("is_invoice", F.explode(F.lit([True, False])) if count_streams else F.lit(True))
+    entries = dated.withColumn("is_invoice", F.explode(F.lit([True, False])) if count_streams else F.lit(True))
     is_invoice = F.col("is_invoice")
     amounts = {"purchases": F.lit(1), "total_views": F.col("times_viewed"), "revenue": F.col("price")}
     sums = [total(name).alias(name) for name in amounts]
     identifier = F.when(is_invoice, invoice_number(F.col("invoice"))).otherwise(F.col("stream_id"))
     ids = (
-        lines.groupBy(key, "date", "is_invoice", identifier.alias("id"))
+        entries.groupBy(key, "date", "is_invoice", identifier.alias("id"))
         .agg(*(F.sum(F.when(is_invoice, amount)).alias(name) for name, amount in amounts.items()))
         .withColumn("different", F.col("id").isNotNull().cast("bigint"))
     )
@@ -44,15 +46,16 @@ def daily_activity(
         )
     kinds = {"unique_invoices": is_invoice, **({"unique_streams": ~is_invoice} if count_streams else {})}
     counts = (total(F.when(is_kind, F.col("different"))).alias(name) for name, is_kind in kinds.items())
-    return ids.groupBy(key, "date").agg(*sums, *counts)
+    activity = ids.groupBy(key, "date").agg(*sums, *counts).coalesce(parallelism(lines.sparkSession))
+    with tasks_sized_for(lines, groups_per_row=len(kinds)):
+        return materialize(activity)
 
 
 def whole_months(activity: DataFrame, key: str, *, drop_last_month: bool = True) -> DataFrame:
-    """Zero-fill each series from the 1st of its own first month.
+    """Zero-fill each series of the stored ``daily_activity`` from the 1st of its own first month.
 
     Its last month is presumed incomplete and dropped; otherwise the series ends on its last active day.
     """
-    activity = materialize(activity)
     last = F.date_sub(F.trunc(F.max("date"), "month"), 1) if drop_last_month else F.max("date")
     spans = activity.groupBy(key).agg(date_spine(F.trunc(F.min("date"), "month"), last).alias("days"))
     return zero_filled(spans.select(key, F.explode("days").alias("date")), activity, [key, "date"])

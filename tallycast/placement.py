@@ -67,14 +67,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 @contextmanager
-def tasks_sized_for(rows: DataFrame) -> Iterator[None]:
-    """Scan and shuffle in one task per ``ROWS_PER_TASK`` of ``rows``, which should be cheap to count.
+def tasks_sized_for(rows: DataFrame, groups_per_row: int = 1) -> Iterator[None]:
+    """Scan and shuffle in one task per ``ROWS_PER_TASK / groups_per_row`` of ``rows``, which should be cheap to count.
 
-    This is for jobs with nearly as many groups as rows. A task holds its groups in memory, at many times the
+    This is for jobs with nearly as many groups as rows, or more. A task holds its groups in memory, at many times the
     compressed bytes by which Spark would size it. Only jobs that run within the block are affected.
     """
     spark = rows.sparkSession
-    tasks = str(max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK)))
+    tasks = str(max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() * groups_per_row / ROWS_PER_TASK)))
     settings = {
         "spark.sql.files.minPartitionNum": tasks,
         "spark.sql.shuffle.partitions": tasks,

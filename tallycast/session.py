@@ -1,6 +1,7 @@
 """Session defaults, and the shared folder that holds intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ SESSION_DEFAULTS = {
     **SMALL_FILE_SETTINGS,
 }
 
+_FORCING = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
@@ -45,18 +48,22 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def forced_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Like ``default_settings``, but also in place of the session's own, which return when the block ends."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Like ``default_settings``, but also in place of the session's own, which return when the block ends.
+
+    Threads take turns, or one would mistake the other's settings for the session's own and restore those.
+    """
+    with _FORCING:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

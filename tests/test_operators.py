@@ -5,14 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tallycast.operators.activity import daily_activity, whole_months
+from tallycast.operators.activity import COUNTS, daily_activity, top_series, whole_months
 from tallycast.operators.features import feature_table
 from tallycast.operators.ordering import distribution, fill_forward, with_place
 from tallycast.operators.sampling import with_sample, with_splits
 from tallycast.operators.series import DailySeries
 from tallycast.operators.statistics import two_sample_ttest
 from tests import made_up
-from tests.made_up import daily_lines, day
+from tests.made_up import daily_lines, day, line
 
 
 @pytest.fixture
@@ -97,6 +97,34 @@ def test_the_last_month_can_be_kept(spark):
     assert [whole_months(activity, "country", drop_last_month=drop).count() for drop in (True, False)] == [31, 34]
 
 
+@pytest.fixture
+def odd_lines(spark):
+    """Made-up sales with repeats, ids that countries share, missing values and an impossible date."""
+    blank = {"invoice": None, "stream_id": None, "times_viewed": None}
+    lines = [
+        *[line("Aland", 0, 1, invoice="7")] * 2,
+        line("Aland", 0, -1, invoice="C7", stream_id="7"),
+        line("Beland", 0, 2, invoice="7"),
+        line("all", 0, 4, invoice="07", stream_id="S1"),
+        line(None, 0, 8, invoice="MANUAL", stream_id=""),
+        line("Aland", 1, None, **blank),
+        line("Aland", 1, 16, month=13),
+        line("Aland", 30, 32),
+    ]
+    return made_up.frame(spark, "invoice_lines", lines)
+
+
+def test_top_series_of_odd_lines(odd_lines):
+    active_days = top_series(odd_lines).where("purchases > 0")
+    assert sorted(active_days.select("series", "date", *COUNTS, "revenue").collect()) == [
+        ("aland", day(0), 3, 1, 2, 3, 1),
+        ("aland", day(1), 1, 0, 0, 0, 0),
+        ("all", day(0), 6, 3, 4, 6, 15),
+        ("all", day(1), 1, 0, 0, 0, 0),
+    ]
+    assert top_series(odd_lines.limit(0)).isEmpty()
+
+
 def test_series_work_with_any_key_and_sum_restated_days(spark):
     totals = spark.createDataFrame([(7, day(0), 1), (7, day(0), 2), (8, day(2), 5)], "shop int, date date, price int")
     histories = DailySeries.of(totals, "shop", worldwide=False).histories()

@@ -1,7 +1,9 @@
 """The properties that let the jobs run on a cluster: plan shapes, bounded broadcasts and shared storage."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -9,7 +11,7 @@ import pytest
 
 from tallycast.placement import broadcast_if_small, materialize, scratch_scope, spread, stage, tasks_sized_for
 from tallycast.plans import backtests, features, forecasts, monitoring, preparation, reports, serving
-from tallycast.session import CHECKPOINT_SETTING, default_settings, shared_folder
+from tallycast.session import CHECKPOINT_SETTING, default_settings, forced_settings, shared_folder
 from tallycast.sources import storage
 from tests import made_up
 
@@ -154,6 +156,32 @@ def test_a_larger_catalogue_is_summed_and_learnt_in_more_tasks(spark, tmp_path,
     assert recent_views == {f"s{number}": 5 * number for number in range(needed_tasks)}
 
 
+@pytest.mark.parametrize("query", [features.build_series_cache, reports.daily_activity_metrics])
+def test_more_invoices_and_streams_are_counted_in_more_tasks(spark, tmp_path, needed_tasks, stage_widths, query):
+    query(spark, str(tmp_path)).collect()
+    # A line has two ids. The two stages that merge them are that wide, but not those that handle whole days.
+    assert stage_widths().count(2 * needed_tasks) == 2
+
+
+def test_settings_forced_by_two_threads_do_not_linger(spark, settings):
+    name, second_began, first_ended = "spark.sql.shuffle.partitions", Event(), Event()
+    settings(name, "8")
+
+    def second():
+        with forced_settings(spark, {name: "2"}):
+            second_began.set()
+            first_ended.wait(60)
+            return spark.conf.get(name)
+
+    with ThreadPoolExecutor() as pool:
+        with forced_settings(spark, {name: "1"}):
+            seen_by_second = pool.submit(second)
+            second_began.wait(1)
+            seen_by_first = spark.conf.get(name)
+        first_ended.set()
+    assert (seen_by_first, seen_by_second.result(), spark.conf.get(name)) == ("1", "2", "8")
+
+
 def test_sizing_tasks_leaves_the_session_as_it_was_even_after_a_failure(spark, monkeypatch):
     monkeypatch.setattr("tallycast.placement.ROWS_PER_TASK", 10)
     before = spark.conf.getAll
