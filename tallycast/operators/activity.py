Group amounts apart from ids in daily_activity_metrics

Symptom: daily_activity_metrics keeps two large tables of ids in each task that adds the worldwide series, which makes those tasks the largest and prone to spill.
Evidence: On 8 million lines such a task took 235 MB, and every invoice carried its own three sums through 384 MB of shuffle.
Fix: A line's amounts get an entry of their own, which the scan sums to days, so ids travel without sums; tasks are sized by all three entries of a line.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 861 -> 742 s, shuffle 3.89 -> 3.76 GB, spill 0.92 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 39 -> 3 s, peak JVM execution memory of a task 1141 -> 243 MB; at 6 GB of input CPU 4085 -> 3711 s, shuffle 23.10 -> 25.84 GB, spill 6.28 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 37 -> 4 s, peak JVM execution memory of a task 973 -> 271 MB; with hot keys, at 1 GB of input CPU 788 -> 647 s, shuffle 3.57 -> 3.41 GB, spill 0.85 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 33 -> 3 s, peak JVM execution memory of a task 1040 -> 243 MB.

@@ -25,29 +25,31 @@ def daily_activity(
     Counting takes a group per id and day, so the rows are computed at once, in tasks of bounded size, and stored.
     """
     dated = present(lines, "date") if worldwide else present(lines, key, "date")
-    # A line is counted under its invoice, where it leaves its amounts, and once more under its stream.
-    entries = dated.withColumn("is_invoice", F.explode(F.lit([True, False])) if count_streams else F.lit(True))
-    is_invoice = F.col("is_invoice")
     amounts = {"purchases": F.lit(1), "total_views": F.col("times_viewed"), "revenue": F.col("price")}
-    sums = [total(name).alias(name) for name in amounts]
-    identifier = F.when(is_invoice, invoice_number(F.col("invoice"))).otherwise(F.col("stream_id"))
-    ids = (
-        entries.groupBy(key, "date", "is_invoice", identifier.alias("id"))
-        .agg(*(F.sum(F.when(is_invoice, amount)).alias(name) for name, amount in amounts.items()))
-        .withColumn("different", F.col("id").isNotNull().cast("bigint"))
+    ids = {"unique_invoices": invoice_number(F.col("invoice"))}
+    if count_streams:
+        ids["unique_streams"] = F.col("stream_id")
+    # A line makes an entry of kind 0 for its amounts, and one for each of its ids. The amounts are summed to days
+    # within the scanning task, so the many ids are shuffled without sums of their own.
+    per_line, kind, has_id = [F.lit(None), *ids.values()], F.col("kind"), F.col("id").isNotNull()
+    entries = (
+        dated.select(key, "date", "times_viewed", "price", F.posexplode(F.array(*per_line)).alias("kind", "id"))
+        .groupBy(key, "date", "kind", "id")
+        .agg(*(F.sum(F.when(kind == 0, amount)).alias(name) for name, amount in amounts.items()))
+        .withColumns({name: (has_id & (kind == number)).cast("bigint") for number, name in enumerate(ids, start=1)})
     )
     if worldwide:
         # Distinct counts do not add up, so the ids travel on, but only for ``all``. A key's own rows just count them.
         is_all = F.col(key) == WORLDWIDE
-        ids = (
-            also_worldwide(ids, key)
-            .groupBy(key, "date", "is_invoice", F.when(is_all, F.col("id")))
-            .agg(*sums, F.when(is_all, F.max("different")).otherwise(F.sum("different")).alias("different"))
+        entries = (
+            also_worldwide(entries, key)
+            .groupBy(key, "date", F.when(is_all, F.col("id")))
+            .agg(*(F.sum(name).alias(name) for name in (*amounts, *ids)))
+            .withColumns({name: F.when(is_all, F.least(name, F.lit(1))).otherwise(F.col(name)) for name in ids})
         )
-    kinds = {"unique_invoices": is_invoice, **({"unique_streams": ~is_invoice} if count_streams else {})}
-    counts = (total(F.when(is_kind, F.col("different"))).alias(name) for name, is_kind in kinds.items())
-    activity = ids.groupBy(key, "date").agg(*sums, *counts).coalesce(parallelism(lines.sparkSession))
-    with tasks_sized_for(lines, groups_per_row=len(kinds)):
+    totals = (total(name).alias(name) for name in (*amounts, *ids))
+    activity = entries.groupBy(key, "date").agg(*totals).coalesce(parallelism(lines.sparkSession))
+    with tasks_sized_for(lines, groups_per_row=len(per_line)):
         return materialize(activity)
 
 

@@ -114,6 +114,24 @@ def odd_lines(spark):
     return made_up.frame(spark, "invoice_lines", lines)
 
 
+def test_daily_activity_of_odd_lines(odd_lines):
+    def days(lines=odd_lines, counts=COUNTS, **options):
+        return sorted(daily_activity(lines, **options).select("country", "date", *counts, "revenue").collect())
+
+    countries = [
+        ("Aland", day(0), 3, 1, 2, 3, 1),
+        ("Aland", day(1), 1, 0, 0, 0, 0),
+        ("Aland", day(30), 1, 1, 1, 1, 32),
+        ("Beland", day(0), 1, 1, 1, 1, 2),
+    ]
+    worldwide = [("all", day(0), 6, 3, 4, 6, 15), ("all", day(1), 1, 0, 0, 0, 0), ("all", day(30), 1, 1, 1, 1, 32)]
+    assert days() == [*countries, ("all", day(0), 1, 1, 1, 1, 4)]
+    assert days(worldwide=True) == countries + worldwide
+    without_streams = days(counts=("purchases", "unique_invoices", "total_views"), worldwide=True, count_streams=False)
+    assert without_streams == [row[:4] + row[5:] for row in countries + worldwide]
+    assert days(odd_lines.limit(0), worldwide=True) == []
+
+
 def test_top_series_of_odd_lines(odd_lines):
     active_days = top_series(odd_lines).where("purchases > 0")
     assert sorted(active_days.select("series", "date", *COUNTS, "revenue").collect()) == [

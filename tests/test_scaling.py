@@ -9,6 +9,7 @@ from unittest.mock import Mock
 import pyarrow as pa
 import pytest
 
+from tallycast.operators.activity import daily_activity
 from tallycast.placement import broadcast_if_small, materialize, scratch_scope, spread, stage, tasks_sized_for
 from tallycast.plans import backtests, features, forecasts, monitoring, preparation, reports, serving
 from tallycast.session import CHECKPOINT_SETTING, default_settings, forced_settings, shared_folder
@@ -159,8 +160,40 @@ def test_a_larger_catalogue_is_summed_and_learnt_in_more_tasks(spark, tmp_path,
 @pytest.mark.parametrize("query", [features.build_series_cache, reports.daily_activity_metrics])
 def test_more_invoices_and_streams_are_counted_in_more_tasks(spark, tmp_path, needed_tasks, stage_widths, query):
     query(spark, str(tmp_path)).collect()
-    # A line has two ids. The two stages that merge them are that wide, but not those that handle whole days.
-    assert stage_widths().count(2 * needed_tasks) == 2
+    # A line makes three entries. The two stages that merge them are that wide, but not those that handle whole days.
+    assert stage_widths().count(3 * needed_tasks) == 2
+
+
+def bytes_written(plan):
+    """What the shuffles of a physical plan wrote when it ran."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return bytes_written(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return bytes_written(plan.plan())
+    own = plan.metrics().apply("shuffleBytesWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(bytes_written(plan.children().apply(index)) for index in range(plan.children().size()))
+
+
+@pytest.fixture
+def shuffled_bytes(spark, monkeypatch):
+    """Gives the bytes that an operator shuffles to compute the result that it stores."""
+    frame_class = type(spark.range(0))
+    checkpoint, stored = frame_class.checkpoint, []
+    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+
+    def measure(operator, rows, **options):
+        operator(rows, **options)
+        return bytes_written(stored[-1]._jdf.queryExecution().executedPlan())
+
+    return measure
+
+
+def test_ids_are_shuffled_without_the_amounts_of_their_lines(spark, shuffled_bytes):
+    sales = [made_up.line("Aland", 0, n / 100, invoice=str(n), times_viewed=n) for n in range(20_000)]
+    varied = made_up.frame(spark, "invoice_lines", sales)
+    blank = made_up.frame(spark, "invoice_lines", [sale | {"price": None, "times_viewed": None} for sale in sales])
+    with_amounts, without = (shuffled_bytes(daily_activity, lines, worldwide=True) for lines in (varied, blank))
+    assert with_amounts < 1.05 * without
 
 
 def test_settings_forced_by_two_threads_do_not_linger(spark, settings):
