@@ -40,6 +40,16 @@ def duration_label(seconds: Column) -> Column:
     return F.format_string("%03d:%02d:%02d", F.floor(whole / 3600), F.floor(whole / 60) % 60, whole % 60)
 
 
+def escape_field(text: Column) -> Column:
+    """Put a backslash before each comma and backslash."""
+    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit(","), F.lit("\\,"))
+
+
+def join_fields(*fields: Column) -> Column:
+    """Join numbers and escaped texts with commas. Nulls are marked, so only equal fields give equal results."""
+    return F.concat_ws(",", *(F.coalesce(field.cast("string"), F.lit("\\N")) for field in fields))
+
+
 def split_fields(line: Column) -> Column:
     """Split a line at commas, with the pipe as quote character.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.dates import date_from_parts, year_month
 from tallycast.functions.numbers import total
-from tallycast.functions.text import invoice_number
+from tallycast.functions.text import escape_field, invoice_number, join_fields
 from tallycast.placement import materialize, tasks_sized_for
 
 # A price outside these bounds is a refund or an entry error rather than a sale.
@@ -50,6 +50,13 @@ def with_new_batches(history: DataFrame, batches: DataFrame, *columns: str) -> D
     return history.select(*columns).unionByName(once_per_line(batches, *columns).select(*columns))
 
 
+def _line_fields() -> dict[str, Column]:
+    """A line's fields for ``join_fields``. Those that many lines share come first, to compress as one run."""
+    names = ("year", "month", "day", "country", "invoice", "customer_id", "stream_id", "times_viewed", "price")
+    texts = ("country", "invoice", "stream_id")
+    return {name: escape_field(F.col(name)) if name in texts else F.col(name) for name in names}
+
+
 def profile_errors(lines: DataFrame) -> DataFrame:
     """Count each kind of input error per ``source_file``. A line may count under several kinds.
 
@@ -66,17 +73,26 @@ def profile_errors(lines: DataFrame) -> DataFrame:
         "negative_price": price < LOWEST_PRICE,
         "high_price": price > HIGHEST_PRICE,
         "lettered_invoice": F.col("invoice").rlike("[^0-9]"),
-        "late_lines": year_month(F.col("date")) < file_month,
     }
-    different_lines = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
-    profile = (
-        with_date(different_lines)
-        .groupBy("source_file")
-        .agg(
-            F.sum("copies").alias("line_count"),
-            *(total(F.when(found, F.col("copies"))).alias(name) for name, found in errors.items()),
-            F.sum(F.col("copies") - 1).alias("repeated_lines"),
-        )
+    # Nearly every line is shuffled, and it is smaller as one text than as nine columns. Its errors go along by name.
+    fields = _line_fields()
+    other_columns = [name for name in lines.columns if name not in fields]
+    error_names = F.concat_ws(",", *(F.when(found, name) for name, found in errors.items())).alias("error_names")
+    # Undated lines get a placeholder month, as null keys cost each task a further page of memory.
+    sale_month = F.coalesce(F.trunc("date", "month"), F.lit("1970-01-01").cast("date")).alias("sale_month")
+    copies, has = F.col("copies"), {name: F.find_in_set(F.lit(name), "error_names") > 0 for name in errors}
+    months = (
+        with_date(lines)
+        .groupBy(*other_columns, sale_month, error_names, join_fields(*fields.values()))
+        .agg(F.count("*").alias("copies"))
+        .groupBy("source_file", "sale_month", "error_names")
+        .agg(F.sum(copies).alias("copies"), F.sum(copies - 1).alias("repeats"))
+    )
+    profile = months.groupBy("source_file").agg(
+        F.sum(copies).alias("line_count"),
+        *(total(F.when(has[name], copies)).alias(name) for name in errors),
+        total(F.when(~has["bad_date"] & (year_month(F.col("sale_month")) < file_month), copies)).alias("late_lines"),
+        F.sum("repeats").alias("repeated_lines"),
     )
     with tasks_sized_for(lines):
         return materialize(profile)

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pytest import approx
 
 from tallycast.operators.activity import COUNTS, daily_activity, top_series, whole_months
 from tallycast.operators.features import feature_table
+from tallycast.operators.lines import profile_errors
 from tallycast.operators.ordering import distribution, fill_forward, with_place
 from tallycast.operators.sampling import with_sample, with_splits
 from tallycast.operators.series import DailySeries
@@ -143,6 +145,24 @@ def test_top_series_of_odd_lines(odd_lines):
     assert top_series(odd_lines.limit(0)).isEmpty()
 
 
+def test_the_profile_of_odd_lines(odd_lines):
+    assert sorted(profile_errors(odd_lines).collect()) == [
+        ("invoices-2023-01.json", 8, 1, 1, 1, 1, 1, 1, 0, 2, 0, 1),
+        ("invoices-2023-02.json", 1, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0),
+    ]
+    assert profile_errors(odd_lines.limit(0)).isEmpty()
+
+
+def test_only_lines_that_are_equal_in_every_field_are_repeats(spark):
+    # Texts made up to look like separators, escapes and nulls, and numbers whose digits run together.
+    texts, numbers = [None, "", " ", ",", "\\", "\\,", ",\\", "\\N", "N", "n", "1,"], [None, 1, 11]
+    names = ("country", "invoice", "stream_id", "customer_id", "times_viewed")
+    lines = [line("", 0, 1) | dict(zip(names, values)) for values in product(texts, texts, texts, numbers, numbers)]
+    lines += [lines[0] | {name: None} for name in ("year", "month", "day", "price")]
+    (profile,) = profile_errors(made_up.frame(spark, "invoice_lines", lines + lines[:5] * 2).drop("date")).collect()
+    assert (profile.line_count, profile.repeated_lines) == (len(lines) + 10, 10)
+
+
 def test_series_work_with_any_key_and_sum_restated_days(spark):
     totals = spark.createDataFrame([(7, day(0), 1), (7, day(0), 2), (8, day(2), 5)], "shop int, date date, price int")
     histories = DailySeries.of(totals, "shop", worldwide=False).histories()

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tallycast.operators.activity import daily_activity
+from tallycast.operators.lines import profile_errors
 from tallycast.placement import broadcast_if_small, materialize, scratch_scope, spread, stage, tasks_sized_for
 from tallycast.plans import backtests, features, forecasts, monitoring, preparation, reports, serving
 from tallycast.session import CHECKPOINT_SETTING, default_settings, forced_settings, shared_folder
@@ -196,6 +197,18 @@ def test_ids_are_shuffled_without_the_amounts_of_their_lines(spark, shuffled_byt
     assert with_amounts < 1.05 * without
 
 
+def test_the_profile_shuffles_less_than_grouping_by_all_columns(spark, shuffled_bytes):
+    def count_copies(lines):
+        with tasks_sized_for(lines):
+            return materialize(lines.groupBy(*lines.columns).count())
+
+    numbers = (f"pmod(hash(id, '{name}'), 99) AS {name}" for name in ("customer_id", "price", "times_viewed"))
+    texts = (f"string(pmod(hash(id, '{name}'), 999)) AS {name}" for name in ("invoice", "stream_id"))
+    shared = ("'Aland' AS country", "2023 AS year", "1 AS month", "10 AS day", "'2023-01.json' AS source_file")
+    lines = spark.range(50_000, numPartitions=2).selectExpr(*numbers, *texts, *shared)
+    assert shuffled_bytes(profile_errors, lines) < 0.9 * shuffled_bytes(count_copies, lines)
+
+
 def test_settings_forced_by_two_threads_do_not_linger(spark, settings):
     name, second_began, first_ended = "spark.sql.shuffle.partitions", Event(), Event()
     settings(name, "8")
